@@ -1,15 +1,16 @@
-"""Additive models: a sum of curves and level effects, fitted with Spark's machine learning library."""
+"""Additive models: a sum of curves and level effects, fitted by ridge regression in one pass."""
 
-import json
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice
+from itertools import accumulate
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareweather.estimation.features import Features
+from fareweather.functions.numeric import doubles
 
 # Sums differ in their last digits with the order of the rows; coefficients cut short do not.
 _DIGITS = 6
@@ -25,51 +26,81 @@ class AdditiveModel:
 
     def prediction(self) -> Column:
         """The model as an expression over the feature columns; an unseen level has no effect."""
-        terms = [f"{self.intercept!r}D"]
-        terms += [f"{slope!r}D * {name}" for name, slope in self.slopes.items()]
-        terms += [
-            f"coalesce(get(from_json('{json.dumps(effects)}', 'array<double>'), {name}), 0)"
-            for name, effects in self.effects.items()
-        ]
-        return F.expr(" + ".join(terms))
+        terms = [f"{self.intercept!r}D", *(f"{c!r}D * {name}" for name, c in self.slopes.items())]
+        effects = (doubles(values)[F.col(name)] for name, values in self.effects.items())
+        return sum(effects, start=F.expr(" + ".join(terms)))
 
 
 def fit_additive(
     rows: DataFrame,
     features: Features,
-    target: str,
+    targets: Sequence[str],
     weight: Column | None = None,
     prior_rows: float = 2.0,
     default: float = 0.0,
-) -> AdditiveModel:
-    """Weighted ridge regression on ``rows``, which hold the feature columns; cache them first.
+) -> list[AdditiveModel]:
+    """One model for each of ``targets``, from ``rows`` that hold the feature columns.
 
     Each coefficient is pulled toward zero as if ``prior_rows`` more rows showed no effect, which
-    keeps rare levels modest. Without any rows, the model always predicts ``default``.
+    keeps rare levels modest. Without any rows, a model always predicts ``default``.
     """
-    weighted = rows.withColumn("_weight", F.lit(1.0) if weight is None else weight)
-    total, least, greatest = weighted.agg(F.sum("_weight"), F.min(target), F.max(target)).first()
-    if not total or least == greatest:
-        return AdditiveModel(least if total else default, {}, {})
-
-    encoded, sizes = [f"_{name}" for name in features.levels], []
-    if encoded:
-        encoder = OneHotEncoder(inputCols=list(features.levels), outputCols=encoded, dropLast=False)
-        one_hot = encoder.fit(weighted)
-        weighted, sizes = one_hot.transform(weighted), one_hot.categorySizes
-    assembler = VectorAssembler(inputCols=[*features.numbers, *encoded], outputCol="features")
-    regression = LinearRegression(
-        labelCol=target,
-        weightCol="_weight",
-        solver="normal",
-        regParam=prior_rows / total,
-        standardization=False,
+    numbers = [*map(F.col, targets), F.lit(1), *map(F.col, features.numbers)]
+    products = _sums_of_products(rows, numbers, features.sizes, F.lit(1) if weight is None else weight)
+    count = len(targets)
+    gram, moments = products[count:, count:], products[count:, :count]
+    if gram[0, 0] == 0:
+        return [AdditiveModel(default, {}, {})] * count
+
+    penalty = np.diag([0.0] + [prior_rows] * (len(gram) - 1))
+    cuts = list(accumulate([1, len(features.numbers), *features.sizes.values()]))[:-1]
+    models = []
+    for solution in np.linalg.solve(gram + penalty, moments).round(_DIGITS).T:
+        (intercept,), slopes, *effects = (part.tolist() for part in np.split(solution, cuts))
+        models.append(
+            AdditiveModel(
+                intercept,
+                dict(zip(features.numbers, slopes, strict=True)),
+                dict(zip(features.sizes, effects, strict=True)),
+            )
+        )
+    return models
+
+
+def _sums_of_products(
+    rows: DataFrame, numbers: list[Column], level_sizes: dict[str, int], weight: Column
+) -> np.ndarray:
+    """The weighted Gram matrix of ``numbers`` followed by one indicator per level value.
+
+    Every task sums up its own rows, counting levels instead of spelling out their indicators, and
+    Spark adds the tasks' matrices cell by cell.
+    """
+    dense = len(numbers)
+    *offsets, size = accumulate([dense, *level_sizes.values()])
+
+    # Nested, so that it travels with the task and executors need not have the package installed.
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        upper = np.zeros((size, size))
+        for batch in batches:
+            weights, *columns = (column.to_numpy() for column in batch.columns)
+            values = np.array(columns[:dense])
+            weighted = values * weights
+            upper[:dense, :dense] += np.einsum("ir,jr->ij", weighted, values)
+            slots = [code + offset for code, offset in zip(columns[dense:], offsets, strict=True)]
+            for position, slot in enumerate(slots):
+                upper[:dense] += [np.bincount(slot, amounts, size) for amounts in weighted]
+                for earlier in slots[: position + 1]:
+                    np.add.at(upper.reshape(-1), earlier * size + slot, weights)
+        cells = np.flatnonzero(np.triu(upper))
+        yield pa.record_batch({"cell": cells, "amount": upper.flat[cells]})
+
+    inputs = [value.cast("double").alias(f"x{i}") for i, value in enumerate([weight, *numbers])]
+    totals = (
+        rows.select(*inputs, *level_sizes)
+        .mapInArrow(sum_up, "cell bigint, amount double")
+        .groupBy("cell")
+        .agg(F.sum("amount").alias("amount"))
+        .toArrow()
     )
-    fitted = regression.fit(assembler.transform(weighted))
-
-    values = iter(fitted.coefficients.toArray().round(_DIGITS).tolist())
-    slopes = {name: next(values) for name in features.numbers}
-    effects = {
-        name: list(islice(values, size)) for name, size in zip(features.levels, sizes, strict=True)
-    }
-    return AdditiveModel(round(fitted.intercept, _DIGITS), slopes, effects)
+    matrix = np.zeros((size, size))
+    matrix.flat[totals["cell"].to_numpy()] = totals["amount"].to_numpy()
+    return matrix + np.triu(matrix, 1).T

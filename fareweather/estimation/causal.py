@@ -65,7 +65,7 @@ def _residual_products(trips: DataFrame, weather: DataFrame) -> DataFrame:
     """Per cell and day: the sums from which the slope between the two residuals follows."""
     controls = (
         trip_features()
-        | features.level("month", F.month("trip_date"))
+        | features.level("month", F.month("trip_date"), 12)
         | features.snow()
         | features.wind_and_warmth()
     )
@@ -76,12 +76,12 @@ def _residual_products(trips: DataFrame, weather: DataFrame) -> DataFrame:
         .withColumn("rainy", (F.col("rain_sum_mm") > 0).cast("double"))
         .select(*_CELL, "trip_date", "rainy", log_minutes(), *controls.columns())
     )
-    rough = fit_additive(rows, controls, "log_minutes")
+    (rough,) = fit_additive(rows, controls, ["log_minutes"])
     sound = (F.abs(F.col("log_minutes") - rough.prediction()) <= _LARGEST_ERROR).cast("double")
+    duration, rain = fit_additive(rows, controls, ["log_minutes", "rainy"], sound)
     residuals = {
-        f"{target}_left": sound
-        * (F.col(target) - fit_additive(rows, controls, target, sound).prediction())
-        for target in ("log_minutes", "rainy")
+        "log_minutes_left": F.col("log_minutes") - duration.prediction(),
+        "rainy_left": sound * (F.col("rainy") - rain.prediction()),
     }
     return (
         rows.withColumns(residuals)

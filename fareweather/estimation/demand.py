@@ -40,9 +40,8 @@ def forecast_demand(
         .where(is_training | horizon.holds_day(day))
         .select(_AREA, "trip_date", "trips")
     )
-    city = _city_factors(counts, weather, training, horizon)
-
     span = DayRange(min(training.first, horizon.first), max(training.last, horizon.last))
+    city = _city_factors(counts, weather, training, span)
     grid = (
         counts.where(is_training)
         .groupBy(_AREA)
@@ -68,15 +67,15 @@ def forecast_demand(
 
 
 def _city_factors(
-    counts: DataFrame, weather: DataFrame, training: DayRange, horizon: DayRange
+    counts: DataFrame, weather: DataFrame, training: DayRange, span: DayRange
 ) -> DataFrame:
     """Each day's expected trips in the whole city, as a ``factor`` on the training mean."""
-    inputs = features.level("weekday", F.weekday("trip_date")) | features.rain() | features.snow()
+    weekday = features.level("weekday", F.weekday("trip_date"), 7)
+    inputs = weekday | features.rain() | features.snow()
     is_training = training.holds_day(F.col("trip_date"))
     totals = counts.where(is_training).groupBy("trip_date").agg(F.sum("trips").alias("trips"))
     mean = (totals.agg(F.sum("trips")).first()[0] or 1) / training.day_count
 
-    span = DayRange(min(training.first, horizon.first), max(training.last, horizon.last))
     days = materialize(
         counts.sparkSession.range(1)
         .select(span.each_day().alias("trip_date"))
@@ -84,5 +83,5 @@ def _city_factors(
         .join(features.weather_by_day(weather), "trip_date", "left")
         .select("trip_date", (F.zeroifnull("trips") / mean).alias("busyness"), *inputs.columns())
     )
-    model = fit_additive(days.where(is_training), inputs, "busyness")
+    (model,) = fit_additive(days.where(is_training), inputs, ["busyness"])
     return days.select("trip_date", clamp(model.prediction(), *_FACTOR_RANGE).alias("factor"))

@@ -33,7 +33,7 @@ def log_minutes() -> Column:
     return F.log(F.col("trip_seconds") / 60).alias("log_minutes")
 
 
-def trust(model: AdditiveModel) -> Column:
+def _trust(model: AdditiveModel) -> Column:
     """A trip's Huber weight under ``model``: near zero for a runaway meter."""
     error = F.abs(F.col("log_minutes") - model.prediction())
     return _TRUSTED_ERROR / F.greatest(error, F.lit(_TRUSTED_ERROR))
@@ -42,8 +42,9 @@ def trust(model: AdditiveModel) -> Column:
 def fit_duration(rows: DataFrame, inputs: Features) -> AdditiveModel:
     """Fit ``log_minutes`` twice, the second time giving little weight to apparent meter errors."""
     default = math.log(_MINUTES_WITHOUT_DATA)
-    rough = fit_additive(rows, inputs, "log_minutes", default=default)
-    return fit_additive(rows, inputs, "log_minutes", trust(rough), default=default)
+    (rough,) = fit_additive(rows, inputs, ["log_minutes"], default=default)
+    (robust,) = fit_additive(rows, inputs, ["log_minutes"], _trust(rough), default=default)
+    return robust
 
 
 def _minutes(model: AdditiveModel) -> Column:

@@ -23,13 +23,19 @@ _DISTRICT_LEVELS = 128
 
 @dataclass(frozen=True)
 class Features:
-    """Named model inputs: ``numbers`` get a slope each, ``levels`` an effect per value."""
+    """Named model inputs: a slope for each of ``numbers``, an effect per value of ``levels``.
+
+    A level's values run from 0 to just below its entry in ``sizes``.
+    """
 
     numbers: dict[str, Column] = field(default_factory=dict)
     levels: dict[str, Column] = field(default_factory=dict)
+    sizes: dict[str, int] = field(default_factory=dict)
 
     def __or__(self, other: "Features") -> "Features":
-        return Features(self.numbers | other.numbers, self.levels | other.levels)
+        return Features(
+            self.numbers | other.numbers, self.levels | other.levels, self.sizes | other.sizes
+        )
 
     def columns(self) -> list[Column]:
         return [value.alias(name) for name, value in (self.numbers | self.levels).items()]
@@ -43,9 +49,10 @@ def curve(name: str, value: Column, knots: Sequence[float] = ()) -> Features:
     return Features(numbers)
 
 
-def level(name: str, value: Column) -> Features:
-    """An effect for each value of a small whole number that is not negative, and one for null."""
-    return Features(levels={f"{name}_level": F.zeroifnull(value + 1).cast("int")})
+def level(name: str, value: Column, count: int) -> Features:
+    """An effect for null and for each value of a whole number, folded into ``count`` values."""
+    code = F.coalesce(F.pmod(value.cast("long"), F.lit(count)), F.lit(count)).cast("int")
+    return Features(levels={f"{name}_level": code}, sizes={f"{name}_level": count + 1})
 
 
 def _within(value: Column, limits: tuple[float, float]) -> Column:
@@ -59,8 +66,8 @@ def distance() -> Features:
     guessed = F.sqrt(north * north + east * east) * (_MILES_PER_DEGREE * _DETOUR)
     metered = _within(F.col("trip_miles"), _PLAUSIBLE_MILES)
     miles = F.coalesce(metered, _within(guessed, _PLAUSIBLE_MILES))
-    unmetered = F.when(metered.isNull(), (guessed < _PLAUSIBLE_MILES[0]).cast("int"))
-    return curve("distance", F.log(miles), knots=(0, 1, 2, 3)) | level("unmetered", unmetered)
+    unmetered = F.when(metered.isNull(), guessed < _PLAUSIBLE_MILES[0])
+    return curve("distance", F.log(miles), knots=(0, 1, 2, 3)) | level("unmetered", unmetered, 2)
 
 
 def fare() -> Features:
@@ -70,15 +77,14 @@ def fare() -> Features:
 
 def place() -> Features:
     """The pickup and the drop-off district."""
-    pickup = F.pmod("pickup_community_area", F.lit(_DISTRICT_LEVELS))
-    dropoff = F.pmod("dropoff_community_area", F.lit(_DISTRICT_LEVELS))
-    return level("pickup", pickup) | level("dropoff", dropoff)
+    pickup, dropoff = F.col("pickup_community_area"), F.col("dropoff_community_area")
+    return level("pickup", pickup, _DISTRICT_LEVELS) | level("dropoff", dropoff, _DISTRICT_LEVELS)
 
 
 def time_of_week() -> Features:
     """The hour of the day, on working days and at weekends."""
     weekend = (F.weekday("trip_date") >= 5).cast("int")
-    return level("hour", F.hour("trip_start_timestamp") + 24 * weekend)
+    return level("hour", F.hour("trip_start_timestamp") + 24 * weekend, 48)
 
 
 def _bounded(measure: str, low: float, high: float) -> Column:

@@ -26,11 +26,10 @@ _PARTITIONS = 4
 
 def weather_regimes(trips: DataFrame, weather: DataFrame, regimes: int = 5) -> DataFrame:
     """Each day with trips and complete weather: its regime, its trips and their mean duration."""
-    complete = daily_duration(trips, weather, MEASURES).dropna(subset=list(MEASURES))
-    days = materialize(complete.repartition(_PARTITIONS, "trip_date").sortWithinPartitions("trip_date"))
-
+    days = materialize(daily_duration(trips, weather, MEASURES).dropna(subset=list(MEASURES)))
     scales = (F.struct(F.avg(m), F.when(varies(F.col(m)), F.stddev_pop(m))) for m in MEASURES)
-    day_count, kinds, *moments = days.agg(F.count("*"), F.count_distinct(*MEASURES), *scales).first()
+    summary = days.agg(F.count("*"), F.count_distinct(*MEASURES), *scales)
+    day_count, kinds, *moments = summary.first()
     standardised = [
         (F.col(measure) - mean) / spread
         for measure, (mean, spread) in zip(MEASURES, moments, strict=True)
@@ -38,8 +37,9 @@ def weather_regimes(trips: DataFrame, weather: DataFrame, regimes: int = 5) -> D
     ]
     if standardised:
         points = days.withColumn("features", array_to_vector(F.array(*standardised)))
-        variance = day_count * len(standardised)
-        grouped = _best_grouping(points, min(regimes, kinds), variance).transform(points)
+        laid_out = points.repartition(_PARTITIONS, "trip_date").sortWithinPartitions("trip_date")
+        model = _best_grouping(laid_out, min(regimes, kinds), day_count * len(standardised))
+        grouped = model.transform(points)
     else:
         grouped = days.withColumn("cluster_id", F.lit(0))
     return grouped.select("trip_date", "cluster_id", "trip_count", "avg_duration_minutes")

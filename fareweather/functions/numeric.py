@@ -1,5 +1,8 @@
 """Arithmetic that stays right on NaN, infinity and rounding ties."""
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +27,11 @@ def ceil_div(count: Column, divisor: int) -> Column:
     return F.call_function("div", count + (divisor - 1), F.lit(divisor))
 
 
+def doubles(values: Iterable[float]) -> Column:
+    """A constant array. Unlike ``lit``, it reaches the JVM in one call, not one per element."""
+    return F.from_json(F.lit(json.dumps([float(value) for value in values])), "array<double>")
+
+
 def varies(value: Column) -> Column:
     """Aggregate: whether the group holds two different values.
 

@@ -15,7 +15,6 @@ from fareweather.jobs.refresh import refresh
 from fareweather.operators.merge import count_on_both_sides
 from fareweather.plans.layers import DerivedLayers
 from fareweather.reports.revisions import category_moves
-from fareweather.sources.answers import answer_verdicts, judge_answers
 from fareweather.sources.raw import RawTables
 from fareweather.sources.warehouse import scratch_warehouse
 
@@ -46,9 +45,7 @@ def secure_trips_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the unusable archive answers, and return the verdict on every answer."""
     raw = RawTables(spark, data_dir)
-    judged = judge_answers(raw.read("weather_payloads"))
-    weather.quarantine_answers(scratch_warehouse(raw), judged)
-    return answer_verdicts(judged)
+    return weather.validate_answers(scratch_warehouse(raw), raw.read("weather_payloads"))
 
 
 def weather_daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +154,7 @@ def agg_trip_duration_by_weather(spark: SparkSession, data_dir: str) -> DataFram
     """The stored daily mart, built alone: the tables in between are not written."""
     raw = RawTables(spark, data_dir)
     mart = scratch_warehouse(raw).table("agg_trip_duration_by_weather")
-    mart.replace(DerivedLayers(raw).daily())
+    mart.replace(DerivedLayers(raw).daily("trip_total"))
     return mart.read()
 
 

@@ -31,16 +31,17 @@ def refresh(
     warehouse: Warehouse,
     payloads: DataFrame,
     feed: DataFrame,
-    codes: DataFrame,
+    codes: DataFrame | None = None,
     weather_days: DayRange = BACKFILL_RANGE,
     trip_days: DayRange = LOAD_WINDOW,
 ) -> RefreshReport:
     """Run the weather backfill, the daily weather, the trip load, the models and the data tests.
 
-    Failing tests are reported and remove no rows. After a stop at any stage, run it again: the
-    models come out the same.
+    Without ``codes`` the stored lookup stays. Failing tests are reported and remove no rows. After
+    a stop at any stage, run it again: the models come out the same.
     """
-    load_codes(warehouse, codes)
+    if codes is not None:
+        load_codes(warehouse, codes)
     return RefreshReport(
         backfill=backfill(warehouse, payloads, weather_days),
         daily=replay_daily(warehouse, payloads),

@@ -16,14 +16,18 @@ RESTRICTED_COLUMNS = ("payment_type",)
 
 def create_raw_tables(
     warehouse: Warehouse, trips: DataFrame | None = None, weather: DataFrame | None = None
-) -> None:
-    """Create the two raw tables, empty or with first rows. One that has rows is left alone."""
+) -> dict[str, int]:
+    """Create the two raw tables, empty or with first rows, and return the rows written to each.
+
+    A table that has rows already is left alone, so a second run neither loses nor doubles any.
+    """
+    written = {}
     for name, rows in {"bronze_weather": weather, "bronze_trips": trips}.items():
         table = warehouse.table(name)
-        if table.current.folders:
-            log.info("%s already has rows", name)
-        else:
-            log.info("%s created with %d rows", name, table.replace(rows or table.read()))
+        if not table.current.folders:
+            written[name] = table.replace(table.read() if rows is None else rows)
+    log.info("created %s", written)
+    return written
 
 
 def load_codes(warehouse: Warehouse, codes: DataFrame) -> int:

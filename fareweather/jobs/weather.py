@@ -19,7 +19,7 @@ from fareweather.plans.weather_ingest import (
     weather_rows,
 )
 from fareweather.schemas import WEATHER_BATCHES
-from fareweather.sources.answers import daily_reports, judge_answers
+from fareweather.sources.answers import daily_reports, judge_answers, usable_day_count
 from fareweather.sources.scratch import cached, materialize
 from fareweather.sources.tables import Table
 from fareweather.sources.warehouse import Warehouse
@@ -57,20 +57,31 @@ def _set_aside(table: Table, rejects: DataFrame, key: str) -> dict[str, int]:
     return counts
 
 
-def quarantine_answers(warehouse: Warehouse, judged: DataFrame) -> dict[str, int]:
+def _judged(payloads: DataFrame) -> DataFrame:
+    """The judged answers. Only a bad one still needs its body, for the quarantine."""
+    return judge_answers(payloads).withColumn("body", F.expr("if(status = 'ok', NULL, body)"))
+
+
+def _quarantine_answers(warehouse: Warehouse, judged: DataFrame) -> dict[str, int]:
     """Keep each unusable answer, with its body and the reason, in ``rejected_answers``."""
     unusable = judged.where(F.col("status") != "ok")
     return _set_aside(warehouse.table("rejected_answers"), unusable, "payload_id")
 
 
+def validate_answers(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
+    """Quarantine the unusable answers, and return every answer's status and number of days."""
+    judged = materialize(_judged(payloads).withColumn("day_count", usable_day_count()).drop("daily"))
+    _quarantine_answers(warehouse, judged)
+    return judged.select("payload_id", "status", "day_count")
+
+
 @contextmanager
 def screened_answers(
     warehouse: Warehouse, payloads: DataFrame
 ) -> Iterator[tuple[DataFrame, dict[str, int]]]:
     """Parse the answers once; give the good ones' weather rows and the count of bad ones."""
-    body_if_bad = F.when(F.col("status") != "ok", F.col("body"))
-    with cached(judge_answers(payloads).withColumn("body", body_if_bad)) as judged:
-        rejected = quarantine_answers(warehouse, judged)
+    with cached(_judged(payloads)) as judged:
+        rejected = _quarantine_answers(warehouse, judged)
         yield weather_rows(daily_reports(judged), warehouse.read("weather_codes")), rejected
 
 

@@ -1,12 +1,12 @@
 """Separating the effect of the day from the effect of a group, such as a route."""
 
-import json
 from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareweather.functions.numeric import doubles
 from fareweather.operators.joins import lookup_join
 from fareweather.sources.literals import literal_table
 from fareweather.sources.scratch import materialize
@@ -55,8 +55,9 @@ def day_effects(rows: DataFrame, day: str, groups: Sequence[str], value: str) ->
     diagonal = np.array(counts) + 1.0
 
     def left_side(effects: np.ndarray) -> np.ndarray:
-        vector = F.from_json(F.lit(json.dumps(effects.tolist())), "array<double>")
-        total = F.aggregate("cells", F.lit(0.0), lambda sum_, cell: sum_ + cell.n * vector[cell.slot])
+        total = F.aggregate(
+            "cells", F.lit(0.0), lambda so_far, cell: so_far + cell.n * doubles(effects)[cell.slot]
+        )
         return diagonal * effects - group_means_by_day(by_group.withColumn("group_total", total))
 
     effects = _solve(left_side, np.array(totals) - group_means_by_day(by_group), diagonal)

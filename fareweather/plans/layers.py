@@ -30,8 +30,8 @@ class DerivedLayers:
     def joined(self, *columns: str) -> DataFrame:
         return join_weather(self.trips(*columns), self.weather())
 
-    def daily(self) -> DataFrame:
-        return daily_mart_from_staging(self.trips("trip_total"), self.weather())
+    def daily(self, *columns: str) -> DataFrame:
+        return daily_mart_from_staging(self.trips(*columns), self.weather())
 
 
 class StoredLayers:
@@ -52,7 +52,7 @@ class StoredLayers:
     def joined(self, *columns: str) -> DataFrame:
         return self._warehouse.read("trip_weather_joined")
 
-    def daily(self) -> DataFrame:
+    def daily(self, *columns: str) -> DataFrame:
         return self._warehouse.read("agg_trip_duration_by_weather")
 
 

@@ -1,10 +1,12 @@
 """The marts: each trip with its day's weather, and the same summed up by day.
 
 A trip appears once for every weather row of its day, and once with null weather if there is none.
+Trips that were staged with fewer columns give marts with fewer columns.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fareweather.functions.numeric import exact_mean
 from fareweather.functions.trips import duration_hundredths, duration_minutes
@@ -12,33 +14,36 @@ from fareweather.operators.joins import lookup_join
 from fareweather.schemas import DAILY_MART, DAILY_MART_WEATHER, TRIP_WEATHER_JOINED
 
 
+def _in_table_order(rows: DataFrame, table: StructType) -> DataFrame:
+    return rows.selectExpr(*(name for name in table.names if name in rows.columns))
+
+
 def by_trip_date(weather: DataFrame) -> DataFrame:
     """The weather, ready to be joined to trips on ``trip_date``."""
     return weather.withColumnRenamed("weather_date", "trip_date")
 
 
 def join_weather(trips: DataFrame, weather: DataFrame) -> DataFrame:
-    """The trip-level mart, with as many of its columns as the two staging tables bring."""
+    """The trip-level mart: every cleaned trip with its duration and its day's weather."""
     timed = trips.withColumn("duration_minutes", duration_minutes())
     joined = lookup_join(timed, by_trip_date(weather), ["trip_date"], "left")
-    present = set(joined.columns)
-    return joined.selectExpr(*(name for name in TRIP_WEATHER_JOINED.names if name in present))
+    return _in_table_order(joined, TRIP_WEATHER_JOINED)
 
 
-def _daily_figures() -> list[Column]:
+def _daily_figures(trips: DataFrame) -> list[Column]:
+    averaged = (n for n in ("duration_minutes", "trip_miles", "trip_total") if n in trips.columns)
     return [
         F.count("*").alias("trip_count"),
-        exact_mean("duration_minutes").alias("avg_duration_minutes"),
         F.min("duration_minutes").alias("min_duration_minutes"),
         F.max("duration_minutes").alias("max_duration_minutes"),
-        exact_mean("trip_miles").alias("avg_trip_miles"),
-        exact_mean("trip_total").alias("avg_trip_total"),
+        *(exact_mean(name).alias(f"avg_{name}") for name in averaged),
     ]
 
 
 def daily_mart(joined: DataFrame) -> DataFrame:
     """Trip count, duration, distance and cost for each day and its weather."""
-    return joined.groupBy("trip_date", *DAILY_MART_WEATHER).agg(*_daily_figures())
+    days = joined.groupBy("trip_date", *DAILY_MART_WEATHER).agg(*_daily_figures(joined))
+    return _in_table_order(days, DAILY_MART)
 
 
 def daily_mart_from_staging(trips: DataFrame, weather: DataFrame) -> DataFrame:
@@ -48,13 +53,11 @@ def daily_mart_from_staging(trips: DataFrame, weather: DataFrame) -> DataFrame:
     its day's count and leaves the means as they are.
     """
     timed = trips.withColumn("duration_minutes", duration_minutes())
-    days = timed.groupBy("trip_date").agg(*_daily_figures())
+    days = timed.groupBy("trip_date").agg(*_daily_figures(timed))
     copies = by_trip_date(weather).groupBy("trip_date", *DAILY_MART_WEATHER).count()
-    return (
-        days.join(copies, "trip_date", "left")
-        .withColumn("trip_count", F.col("trip_count") * F.coalesce("count", F.lit(1)))
-        .selectExpr(*DAILY_MART.names)
-    )
+    trip_count = F.col("trip_count") * F.coalesce("count", F.lit(1))
+    joined = days.join(copies, "trip_date", "left").withColumn("trip_count", trip_count)
+    return _in_table_order(joined, DAILY_MART)
 
 
 def day_totals(trips: DataFrame, *also_by: str | Column) -> DataFrame:

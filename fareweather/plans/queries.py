@@ -11,7 +11,7 @@ from fareweather.sources.raw import RawTables
 
 def agg_before_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mart in one pass over the trips, without storing any table."""
-    return open_layers(spark, data_dir).daily()
+    return open_layers(spark, data_dir).daily("trip_total")
 
 
 def dedup_latest_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,8 +46,8 @@ class Verdict:
     failures: dict[str, int]
 
     @property
-    def passed(self) -> bool:
-        return not self.failures
+    def status(self) -> str:
+        return "failed" if self.failures else "passed"
 
 
 def table_failures(rows: DataFrame, expected: Expectations) -> DataFrame:
@@ -101,6 +101,6 @@ def run_data_tests(layers: Layers) -> Verdict:
     """Run every test, whatever the others find, and give the overall verdict."""
     failing = verdicts(layers).where("NOT passed").select(F.concat_ws(".", *_TEST), "failures")
     verdict = Verdict(dict(sorted(failing.collect())))
-    if not verdict.passed:
+    if verdict.failures:
         log.warning("failing data tests: %s", verdict.failures)
     return verdict

@@ -125,10 +125,9 @@ def judge_answers(payloads: DataFrame) -> DataFrame:
     )
 
 
-def answer_verdicts(judged: DataFrame) -> DataFrame:
-    """One row per answer: its status and the number of usable days that it brings."""
-    day_count = F.when(F.col("status") == "ok", F.array_size("daily.time")).otherwise(0)
-    return judged.select("payload_id", "status", day_count.cast("long").alias("day_count"))
+def usable_day_count() -> Column:
+    """The number of days that a judged answer brings: none unless it is sound as a whole."""
+    return F.when(F.col("status") == "ok", F.array_size("daily.time")).otherwise(0).cast("long")
 
 
 def daily_reports(judged: DataFrame) -> DataFrame:

@@ -2,37 +2,53 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fareweather.sources.files import NewFolder
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="fareweather-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    if folder:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that all executors can reach, gone when the application ends."""
+    """A new, empty folder that all executors can reach.
+
+    It lasts until the end of the enclosing ``scratch_scope``, or else of the application.
+    """
     folder = NewFolder(spark, _shared_folder(spark), "fareweather-")
-    folder.discard_at_exit()
+    if scope := _scope.get():
+        scope.callback(folder.discard)
+    else:
+        folder.discard_at_exit()
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give back the scratch folders made in a block, so that an endless stream piles none up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, so that every later use sees the same rows."""
-    _shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Write ``rows`` to the shared folder once, so that later passes read the same rows cheaply."""
+    path = scratch_folder(rows.sparkSession)
+    rows.write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

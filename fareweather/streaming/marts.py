@@ -4,8 +4,9 @@ A minimum or maximum cannot be taken back, so the days that a batch touched are
 cleaned trips. That leaves no trace of a superseded trip.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fareweather.functions.trips import duration_minutes
 from fareweather.jobs.incremental import follow_days
@@ -13,9 +14,8 @@ from fareweather.jobs.models import build_model
 from fareweather.operators.joins import lookup_join
 from fareweather.plans.marts import by_trip_date, daily_mart_from_staging
 from fareweather.plans.staging import categorize
-from fareweather.sources.scratch import cached
 from fareweather.sources.warehouse import Warehouse
-from fareweather.streaming.runner import checkpoint_of, run_stream
+from fareweather.streaming.runner import Flow, checkpoint_of, run_flows
 from fareweather.streaming.trips import absorb_trips
 from fareweather.streaming.weather import absorb_answers
 
@@ -30,7 +30,7 @@ def maintain_daily_mart(warehouse: Warehouse, trips: DataFrame, every: str | Non
         mart = warehouse.table("agg_trip_duration_by_weather")
         follow_days(mart, staging, daily_mart_from_staging)
 
-    run_stream(trips, checkpoint_of(warehouse, "daily_mart"), update, every)
+    run_flows(Flow(trips, checkpoint_of(warehouse, "daily_mart"), update), every=every)
 
 
 def join_late_weather(
@@ -38,8 +38,7 @@ def join_late_weather(
 ) -> None:
     """Keep ``live_trip_weather`` current from a stream of raw trips and one of archive answers.
 
-    A trip is written at once, and its weather is filled in or corrected whenever it comes. The
-    two streams run as one query, so the table has a single writer.
+    A trip is written at once, and its weather is filled in or corrected whenever it comes.
     """
 
     def with_weather(staged: DataFrame, weather: DataFrame) -> DataFrame:
@@ -47,17 +46,16 @@ def join_late_weather(
         timed = staged.withColumn("duration_minutes", duration_minutes())
         return lookup_join(timed, days, ["trip_date"], "left")
 
-    def update(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            for is_trip, absorb in ((True, absorb_trips), (False, absorb_answers)):
-                columns = (trips if is_trip else payloads).columns
-                rows = batch.where(F.col("is_trip") == is_trip).select(*columns)
-                if not rows.isEmpty():
-                    absorb(warehouse, rows)
-        inputs = [warehouse.table("stg_trips"), warehouse.table("live_weather")]
-        follow_days(warehouse.table("live_trip_weather"), inputs, with_weather, clustered=True)
-
-    arrivals = trips.withColumn("is_trip", F.lit(True)).unionByName(
-        payloads.withColumn("is_trip", F.lit(False)), allowMissingColumns=True
+    def flow(stream: DataFrame, job: str, absorb: Callable[[Warehouse, DataFrame], None]) -> Flow:
+        def update(batch: DataFrame, _: int) -> None:
+            absorb(warehouse, batch)
+            inputs = [warehouse.table("stg_trips"), warehouse.table("live_weather")]
+            follow_days(warehouse.table("live_trip_weather"), inputs, with_weather, clustered=True)
+
+        return Flow(stream, checkpoint_of(warehouse, job), update)
+
+    run_flows(
+        flow(payloads, "late_weather_answers", absorb_answers),
+        flow(trips, "late_weather_trips", absorb_trips),
+        every=every,
     )
-    run_stream(arrivals, checkpoint_of(warehouse, "late_weather"), update, every)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fareweather.functions.trips import is_valid
 from fareweather.operators.merge import upsert
 from fareweather.sources.warehouse import Warehouse
-from fareweather.streaming.runner import checkpoint_of, run_stream
+from fareweather.streaming.runner import Flow, checkpoint_of, run_flows
 
 # Releases are weekly, so a row that is two weeks old has missed its own.
 LATE_AFTER_HOURS = 336
@@ -35,4 +35,5 @@ def watch_releases(warehouse: Warehouse, feed: DataFrame, every: str | None = No
         table = warehouse.table("release_quality")
         table.replace(upsert(table.read(), totals, "published_at"))
 
-    run_stream(release_quality(feed), checkpoint_of(warehouse, "release_quality"), store, every)
+    checkpoint = checkpoint_of(warehouse, "release_quality")
+    run_flows(Flow(release_quality(feed), checkpoint, store), every=every)

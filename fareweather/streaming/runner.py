@@ -1,33 +1,57 @@
-"""Running a stream into warehouse tables, one batch at a time."""
+"""Running streams into warehouse tables, one batch at a time."""
 
+import threading
 from collections.abc import Callable
+from contextlib import ExitStack
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from fareweather.sources.files import Folder
+from fareweather.sources.scratch import scratch_scope
 from fareweather.sources.warehouse import Warehouse
 
+_POLL_SECONDS = 1
+
+
+class Flow(NamedTuple):
+    """A stream, where its progress is kept, and what to do with each batch and its number.
+
+    After a stop Spark hands over the unfinished batch again, so ``handle`` must be repeatable.
+    """
+
+    stream: DataFrame
+    checkpoint: Folder
+    handle: Callable[[DataFrame, int], None]
+
 
 def checkpoint_of(warehouse: Warehouse, job: str) -> Folder:
-    """Where a job keeps its progress: in the warehouse, since neither is of use without the other."""
+    """A job's progress lies in the warehouse, since neither is of use without the other."""
     return Folder(warehouse.spark, f"{warehouse.root}/_streams/{job}")
 
 
-def run_stream(
-    stream: DataFrame,
-    checkpoint: Folder,
-    handle: Callable[[DataFrame, int], None],
-    every: str | None = None,
-) -> None:
+def run_flows(*flows: Flow, every: str | None = None) -> None:
     """Process what has landed and return, or with ``every`` (such as "5 minutes") keep going.
 
-    After a stop Spark hands over the unfinished batch again, so ``handle`` must be repeatable.
-    No job sets a watermark: rows come weeks late, and none may be dropped for it.
+    The flows take turns, so they may write to the same table, and if one fails all stop. No flow
+    has a watermark: rows come weeks late, and none may be dropped for it.
     """
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint.path)
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = writer.foreachBatch(handle).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    turn = threading.Lock()
+
+    def start(flow: Flow) -> StreamingQuery:
+        def handle(batch: DataFrame, batch_no: int) -> None:
+            with turn, scratch_scope():
+                flow.handle(batch, batch_no)
+
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = flow.stream.writeStream.outputMode("update").trigger(**trigger)
+        return writer.foreachBatch(handle).start(checkpointLocation=flow.checkpoint.path)
+
+    with ExitStack() as stack:
+        running = []
+        for flow in flows:
+            running.append(start(flow))
+            stack.callback(running[-1].stop)
+        while running:
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from fareweather.functions.days import DayRange
 from fareweather.functions.trips import is_valid
 from fareweather.jobs.keys import fetch, keys_of, swap, with_keys
-from fareweather.plans.staging import latest_records
+from fareweather.plans.staging import latest_records, stage_trips
 from fareweather.plans.trip_load import LOAD_WINDOW, new_trips, starts_in
 from fareweather.sources.scratch import materialize
 from fareweather.sources.warehouse import Warehouse
-from fareweather.streaming.runner import checkpoint_of, run_stream
+from fareweather.streaming.runner import Flow, checkpoint_of, run_flows
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +41,7 @@ def load_trips(
             appended[batch_no] = table.append(rows, {origin["mark"]: batch_no})
             log.info("batch %d appended %d trip row(s)", batch_no, appended[batch_no])
 
-    run_stream(feed, checkpoint, append, every)
+    run_flows(Flow(feed, checkpoint, append), every=every)
     return appended
 
 
@@ -56,9 +56,8 @@ def absorb_trips(warehouse: Warehouse, records: DataFrame) -> None:
     # Version 0: the table no longer reflects the raw trips, and a batch update must rebuild it.
     marks = {"bronze_trips": 0}
     if not staged.current.folders and not invalid.current.folders:
-        latest = materialize(latest_records(records))
-        invalid.append(latest.where(~is_valid()))
-        staged.replace(latest.where(is_valid()), marks)
+        invalid.append(latest_records(records.where(~is_valid())))
+        staged.replace(stage_trips(records), marks)
         return
 
     keys = keys_of(records)
@@ -72,6 +71,9 @@ def stage_feed(
     warehouse: Warehouse, feed: DataFrame, window: DayRange = LOAD_WINDOW, every: str | None = None
 ) -> None:
     """Keep ``stg_trips`` current straight from the feed, corrections and late rows included."""
-    checkpoint = checkpoint_of(warehouse, "trip_staging")
+
+    def absorb(batch: DataFrame, _: int) -> None:
+        absorb_trips(warehouse, batch)
+
     records = feed.where(starts_in(window))
-    run_stream(records, checkpoint, lambda batch, _: absorb_trips(warehouse, batch), every)
+    run_flows(Flow(records, checkpoint_of(warehouse, "trip_staging"), absorb), every=every)

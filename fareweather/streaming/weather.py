@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from fareweather.jobs.weather import screened_answers
 from fareweather.plans.weather_ingest import freshest_per_day
 from fareweather.sources.warehouse import Warehouse
-from fareweather.streaming.runner import checkpoint_of, run_stream
+from fareweather.streaming.runner import Flow, checkpoint_of, run_flows
 
 
 def absorb_answers(warehouse: Warehouse, payloads: DataFrame) -> None:
@@ -21,5 +21,8 @@ def absorb_answers(warehouse: Warehouse, payloads: DataFrame) -> None:
 
 def ingest_weather(warehouse: Warehouse, payloads: DataFrame, every: str | None = None) -> None:
     """Keep ``live_weather`` current from a stream of answers, daily and backfill alike."""
-    checkpoint = checkpoint_of(warehouse, "weather")
-    run_stream(payloads, checkpoint, lambda batch, _: absorb_answers(warehouse, batch), every)
+
+    def absorb(batch: DataFrame, _: int) -> None:
+        absorb_answers(warehouse, batch)
+
+    run_flows(Flow(payloads, checkpoint_of(warehouse, "weather"), absorb), every=every)
