@@ -2,7 +2,6 @@
 
 import argparse
 import dataclasses
-import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
@@ -12,42 +11,23 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareweather.estimation import queries as estimation_queries
+from fareweather.catalog import QUERIES
 from fareweather.functions.days import DayRange
 from fareweather.jobs import incremental, models, setup, trips, weather
-from fareweather.jobs import queries as job_queries
 from fareweather.jobs.refresh import refresh
-from fareweather.plans import queries as plan_queries
 from fareweather.plans.backfill import BACKFILL_RANGE, CHUNK_DAYS
 from fareweather.plans.layers import StoredLayers
 from fareweather.plans.trip_load import LOAD_WINDOW
-from fareweather.quality import queries as quality_queries
 from fareweather.quality.data_tests import run_data_tests
-from fareweather.reports import queries as report_queries
 from fareweather.session import get_session
 from fareweather.sources.codes import read_codes_csv, standard_codes
 from fareweather.sources.raw import RawTables
 from fareweather.sources.warehouse import Warehouse
 from fareweather.streaming import marts as live_marts
 from fareweather.streaming import monitoring
-from fareweather.streaming import queries as stream_queries
 from fareweather.streaming import trips as live_trips
 from fareweather.streaming import weather as live_weather
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: function
-    for module in (
-        job_queries,
-        plan_queries,
-        quality_queries,
-        report_queries,
-        estimation_queries,
-        stream_queries,
-    )
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-
 # Each streaming job, and the input tables that it follows.
 STREAMS = {
     "weather": (live_weather.ingest_weather, ["weather_payloads"]),

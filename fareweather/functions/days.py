@@ -1,9 +1,9 @@
 """Ranges, sets and chunks of calendar days."""
 
 import calendar
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,9 @@ class DayRange:
     def day_count(self) -> int:
         return max((self.last - self.first).days + 1, 0)
 
+    def __iter__(self) -> Iterator[date]:
+        return (self.first + timedelta(days=offset) for offset in range(self.day_count))
+
     def holds_day(self, day: Column) -> Column:
         return day.between(self.first, self.last)
 

@@ -10,10 +10,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from fareweather.functions.days import Day, distinct_days
-from fareweather.jobs.keys import fetch, keys_of, swap
-from fareweather.jobs.models import MODELS, build_model
+from fareweather.jobs.keys import TripKeys, apply_changes
+from fareweather.jobs.models import MODELS, build_model, day_filing
 from fareweather.operators.merge import differing_rows
-from fareweather.plans.staging import stage_trips
+from fareweather.plans.staging import changed_records
 from fareweather.sources.scratch import materialize
 from fareweather.sources.tables import Table
 from fareweather.sources.warehouse import Warehouse
@@ -22,37 +22,37 @@ log = logging.getLogger(__name__)
 
 
 def _changed_days(source: Table, since: int) -> set[Day]:
-    """From the folders of a table stored by day; by comparing the rows of a small flat one."""
+    """For a table of trips, the days written or emptied; for a small one, those that differ."""
     if since == source.version:
         return set()
+    before, after = source.at(since), source.current
     if source.layout.by_day:
-        return source.days_changed_since(since)
-    changes = differing_rows(source.at(since).read(), source.read())
-    return distinct_days(changes, source.layout.day_column)
+        return (after - before).days() | (before - after).days()
+    return distinct_days(differing_rows(before.read(), after.read()), source.layout.day_column)
 
 
-def follow_days(
-    target: Table, inputs: list[Table], plan: Callable[..., DataFrame], clustered: bool = False
-) -> set[Day]:
+def follow_days(target: Table, inputs: list[Table], plan: Callable[..., DataFrame]) -> set[Day]:
     """Recompute the days of ``target`` on which an input changed, and return them.
 
-    ``plan`` must derive each day's rows from the same day of its inputs alone.
+    ``plan`` must derive each day's rows from the same day of its inputs alone, trips first.
     """
     days = set().union(*(_changed_days(t, target.marks.get(t.name, 0)) for t in inputs))
+    if any(table.name not in target.marks for table in inputs):
+        days |= target.current.days()
     rows = plan(*(table.read(days) for table in inputs))
-    target.replace_days(rows, days, {table.name: table.version for table in inputs}, clustered)
+    marks = {table.name: table.version for table in inputs}
+    target.replace_days(rows, days, marks, day_filing(inputs[0]))
     log.info("recomputed %d day(s) of %s", len(days), target.name)
     return days
 
 
 def _restage_trips(staged: Table, bronze: Table) -> None:
     """Decide again on every key that gained or lost a raw row, on whatever day it lies."""
-    before = bronze.at(staged.marks[bronze.name])
-    added, removed = (bronze.current - before).read(), (before - bronze.current).read()
-    keys = keys_of(added.unionByName(removed))
-    records = added.unionByName(fetch(bronze.current & before, keys))
-    old, new = fetch(staged.current, keys), stage_trips(records)
-    swap(staged, materialize(old), materialize(new), {bronze.name: bronze.version})
+    before, after = bronze.at(staged.marks[bronze.name]), bronze.current
+    added, removed = (after - before).read(), (before - after).read()
+    kept = TripKeys(added.unionByName(removed)).fetch_from(before & after)
+    changes = materialize(changed_records(kept, added, removed))
+    apply_changes(staged, changes, {bronze.name: bronze.version})
 
 
 def update_models(warehouse: Warehouse) -> list[str]:
@@ -65,10 +65,10 @@ def update_models(warehouse: Warehouse) -> list[str]:
         if reflected == [table.version for table in inputs]:
             continue
         if name == "stg_weather" or not all(reflected):
-            build_model(warehouse, name)
+            build_model(warehouse, name, by_day=True)
         elif name == "stg_trips":
             _restage_trips(target, *inputs)
         else:
-            follow_days(target, inputs, model.plan, clustered=model.keeps_days)
+            follow_days(target, inputs, model.plan)
         touched.append(name)
     return touched

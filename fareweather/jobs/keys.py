@@ -3,49 +3,61 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareweather.functions.days import distinct_days
-from fareweather.operators.joins import lookup_join
-from fareweather.operators.merge import differing_rows
-from fareweather.plans.staging import TRIP_KEY
+from fareweather.functions.days import Day
+from fareweather.functions.trips import is_valid, trip_date
+from fareweather.operators.joins import broadcast_limit, equi_join, skew_join, total_bytes
+from fareweather.plans.staging import TRIP_KEY, record_of
 from fareweather.sources.scratch import materialize
 from fareweather.sources.tables import Marks, Snapshot, Table
 
 
-def keys_of(trips: DataFrame) -> DataFrame:
-    """The distinct keys of ``trips``, computed once."""
-    return materialize(trips.select(*TRIP_KEY).distinct())
+class TripKeys:
+    """The keys of some trips and the ``days`` that they lie on; null is a key like any other.
 
+    The keys are stored and measured once. They are broadcast only while they fit the limit.
+    """
 
-def with_keys(trips: DataFrame, keys: DataFrame) -> DataFrame:
-    """The trips whose key is among ``keys``; null is a key like any other."""
-    return lookup_join(trips, keys, TRIP_KEY, "left_semi", nulls_match=True)
+    def __init__(self, trips: DataFrame):
+        located = materialize(trips.select(*TRIP_KEY, trip_date().alias("day")).distinct())
+        self._keys = located.select(*TRIP_KEY)
+        sizes = dict(located.groupBy("day").agg(total_bytes(self._keys)).collect())
+        self._is_small = sum(sizes.values()) <= broadcast_limit(trips.sparkSession)
+        self.days: set[Day] = set(sizes)
 
+    def count(self) -> int:
+        return self._keys.distinct().count()
 
-def without_keys(trips: DataFrame, keys: DataFrame) -> DataFrame:
-    """The trips whose key is not among ``keys``; null is a key like any other."""
-    return lookup_join(trips, keys, TRIP_KEY, "left_anti", nulls_match=True)
+    def pick_from(self, trips: DataFrame) -> DataFrame:
+        """The trips that have one of these keys."""
+        return self._join(trips, "left_semi")
 
+    def drop_from(self, trips: DataFrame) -> DataFrame:
+        """The trips that have none of these keys."""
+        return self._join(trips, "left_anti")
 
-def locate(stored: Snapshot, keys: DataFrame) -> DataFrame:
-    """Those of ``keys`` that are stored, with each ``trip_date`` that holds them."""
-    day = F.to_date(stored.table.layout.day_column).alias("trip_date")
-    return materialize(with_keys(stored.read().select(*TRIP_KEY, day), keys).distinct())
+    def fetch_from(self, stored: Snapshot) -> DataFrame:
+        """Like ``pick_from``, for a large table that holds few of the keys.
 
+        A first pass over two columns finds those, so whole rows are read only from their days
+        and, as a rule, matched without a shuffle.
+        """
+        if not stored:
+            return stored.read()
+        found = TripKeys(self.pick_from(stored.read()))
+        return found.pick_from(stored.read(found.days))
 
-def fetch(stored: Snapshot, keys: DataFrame) -> DataFrame:
-    """The stored rows of ``keys``.
+    def _join(self, trips: DataFrame, how: str) -> DataFrame:
+        if self._is_small:
+            return equi_join(trips, F.broadcast(self._keys), TRIP_KEY, how, nulls_match=True)
+        return skew_join(trips, self._keys, TRIP_KEY, how, nulls_match=True)
 
-    Most incoming keys are new. A first pass over two columns finds the few that are not, so whole
-    rows are read only from their days and, as a rule, matched without a shuffle.
-    """
-    if not stored.folders:
-        return stored.read()
-    found = locate(stored, keys)
-    return with_keys(stored.read(distinct_days(found, "trip_date")), keys_of(found))
 
+def apply_changes(staged: Table, changes: DataFrame, marks: Marks) -> None:
+    """Carry stored ``changed_records`` over to the cleaned trips.
 
-def swap(table: Table, old: DataFrame, new: DataFrame, marks: Marks | None = None) -> None:
-    """Put ``new`` in place of the stored rows ``old``, rewriting only the days that differ."""
-    days = distinct_days(differing_rows(old, new), "trip_date")
-    kept = without_keys(table.read(days), keys_of(old))
-    table.replace_days(kept.unionByName(new), days, marks)
+    Only the days that lose a trip are rewritten. Those that just gain trips are appended to.
+    """
+    gone = TripKeys(record_of(changes, "before").where(is_valid()))
+    kept = gone.drop_from(staged.read(gone.days))
+    arrived = record_of(changes, "after").where(is_valid())
+    staged.replace_days(kept.unionByName(arrived), gone.days, marks)

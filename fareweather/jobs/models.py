@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fareweather.jobs.setup import load_codes
 from fareweather.plans.marts import daily_mart, join_weather
 from fareweather.plans.staging import stage_trips, stage_weather
+from fareweather.sources.tables import Filing, Table
 from fareweather.sources.warehouse import LAYER_OF, Warehouse
 
 log = logging.getLogger(__name__)
@@ -42,21 +43,31 @@ class ModelBuildError(RuntimeError):
         self.failed, self.skipped = failed, skipped
 
 
-def build_model(warehouse: Warehouse, name: str) -> int:
+def day_filing(trips: Table) -> Filing:
+    """How to store by day what is derived from ``trips`` row by row."""
+    return Filing.BY_DAY if trips.current.flat else Filing.ALREADY_BY_DAY
+
+
+def build_model(warehouse: Warehouse, name: str, by_day: bool = False) -> int:
     """Replace one model's table, noting the version of each input that it now reflects."""
     model = MODELS[name]
     inputs = [warehouse.existing(source) for source in model.inputs]
     rows = model.plan(*(table.read() for table in inputs))
     marks = {table.name: table.version for table in inputs}
-    row_count = warehouse.table(name).replace(rows, marks, clustered=model.keeps_days)
+    filing = day_filing(inputs[0]) if model.keeps_days else Filing.BY_DAY
+    row_count = warehouse.table(name).replace(rows, marks, filing if by_day else Filing.FLAT)
     log.info("built %s with %d row(s)", name, row_count)
     return row_count
 
 
-def build_models(warehouse: Warehouse, codes: DataFrame | None = None) -> dict[str, int]:
+def build_models(
+    warehouse: Warehouse, codes: DataFrame | None = None, by_day: bool = False
+) -> dict[str, int]:
     """Load the lookup, if given, then rebuild every model; return the rows written to each.
 
-    A failure does not hold up the models that do not depend on it. It is raised at the end.
+    The trips are shuffled once, by key. ``by_day`` spends a second shuffle on giving each day its
+    own folder, which pays if ``update_models`` is to follow. A failure does not hold up the models
+    that do not depend on it; it is raised at the end.
     """
     if codes is not None:
         load_codes(warehouse, codes)
@@ -66,7 +77,7 @@ def build_models(warehouse: Warehouse, codes: DataFrame | None = None) -> dict[s
             skipped.append(name)
             continue
         try:
-            built[name] = build_model(warehouse, name)
+            built[name] = build_model(warehouse, name, by_day)
         except Exception as error:
             log.error("%s failed: %s", name, error)
             failed[name] = error

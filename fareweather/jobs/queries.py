@@ -170,7 +170,7 @@ def marts_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mart after a trip load and an update; ``is_changed`` marks the rows that moved."""
     raw = RawTables(spark, data_dir)
     warehouse = scratch_warehouse(raw, "bronze_trips", *_WEATHER)
-    models.build_models(warehouse)
+    models.build_models(warehouse, by_day=True)
     before = warehouse.read("agg_trip_duration_by_weather")
     trips.load_trips(warehouse, raw.read("source_trips"))
     incremental.update_models(warehouse)
@@ -186,7 +186,7 @@ def weather_revision_restatement(spark: SparkSession, data_dir: str) -> DataFram
     """Merge revised weather, restate the marts, and show the trips that change category."""
     raw = RawTables(spark, data_dir)
     warehouse = scratch_warehouse(raw, "bronze_trips", *_WEATHER)
-    models.build_models(warehouse)
+    models.build_models(warehouse, by_day=True)
     before = warehouse.read("stg_weather")
     weather.merge_batches(warehouse, raw.read("weather_batches"))
     incremental.update_models(warehouse)

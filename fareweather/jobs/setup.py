@@ -24,7 +24,7 @@ def create_raw_tables(
     written = {}
     for name, rows in {"bronze_weather": weather, "bronze_trips": trips}.items():
         table = warehouse.table(name)
-        if not table.current.folders:
+        if not table.current:
             written[name] = table.replace(table.read() if rows is None else rows)
     log.info("created %s", written)
     return written

@@ -2,13 +2,12 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareweather.functions.days import DayRange, distinct_days
-from fareweather.jobs.keys import keys_of, locate, without_keys
+from fareweather.functions.days import DayRange
+from fareweather.jobs.keys import TripKeys
 from fareweather.plans.staging import rejected_trips
 from fareweather.plans.trip_load import LOAD_WINDOW, feed_rows, new_trips
 from fareweather.sources.warehouse import Warehouse
@@ -41,24 +40,21 @@ def merge_corrections(
     """
     table = warehouse.existing("bronze_trips")
     incoming = feed_rows(feed, window).where(F.isnotnull("unique_key"))
-    keys = keys_of(incoming)
-    found = locate(table.current, keys)
-    replaced = keys_of(found)
-
-    days = distinct_days(found, "trip_date") | distinct_days(incoming, "trip_start_timestamp")
-    table.replace_days(without_keys(table.read(days), replaced).unionByName(incoming), days)
+    keys = TripKeys(incoming)
+    replaced = TripKeys(keys.pick_from(table.read()))
+    kept = replaced.drop_from(table.read(replaced.days))
+    table.replace_days(kept.unionByName(incoming), replaced.days)
 
     replaced_keys = replaced.count()
     report = MergeReport(keys.count() - replaced_keys, replaced_keys)
-    log.info("merged corrections into %d day(s): %s", len(days), report)
+    log.info("rewrote %d day(s): %s", len(replaced.days), report)
     return report
 
 
 def reload_month(warehouse: Warehouse, feed: DataFrame, year: int, month: int) -> int:
     """Make one month of the table equal to the feed, and return its number of rows."""
-    span = DayRange.of_month(year, month)
-    days = {span.first + timedelta(days=offset) for offset in range(span.day_count)}
-    written = warehouse.existing("bronze_trips").replace_days(feed_rows(feed, span), days)
+    days = DayRange.of_month(year, month)
+    written = warehouse.existing("bronze_trips").replace_days(feed_rows(feed, days), set(days))
     log.info("reloaded %d-%02d with %d row(s)", year, month, written)
     return written
 

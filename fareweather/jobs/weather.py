@@ -1,26 +1,25 @@
 """Merging archive answers and staged batches into the raw weather table, by date."""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, timedelta
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareweather.functions.days import DayRange, each_chunk
+from fareweather.functions.days import Day, DayRange, distinct_days
 from fareweather.operators.merge import upsert
 from fareweather.plans.backfill import BACKFILL_RANGE, CHUNK_DAYS
 from fareweather.plans.weather_ingest import (
     batch_updates,
-    freshest_per_day,
     judge_batches,
+    sift_answers,
     weather_rows,
 )
 from fareweather.schemas import WEATHER_BATCHES
-from fareweather.sources.answers import daily_reports, judge_answers, usable_day_count
-from fareweather.sources.scratch import cached, materialize
+from fareweather.sources.answers import is_usable, judge_answers, usable_day_count
+from fareweather.sources.scratch import materialize
 from fareweather.sources.tables import Table
 from fareweather.sources.warehouse import Warehouse
 
@@ -57,42 +56,34 @@ def _set_aside(table: Table, rejects: DataFrame, key: str) -> dict[str, int]:
     return counts
 
 
-def _judged(payloads: DataFrame) -> DataFrame:
-    """The judged answers. Only a bad one still needs its body, for the quarantine."""
-    return judge_answers(payloads).withColumn("body", F.expr("if(status = 'ok', NULL, body)"))
-
-
 def _quarantine_answers(warehouse: Warehouse, judged: DataFrame) -> dict[str, int]:
     """Keep each unusable answer, with its body and the reason, in ``rejected_answers``."""
-    unusable = judged.where(F.col("status") != "ok")
-    return _set_aside(warehouse.table("rejected_answers"), unusable, "payload_id")
+    return _set_aside(warehouse.table("rejected_answers"), judged.where(~is_usable()), "payload_id")
 
 
 def validate_answers(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
     """Quarantine the unusable answers, and return every answer's status and number of days."""
-    judged = materialize(_judged(payloads).withColumn("day_count", usable_day_count()).drop("daily"))
+    figures = {"day_count": usable_day_count(), "body": F.when(~is_usable(), F.col("body"))}
+    judged = materialize(judge_answers(payloads).withColumns(figures).drop("daily"))
     _quarantine_answers(warehouse, judged)
     return judged.select("payload_id", "status", "day_count")
 
 
-@contextmanager
-def screened_answers(
-    warehouse: Warehouse, payloads: DataFrame
-) -> Iterator[tuple[DataFrame, dict[str, int]]]:
-    """Parse the answers once; give the good ones' weather rows and the count of bad ones."""
-    with cached(_judged(payloads)) as judged:
-        rejected = _quarantine_answers(warehouse, judged)
-        yield weather_rows(daily_reports(judged), warehouse.read("weather_codes")), rejected
+def screen_answers(warehouse: Warehouse, payloads: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Quarantine and count the bad answers; of the good ones, give each day's freshest row."""
+    sifted = materialize(sift_answers(payloads))
+    rejected = _quarantine_answers(warehouse, sifted)
+    return weather_rows(sifted.where(is_usable()), warehouse.read("weather_codes")), rejected
 
 
-def _merge(warehouse: Warehouse, updates: DataFrame) -> int:
-    """Merge at most one row per date in a single new version; with no rows, write nothing."""
+def _merge(warehouse: Warehouse, updates: DataFrame) -> set[Day]:
+    """Merge at most one row per date in one step and return the dates; with none, write nothing."""
     table = warehouse.existing("bronze_weather")
-    row_count = updates.count()
-    if row_count:
+    days = distinct_days(updates, "weather_date")
+    if days:
         table.replace(upsert(table.read(), updates, "weather_date"))
-    log.info("merged %d day(s) of weather", row_count)
-    return row_count
+    log.info("merged %d day(s) of weather", len(days))
+    return days
 
 
 def ingest_daily(warehouse: Warehouse, payloads: DataFrame, run_date: date) -> IngestReport:
@@ -104,9 +95,8 @@ def ingest_daily(warehouse: Warehouse, payloads: DataFrame, run_date: date) -> I
 
 def replay_daily(warehouse: Warehouse, payloads: DataFrame) -> IngestReport:
     """Catch up on all daily runs at once, with the result of running them one after another."""
-    with screened_answers(warehouse, payloads.where(F.col("job") == "daily")) as (rows, rejected):
-        updates = materialize(freshest_per_day(rows))
-    return IngestReport(_merge(warehouse, updates), rejected)
+    updates, rejected = screen_answers(warehouse, payloads.where(F.col("job") == "daily"))
+    return IngestReport(len(_merge(warehouse, updates)), rejected)
 
 
 def backfill(
@@ -121,18 +111,13 @@ def backfill(
     """
     if chunk_days < 1:
         raise ValueError("chunk_days must be at least 1")
-    answers = payloads.where(F.col("job") == "backfill")
-    with screened_answers(warehouse, answers) as (rows, rejected):
-        updates = materialize(freshest_per_day(rows.where(days.holds_day(F.col("weather_date")))))
-
-    chunk_no = F.floor(F.datediff("weather_date", F.lit(days.first)) / chunk_days) + 1
-    merged = dict(updates.groupBy(chunk_no).count().collect())
-    cuts = each_chunk(F.lit(days.first), F.lit(days.last), F.lit(chunk_days))
+    updates, rejected = screen_answers(warehouse, payloads.where(F.col("job") == "backfill"))
+    merged = _merge(warehouse, updates.where(days.holds_day(F.col("weather_date"))))
     chunks = [
-        (DayRange(first, last), merged.get(number, 0))
-        for number, first, last in warehouse.spark.range(1).select(cuts).collect()
+        (DayRange(chunk[0], chunk[-1]), len(merged.intersection(chunk)))
+        for chunk in batched(days, chunk_days)
     ]
-    return BackfillReport(_merge(warehouse, updates), rejected, chunks)
+    return BackfillReport(len(merged), rejected, chunks)
 
 
 def merge_batches(warehouse: Warehouse, batches: DataFrame) -> IngestReport:
@@ -143,7 +128,7 @@ def merge_batches(warehouse: Warehouse, batches: DataFrame) -> IngestReport:
     declared = {(field.name, field.dataType.simpleString()) for field in WEATHER_BATCHES}
     if misfits := declared ^ set(batches.dtypes):
         raise ValueError(f"batches do not fit the weather table: {sorted(misfits)}")
-    verdicts = materialize(judge_batches(batches))
-    refused = verdicts.where(F.col("status") != "merged")
+    refused = materialize(judge_batches(batches).where(F.col("status") != "merged"))
     rejected = _set_aside(warehouse.table("rejected_batches"), refused, "batch_id")
-    return IngestReport(_merge(warehouse, materialize(batch_updates(batches, verdicts))), rejected)
+    merged = _merge(warehouse, materialize(batch_updates(batches, refused)))
+    return IngestReport(len(merged), rejected)

@@ -4,10 +4,12 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareweather.operators.merge import count_on_both_sides
 from fareweather.operators.skew import find_hot_keys
+from fareweather.sources.scratch import materialize
 
 BROADCAST_BYTES_SETTING = "spark.fareweather.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -15,17 +17,27 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure a table of plain columns, its text included, against the broadcast limit."""
-    limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a table may measure and still be broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def total_bytes(rows: DataFrame) -> Column:
+    """Aggregate: about the memory that ``rows`` of plain columns take, their text included."""
     text = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
     row_bytes = " + ".join([f"{_BYTES_PER_FIELD * len(rows.columns)}L", *text])
-    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= int(limit)
+    return F.expr(f"coalesce(sum({row_bytes}), 0)")
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure a table against the broadcast limit."""
+    return rows.agg(total_bytes(rows)).first()[0] <= broadcast_limit(rows.sparkSession)
 
 
-def _join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, nulls_match: bool
+def equi_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, nulls_match: bool = False
 ) -> DataFrame:
+    """A plain join on columns of the same name, in which null may count as a key."""
     if not nulls_match:
         return rows.join(other, list(keys), how)
     renamed = {key: f"_other_{key}" for key in keys}
@@ -44,10 +56,10 @@ def skew_join(
     """
     hot = find_hot_keys(rows, keys)
     if hot is None:
-        return _join(rows, other, keys, how, nulls_match)
+        return equi_join(rows, other, keys, how, nulls_match)
     salted = rows.withColumn("_salt", hot.salt())
     repeated = other.withColumn("_salt", hot.each_salt())
-    return _join(salted, repeated, [*keys, "_salt"], how, nulls_match).drop("_salt")
+    return equi_join(salted, repeated, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
 def lookup_join(
@@ -58,5 +70,18 @@ def lookup_join(
     The lookup is read once to measure it, so it should be stored or cheap to compute.
     """
     if fits_broadcast(lookup):
-        return _join(rows, F.broadcast(lookup), keys, how, nulls_match)
+        return equi_join(rows, F.broadcast(lookup), keys, how, nulls_match)
     return skew_join(rows, lookup, keys, how, nulls_match)
+
+
+def unmatched_rows(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Anti join for wide ``rows`` of which few are unmatched; a null key matches nothing.
+
+    Only the keys are shuffled to find the unmatched ones, and if ``rows`` is a small batch, only
+    those keys of ``other`` that it shares. The result then picks its rows as a lookup.
+    """
+    offered, held = rows.select(*keys), other.select(*keys).dropna()
+    if fits_broadcast(offered):
+        held = held.join(F.broadcast(offered), list(keys), "left_semi")
+    unmatched = count_on_both_sides(offered, held).where("right_rows = 0").select(*keys)
+    return lookup_join(rows, materialize(unmatched), keys, "left_semi", nulls_match=True)

@@ -1,6 +1,7 @@
 """The cleaned layer: one valid record per trip, and weather with standard wording."""
 
 from collections.abc import Collection
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +57,33 @@ def rejected_trips(trips: DataFrame) -> DataFrame:
     )
 
 
+def changed_records(
+    kept: DataFrame, added: DataFrame, removed: DataFrame | None = None
+) -> DataFrame:
+    """The keys whose latest record changes as records are added to and removed from ``kept``.
+
+    Each comes with that record ``before`` and ``after``, null for none; see ``record_of``.
+    """
+    record = f"struct({', '.join(_PRECEDENCE)})"
+    before, after = f"{record} AS before", f"{record} AS after"
+    records = kept.selectExpr(*TRIP_KEY, before, after)
+    for rows, side in ((added, after), (removed, before)):
+        if rows is not None:
+            one_sided = rows.selectExpr(*TRIP_KEY, side)
+            records = records.unionByName(one_sided, allowMissingColumns=True)
+    return (
+        records.groupBy(*TRIP_KEY)
+        .agg(F.max("before").alias("before"), F.max("after").alias("after"))
+        .where("before IS DISTINCT FROM after")
+    )
+
+
+def record_of(changes: DataFrame, side: Literal["before", "after"]) -> DataFrame:
+    """One side of ``changed_records``, with the columns of the cleaned trips."""
+    records = changes.where(F.isnotnull(side)).select(*TRIP_KEY, f"{side}.*")
+    return records.withColumn("trip_date", trip_date())
+
+
 def categorize(weather: DataFrame, codes: DataFrame) -> DataFrame:
     """Add ``weather_category``, and prefer the lookup's current wording to the stored one."""
     wording = F.coalesce("description", "weather_description", F.lit(UNKNOWN_DESCRIPTION))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareweather.functions.days import DayRange
-from fareweather.operators.joins import skew_join
+from fareweather.operators.joins import unmatched_rows
 from fareweather.operators.ordered import running_totals
 from fareweather.plans.staging import TRIP_KEY
 from fareweather.schemas import BRONZE_TRIPS, CENSUS_TRACTS
@@ -31,8 +31,7 @@ def new_trips(feed: DataFrame, stored: DataFrame, window: DayRange = LOAD_WINDOW
 
     A null key matches nothing, so such rows are new to every load.
     """
-    stored_keys = stored.select(*TRIP_KEY).distinct()
-    return skew_join(feed_rows(feed, window), stored_keys, TRIP_KEY, "left_anti")
+    return unmatched_rows(feed_rows(feed, window), stored, TRIP_KEY)
 
 
 def loads_by_release(feed: DataFrame, window: DayRange = LOAD_WINDOW) -> DataFrame:

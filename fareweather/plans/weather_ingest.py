@@ -8,13 +8,20 @@ from fareweather.operators.latest import latest_per_key
 from fareweather.operators.ordered import running_totals, value_runs
 from fareweather.plans.staging import UNKNOWN_DESCRIPTION
 from fareweather.schemas import BRONZE_WEATHER
-from fareweather.sources.answers import MEASURE_COLUMNS
+from fareweather.sources.answers import MEASURE_COLUMNS, is_usable, judge_answers, unnest_answers
 from fareweather.sources.scratch import materialize
 
 # What rows from the weather archive carry as their data_source.
 ARCHIVE_SOURCE = "open-meteo"
 
 
+def sift_answers(payloads: DataFrame) -> DataFrame:
+    """All that an ingest needs, in one pass: each day's freshest report, and each bad answer."""
+    rows = unnest_answers(judge_answers(payloads))
+    keyed = rows.withColumn("rejected_id", F.when(~is_usable(), F.col("payload_id")))
+    return latest_per_key(keyed, ["weather_date", "rejected_id"], ["fetched_at", "payload_id"])
+
+
 def weather_rows(reports: DataFrame, codes: DataFrame) -> DataFrame:
     """Daily reports as rows of the weather table, each led by its ``payload_id``."""
     wording = codes.select("weather_code", "description")
@@ -69,30 +76,22 @@ def judge_batches(batches: DataFrame) -> DataFrame:
     )
 
 
-def _merged_days(batches: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """For each date, the first and the last accepted batch that holds it."""
-    accepted = verdicts.where(F.col("status") == "merged")
-    return (
-        _batch_days(batches)
-        .join(accepted, "batch_id", "left_semi")
-        .groupBy("weather_date")
-        .agg(F.min("batch_id").alias("first_batch"), F.max("batch_id").alias("last_batch"))
-    )
-
-
-def batch_updates(batches: DataFrame, verdicts: DataFrame) -> DataFrame:
+def batch_updates(batches: DataFrame, refused: DataFrame) -> DataFrame:
     """One row per date, from its last accepted batch: the net effect of merging them in order."""
-    last = _merged_days(batches, verdicts).selectExpr("last_batch AS batch_id", "weather_date")
-    return lookup_join(batches, materialize(last), ["batch_id", "weather_date"], "left_semi")
+    accepted = lookup_join(batches, refused.select("batch_id"), ["batch_id"], "left_anti")
+    return latest_per_key(accepted, ["weather_date"], ["batch_id"])
 
 
 def merge_counts(batches: DataFrame, stored: DataFrame) -> DataFrame:
     """Per batch: the rows that merging it in turn inserts and matches, and the total so far."""
     verdicts = materialize(judge_batches(batches))
     inserts = (
-        _merged_days(batches, verdicts)
+        _batch_days(batches)
+        .join(verdicts.where(F.col("status") == "merged"), "batch_id", "left_semi")
+        .groupBy("weather_date")
+        .agg(F.min("batch_id").alias("batch_id"))
         .join(stored, "weather_date", "left_anti")
-        .groupBy(F.col("first_batch").alias("batch_id"))
+        .groupBy("batch_id")
         .agg(F.count("*").alias("inserted_rows"))
     )
     merged_rows = F.when(F.col("status") == "merged", F.col("batch_rows")).otherwise(0)

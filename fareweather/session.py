@@ -31,6 +31,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
             "spark.sql.shuffle.partitions": str(cores),
             # A local disk lists a year of day folders faster than a listing job starts.
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+            "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             **(settings or {}),
         }

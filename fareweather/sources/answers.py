@@ -125,19 +125,33 @@ def judge_answers(payloads: DataFrame) -> DataFrame:
     )
 
 
+def is_usable() -> Column:
+    """Whether a judged answer is sound as a whole. No other may reach the weather table."""
+    return F.col("status") == "ok"
+
+
 def usable_day_count() -> Column:
-    """The number of days that a judged answer brings: none unless it is sound as a whole."""
-    return F.when(F.col("status") == "ok", F.array_size("daily.time")).otherwise(0).cast("long")
+    """The number of days that a judged answer brings."""
+    return F.when(is_usable(), F.array_size("daily.time")).otherwise(0).cast("long")
+
+
+def unnest_answers(judged: DataFrame) -> DataFrame:
+    """One typed row per usable answer and day, and one without a day for each other answer.
+
+    Only the latter keep their ``body``, which the quarantine needs.
+    """
+    days = F.posexplode_outer(F.when(is_usable(), F.col("daily.time"))).alias("position", "day")
+    values = {
+        column: F.expr(f"daily.{name}[position]") for name, column in MEASURE_COLUMNS.items()
+    }
+    return (
+        judged.withColumn("body", F.when(~is_usable(), F.col("body")))
+        .select("*", days)
+        .withColumns({"weather_date": F.to_date("day"), **values})
+        .drop("daily", "position", "day")
+    )
 
 
 def daily_reports(judged: DataFrame) -> DataFrame:
     """One typed row per usable answer and day. A damaged answer gives no rows at all."""
-    days = judged.where(F.col("status") == "ok").select(
-        "payload_id", "fetched_at", "daily", F.posexplode("daily.time").alias("position", "day")
-    )
-    return days.selectExpr(
-        "payload_id",
-        "fetched_at",
-        "date(day) AS weather_date",
-        *(f"daily.{name}[position] AS {column}" for name, column in MEASURE_COLUMNS.items()),
-    )
+    return unnest_answers(judged.where(is_usable()))

@@ -1,20 +1,21 @@
 """Parquet tables that change all at once.
 
 Writing into a live Parquet folder shows readers half a result, and a stopped job leaves it that
-way. So each write goes to a new folder under ``data/``, and a small numbered file under
-``_versions/`` then names the folders that make up the table. Published folders never change.
+way. So Spark writes to a new folder under ``data/``, and a small numbered file under ``_versions/``
+then names the folders that make up the table. Published folders never change.
 """
 
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from enum import Enum, auto
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fareweather.functions.days import Day, falls_on
+from fareweather.functions.days import Day, distinct_days, falls_on
 from fareweather.sources.files import Folder, NewFolder
 from fareweather.sources.literals import literal_table
 
@@ -33,9 +34,20 @@ class ConcurrentWriteError(RuntimeError):
     """Another job published a version while this one was working from the version before."""
 
 
+class Filing(Enum):
+    """How a write to a table stored by day spreads its rows over files."""
+
+    # A folder per day, after a shuffle that brings each day's rows together.
+    BY_DAY = auto()
+    # The same without the shuffle, for rows that were read from day folders.
+    ALREADY_BY_DAY = auto()
+    # One folder for all days and no shuffle. The first ``replace_days`` then rewrites it whole.
+    FLAT = auto()
+
+
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, those that refuse nulls, and whether each day has its own folder."""
+    """A table's columns, those that refuse nulls, and whether a day is worth its own folder."""
 
     schema: StructType
     required: tuple[str, ...] = ()
@@ -59,6 +71,9 @@ class Snapshot:
     table: "Table"
     folders: frozenset[str]
 
+    def __bool__(self) -> bool:
+        return bool(self.folders)
+
     def __sub__(self, other: "Snapshot") -> "Snapshot":
         return Snapshot(self.table, self.folders - other.folders)
 
@@ -66,15 +81,22 @@ class Snapshot:
         return Snapshot(self.table, self.folders & other.folders)
 
     @property
-    def days(self) -> set[Day]:
-        """The days that have a folder of their own."""
-        return {_day_of(folder) for folder in self.folders if _is_one_day(folder)}
+    def flat(self) -> "Snapshot":
+        """The folders that mix days."""
+        return self.covering(())
 
     def covering(self, days: Collection[Day]) -> "Snapshot":
         """The folders that may hold rows of ``days``."""
         folders = frozenset(f for f in self.folders if not _is_one_day(f) or _day_of(f) in days)
         return self if folders == self.folders else Snapshot(self.table, folders)
 
+    def days(self) -> set[Day]:
+        """The days that have rows. Only the folders that mix days are read for it."""
+        named = {_day_of(folder) for folder in self.folders if _is_one_day(folder)}
+        if not self.flat:
+            return named
+        return named | distinct_days(self.flat.read(), self.table.layout.day_column)
+
     def read(self, days: Collection[Day] | None = None) -> DataFrame:
         """All rows, or those of ``days`` without touching the folders of other days."""
         if days is None:
@@ -84,10 +106,10 @@ class Snapshot:
     @cached_property
     def _rows(self) -> DataFrame:
         spark, path, schema = self.table.spark, self.table.path, self.table.layout.schema
-        if not self.folders:
+        if not self:
             return literal_table(spark, [], schema)
         reader = spark.read.schema(schema)
-        if self.table.layout.by_day and _PARTITION in schema.names:
+        if _PARTITION in schema.names and not self.flat:
             reader = reader.option("basePath", f"{path}/data")
         paths = [f"{path}/{f}" if f.startswith("data/") else f for f in sorted(self.folders)]
         return reader.parquet(*paths).selectExpr(*schema.names)
@@ -96,8 +118,7 @@ class Snapshot:
 class Table:
     """A table as of the version at which it was opened, moved on by its own writes.
 
-    Every write returns the number of rows it wrote. Pass ``clustered=True`` when the rows already
-    come grouped by day, as from another table stored by day, to save the shuffle that groups them.
+    Every write returns the number of rows that it wrote.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
@@ -121,34 +142,30 @@ class Table:
     def read(self, days: Collection[Day] | None = None) -> DataFrame:
         return self.current.read(days)
 
-    def days_changed_since(self, version: int) -> set[Day]:
-        """For a table stored by day: the days written or emptied after ``version``."""
-        before = self.at(version)
-        return (self.current - before).days | (before - self.current).days
-
-    def replace(self, rows: DataFrame, marks: Marks | None = None, clustered: bool = False) -> int:
+    def replace(
+        self, rows: DataFrame, marks: Marks | None = None, filing: Filing = Filing.BY_DAY
+    ) -> int:
         """Make ``rows`` the whole table."""
-        return self._write(rows, (), marks, clustered)
+        return self._write(rows, (), marks, filing)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> int:
         """Add ``rows`` to the table."""
-        return self._write(rows, self.current.folders, marks, clustered=False)
+        return self._write(rows, self.current.folders, marks, Filing.BY_DAY)
 
     def replace_days(
         self,
         rows: DataFrame,
         days: Collection[Day],
         marks: Marks | None = None,
-        clustered: bool = False,
+        filing: Filing = Filing.BY_DAY,
     ) -> int:
-        """Swap the stored rows of ``days`` for those of ``rows``; a day may end up empty."""
-        on_days = falls_on(self.layout.day_column, days)
-        replaced = self.current.covering(days)
-        # A folder that mixes days is replaced too, so its other days are carried over.
-        carried = self.current.covering(()).read().where(~on_days)
-        kept = (self.current - replaced).folders
-        fresh = rows.where(on_days).selectExpr(*self.layout.schema.names)
-        return self._write(fresh.unionByName(carried), kept, marks, clustered)
+        """Drop the stored rows of ``days`` and add ``rows``, on whatever days they lie."""
+        rows = rows.selectExpr(*self.layout.schema.names)
+        if flat := self.current.flat:
+            other_days = flat.read().where(~falls_on(self.layout.day_column, days))
+            rows, filing = rows.unionByName(other_days), Filing.BY_DAY
+        kept = self.current - self.current.covering(days)
+        return self._write(rows, kept.folders, marks, filing)
 
     def link(self, path: str) -> None:
         """Make Parquet data that lies elsewhere the whole table, without copying or changing it."""
@@ -160,21 +177,22 @@ class Table:
         return self._versions.read_json(f"{version}.json")
 
     def _write(
-        self, rows: DataFrame, kept: Iterable[str], marks: Marks | None, clustered: bool
+        self, rows: DataFrame, kept: Iterable[str], marks: Marks | None, filing: Filing
     ) -> int:
+        filing = filing if self.layout.by_day else Filing.FLAT
         target = NewFolder(self.spark, f"{self.path}/data", "write=")
         try:
-            row_count = self._save(rows, target.path, clustered)
+            row_count = self._save(rows, target.path, filing)
         except Exception:
             target.discard()
             raise
         if row_count == 0:
             target.discard()
             written = []
-        elif self.layout.by_day:
-            written = [f"data/{target.name}/{name}" for name in target.names() if _is_one_day(name)]
-        else:
+        elif filing is Filing.FLAT:
             written = [f"data/{target.name}"]
+        else:
+            written = [f"data/{target.name}/{name}" for name in target.names() if _is_one_day(name)]
         try:
             self._publish({*kept, *written}, marks)
         except ConcurrentWriteError:
@@ -182,14 +200,14 @@ class Table:
             raise
         return row_count
 
-    def _save(self, rows: DataFrame, path: str, clustered: bool) -> int:
+    def _save(self, rows: DataFrame, path: str, filing: Filing) -> int:
         rows = rows.selectExpr(*self.layout.schema.names).to(self.layout.schema)
-        partitions = [_PARTITION] if self.layout.by_day else []
+        partitions = [] if filing is Filing.FLAT else [_PARTITION]
         if partitions:
             rows = rows.withColumn(_PARTITION, F.to_date(self.layout.day_column))
-            if not clustered:
-                # Unlike repartition, this splits a very large day over many tasks.
-                rows = rows.hint("rebalance", _PARTITION)
+        if filing is Filing.BY_DAY:
+            # Unlike repartition, this splits a very large day over many tasks.
+            rows = rows.hint("rebalance", _PARTITION)
         counts = Observation()
         filled = [F.count(name).alias(name) for name in self.layout.required]
         rows = rows.observe(counts, F.count(F.lit(1)).alias("row_count"), *filled)

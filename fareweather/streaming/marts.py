@@ -50,7 +50,7 @@ def join_late_weather(
         def update(batch: DataFrame, _: int) -> None:
             absorb(warehouse, batch)
             inputs = [warehouse.table("stg_trips"), warehouse.table("live_weather")]
-            follow_days(warehouse.table("live_trip_weather"), inputs, with_weather, clustered=True)
+            follow_days(warehouse.table("live_trip_weather"), inputs, with_weather)
 
         return Flow(stream, checkpoint_of(warehouse, job), update)
 

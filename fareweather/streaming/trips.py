@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 
 from fareweather.functions.days import DayRange
 from fareweather.functions.trips import is_valid
-from fareweather.jobs.keys import fetch, keys_of, swap, with_keys
-from fareweather.plans.staging import latest_records, stage_trips
+from fareweather.jobs.keys import TripKeys, apply_changes
+from fareweather.plans.staging import changed_records, latest_records, record_of, stage_trips
 from fareweather.plans.trip_load import LOAD_WINDOW, new_trips, starts_in
 from fareweather.sources.scratch import materialize
 from fareweather.sources.warehouse import Warehouse
@@ -28,8 +28,8 @@ def load_trips(
     """
     checkpoint = checkpoint_of(warehouse, "trip_load")
     if not checkpoint.holds("origin.json"):
-        version = warehouse.existing("bronze_trips").version
-        checkpoint.create_json("origin.json", {"mark": f"stream-{uuid.uuid4()}", "version": version})
+        mark, version = f"stream-{uuid.uuid4()}", warehouse.existing("bronze_trips").version
+        checkpoint.create_json("origin.json", {"mark": mark, "version": version})
     origin = checkpoint.read_json("origin.json")
     known = warehouse.existing("bronze_trips").at(origin["version"]).read()
     appended = {}
@@ -55,16 +55,17 @@ def absorb_trips(warehouse: Warehouse, records: DataFrame) -> None:
     staged, invalid = warehouse.table("stg_trips"), warehouse.table("invalid_trips")
     # Version 0: the table no longer reflects the raw trips, and a batch update must rebuild it.
     marks = {"bronze_trips": 0}
-    if not staged.current.folders and not invalid.current.folders:
-        invalid.append(latest_records(records.where(~is_valid())))
+    if not staged.current and not invalid.current:
         staged.replace(stage_trips(records), marks)
+        invalid.append(latest_records(records.where(~is_valid())))
         return
 
-    keys = keys_of(records)
-    old = materialize(fetch(staged.current, keys).unionByName(with_keys(invalid.read(), keys)))
-    latest = materialize(latest_records(old.unionByName(records, allowMissingColumns=True)))
-    invalid.append(latest.where(~is_valid()).subtract(old.where(~is_valid())))
-    swap(staged, old.where(is_valid()), latest.where(is_valid()), marks)
+    keys = TripKeys(records)
+    stored = keys.fetch_from(staged.current).unionByName(keys.pick_from(invalid.read()))
+    changes = materialize(changed_records(stored, added=records))
+    # In this order a stop in between is harmless: the repeated batch brings the invalid ones again.
+    apply_changes(staged, changes, marks)
+    invalid.append(record_of(changes, "after").where(~is_valid()))
 
 
 def stage_feed(

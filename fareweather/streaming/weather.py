@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from fareweather.jobs.weather import screened_answers
+from fareweather.jobs.weather import screen_answers
 from fareweather.plans.weather_ingest import freshest_per_day
 from fareweather.sources.warehouse import Warehouse
 from fareweather.streaming.runner import Flow, checkpoint_of, run_flows
@@ -15,8 +15,8 @@ def absorb_answers(warehouse: Warehouse, payloads: DataFrame) -> None:
     late replaces nothing, and absorbing an answer twice changes nothing.
     """
     table = warehouse.table("live_weather")
-    with screened_answers(warehouse, payloads) as (rows, _):
-        table.replace(freshest_per_day(table.read().unionByName(rows)))
+    rows, _ = screen_answers(warehouse, payloads)
+    table.replace(freshest_per_day(table.read().unionByName(rows)))
 
 
 def ingest_weather(warehouse: Warehouse, payloads: DataFrame, every: str | None = None) -> None:
