@@ -6,14 +6,14 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
-from functools import partial
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fareweather.catalog import QUERIES
 from fareweather.functions.days import DayRange
-from fareweather.jobs import incremental, models, setup, trips, weather
+from fareweather.jobs import housekeeping, incremental, models, setup, trips, weather
 from fareweather.jobs.refresh import refresh
 from fareweather.plans.backfill import BACKFILL_RANGE, CHUNK_DAYS
 from fareweather.plans.layers import StoredLayers
@@ -22,6 +22,7 @@ from fareweather.quality.data_tests import run_data_tests
 from fareweather.session import get_session
 from fareweather.sources.codes import read_codes_csv, standard_codes
 from fareweather.sources.raw import RawTables
+from fareweather.sources.tables import Table
 from fareweather.sources.warehouse import Warehouse
 from fareweather.streaming import marts as live_marts
 from fareweather.streaming import monitoring
@@ -45,10 +46,15 @@ class Commands:
     def __init__(self, spark: SparkSession, options: argparse.Namespace):
         self.spark, self.options = spark, options
 
-    @property
+    @cached_property
     def _warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.options.warehouse)
 
+    def _target(self, standard: str) -> Table:
+        if self.options.table:
+            return self._warehouse.table(self.options.table, like=standard)
+        return self._warehouse.existing(standard)
+
     def _input(self, name: str) -> DataFrame:
         return RawTables(self.spark, self.options.inputs).read(name)
 
@@ -69,30 +75,35 @@ class Commands:
 
     def ingest_weather(self):
         """Merge the archive's answer for the day before --run-date."""
-        payloads = self._input("weather_payloads")
-        return weather.ingest_daily(self._warehouse, payloads, self.options.run_date)
+        payloads, target = self._input("weather_payloads"), self._target("bronze_weather")
+        return weather.ingest_daily(self._warehouse, payloads, self.options.run_date, target)
 
     def backfill_weather(self):
         """Merge the archive's backfill answers for a range of days."""
-        payloads = self._input("weather_payloads")
-        return weather.backfill(self._warehouse, payloads, self._days, self.options.chunk_days)
+        payloads, target = self._input("weather_payloads"), self._target("bronze_weather")
+        chunk_days = self.options.chunk_days
+        return weather.backfill(self._warehouse, payloads, self._days, chunk_days, target)
 
     def merge_weather(self):
         """Merge the staged batches of typed weather rows."""
-        return weather.merge_batches(self._warehouse, self._input("weather_batches"))
+        batches, target = self._input("weather_batches"), self._target("bronze_weather")
+        return weather.merge_batches(self._warehouse, batches, target)
 
     def load_trips(self):
         """Append the feed's trips whose key is not stored yet."""
-        return {"rows": trips.load_trips(self._warehouse, self._input("source_trips"), self._days)}
+        target, feed = self._target("bronze_trips"), self._input("source_trips")
+        return {"rows": trips.load_trips(target, feed, self._days)}
 
     def merge_corrections(self):
         """Replace stored trips by the feed's current rows of the same key."""
-        return trips.merge_corrections(self._warehouse, self._input("source_trips"), self._days)
+        target, feed = self._target("bronze_trips"), self._input("source_trips")
+        return trips.merge_corrections(target, feed, self._days)
 
     def reload_month(self):
         """Replace one month of the raw trips from the feed."""
-        month, feed = self.options.month, self._input("source_trips")
-        return {"rows": trips.reload_month(self._warehouse, feed, month.year, month.month)}
+        target, feed = self._target("bronze_trips"), self._input("source_trips")
+        month = self.options.month
+        return {"rows": trips.reload_month(target, feed, month.year, month.month)}
 
     def quarantine_trips(self):
         """Store the raw trip rows that cleaning discards, with the reason."""
@@ -100,7 +111,7 @@ class Commands:
 
     def build(self):
         """Rebuild the staging tables and the marts in full."""
-        return models.build_models(self._warehouse)
+        return models.build_models(self._warehouse, by_day=self.options.by_day)
 
     def update(self):
         """Bring the staging tables and the marts up to date, rewriting only changed days."""
@@ -115,6 +126,10 @@ class Commands:
         payloads, feed = self._input("weather_payloads"), self._input("source_trips")
         return refresh(self._warehouse, payloads, feed)
 
+    def list_superseded(self):
+        """List the data folders that no table needs any more. Nothing is removed."""
+        return {"folders": housekeeping.superseded_folders(self._warehouse)}
+
     def stream(self):
         """Process the input files that have landed; with --every, keep doing so."""
         job, names = STREAMS[self.options.job]
@@ -160,28 +175,34 @@ def _parser() -> argparse.ArgumentParser:
     def month(text: str) -> date:
         return date.fromisoformat(f"{text}-01")
 
-    target = option("--warehouse", required=True, help="folder of the stored tables")
+    warehouse = option("--warehouse", required=True, help="folder of the stored tables")
     inputs = option("--inputs", required=True, help="folder of the input tables")
+    table = option("--table", help="write to this raw table instead; it is created if new")
+    ingest = (warehouse, inputs, table)
+    chunk_days = option("--chunk-days", type=int, default=CHUNK_DAYS, help="default %(default)s")
+    by_day = option("--by-day", action="store_true", help="a folder per day, ready for update")
     delivery = (
         option("--output", help="write the result as Parquet to this new folder"),
         option("--rows", type=int, default=50, help="rows to show without --output"),
     )
-    add(Commands.setup, target, option("--inputs", help="folder of raw tables to start from"))
-    add(Commands.load_codes, target, option("--csv", help="weather_code,description,category"))
-    add(Commands.ingest_weather, target, inputs, day("--run-date", default=datetime.now(UTC).date()))
-    chunk_days = option("--chunk-days", type=int, default=CHUNK_DAYS, help="default %(default)s")
-    add(Commands.backfill_weather, target, inputs, *days(BACKFILL_RANGE), chunk_days)
-    add(Commands.merge_weather, target, inputs)
-    add(Commands.load_trips, target, inputs, *days(LOAD_WINDOW))
-    add(Commands.merge_corrections, target, inputs, *days(LOAD_WINDOW))
-    add(Commands.reload_month, target, inputs, option("month", type=month, metavar="YYYY-MM"))
-    for method in (Commands.quarantine_trips, Commands.build, Commands.update, Commands.test):
-        add(method, target)
-    add(Commands.refresh, target, inputs)
+    add(Commands.setup, warehouse, option("--inputs", help="folder of raw tables to start from"))
+    add(Commands.load_codes, warehouse, option("--csv", help="weather_code,description,category"))
+    add(Commands.ingest_weather, *ingest, day("--run-date", default=datetime.now(UTC).date()))
+    add(Commands.backfill_weather, *ingest, *days(BACKFILL_RANGE), chunk_days)
+    add(Commands.merge_weather, *ingest)
+    add(Commands.load_trips, *ingest, *days(LOAD_WINDOW))
+    add(Commands.merge_corrections, *ingest, *days(LOAD_WINDOW))
+    add(Commands.reload_month, *ingest, option("month", type=month, metavar="YYYY-MM"))
+    add(Commands.quarantine_trips, warehouse)
+    add(Commands.build, warehouse, by_day)
+    add(Commands.update, warehouse)
+    add(Commands.test, warehouse)
+    add(Commands.refresh, warehouse, inputs)
+    add(Commands.list_superseded, warehouse)
     add(
         Commands.stream,
         option("job", choices=STREAMS),
-        target,
+        warehouse,
         inputs,
         option("--every", help='look for new files at this interval, such as "5 minutes"'),
         option("--files-per-batch", type=int, help="default: all that have landed"),
@@ -192,12 +213,12 @@ def _parser() -> argparse.ArgumentParser:
         option("--data", required=True, help="a warehouse or a folder of input tables"),
         *delivery,
     )
-    add(Commands.sql, option("statement"), target, *delivery)
+    add(Commands.sql, option("statement"), warehouse, *delivery)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one subcommand. The exit status is 1 if its report has the status ``failed``."""
+    """Run one subcommand. The exit status is 1 if the job or a data test failed."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fareweather").setLevel(logging.INFO)
@@ -207,4 +228,4 @@ def main(arguments: Sequence[str] | None = None) -> int:
     fields = dataclasses.asdict(report) if dataclasses.is_dataclass(report) else report
     status = getattr(report, "status", "ok")
     print(json.dumps({"status": status, **fields}, default=str))
-    return int(status == "failed")
+    return int(status in ("failed", "tests_failed"))

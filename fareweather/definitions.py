@@ -26,7 +26,8 @@ def definition(name: str) -> str:
             for used in text.partition("\n")[0].removeprefix(_USES).split(","):
                 add(used.strip())
         template = Template(text)
-        steps[step] = template.safe_substitute({n: definition(n) for n in template.get_identifiers()})
+        inlined = {other: definition(other) for other in template.get_identifiers()}
+        steps[step] = template.safe_substitute(inlined)
 
     add(name)
     parts = ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items())

@@ -45,7 +45,8 @@ def fit_additive(
     keeps rare levels modest. Without any rows, a model always predicts ``default``.
     """
     numbers = [*map(F.col, targets), F.lit(1), *map(F.col, features.numbers)]
-    products = _sums_of_products(rows, numbers, features.sizes, F.lit(1) if weight is None else weight)
+    weight = F.lit(1) if weight is None else weight
+    products = _sums_of_products(rows, numbers, features.sizes, weight)
     count = len(targets)
     gram, moments = products[count:, count:], products[count:, :count]
     if gram[0, 0] == 0:

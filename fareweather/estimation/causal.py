@@ -33,7 +33,8 @@ def rain_effects(trips: DataFrame, weather: DataFrame) -> DataFrame:
     city = _slopes(days, []).first()
     cells = materialize(_slopes(days.where(F.isnotnull(_CELL[0])), _CELL))
 
-    city_slope, city_variance = (F.lit(value).cast("double") for value in (city.slope, city.variance))
+    city_slope = F.lit(city.slope).cast("double")
+    city_variance = F.lit(city.variance).cast("double")
     has_evidence = (F.least("rainy_days", "dry_days") >= _LEAST_DAYS) & (F.col("variance") > 0)
     gap = F.when(has_evidence, F.col("slope") - city_slope)
     precision = F.when(has_evidence, 1 / F.col("variance"))
@@ -98,6 +99,8 @@ def _residual_products(trips: DataFrame, weather: DataFrame) -> DataFrame:
 def _slopes(products: DataFrame, groups: list[str]) -> DataFrame:
     """Per group: the ``slope``, its ``variance`` with errors clustered by day, and plain totals."""
     sums = (F.sum(name).alias(name) for name in ("trips", "minutes", "xy", "xx"))
+    # The sum over the days of (xy - slope * xx) squared, multiplied out.
+    squared_misses = F.expr("abs(xy_xy - 2 * slope * xy_xx + slope * slope * xx_xx)")
     return (
         products.groupBy(*groups, "trip_date", "rainy")
         .agg(*sums)
@@ -110,8 +113,11 @@ def _slopes(products: DataFrame, groups: list[str]) -> DataFrame:
             F.expr("sum(minutes * rainy) AS rainy_minutes"),
             F.expr("sum(minutes * (1 - rainy)) AS dry_minutes"),
             F.expr("if(min(rainy) < max(rainy), try_divide(sum(xy), sum(xx)), NULL) AS slope"),
-            F.expr("array(sum(xy * xy), sum(xy * xx), sum(xx * xx), pow(sum(xx), 2)) AS s"),
+            F.expr("sum(xy * xy) AS xy_xy"),
+            F.expr("sum(xy * xx) AS xy_xx"),
+            F.expr("sum(xx * xx) AS xx_xx"),
+            F.expr("sum(xx) AS all_xx"),
         )
-        .withColumn("variance", F.expr("try_divide(abs(s[0] - 2 * slope * s[1] + slope * slope * s[2]), s[3])"))
-        .drop("s")
+        .withColumn("variance", F.try_divide(squared_misses, F.pow("all_xx", 2)))
+        .drop("xy_xy", "xy_xx", "xx_xx", "all_xx")
     )

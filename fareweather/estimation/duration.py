@@ -9,7 +9,7 @@ from fareweather.estimation import features
 from fareweather.estimation.additive import AdditiveModel, fit_additive
 from fareweather.estimation.features import Features
 from fareweather.functions.numeric import clamp
-from fareweather.functions.trips import is_valid
+from fareweather.functions.trips import clock_minutes, is_valid
 from fareweather.sources.scratch import materialize
 
 # A trip that is further than this from its prediction, in logs, counts for less the further it is.
@@ -75,7 +75,7 @@ def impute_missing_durations(latest: DataFrame, weather: DataFrame) -> DataFrame
     ``clock_minutes``, the time from start to end, is no input of the model and so can check it.
     """
     inputs = trip_features() | features.fare() | _weather_features()
-    clock = F.expr("cast(trip_end_timestamp - trip_start_timestamp AS decimal(20, 6)) / 60D")
+    clock = clock_minutes()
     rows = materialize(
         features.with_weather(latest, weather).select(
             "unique_key",

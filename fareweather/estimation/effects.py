@@ -47,9 +47,9 @@ def district_models(joined: DataFrame, least_rows: int = 50) -> DataFrame:
     A district whose terms cannot be told apart, as when it never saw snow, gives no rows.
     """
     rows = _log_linear_rows(joined.where(F.isnotnull(_AREA)), _AREA)
-    fits = least_squares(rows, [_AREA], TERMS, "log_seconds").where(F.col("row_count") >= least_rows)
+    fits = least_squares(rows, [_AREA], TERMS, "log_seconds")
     named = F.map_from_arrays(F.lit(list(TERMS)), "coefficients")
-    return fits.select(
+    return fits.where(F.col("row_count") >= least_rows).select(
         _AREA,
         F.explode(named).alias("term", "coefficient"),
         "row_count",

@@ -30,11 +30,9 @@ def rank_weather_measures(trips: DataFrame, weather: DataFrame, folds: int = 5)
     terms = ["intercept", *shape.numbers]
     shaped = points.select("*", F.lit(1.0).alias("intercept"), *shape.columns())
 
-    other_fold = (F.col("fold") + F.col("step")) % folds
     training = shaped.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(folds - 1))))
-    curves = least_squares(
-        training.withColumn("fold", other_fold), ["measure_name", "fold"], terms, "error", "n", _RIDGE
-    )
+    training = training.withColumn("fold", (F.col("fold") + F.col("step")) % folds)
+    curves = least_squares(training, ["measure_name", "fold"], terms, "error", "n", _RIDGE)
     fitted = " + ".join(f"coefficients[{index}] * {term}" for index, term in enumerate(terms))
     scores = (
         shaped.join(curves, ["measure_name", "fold"], "left")

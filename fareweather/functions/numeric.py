@@ -44,13 +44,17 @@ def exact_mean(column: str) -> Column:
     """Aggregate: the mean at 2 decimals, halves away from zero, whatever the row order.
 
     A floating-point sum depends on the order of its terms, which moves means that lie on a half
-    cent. So values are summed as decimals with 6 places, and the quotient is cut toward zero at 6
-    places, which never changes how it is rounded. NaN, infinities and values too large for a
-    decimal are summed apart, and carry into the mean as in floating-point arithmetic.
+    cent. So values are summed exactly: small whole cents, as nearly all are, as integers, and the
+    others as decimals with 6 places. The quotient is cut toward zero at 6 places, which never
+    changes how it is rounded. NaN, infinities and values too large for a decimal are summed apart,
+    and carry into the mean as in floating-point arithmetic.
     """
+    count, cents = f"count({column})", f"rint({column} * 100)"
+    in_cents = f"(abs({column}) < 1e4 AND {cents} / 100 = {column})"
     fits = f"abs({column}) < 1e18"
-    count = f"count({column})"
-    total = f"coalesce(sum(if({fits}, cast({column} AS decimal(24, 6)), NULL)), 0)"
+    common = f"sum(if({in_cents}, bigint({cents}), 0))"
+    rare = f"sum(if({fits} AND NOT {in_cents}, cast({column} AS decimal(24, 6)), NULL))"
+    total = f"({common} * 0.01 + coalesce({rare}, 0))"
     outsized = f"sum(if({fits}, NULL, {column}))"
     return F.expr(
         f"""CASE

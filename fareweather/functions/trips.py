@@ -20,6 +20,11 @@ def duration_minutes() -> Column:
     return duration_hundredths() / 100
 
 
+def clock_minutes() -> Column:
+    """The minutes from the start to the end, which owe nothing to the meter."""
+    return F.expr("cast(trip_end_timestamp - trip_start_timestamp AS decimal(20, 6)) / 60D")
+
+
 def defect() -> Column:
     """Why a trip's meter readings cannot be used, or null if they can."""
     seconds, miles = F.col("trip_seconds"), F.col("trip_miles")

@@ -14,7 +14,7 @@ from fareweather.jobs.keys import TripKeys, apply_changes
 from fareweather.jobs.models import MODELS, build_model, day_filing
 from fareweather.operators.merge import differing_rows
 from fareweather.plans.staging import changed_records
-from fareweather.sources.scratch import materialize
+from fareweather.sources.scratch import materialize, scratch_scope
 from fareweather.sources.tables import Table
 from fareweather.sources.warehouse import Warehouse
 
@@ -39,9 +39,12 @@ def follow_days(target: Table, inputs: list[Table], plan: Callable[..., DataFram
     days = set().union(*(_changed_days(t, target.marks.get(t.name, 0)) for t in inputs))
     if any(table.name not in target.marks for table in inputs):
         days |= target.current.days()
-    rows = plan(*(table.read(days) for table in inputs))
     marks = {table.name: table.version for table in inputs}
-    target.replace_days(rows, days, marks, day_filing(inputs[0]))
+    if days and (inputs[0].current.covering(days) or target.current.covering(days)):
+        rows = plan(*(table.read(days) for table in inputs))
+        target.replace_days(rows, days, marks, day_filing(inputs[0]))
+    else:
+        target.mark(marks)
     log.info("recomputed %d day(s) of %s", len(days), target.name)
     return days
 
@@ -55,6 +58,7 @@ def _restage_trips(staged: Table, bronze: Table) -> None:
     apply_changes(staged, changes, {bronze.name: bronze.version})
 
 
+@scratch_scope()
 def update_models(warehouse: Warehouse) -> list[str]:
     """Catch up with the raw tables, ending as a full rebuild would; return the models touched."""
     touched = []

@@ -77,19 +77,19 @@ def trips_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables(spark, data_dir)
     warehouse = scratch_warehouse(raw)
     setup.create_raw_tables(warehouse, trips=raw.read("bronze_trips"))
-    trips.load_trips(warehouse, raw.read("source_trips"))
+    trips.load_trips(warehouse.table("bronze_trips"), raw.read("source_trips"))
     return warehouse.read("bronze_trips")
 
 
 def trips_load_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load twice, as after an uncertain stop, and count what each run appended per day."""
     raw = RawTables(spark, data_dir)
-    warehouse = scratch_warehouse(raw, "bronze_trips")
+    table = scratch_warehouse(raw, "bronze_trips").table("bronze_trips")
 
     def load(run_no: int) -> DataFrame:
-        before = warehouse.table("bronze_trips").current
-        trips.load_trips(warehouse, raw.read("source_trips"))
-        appended = warehouse.table("bronze_trips").current - before
+        before = table.current
+        trips.load_trips(table, raw.read("source_trips"))
+        appended = table.current - before
         return appended.read().withColumns({"run_no": F.lit(run_no), "trip_date": trip_date()})
 
     return (
@@ -106,7 +106,7 @@ def trips_merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw trip table after the feed is merged into it by key."""
     raw = RawTables(spark, data_dir)
     warehouse = scratch_warehouse(raw, "bronze_trips")
-    trips.merge_corrections(warehouse, raw.read("source_trips"))
+    trips.merge_corrections(warehouse.table("bronze_trips"), raw.read("source_trips"))
     return warehouse.read("bronze_trips")
 
 
@@ -117,7 +117,7 @@ def trips_month_reload(
     raw = RawTables(spark, data_dir)
     warehouse = scratch_warehouse(raw)
     setup.create_raw_tables(warehouse, trips=raw.read("bronze_trips"))
-    trips.reload_month(warehouse, raw.read("source_trips"), year, month)
+    trips.reload_month(warehouse.table("bronze_trips"), raw.read("source_trips"), year, month)
     return warehouse.read("bronze_trips")
 
 
@@ -172,7 +172,7 @@ def marts_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(raw, "bronze_trips", *_WEATHER)
     models.build_models(warehouse, by_day=True)
     before = warehouse.read("agg_trip_duration_by_weather")
-    trips.load_trips(warehouse, raw.read("source_trips"))
+    trips.load_trips(warehouse.table("bronze_trips"), raw.read("source_trips"))
     incremental.update_models(warehouse)
     after = warehouse.read("agg_trip_duration_by_weather")
     return (

@@ -26,6 +26,10 @@ class RefreshReport:
     model_rows: dict[str, int]
     tests: Verdict
 
+    @property
+    def status(self) -> str:
+        return "tests_failed" if self.tests.failures else "ok"
+
 
 def refresh(
     warehouse: Warehouse,
@@ -45,7 +49,7 @@ def refresh(
     return RefreshReport(
         backfill=backfill(warehouse, payloads, weather_days),
         daily=replay_daily(warehouse, payloads),
-        trips_appended=load_trips(warehouse, feed, trip_days),
+        trips_appended=load_trips(warehouse.existing("bronze_trips"), feed, trip_days),
         model_rows=build_models(warehouse),
         tests=run_data_tests(StoredLayers(warehouse)),
     )

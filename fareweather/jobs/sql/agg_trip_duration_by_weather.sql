@@ -25,7 +25,9 @@ WITH grouped AS (
 ), averaged AS (
     SELECT * REPLACE (
         [
-            coalesce(s.plain, sign(s.micros) * ((abs(s.micros) + 5000 * s.n) // (10000 * s.n)) / 100)
+            coalesce(
+                s.plain, sign(s.micros) * ((abs(s.micros) + 5000 * s.n) // (10000 * s.n)) / 100
+            )
             FOR s IN series
         ] AS series
     )

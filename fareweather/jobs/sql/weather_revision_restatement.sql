@@ -5,7 +5,8 @@ WITH revised AS (
 ), trips AS (
     SELECT
         *,
-        (SELECT min(weather_category) FROM stg_weather WHERE weather_date = trip_date) AS old_category,
+        (SELECT min(weather_category) FROM stg_weather WHERE weather_date = trip_date)
+            AS old_category,
         (SELECT min(weather_category) FROM revised WHERE weather_date = trip_date) AS new_category
     FROM stg_trips
     WHERE trip_date IS NOT NULL

@@ -1,4 +1,4 @@
-"""Bringing trips from the public feed into the raw trip table."""
+"""Bringing trips from the public feed into a raw trip table."""
 
 import logging
 from dataclasses import dataclass
@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from fareweather.functions.days import DayRange
 from fareweather.jobs.keys import TripKeys
 from fareweather.plans.staging import rejected_trips
-from fareweather.plans.trip_load import LOAD_WINDOW, feed_rows, new_trips
+from fareweather.plans.trip_load import LOAD_WINDOW, as_raw_trips, new_trips, starts_in
+from fareweather.sources.scratch import scratch_scope
+from fareweather.sources.tables import Table
 from fareweather.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -23,39 +25,43 @@ class MergeReport:
     replaced_keys: int
 
 
-def load_trips(warehouse: Warehouse, feed: DataFrame, window: DayRange = LOAD_WINDOW) -> int:
+@scratch_scope()
+def load_trips(destination: Table, feed: DataFrame, window: DayRange = LOAD_WINDOW) -> int:
     """Append the window's trips whose key is not stored yet, and return how many rows that is."""
-    table = warehouse.existing("bronze_trips")
-    appended = table.append(new_trips(feed, table.read(), window))
-    log.info("appended %d trip row(s)", appended)
+    if destination.current:
+        rows = new_trips(feed, destination.read(), window)
+    else:
+        rows = as_raw_trips(feed.where(starts_in(window)))
+    appended = destination.append(rows)
+    log.info("appended %d row(s) to %s", appended, destination.name)
     return appended
 
 
+@scratch_scope()
 def merge_corrections(
-    warehouse: Warehouse, feed: DataFrame, window: DayRange = LOAD_WINDOW
+    destination: Table, feed: DataFrame, window: DayRange = LOAD_WINDOW
 ) -> MergeReport:
     """Replace all stored rows of each key in the feed's window by the feed's rows of that key.
 
     This brings in the corrections that ``load_trips`` skips. Rows without a key take no part.
     """
-    table = warehouse.existing("bronze_trips")
-    incoming = feed_rows(feed, window).where(F.isnotnull("unique_key"))
+    incoming = as_raw_trips(feed.where(starts_in(window) & F.isnotnull("unique_key")))
     keys = TripKeys(incoming)
-    replaced = TripKeys(keys.pick_from(table.read()))
-    kept = replaced.drop_from(table.read(replaced.days))
-    table.replace_days(kept.unionByName(incoming), replaced.days)
+    replaced = TripKeys(keys.pick_from(destination.read()))
+    kept = replaced.drop_from(destination.read(replaced.days))
+    destination.replace_days(kept.unionByName(incoming), replaced.days)
 
     replaced_keys = replaced.count()
     report = MergeReport(keys.count() - replaced_keys, replaced_keys)
-    log.info("rewrote %d day(s): %s", len(replaced.days), report)
+    log.info("rewrote %d day(s) of %s: %s", len(replaced.days), destination.name, report)
     return report
 
 
-def reload_month(warehouse: Warehouse, feed: DataFrame, year: int, month: int) -> int:
+def reload_month(destination: Table, feed: DataFrame, year: int, month: int) -> int:
     """Make one month of the table equal to the feed, and return its number of rows."""
     days = DayRange.of_month(year, month)
-    written = warehouse.existing("bronze_trips").replace_days(feed_rows(feed, days), set(days))
-    log.info("reloaded %d-%02d with %d row(s)", year, month, written)
+    written = destination.replace_days(as_raw_trips(feed.where(starts_in(days))), set(days))
+    log.info("reloaded %d-%02d of %s with %d row(s)", year, month, destination.name, written)
     return written
 
 

@@ -4,6 +4,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date, timedelta
 from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from fareweather.plans.weather_ingest import (
 )
 from fareweather.schemas import WEATHER_BATCHES
 from fareweather.sources.answers import is_usable, judge_answers, usable_day_count
-from fareweather.sources.scratch import materialize
+from fareweather.sources.scratch import materialize, scratch_scope
 from fareweather.sources.tables import Table
 from fareweather.sources.warehouse import Warehouse
 
@@ -47,63 +48,83 @@ class BackfillReport(IngestReport):
     chunks: list[tuple[DayRange, int]]
 
 
-def _set_aside(table: Table, rejects: DataFrame, key: str) -> dict[str, int]:
-    """Add to a quarantine table what it does not hold yet, and count all ``rejects`` by status."""
-    counts = dict(rejects.groupBy("status").count().collect())
-    if counts:
-        log.warning("set aside in %s: %s", table.name, counts)
-        table.append(rejects.join(table.read(), key, "left_anti"))
-    return counts
+class Screening(NamedTuple):
+    """What some answers bring: the freshest row of each of ``days``, and the bad ones counted."""
 
+    rows: DataFrame
+    days: set[Day]
+    rejected: dict[str, int]
 
-def _quarantine_answers(warehouse: Warehouse, judged: DataFrame) -> dict[str, int]:
-    """Keep each unusable answer, with its body and the reason, in ``rejected_answers``."""
-    return _set_aside(warehouse.table("rejected_answers"), judged.where(~is_usable()), "payload_id")
+
+def _set_aside(table: Table, rejects: DataFrame, key: str, counts: dict[str, int]) -> None:
+    """Report ``rejects``, and add to a quarantine table those that it does not hold yet."""
+    if counts:
+        log.warning("set aside in %s: %s", table.name, counts)
+        table.append(rejects.join(table.read(), key, "left_anti") if table.current else rejects)
 
 
 def validate_answers(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
-    """Quarantine the unusable answers, and return every answer's status and number of days."""
+    """Return every answer's status and number of days.
+
+    The unusable ones are kept in ``rejected_answers``, with their body and the reason.
+    """
     figures = {"day_count": usable_day_count(), "body": F.when(~is_usable(), F.col("body"))}
     judged = materialize(judge_answers(payloads).withColumns(figures).drop("daily"))
-    _quarantine_answers(warehouse, judged)
+    unusable = judged.where(~is_usable())
+    rejected = dict(unusable.groupBy("status").count().collect())
+    _set_aside(warehouse.table("rejected_answers"), unusable, "payload_id", rejected)
     return judged.select("payload_id", "status", "day_count")
 
 
-def screen_answers(warehouse: Warehouse, payloads: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    """Quarantine and count the bad answers; of the good ones, give each day's freshest row."""
+def screen_answers(warehouse: Warehouse, payloads: DataFrame) -> Screening:
+    """Parse the answers once, quarantine the bad ones, and reduce the rest to a row per day."""
     sifted = materialize(sift_answers(payloads))
-    rejected = _quarantine_answers(warehouse, sifted)
-    return weather_rows(sifted.where(is_usable()), warehouse.read("weather_codes")), rejected
+    # One row per day and one per reason, however many answers there are.
+    tally = sifted.groupBy("weather_date", "status").count().collect()
+    rejected = {status: count for day, status, count in tally if day is None}
+    quarantine = warehouse.table("rejected_answers")
+    _set_aside(quarantine, sifted.where(~is_usable()), "payload_id", rejected)
+    rows = weather_rows(sifted.where(is_usable()), warehouse.read("weather_codes"))
+    return Screening(rows, {day for day, _, _ in tally if day}, rejected)
 
 
-def _merge(warehouse: Warehouse, updates: DataFrame) -> set[Day]:
-    """Merge at most one row per date in one step and return the dates; with none, write nothing."""
-    table = warehouse.existing("bronze_weather")
-    days = distinct_days(updates, "weather_date")
+def _merge(target: Table, updates: DataFrame, days: set[Day]) -> None:
+    """Merge the one row of each of ``days`` in one step; with no days, write nothing."""
     if days:
-        table.replace(upsert(table.read(), updates, "weather_date"))
-    log.info("merged %d day(s) of weather", len(days))
-    return days
+        target.replace(upsert(target.read(), updates, "weather_date"))
+    log.info("merged %d day(s) into %s", len(days), target.name)
+
 
+def ingest_daily(
+    warehouse: Warehouse, payloads: DataFrame, run_date: date, target: Table | None = None
+) -> IngestReport:
+    """The daily job: merge the archive's answer for the day before ``run_date``.
 
-def ingest_daily(warehouse: Warehouse, payloads: DataFrame, run_date: date) -> IngestReport:
-    """The daily job: merge the archive's answer for the day before ``run_date``."""
+    Here and below, ``target`` is the warehouse's ``bronze_weather`` unless another is given.
+    """
     yesterday = F.lit(run_date - timedelta(days=1))
     asked = yesterday.between(F.col("start_date"), F.col("end_date"))
-    return replay_daily(warehouse, payloads.where(asked))
+    return replay_daily(warehouse, payloads.where(asked), target)
 
 
-def replay_daily(warehouse: Warehouse, payloads: DataFrame) -> IngestReport:
+@scratch_scope()
+def replay_daily(
+    warehouse: Warehouse, payloads: DataFrame, target: Table | None = None
+) -> IngestReport:
     """Catch up on all daily runs at once, with the result of running them one after another."""
-    updates, rejected = screen_answers(warehouse, payloads.where(F.col("job") == "daily"))
-    return IngestReport(len(_merge(warehouse, updates)), rejected)
+    target = target or warehouse.existing("bronze_weather")
+    found = screen_answers(warehouse, payloads.where(F.col("job") == "daily"))
+    _merge(target, found.rows, found.days)
+    return IngestReport(len(found.days), found.rejected)
 
 
+@scratch_scope()
 def backfill(
     warehouse: Warehouse,
     payloads: DataFrame,
     days: DayRange = BACKFILL_RANGE,
     chunk_days: int = CHUNK_DAYS,
+    target: Table | None = None,
 ) -> BackfillReport:
     """Merge the backfill answers for ``days``, and report the rows per chunk of ``chunk_days``.
 
@@ -111,16 +132,21 @@ def backfill(
     """
     if chunk_days < 1:
         raise ValueError("chunk_days must be at least 1")
-    updates, rejected = screen_answers(warehouse, payloads.where(F.col("job") == "backfill"))
-    merged = _merge(warehouse, updates.where(days.holds_day(F.col("weather_date"))))
+    target = target or warehouse.existing("bronze_weather")
+    found = screen_answers(warehouse, payloads.where(F.col("job") == "backfill"))
+    merged = found.days.intersection(days)
+    _merge(target, found.rows.where(days.holds_day(F.col("weather_date"))), merged)
     chunks = [
         (DayRange(chunk[0], chunk[-1]), len(merged.intersection(chunk)))
         for chunk in batched(days, chunk_days)
     ]
-    return BackfillReport(len(merged), rejected, chunks)
+    return BackfillReport(len(merged), found.rejected, chunks)
 
 
-def merge_batches(warehouse: Warehouse, batches: DataFrame) -> IngestReport:
+@scratch_scope()
+def merge_batches(
+    warehouse: Warehouse, batches: DataFrame, target: Table | None = None
+) -> IngestReport:
     """Merge typed batches in the order of their ids, each wholly or not at all.
 
     A batch with a null or repeated date goes to ``rejected_batches`` and changes nothing.
@@ -128,7 +154,12 @@ def merge_batches(warehouse: Warehouse, batches: DataFrame) -> IngestReport:
     declared = {(field.name, field.dataType.simpleString()) for field in WEATHER_BATCHES}
     if misfits := declared ^ set(batches.dtypes):
         raise ValueError(f"batches do not fit the weather table: {sorted(misfits)}")
+    target = target or warehouse.existing("bronze_weather")
     refused = materialize(judge_batches(batches).where(F.col("status") != "merged"))
-    rejected = _set_aside(warehouse.table("rejected_batches"), refused, "batch_id")
-    merged = _merge(warehouse, materialize(batch_updates(batches, refused)))
-    return IngestReport(len(merged), rejected)
+    rejected = dict(refused.groupBy("status").count().collect())
+    _set_aside(warehouse.table("rejected_batches"), refused, "batch_id", rejected)
+
+    updates = materialize(batch_updates(batches, refused))
+    days = distinct_days(updates, "weather_date")
+    _merge(target, updates, days)
+    return IngestReport(len(days), rejected)

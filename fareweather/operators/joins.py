@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareweather.operators.merge import count_on_both_sides
 from fareweather.operators.skew import find_hot_keys
 from fareweather.sources.scratch import materialize
 
@@ -74,14 +73,23 @@ def lookup_join(
     return skew_join(rows, lookup, keys, how, nulls_match)
 
 
-def unmatched_rows(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+def unmatched_rows(rows: DataFrame, other: DataFrame, key: str, arrival: str) -> DataFrame:
     """Anti join for wide ``rows`` of which few are unmatched; a null key matches nothing.
 
     Only the keys are shuffled to find the unmatched ones, and if ``rows`` is a small batch, only
-    those keys of ``other`` that it shares. The result then picks its rows as a lookup.
+    those keys of ``other`` that it shares. They then pick their rows from among those that came
+    no earlier, by the column ``arrival``, than the first of them. So the wide rows that are moved
+    grow with what is new, not with the history.
     """
-    offered, held = rows.select(*keys), other.select(*keys).dropna()
+    offered, held = rows.select(key, arrival), other.select(key).dropna()
     if fits_broadcast(offered):
-        held = held.join(F.broadcast(offered), list(keys), "left_semi")
-    unmatched = count_on_both_sides(offered, held).where("right_rows = 0").select(*keys)
-    return lookup_join(rows, materialize(unmatched), keys, "left_semi", nulls_match=True)
+        held = held.join(F.broadcast(offered), key, "left_semi")
+    unmatched = materialize(
+        offered.unionByName(held.withColumn("_held", F.lit(True)), allowMissingColumns=True)
+        .groupBy(key)
+        .agg(F.min(arrival).alias(arrival), F.count("_held").alias("matches"))
+        .where("matches = 0")
+    )
+    first_arrival = unmatched.where(F.isnotnull(key)).agg(F.min(arrival)).scalar()
+    candidates = rows.where(F.isnull(key) | F.isnull(arrival) | (F.col(arrival) >= first_arrival))
+    return lookup_join(candidates, unmatched.select(key), [key], "left_semi", nulls_match=True)

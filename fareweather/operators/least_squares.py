@@ -66,8 +66,8 @@ def least_squares(
         f"""transform(gram, (cells, i) ->
             transform(cells, (cell, j) -> if(i = j AND i < {size}, cell + penalty, cell)))"""
     )
-    solved = sums.withColumn("gram", penalised).withColumn("solved", _eliminate(F.col("gram"), size))
-    return solved.selectExpr(
+    systems = sums.withColumn("gram", penalised)
+    return systems.withColumn("solved", _eliminate(F.col("gram"), size)).selectExpr(
         *groups,
         "row_count",
         f"transform(slice(solved, 1, {size}), cells -> cells[{size}]) AS coefficients",

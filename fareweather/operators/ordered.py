@@ -58,7 +58,8 @@ def value_runs(rows: DataFrame, key: str, order: Sequence[str], values: Sequence
     slices = materialize(_stitch_slices(ranked, key))
 
     is_first = F.col("rank") == 1
-    starts = lookup_join(ranked.where(is_first | F.col("changed")), slices, [key, "_slice"], "inner")
+    candidates = ranked.where(is_first | F.col("changed"))
+    starts = lookup_join(candidates, slices, [key, "_slice"], "inner")
     start = F.struct((F.col("rows_before") + F.col("rank")).alias("position"), "at")
     runs = starts.where(~is_first | F.col("opens_run")).select(
         "*",

@@ -13,6 +13,7 @@ WITH steps AS (
     SELECT run_id, start_date AS chunk_start, end_date AS chunk_end, status
     FROM weather_payloads JOIN weather_payload_validation USING (payload_id)
 )
-SELECT chunks.*, count(status) AS attempts, count(*) FILTER (status IN ('ok', 'empty')) > 0 AS is_done
+SELECT
+    chunks.*, count(status) AS attempts, count(*) FILTER (status IN ('ok', 'empty')) > 0 AS is_done
 FROM chunks LEFT JOIN calls USING (run_id, chunk_start, chunk_end)
 GROUP BY ALL

@@ -9,9 +9,11 @@ WITH loads AS (
 ), counted AS (
     SELECT
         published_at,
-        count(released) FILTER (unique_key IS NULL OR first_released = published_at) AS appended_rows,
+        count(released) FILTER (unique_key IS NULL OR first_released = published_at)
+            AS appended_rows,
         count(released) FILTER (unique_key IS NULL) AS null_key_rows,
-        count(unique_key) FILTER (released = published_at AND first_released < released) AS skipped_rows
+        count(unique_key) FILTER (released = published_at AND first_released < released)
+            AS skipped_rows
     FROM loads LEFT JOIN offered ON released <= published_at
     GROUP BY published_at
 )

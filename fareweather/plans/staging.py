@@ -25,6 +25,11 @@ _PRECEDENCE = ["trip_start_timestamp"] + [
 ]
 
 
+def trip_records(trips: DataFrame) -> DataFrame:
+    """Raw or feed rows without the columns that cleaning drops."""
+    return trips.selectExpr(*TRIP_KEY, *_PRECEDENCE)
+
+
 def latest_records(trips: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
     """The record that counts for each trip key, valid or not, with its ``trip_date``.
 
@@ -49,8 +54,7 @@ def stage_trips(trips: DataFrame, columns: Collection[str] | None = None) -> Dat
 
 def rejected_trips(trips: DataFrame) -> DataFrame:
     """Every record that ``stage_trips`` leaves out, with the ``reason``."""
-    records = trips.selectExpr(*TRIP_KEY, *_PRECEDENCE)
-    rejected = all_but_latest(records, TRIP_KEY, _PRECEDENCE, latest_too_if=~is_valid())
+    rejected = all_but_latest(trip_records(trips), TRIP_KEY, _PRECEDENCE, latest_too_if=~is_valid())
     reason = F.when(F.col("is_latest"), defect()).otherwise("superseded")
     return rejected.withColumns({"trip_date": trip_date(), "reason": reason}).selectExpr(
         *STG_TRIPS.names, "reason"

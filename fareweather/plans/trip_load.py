@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from fareweather.functions.days import DayRange
 from fareweather.operators.joins import unmatched_rows
 from fareweather.operators.ordered import running_totals
-from fareweather.plans.staging import TRIP_KEY
 from fareweather.schemas import BRONZE_TRIPS, CENSUS_TRACTS
 
 # The period under study.
@@ -20,10 +19,10 @@ def starts_in(days: DayRange) -> Column:
     return days.holds_instant(F.col("trip_start_timestamp"))
 
 
-def feed_rows(feed: DataFrame, days: DayRange) -> DataFrame:
-    """The feed's rows that start on ``days``, with the columns and types of the raw table."""
+def as_raw_trips(feed: DataFrame) -> DataFrame:
+    """Rows of the feed with the columns and types of the raw table."""
     tracts = {name: F.col(name).cast("string") for name in CENSUS_TRACTS}
-    return feed.where(starts_in(days)).withColumns(tracts).selectExpr(*BRONZE_TRIPS.names)
+    return feed.withColumns(tracts).selectExpr(*BRONZE_TRIPS.names)
 
 
 def new_trips(feed: DataFrame, stored: DataFrame, window: DayRange = LOAD_WINDOW) -> DataFrame:
@@ -31,7 +30,8 @@ def new_trips(feed: DataFrame, stored: DataFrame, window: DayRange = LOAD_WINDOW
 
     A null key matches nothing, so such rows are new to every load.
     """
-    return unmatched_rows(feed_rows(feed, window), stored, TRIP_KEY)
+    offered = feed.where(starts_in(window))
+    return as_raw_trips(unmatched_rows(offered, stored, "unique_key", arrival="published_at"))
 
 
 def loads_by_release(feed: DataFrame, window: DayRange = LOAD_WINDOW) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fareweather.functions.trips import trip_date
 from fareweather.operators.profile import profile_columns
 from fareweather.plans.layers import open_layers
-from fareweather.quality import data_tests, reconciliation
+from fareweather.quality import assumptions, data_tests, reconciliation
 from fareweather.sources.raw import RawTables
 
 
@@ -42,3 +42,20 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values and variety of every raw trip column, month by month."""
     trips = open_layers(spark, data_dir).bronze("bronze_trips")
     return profile_columns(trips, F.trunc(trip_date(), "month"), "trip_month")
+
+
+def weather_code_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather codes that the lookup lacks or words differently, and the trips affected."""
+    layers = open_layers(spark, data_dir)
+    weather, codes = layers.bronze("bronze_weather"), layers.bronze("weather_codes")
+    return assumptions.code_coverage(weather, codes, layers.trips())
+
+
+def meter_clock_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The companies whose metered durations contradict their trips' start and end times."""
+    return assumptions.meter_agreement(open_layers(spark, data_dir).trips("company"))
+
+
+def feed_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many weeks the feed takes to publish each month's trips."""
+    return assumptions.arrival_lag(RawTables(spark, data_dir).read("source_trips"))

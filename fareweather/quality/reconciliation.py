@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareweather.functions.days import DayRange
+from fareweather.functions.digests import row_digest
 from fareweather.functions.trips import is_valid, trip_date
 from fareweather.operators.joins import lookup_join
 from fareweather.operators.merge import count_on_both_sides
 from fareweather.plans.marts import by_trip_date
 from fareweather.plans.staging import TRIP_KEY, latest_records
-from fareweather.plans.trip_load import LOAD_WINDOW, feed_rows, starts_in
+from fareweather.plans.trip_load import LOAD_WINDOW, as_raw_trips, starts_in
 from fareweather.schemas import BRONZE_TRIPS
 from fareweather.sources.scratch import materialize
 
@@ -17,10 +18,17 @@ from fareweather.sources.scratch import materialize
 def feed_disagreements(
     feed: DataFrame, stored: DataFrame, window: DayRange = LOAD_WINDOW
 ) -> DataFrame:
-    """The window's trip keys that were never loaded, were withdrawn, or have other rows by now."""
-    rows = count_on_both_sides(feed_rows(feed, window), stored.where(starts_in(window)))
+    """The window's trip keys that were never loaded, were withdrawn, or have other rows by now.
+
+    Only a key and a digest of each row are shuffled.
+    """
+
+    def digests(trips: DataFrame) -> DataFrame:
+        keyed = trips.where(F.isnotnull("unique_key") & starts_in(window))
+        return keyed.select("unique_key", *row_digest(BRONZE_TRIPS.names))
+
     keys = (
-        rows.where(F.isnotnull("unique_key"))
+        count_on_both_sides(digests(as_raw_trips(feed)), digests(stored))
         .groupBy("unique_key")
         .agg(
             F.sum("left_rows").alias("source_rows"),
@@ -46,7 +54,8 @@ def rows_through_layers(trips: DataFrame, weather: DataFrame) -> DataFrame:
         .groupBy("trip_date")
         .agg(F.count("*").alias("picked"), F.count_if(is_valid()).alias("valid"))
     )
-    reported = by_trip_date(weather).groupBy("trip_date").agg(F.count("trip_date").alias("reported"))
+    weather_days = by_trip_date(weather).groupBy("trip_date")
+    reported = weather_days.agg(F.count("trip_date").alias("reported"))
     counts = ("raw", "picked", "valid", "reported")
     return (
         raw.unionByName(picked, allowMissingColumns=True)
@@ -69,7 +78,7 @@ def rows_through_layers(trips: DataFrame, weather: DataFrame) -> DataFrame:
 def repeated_keys(feed: DataFrame) -> DataFrame:
     """Each key with several rows in the feed: are they copies, revisions, or a tie for latest?
 
-    Few keys repeat. They are found from two columns, and only their rows are compared in full.
+    Few keys repeat. They are found from two columns, and only their rows are then compared.
     """
     repeated = materialize(
         feed.where(F.isnotnull("unique_key"))
@@ -81,26 +90,17 @@ def repeated_keys(feed: DataFrame) -> DataFrame:
         .where("row_count > 1")
     )
     start = "trip_start_timestamp"
-    versions = (
-        lookup_join(feed, repeated.select(*TRIP_KEY), TRIP_KEY, "left_semi")
-        .selectExpr(*BRONZE_TRIPS.names)
-        .distinct()
-        .groupBy("unique_key", start)
+    records = feed.select("unique_key", start, *row_digest(BRONZE_TRIPS.names))
+    versions = lookup_join(records, repeated, TRIP_KEY, "inner").distinct()
+    return (
+        versions.groupBy(*repeated.columns, start)
         .count()
-        .groupBy("unique_key")
+        .groupBy("unique_key", "row_count")
         .agg(
             F.sum("count").alias("version_count"),
+            F.max("release_count").alias("release_count"),
             F.min(start).alias("first_start"),
             F.max(start).alias("last_start"),
             F.max(F.struct(start, "count"))["count"].alias("latest_versions"),
         )
     )
-    return repeated.join(versions, "unique_key").select(
-        "unique_key",
-        "row_count",
-        "version_count",
-        "release_count",
-        "first_start",
-        "last_start",
-        "latest_versions",
-    )

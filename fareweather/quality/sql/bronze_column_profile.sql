@@ -4,7 +4,9 @@ WITH months AS (
         count(*) AS row_count,
         {
             filled: count(COLUMNS(*)),
-            nans: count(nullif(typeof(COLUMNS(*)) = 'DOUBLE' AND COLUMNS(*)::VARCHAR LIKE '%nan', false)),
+            nans: count(
+                nullif(typeof(COLUMNS(*)) = 'DOUBLE' AND COLUMNS(*)::VARCHAR LIKE '%nan', false)
+            ),
             kinds: count(DISTINCT COLUMNS(*))
         }
     FROM bronze_trips

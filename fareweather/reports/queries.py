@@ -8,6 +8,7 @@ from fareweather.reports import (
     comparisons,
     distributions,
     fleet,
+    revisions,
     sketches,
     statistics,
     time_series,
@@ -85,6 +86,11 @@ def mix_adjusted_weather_effect(spark: SparkSession, data_dir: str) -> DataFrame
     return comparisons.mix_adjusted_effect(open_layers(spark, data_dir).joined(*ROUTE))
 
 
+def local_day_weather_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips would change weather category if joined on their local day."""
+    return revisions.local_day_moves(*_staging(spark, data_dir))
+
+
 def speed_by_distance_and_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Travel speed under each kind of weather, from short trips to long ones."""
     return comparisons.speed_by_distance(*_staging(spark, data_dir))

@@ -1,26 +1,47 @@
-"""What a revision of the weather does to the published figures."""
+"""How the published figures would move if trips met other weather than they do.
+
+Each trip counts once: a day with several weather rows goes by the least of their categories.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareweather.plans.marts import by_trip_date, day_totals
+from fareweather.plans.marts import day_totals
 from fareweather.reports.measures import avg_metered_minutes, trip_count
 
+# The zone whose calendar days the weather archive is asked for.
+WEATHER_ZONE = "US/Central"
 
-def category_moves(trips: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Days and trips for each pair of old and new weather category, unchanged pairs included.
 
-    Each trip counts once: a day with several weather rows goes by the least of their categories.
-    """
+def _categories(weather: DataFrame, day: str, name: str) -> DataFrame:
+    days = weather.groupBy(F.col("weather_date").alias(day))
+    return days.agg(F.min("weather_category").alias(name))
 
-    def categories(weather: DataFrame, name: str) -> DataFrame:
-        return by_trip_date(weather).groupBy("trip_date").agg(F.min("weather_category").alias(name))
 
+def category_moves(trips: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Days and trips for each pair of old and new weather category, unchanged pairs included."""
     return (
         day_totals(trips)
         .where(F.isnotnull("trip_date"))
-        .join(categories(before, "old_category"), "trip_date", "left")
-        .join(categories(after, "new_category"), "trip_date", "left")
+        .join(_categories(before, "trip_date", "old_category"), "trip_date", "left")
+        .join(_categories(after, "trip_date", "new_category"), "trip_date", "left")
         .groupBy("old_category", "new_category")
         .agg(F.count("*").alias("day_count"), trip_count(), avg_metered_minutes())
     )
+
+
+def local_day_moves(trips: DataFrame, weather: DataFrame, zone: str = WEATHER_ZONE) -> DataFrame:
+    """Trips for each pair of their UTC day's category, which the marts use, and their local day's.
+
+    ``shifted_trips`` counts those for which the two are different days.
+    """
+    local_start = F.convert_timezone(F.lit("UTC"), F.lit(zone), "trip_start_timestamp")
+    shifted = F.col("local_date") != F.col("trip_date")
+    return (
+        day_totals(trips, F.to_date(local_start).alias("local_date"))
+        .where(F.isnotnull("trip_date"))
+        .join(_categories(weather, "trip_date", "utc_category"), "trip_date", "left")
+        .join(_categories(weather, "local_date", "local_category"), "local_date", "left")
+        .groupBy("utc_category", "local_category")
+        .agg(trip_count(), trip_count(shifted).alias("shifted_trips"), avg_metered_minutes())
+    )

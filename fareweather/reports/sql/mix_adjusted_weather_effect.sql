@@ -2,7 +2,9 @@
 WITH trips AS (
     SELECT *, hour(trip_start_timestamp) AS start_hour FROM trip_weather_joined
 ), cells AS (
-    SELECT pickup_community_area, dropoff_community_area, start_hour, avg(duration_minutes) AS baseline
+    SELECT
+        pickup_community_area, dropoff_community_area, start_hour,
+        avg(duration_minutes) AS baseline
     FROM trips
     WHERE precipitation_sum_mm = 0
     GROUP BY ALL

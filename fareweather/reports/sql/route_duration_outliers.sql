@@ -14,4 +14,5 @@ SELECT
     unique_key, trip_date, pickup_community_area, dropoff_community_area, trip_seconds,
     q1_seconds, q3_seconds, if(trip_seconds > q3_seconds, 'long', 'short') AS side
 FROM stg_trips JOIN quartiles USING (pickup_community_area, dropoff_community_area)
-WHERE greatest(trip_seconds - q3_seconds, q1_seconds - trip_seconds) > 1.5 * (q3_seconds - q1_seconds)
+WHERE greatest(trip_seconds - q3_seconds, q1_seconds - trip_seconds)
+    > 1.5 * (q3_seconds - q1_seconds)

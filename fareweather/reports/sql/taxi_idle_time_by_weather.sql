@@ -2,7 +2,8 @@
 WITH gaps AS (
     SELECT
         taxi_id, trip_date,
-        (epoch_us(lead(trip_start_timestamp) OVER shift) - epoch_us(trip_end_timestamp)) / 60e6 AS gap
+        (epoch_us(lead(trip_start_timestamp) OVER shift) - epoch_us(trip_end_timestamp)) / 60e6
+            AS gap
     FROM stg_trips
     WHERE taxi_id IS NOT NULL AND trip_start_timestamp IS NOT NULL
     WINDOW shift AS (PARTITION BY taxi_id ORDER BY trip_start_timestamp, unique_key NULLS FIRST)

@@ -77,8 +77,9 @@ def duration_correlations(trips: DataFrame, weather: DataFrame) -> DataFrame:
     pairs = days.join(readings.where(F.isnotnull("x")), "trip_date")
 
     measure = Window.partitionBy("measure_name")
+    pair_count = F.sum("n").over(measure)
     offsets = {
-        f"d{name}": F.col(name) - F.expr(f"sum(n * {name})").over(measure) / F.sum("n").over(measure)
+        f"d{name}": F.col(name) - F.expr(f"sum(n * {name})").over(measure) / pair_count
         for name in ("x", "y")
     }
     sums = (

@@ -27,6 +27,7 @@ def daily_anomalies(
     own = ("avg_duration_minutes", "precipitation_sum_mm", "snowfall_sum_cm")
     earlier = F.when(~is_today, F.col("avg_duration_minutes"))
     scorable = (F.count(earlier) >= least_days) & varies(earlier)
+    excess = F.col("avg_duration_minutes") - F.col("baseline_minutes")
     return (
         _handed_on(days, baseline_span)
         .groupBy("trip_date")
@@ -37,7 +38,7 @@ def daily_anomalies(
             F.when(scorable, F.stddev_samp(earlier)).alias("spread"),
         )
         .where(F.isnotnull("avg_duration_minutes"))
-        .withColumn("z_score", F.expr("try_divide(avg_duration_minutes - baseline_minutes, spread)"))
+        .withColumn("z_score", F.try_divide(excess, "spread"))
         .drop("spread")
     )
 

@@ -38,7 +38,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Give back the scratch folders made in a block, so that an endless stream piles none up."""
+    """Give back the scratch folders made in a block or, as a decorator, during a job."""
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield

@@ -108,6 +108,9 @@ class Snapshot:
         spark, path, schema = self.table.spark, self.table.path, self.table.layout.schema
         if not self:
             return literal_table(spark, [], schema)
+        if self.flat and self - self.flat:
+            # Scanned together, the many small files would crowd the large ones into few tasks.
+            return self.flat.read().unionByName((self - self.flat).read())
         reader = spark.read.schema(schema)
         if _PARTITION in schema.names and not self.flat:
             reader = reader.option("basePath", f"{path}/data")
@@ -167,6 +170,10 @@ class Table:
         kept = self.current - self.current.covering(days)
         return self._write(rows, kept.folders, marks, filing)
 
+    def mark(self, marks: Marks) -> None:
+        """Note that the table reflects more of its inputs, although none of its rows change."""
+        self._publish(set(self.current.folders), marks)
+
     def link(self, path: str) -> None:
         """Make Parquet data that lies elsewhere the whole table, without copying or changing it."""
         self._publish({Folder(self.spark, path).path}, None)

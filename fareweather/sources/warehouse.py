@@ -57,11 +57,16 @@ class Warehouse:
         self.root = Folder(spark, str(root)).path
         self._open: dict[str, Table] = {}
 
-    def table(self, name: str) -> Table:
-        """The table at its latest version; empty if it was never written."""
+    def table(self, name: str, like: str | None = None) -> Table:
+        """The table at its latest version; empty if it was never written.
+
+        A table of one's own takes its layer and layout from the standard one that it is ``like``.
+        """
         if name not in self._open or self._open[name].is_stale():
-            layer = LAYER_OF[name]
-            self._open[name] = Table(self.spark, f"{self.root}/{layer}/{name}", LAYERS[layer][name])
+            standard = name if name in LAYER_OF or like is None else like
+            layer = LAYER_OF[standard]
+            path = f"{self.root}/{layer}/{name}"
+            self._open[name] = Table(self.spark, path, LAYERS[layer][standard])
         return self._open[name]
 
     def existing(self, name: str) -> Table:

@@ -13,7 +13,7 @@ from fareweather.jobs.incremental import follow_days
 from fareweather.jobs.models import build_model
 from fareweather.operators.joins import lookup_join
 from fareweather.plans.marts import by_trip_date, daily_mart_from_staging
-from fareweather.plans.staging import categorize
+from fareweather.plans.staging import categorize, trip_records
 from fareweather.sources.warehouse import Warehouse
 from fareweather.streaming.runner import Flow, checkpoint_of, run_flows
 from fareweather.streaming.trips import absorb_trips
@@ -30,7 +30,8 @@ def maintain_daily_mart(warehouse: Warehouse, trips: DataFrame, every: str | Non
         mart = warehouse.table("agg_trip_duration_by_weather")
         follow_days(mart, staging, daily_mart_from_staging)
 
-    run_flows(Flow(trips, checkpoint_of(warehouse, "daily_mart"), update), every=every)
+    checkpoint = checkpoint_of(warehouse, "daily_mart")
+    run_flows(Flow(trip_records(trips), checkpoint, update), every=every)
 
 
 def join_late_weather(
@@ -56,6 +57,6 @@ def join_late_weather(
 
     run_flows(
         flow(payloads, "late_weather_answers", absorb_answers),
-        flow(trips, "late_weather_trips", absorb_trips),
+        flow(trip_records(trips), "late_weather_trips", absorb_trips),
         every=every,
     )

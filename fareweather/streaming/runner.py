@@ -19,6 +19,7 @@ class Flow(NamedTuple):
     """A stream, where its progress is kept, and what to do with each batch and its number.
 
     After a stop Spark hands over the unfinished batch again, so ``handle`` must be repeatable.
+    Every pass over a batch reads all columns of ``stream``, so it should hold no needless ones.
     """
 
     stream: DataFrame

@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame
 from fareweather.functions.days import DayRange
 from fareweather.functions.trips import is_valid
 from fareweather.jobs.keys import TripKeys, apply_changes
-from fareweather.plans.staging import changed_records, latest_records, record_of, stage_trips
+from fareweather.plans.staging import (
+    changed_records,
+    latest_records,
+    record_of,
+    stage_trips,
+    trip_records,
+)
 from fareweather.plans.trip_load import LOAD_WINDOW, new_trips, starts_in
 from fareweather.sources.scratch import materialize
 from fareweather.sources.warehouse import Warehouse
@@ -37,8 +43,8 @@ def load_trips(
     def append(batch: DataFrame, batch_no: int) -> None:
         table = warehouse.existing("bronze_trips")
         if batch_no > table.marks.get(origin["mark"], -1):
-            rows = new_trips(batch, known, window)
-            appended[batch_no] = table.append(rows, {origin["mark"]: batch_no})
+            marks = {origin["mark"]: batch_no, table.name: origin["version"]}
+            appended[batch_no] = table.append(new_trips(batch, known, window), marks)
             log.info("batch %d appended %d trip row(s)", batch_no, appended[batch_no])
 
     run_flows(Flow(feed, checkpoint, append), every=every)
@@ -76,5 +82,5 @@ def stage_feed(
     def absorb(batch: DataFrame, _: int) -> None:
         absorb_trips(warehouse, batch)
 
-    records = feed.where(starts_in(window))
+    records = trip_records(feed.where(starts_in(window)))
     run_flows(Flow(records, checkpoint_of(warehouse, "trip_staging"), absorb), every=every)

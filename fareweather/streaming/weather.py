@@ -15,7 +15,7 @@ def absorb_answers(warehouse: Warehouse, payloads: DataFrame) -> None:
     late replaces nothing, and absorbing an answer twice changes nothing.
     """
     table = warehouse.table("live_weather")
-    rows, _ = screen_answers(warehouse, payloads)
+    rows = screen_answers(warehouse, payloads).rows
     table.replace(freshest_per_day(table.read().unionByName(rows)))
 
 

@@ -84,7 +84,8 @@ def _reading(pick: random.Random, day: date | None, **others) -> dict:
 
 def _stored_weather(pick: random.Random) -> list[dict]:
     days = [DAYS[0] - timedelta(days=3), *DAYS[:8], *DAYS[10:], DAYS[2], DAYS[3]]
-    rows = [_reading(pick, day, weather_description=pick.choice([None, " ", "Old"])) for day in days]
+    wordings = [None, " ", "Old"]
+    rows = [_reading(pick, day, weather_description=pick.choice(wordings)) for day in days]
     return [*rows, rows[5], rows[5]]
 
 
