@@ -15,7 +15,8 @@ from fareweather.estimation.duration import log_minutes, trip_features
 from fareweather.sources.scratch import materialize
 
 _CELL = ["pickup_community_area", "start_hour"]
-# Trips further than this from their prediction, in logs, are meter faults.
+# Trips further than this from their prediction, in logs, are meter faults. They take no part in the
+# slopes, and count with their predicted duration in the means.
 _LARGEST_ERROR = 1.5
 # A cell needs this many rainy and dry days before its own evidence is taken into account.
 _LEAST_DAYS = 10
@@ -83,13 +84,14 @@ def _residual_products(trips: DataFrame, weather: DataFrame) -> DataFrame:
     residuals = {
         "log_minutes_left": F.col("log_minutes") - duration.prediction(),
         "rainy_left": sound * (F.col("rainy") - rain.prediction()),
+        "is_sound": sound == 1,
     }
     return (
         rows.withColumns(residuals)
         .groupBy(*_CELL, "trip_date", "rainy")
         .agg(
             F.expr("count(*) AS trips"),
-            F.expr("sum(exp(log_minutes)) AS minutes"),
+            F.expr("sum(exp(log_minutes - if(is_sound, 0, log_minutes_left))) AS minutes"),
             F.expr("sum(rainy_left * log_minutes_left) AS xy"),
             F.expr("sum(rainy_left * rainy_left) AS xx"),
         )

@@ -39,7 +39,7 @@ class ModelBuildError(RuntimeError):
     """Some models failed. They and the ``skipped`` ones that read them keep their old tables."""
 
     def __init__(self, failed: dict[str, Exception], skipped: list[str]):
-        super().__init__(f"failed: {list(failed)}; skipped: {skipped}")
+        super().__init__(f"failed: {failed}; skipped: {skipped}")
         self.failed, self.skipped = failed, skipped
 
 

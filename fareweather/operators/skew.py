@@ -24,7 +24,8 @@ class HotKeys:
     salts: int
 
     def _is_hot(self) -> Column:
-        return F.xxhash64(*self.keys).isin(*self.hashes)
+        listed = ", ".join(f"{value}L" for value in self.hashes)
+        return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({listed})")
 
     def salt(self) -> Column:
         """0 for a cold key, else a number from 1 up that a retried task computes alike."""

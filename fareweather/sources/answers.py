@@ -43,7 +43,8 @@ def _parse(member_types: dict[str, str]) -> Column:
     Only a body that is exactly one JSON value leaves the checksum in second place.
     """
     members = ", ".join(f"{name}: {kind}" for name, kind in member_types.items())
-    schema = f"parts array<struct<daily: struct<{members}>, checksum: bigint>>, misfit string"
+    daily = f"daily: struct<{members}>, " if members else ""
+    schema = f"parts array<struct<{daily}checksum: bigint>>, misfit string"
     text = F.expr("""concat('{"parts":[', body, ',{"checksum":', string(xxhash64(body)), '}]}')""")
     return F.from_json(text, schema, _STRICT_JSON)
 
@@ -72,9 +73,9 @@ def _untyped_reading() -> Column:
 
     mistyped = " OR ".join(map(is_mistyped, MEASURE_COLUMNS))
     arrays = ", ".join(f"{member(name, kind)} AS {name}" for name, kind in _ARRAY_TYPES.items())
-    return F.expr(
-        f"struct({_is_one_object('untyped')} AS is_object, {mistyped} AS mistyped, {arrays})"
-    )
+    # The reader gets over a syntax error in a member that it converts, but not in one it skips.
+    is_object = _is_one_object("skimmed")
+    return F.expr(f"struct({is_object} AS is_object, {mistyped} AS mistyped, {arrays})")
 
 
 def _is_iso_date(text: Column) -> Column:
@@ -115,13 +116,16 @@ def judge_answers(payloads: DataFrame) -> DataFrame:
     * ``ok``: usable. Unknown members and surplus values do no harm.
     """
     misfit = F.isnotnull("typed.misfit")
-    reading = F.when(misfit, _untyped_reading()).otherwise(_typed_reading())
+    second_looks = {
+        "skimmed": F.when(misfit, _parse({})),
+        "untyped": F.when(misfit, _parse(dict.fromkeys(_ARRAY_TYPES, "variant"))),
+    }
     return (
         payloads.withColumn("typed", _computed_once(_parse(_ARRAY_TYPES)))
-        .withColumn("untyped", F.when(misfit, _parse(dict.fromkeys(_ARRAY_TYPES, "variant"))))
-        .withColumn("daily", reading)
+        .withColumns(second_looks)
+        .withColumn("daily", F.when(misfit, _untyped_reading()).otherwise(_typed_reading()))
         .withColumn("status", _computed_once(_status()))
-        .drop("typed", "untyped")
+        .drop("typed", *second_looks)
     )
 
 

@@ -22,7 +22,8 @@ from fareweather.sources.literals import literal_table
 _PARTITION = "trip_date"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# How far the table has consumed each of its inputs, published together with the rows.
+# How far the table has consumed each of its inputs, published together with the rows. New marks
+# replace all earlier ones, which would no longer describe the rows.
 Marks = Mapping[str, int]
 
 
@@ -226,7 +227,7 @@ class Table:
         return row_count
 
     def _publish(self, folders: set[str], marks: Marks | None) -> None:
-        marks = {**self.marks, **(marks or {})}
+        marks = dict(self.marks if marks is None else marks)
         if self.version and folders == self.current.folders and marks == self.marks:
             return
         record = {"folders": sorted(folders), "marks": marks}
