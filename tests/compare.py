@@ -1,7 +1,9 @@
 """Comparing results as multisets of rows, and running the SQL definitions in DuckDB."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -29,6 +31,12 @@ def defined_frame(data_dir: str, name: str):
         return connection.sql(definition(name)).df()
 
 
+def defined_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
+    """Some columns of the result of a SQL definition; unlike in pandas, null is not NaN."""
+    with connect(data_dir) as connection:
+        return connection.sql(definition(name)).select(*columns).fetchall()
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     close = [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
@@ -64,3 +72,10 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
 
 def assert_as_defined(result: DataFrame, data_dir: str, name: str) -> None:
     assert_matches_sql(result, data_dir, definition(name))
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()

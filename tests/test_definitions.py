@@ -4,6 +4,7 @@ import pytest
 
 from fareweather.catalog import QUERIES
 from fareweather.definitions import has_definition
+from fareweather.estimation.effects import TERMS
 from tests.compare import assert_as_defined
 
 DEFINED_AS = {name: name for name in QUERIES if has_definition(name)} | {
@@ -33,6 +34,15 @@ def test_query_matches_its_definition(spark, data_dir, name):
     assert_as_defined(QUERIES[name](spark, data_dir), data_dir, DEFINED_AS[name])
 
 
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_copes_with_empty_tables(spark, empty_dir, name):
+    result = QUERIES[name](spark, empty_dir)
+    if name in DEFINED_AS:
+        assert_as_defined(result, empty_dir, DEFINED_AS[name])
+    else:
+        assert len(result.collect()) == (len(TERMS) if name == "robust_duration_regression" else 0)
+
+
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_the_path_for_huge_tables_gives_the_same_rows(spark, odd_dir, as_if_huge, name):
     assert_as_defined(QUERIES[name](spark, odd_dir), odd_dir, name)
