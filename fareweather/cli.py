@@ -20,6 +20,7 @@ from fareweather.plans.layers import StoredLayers
 from fareweather.plans.trip_load import LOAD_WINDOW
 from fareweather.quality.data_tests import run_data_tests
 from fareweather.session import get_session
+from fareweather.sources.answer_files import read_answer_files
 from fareweather.sources.codes import read_codes_csv, standard_codes
 from fareweather.sources.raw import RawTables
 from fareweather.sources.tables import Table
@@ -58,6 +59,12 @@ class Commands:
     def _input(self, name: str) -> DataFrame:
         return RawTables(self.spark, self.options.inputs).read(name)
 
+    @property
+    def _answers(self) -> DataFrame:
+        if self.options.json_files:
+            return read_answer_files(self.spark, self.options.inputs)
+        return self._input("weather_payloads")
+
     @property
     def _days(self) -> DayRange:
         return DayRange(self.options.start_date, self.options.end_date)
@@ -75,14 +82,13 @@ class Commands:
 
     def ingest_weather(self):
         """Merge the archive's answer for the day before --run-date."""
-        payloads, target = self._input("weather_payloads"), self._target("bronze_weather")
-        return weather.ingest_daily(self._warehouse, payloads, self.options.run_date, target)
+        target = self._target("bronze_weather")
+        return weather.ingest_daily(self._warehouse, self._answers, self.options.run_date, target)
 
     def backfill_weather(self):
         """Merge the archive's backfill answers for a range of days."""
-        payloads, target = self._input("weather_payloads"), self._target("bronze_weather")
-        chunk_days = self.options.chunk_days
-        return weather.backfill(self._warehouse, payloads, self._days, chunk_days, target)
+        chunk_days, target = self.options.chunk_days, self._target("bronze_weather")
+        return weather.backfill(self._warehouse, self._answers, self._days, chunk_days, target)
 
     def merge_weather(self):
         """Merge the staged batches of typed weather rows."""
@@ -123,8 +129,7 @@ class Commands:
 
     def refresh(self):
         """Run the weather backfill, the daily weather, the trip load, the models and the tests."""
-        payloads, feed = self._input("weather_payloads"), self._input("source_trips")
-        return refresh(self._warehouse, payloads, feed)
+        return refresh(self._warehouse, self._answers, self._input("source_trips"))
 
     def list_superseded(self):
         """List the data folders that no table needs any more. Nothing is removed."""
@@ -179,6 +184,8 @@ def _parser() -> argparse.ArgumentParser:
     inputs = option("--inputs", required=True, help="folder of the input tables")
     table = option("--table", help="write to this raw table instead; it is created if new")
     ingest = (warehouse, inputs, table)
+    json_files = option("--json-files", action="store_true", help="the answers are JSON files")
+    run_date = day("--run-date", default=datetime.now(UTC).date())
     chunk_days = option("--chunk-days", type=int, default=CHUNK_DAYS, help="default %(default)s")
     by_day = option("--by-day", action="store_true", help="a folder per day, ready for update")
     delivery = (
@@ -187,8 +194,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     add(Commands.setup, warehouse, option("--inputs", help="folder of raw tables to start from"))
     add(Commands.load_codes, warehouse, option("--csv", help="weather_code,description,category"))
-    add(Commands.ingest_weather, *ingest, day("--run-date", default=datetime.now(UTC).date()))
-    add(Commands.backfill_weather, *ingest, *days(BACKFILL_RANGE), chunk_days)
+    add(Commands.ingest_weather, *ingest, json_files, run_date)
+    add(Commands.backfill_weather, *ingest, json_files, *days(BACKFILL_RANGE), chunk_days)
     add(Commands.merge_weather, *ingest)
     add(Commands.load_trips, *ingest, *days(LOAD_WINDOW))
     add(Commands.merge_corrections, *ingest, *days(LOAD_WINDOW))
@@ -197,7 +204,7 @@ def _parser() -> argparse.ArgumentParser:
     add(Commands.build, warehouse, by_day)
     add(Commands.update, warehouse)
     add(Commands.test, warehouse)
-    add(Commands.refresh, warehouse, inputs)
+    add(Commands.refresh, warehouse, inputs, json_files)
     add(Commands.list_superseded, warehouse)
     add(
         Commands.stream,

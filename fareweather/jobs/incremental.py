@@ -15,7 +15,7 @@ from fareweather.jobs.models import MODELS, build_model, day_filing
 from fareweather.operators.merge import differing_rows
 from fareweather.plans.staging import changed_records
 from fareweather.sources.scratch import materialize, scratch_scope
-from fareweather.sources.tables import Table
+from fareweather.sources.tables import Table, versions_of
 from fareweather.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -31,22 +31,39 @@ def _changed_days(source: Table, since: int) -> set[Day]:
     return distinct_days(differing_rows(before.read(), after.read()), source.layout.day_column)
 
 
-def follow_days(target: Table, inputs: list[Table], plan: Callable[..., DataFrame]) -> set[Day]:
-    """Recompute the days of ``target`` on which an input changed, and return them.
+def follow_days(target: Table, inputs: list[Table], plan: Callable[..., DataFrame]) -> None:
+    """Recompute the days of ``target`` on which an input changed.
 
     ``plan`` must derive each day's rows from the same day of its inputs alone, trips first.
     """
     days = set().union(*(_changed_days(t, target.marks.get(t.name, 0)) for t in inputs))
     if any(table.name not in target.marks for table in inputs):
         days |= target.current.days()
-    marks = {table.name: table.version for table in inputs}
-    if days and (inputs[0].current.covering(days) or target.current.covering(days)):
+    if days:
         rows = plan(*(table.read(days) for table in inputs))
-        target.replace_days(rows, days, marks, day_filing(inputs[0]))
+        target.replace_days(rows, days, versions_of(inputs), day_filing(inputs[0]))
     else:
-        target.mark(marks)
+        target.mark(versions_of(inputs))
     log.info("recomputed %d day(s) of %s", len(days), target.name)
-    return days
+
+
+def follow_trips(
+    target: Table, trips: Table, weather: Table, plan: Callable[[DataFrame, DataFrame], DataFrame]
+) -> None:
+    """Like ``follow_days``, for frequent updates by a ``plan`` that treats each trip on its own.
+
+    New trips are appended. A day is rewritten only if it lost a trip or its weather changed.
+    """
+    seen, marks = trips.at(target.marks.get(trips.name, 0)), versions_of([trips, weather])
+    kept, arrived = trips.current & seen, trips.current - seen
+    days = (seen - kept).days()
+    if kept:
+        days |= _changed_days(weather, target.marks[weather.name])
+    if days or arrived:
+        rows = plan(arrived.read().unionByName(kept.read(days)), weather.read())
+        target.replace_days(rows, days, marks, day_filing(trips))
+    else:
+        target.mark(marks)
 
 
 def _restage_trips(staged: Table, bronze: Table) -> None:
@@ -55,7 +72,7 @@ def _restage_trips(staged: Table, bronze: Table) -> None:
     added, removed = (after - before).read(), (before - after).read()
     kept = TripKeys(added.unionByName(removed)).fetch_from(before & after)
     changes = materialize(changed_records(kept, added, removed))
-    apply_changes(staged, changes, {bronze.name: bronze.version})
+    apply_changes(staged, changes, versions_of([bronze]))
 
 
 @scratch_scope()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fareweather.jobs.setup import load_codes
 from fareweather.plans.marts import daily_mart, join_weather
 from fareweather.plans.staging import stage_trips, stage_weather
-from fareweather.sources.tables import Filing, Table
+from fareweather.sources.tables import Filing, Table, versions_of
 from fareweather.sources.warehouse import LAYER_OF, Warehouse
 
 log = logging.getLogger(__name__)
@@ -53,7 +53,7 @@ def build_model(warehouse: Warehouse, name: str, by_day: bool = False) -> int:
     model = MODELS[name]
     inputs = [warehouse.existing(source) for source in model.inputs]
     rows = model.plan(*(table.read() for table in inputs))
-    marks = {table.name: table.version for table in inputs}
+    marks = versions_of(inputs)
     filing = day_filing(inputs[0]) if model.keeps_days else Filing.BY_DAY
     row_count = warehouse.table(name).replace(rows, marks, filing if by_day else Filing.FLAT)
     log.info("built %s with %d row(s)", name, row_count)

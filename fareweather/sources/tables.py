@@ -237,3 +237,8 @@ class Table:
             raise ConcurrentWriteError(f"{self.name} changed; run the job again") from error
         self.version += 1
         self.marks, self.current = marks, Snapshot(self, frozenset(folders))
+
+
+def versions_of(inputs: Iterable[Table]) -> Marks:
+    """The marks of a table that reflects ``inputs`` as they are now."""
+    return {table.name: table.version for table in inputs}

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from fareweather.functions.trips import duration_minutes
-from fareweather.jobs.incremental import follow_days
+from fareweather.jobs.incremental import follow_days, follow_trips
 from fareweather.jobs.models import build_model
 from fareweather.operators.joins import lookup_join
 from fareweather.plans.marts import by_trip_date, daily_mart_from_staging
@@ -50,8 +50,8 @@ def join_late_weather(
     def flow(stream: DataFrame, job: str, absorb: Callable[[Warehouse, DataFrame], None]) -> Flow:
         def update(batch: DataFrame, _: int) -> None:
             absorb(warehouse, batch)
-            inputs = [warehouse.table("stg_trips"), warehouse.table("live_weather")]
-            follow_days(warehouse.table("live_trip_weather"), inputs, with_weather)
+            staged, weather = warehouse.table("stg_trips"), warehouse.table("live_weather")
+            follow_trips(warehouse.table("live_trip_weather"), staged, weather, with_weather)
 
         return Flow(stream, checkpoint_of(warehouse, job), update)
 

@@ -35,8 +35,9 @@ def checkpoint_of(warehouse: Warehouse, job: str) -> Folder:
 def run_flows(*flows: Flow, every: str | None = None) -> None:
     """Process what has landed and return, or with ``every`` (such as "5 minutes") keep going.
 
-    The flows take turns, so they may write to the same table, and if one fails all stop. No flow
-    has a watermark: rows come weeks late, and none may be dropped for it.
+    The flows take turns, so they may write to the same table, and if one fails all stop. Without
+    ``every`` they run one after another. No flow has a watermark: rows come weeks late, and none
+    may be dropped for it.
     """
     turn = threading.Lock()
 
@@ -54,5 +55,7 @@ def run_flows(*flows: Flow, every: str | None = None) -> None:
         for flow in flows:
             running.append(start(flow))
             stack.callback(running[-1].stop)
+            if not every:
+                running[-1].awaitTermination()
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]

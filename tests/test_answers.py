@@ -1,9 +1,14 @@
 """Judging and unnesting archive answers. All bodies are made up, many damaged on purpose."""
 
 import json
+import os
 import random
-from datetime import date
+from datetime import UTC, date, datetime
 
+import pytest
+from pyspark.errors import PySparkException
+
+from fareweather.sources.answer_files import read_answer_files
 from fareweather.sources.answers import MEASURE_COLUMNS, daily_reports, judge_answers
 from tests.compare import assert_same_rows
 from tests.samples import answer, body, frame
@@ -157,3 +162,25 @@ def test_days_take_the_values_at_their_position(spark):
         reports.select("payload_id", "weather_date", "rain_sum_mm", "weather_code"),
         [(1, first, None, 61), (1, second, 2.5, None), (2, second, 0.1, 1), (2, first, 7.0, 1)],
     )
+
+
+def test_answer_files_are_dated_by_their_names_and_times(spark, configure, tmp_path):
+    configure("spark.sql.session.timeZone", "Europe/Berlin")
+    saved = datetime(2023, 7, 3, 6)
+    files = {
+        "backfill_2023-07-01_2023-07-02.json": SOUND.replace(" ", "\n").encode(),
+        "daily_2023-07-02_2023-07-02_retry.json": SOUND.encode("utf-16"),
+        "notes.txt": b"not an answer",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+        os.utime(tmp_path / name, (saved.replace(tzinfo=UTC).timestamp(),) * 2)
+    judged = judge_answers(read_answer_files(spark, str(tmp_path)))
+    assert_same_rows(
+        judged.selectExpr("job", "day(start_date)", "day(end_date)", "fetched_at", "status"),
+        [("backfill", 1, 2, saved, "ok"), ("daily", 2, 2, saved, "bad_json")],
+    )
+
+    (tmp_path / "yesterday.json").write_text(SOUND)
+    with pytest.raises(PySparkException, match="yesterday.json"):
+        read_answer_files(spark, str(tmp_path)).where("job = 'daily'").collect()

@@ -66,3 +66,8 @@ def test_another_table_and_a_stream(warehouse, run):
     assert run("merge-corrections --inputs INPUTS --table trial")["inserted_keys"] == 2
     assert warehouse.table("trial", like="bronze_trips").read().count() == 2
     assert run("stream trip-load --inputs INPUTS") == {"status": "ok", "0": 2}
+
+
+def test_answers_may_be_plain_files(run, tmp_path):
+    (tmp_path / "inputs/daily_2023-08-01_2023-08-01.json").write_text(body(["2023-08-01"]))
+    assert run("ingest-weather --inputs INPUTS --json-files --run-date 2023-08-02")["rows"] == 1
