@@ -24,8 +24,11 @@ def create_raw_tables(
     written = {}
     for name, rows in {"bronze_weather": weather, "bronze_trips": trips}.items():
         table = warehouse.table(name)
-        if not table.current:
-            written[name] = table.replace(table.read() if rows is None else rows)
+        if rows is None or table.current:
+            table.create()
+            written[name] = 0
+        else:
+            written[name] = table.replace(rows)
     log.info("created %s", written)
     return written
 

@@ -15,7 +15,7 @@ WITH grouped AS (
         [
             {
                 n: list_count(xs),
-                plain: list_sum([x FOR x IN xs IF NOT isfinite(x)]),
+                outsized: list_sum([x FOR x IN xs IF abs(x) >= 1e24]),
                 micros: list_sum([(try_cast(x AS DECIMAL(30, 6)) * 1000000)::HUGEINT FOR x IN xs])
             }
             FOR xs IN series
@@ -26,7 +26,8 @@ WITH grouped AS (
     SELECT * REPLACE (
         [
             coalesce(
-                s.plain, sign(s.micros) * ((abs(s.micros) + 5000 * s.n) // (10000 * s.n)) / 100
+                s.outsized / s.n,
+                sign(s.micros) * ((abs(s.micros) + 5000 * s.n) // (10000 * s.n)) / 100
             )
             FOR s IN series
         ] AS series

@@ -1,50 +1,96 @@
 """Sigma clipping: removing extreme values again and again until none is left."""
 
 from bisect import bisect_left, bisect_right
-from itertools import accumulate
+from collections.abc import Callable
+from itertools import accumulate, count
 from math import isqrt
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
+from fareweather.operators.joins import lookup_join
+from fareweather.operators.skew import hot_key_rows
+from fareweather.sources.literals import literal_table
+from fareweather.sources.scratch import materialize
 
-def sigma_clip(rows: DataFrame, group: str, value: str, deviations: int) -> DataFrame:
-    """Per group: ``row_count``, ``kept_count``, ``passes`` that removed something, ``kept_mean``.
+_SCHEMA = "day date, row_count bigint, kept_count bigint, passes int, kept_mean double"
+
+# From the count, sum and sum of squares of some values to the least and greatest that may stay.
+_Limits = Callable[[int, int, int], tuple[int, int]]
+
+
+def sigma_clip(rows: DataFrame, day: str, value: str, deviations: int) -> DataFrame:
+    """Per day: ``row_count``, ``kept_count``, ``passes`` that removed something, ``kept_mean``.
 
     A pass removes the values more than ``deviations`` population standard deviations from the
     mean of those that remain. ``value`` holds whole numbers, and the arithmetic is exact, so a
-    value right on the limit stays. Spark reduces each group to its distinct values and their
-    counts; all passes then run on that histogram, so the rows are read only once.
+    value right on the limit stays. The rows are read once, to count each day's distinct values.
+    If no day has too many of those, each day makes all its passes within one task.
     """
 
     # Nested, so that it travels with the task and executors need not have the package installed.
-    def clip(histogram: pa.Table) -> pa.Table:
-        histogram = histogram.sort_by(value)
-        values, counts = histogram[value].to_pylist(), histogram["count"].to_pylist()
+    def limits(n: int, total: int, squares: int) -> tuple[int, int]:
+        reach = isqrt(deviations**2 * (n * squares - total**2))
+        return -((reach - total) // n), (total + reach) // n
+
+    histogram = materialize(rows.groupBy(day, value).count().toDF("day", "value", "n"))
+    crowded = histogram.groupBy("day").count().where(f"count > {hot_key_rows(rows.sparkSession)}")
+    clip = _clip_within_tasks if crowded.isEmpty() else _clip_across_tasks
+    return clip(histogram, limits).withColumnRenamed("day", day)
+
+
+def _clip_within_tasks(histogram: DataFrame, limits: _Limits) -> DataFrame:
+    def clip(day: pa.Table) -> pa.Table:
+        day = day.sort_by("value")
+        values, counts = day["value"].to_pylist(), day["n"].to_pylist()
         moments = [
             list(accumulate((n * x**power for x, n in zip(values, counts, strict=True)), initial=0))
             for power in range(3)
         ]
-        start, stop, passes = 0, len(values), 0
-        while True:
+        start, stop = 0, len(values)
+        for passes in count():
             n, total, squares = (sums[stop] - sums[start] for sums in moments)
-            reach = isqrt(deviations**2 * (n * squares - total**2))
-            low, high = -((reach - total) // n), (total + reach) // n
-            kept = bisect_left(values, low, start, stop), bisect_right(values, high, start, stop)
-            if kept == (start, stop):
-                break
-            (start, stop), passes = kept, passes + 1
-        return pa.table(
-            {
-                group: histogram[group].slice(0, 1),
-                "row_count": [moments[0][-1]],
-                "kept_count": [n],
-                "passes": pa.array([passes], pa.int32()),
-                "kept_mean": [total / n],
-            }
-        )
-
-    figures = "row_count bigint, kept_count bigint, passes int, kept_mean double"
-    schema = f"{StructType([rows.schema[group]]).toDDL()}, {figures}"
-    return rows.groupBy(group, value).count().groupBy(group).applyInArrow(clip, schema)
+            low, high = limits(n, total, squares)
+            if low <= values[start] and values[stop - 1] <= high:
+                return pa.table(
+                    {
+                        "day": day["day"].slice(0, 1),
+                        "row_count": [moments[0][-1]],
+                        "kept_count": [n],
+                        "passes": pa.array([passes], pa.int32()),
+                        "kept_mean": [total / n],
+                    }
+                )
+            start, stop = bisect_left(values, low, start), bisect_right(values, high, hi=stop)
+
+    return histogram.groupBy("day").applyInArrow(clip, _SCHEMA)
+
+
+def _clip_across_tasks(histogram: DataFrame, limits: _Limits) -> DataFrame:
+    """One aggregation per pass, over the days that are not settled. It gives one row per day."""
+    spark = histogram.sparkSession
+    # The squares of whole values could overflow a decimal; the products of their halves cannot.
+    halves = histogram.withColumns(
+        {"high": F.shiftright("value", 32), "low": F.pmod("value", F.lit(2**32))}
+    )
+    terms = ("1", "value", "high * high", "high * low", "low * low")
+    sums = [F.expr(f"sum(cast(n AS decimal(38, 0)) * {term})") for term in terms]
+
+    remaining, row_counts, settled = halves, {}, []
+    for passes in count():
+        narrowed = []
+        days = remaining.groupBy("day").agg(F.min("value"), F.max("value"), *sums).collect()
+        for day, least, greatest, *moments in days:
+            n, total, highs, mixed, lows = map(int, moments)
+            row_count = row_counts.setdefault(day, n)
+            low, high = limits(n, total, (highs << 64) + (mixed << 33) + lows)
+            if low <= least and greatest <= high:
+                settled.append((day, row_count, n, passes, total / n))
+            else:
+                narrowed.append((day, max(low, least), min(high, greatest)))
+        if not narrowed:
+            return literal_table(spark, settled, _SCHEMA)
+        bounds = literal_table(spark, narrowed, "day date, least bigint, greatest bigint")
+        bounded = lookup_join(halves, bounds, ["day"], "inner", nulls_match=True)
+        remaining = bounded.where("value BETWEEN least AND greatest")

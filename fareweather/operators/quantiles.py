@@ -1,15 +1,21 @@
 """Exact order statistics."""
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareweather.functions.numeric import ceil_div
+from fareweather.operators.joins import equi_join
 
 # Gives a position, counted from 1, among a group's n values.
 Rank = Callable[[Column], Column]
 
+# A band spans 2 % in value, so a few thousand cover all that a bigint can hold.
+_BAND_WIDTH = 0.02
+
 
 def nearest_rank(percent: int) -> Rank:
     """The position ``n * percent / 100``, rounded up."""
@@ -21,20 +27,35 @@ def values_at_ranks(
 ) -> DataFrame:
     """Per group: ``row_count`` and, under each name of ``ranks``, the value at that position.
 
-    Equal values are counted before the shuffle, so only a group's distinct values are ever sorted.
-    For durations in whole seconds those stop growing long before the rows do.
+    No group is sorted. Equal values are counted before the shuffle, the counts of narrow bands of
+    values tell which bands hold the wanted positions, and only those are looked into.
     """
-    group = Window.partitionBy(*groups)
-    so_far = group.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    histogram = rows.groupBy(*groups, value).count()
-    counted = histogram.withColumns(
-        {"reached": F.sum("count").over(so_far), "n": F.sum("count").over(group)}
+    band = F.floor(F.signum(value) * F.log1p(F.abs(F.col(value).cast("double"))) / _BAND_WIDTH)
+    histogram = rows.groupBy(*groups, value).count().withColumn("band", band)
+    cell, group = [*groups, "band"], Window.partitionBy(*groups)
+    positions = {name: rank(F.col("row_count")) for name, rank in ranks.items()}
+
+    before, size = F.col("before"), F.col("size")
+    holds_position = (at.between(before + 1, before + size) for at in positions.values())
+    bands = (
+        histogram.groupBy(*cell)
+        .agg(F.sum("count").alias("size"))
+        .withColumn("before", F.sum(size).over(group.orderBy("band")) - size)
+        .withColumn("row_count", F.sum(size).over(group))
+        .where(reduce(operator.or_, holds_position))
     )
+
+    reached = before + F.sum("count").over(Window.partitionBy(*cell).orderBy(value))
     picks = (
-        F.min(F.when(F.col("reached") >= rank(F.col("n")), F.col(value))).alias(name)
-        for name, rank in ranks.items()
+        F.min(F.when(F.col("reached") >= at, F.col(value))).alias(name)
+        for name, at in positions.items()
+    )
+    return (
+        equi_join(histogram, bands, cell, "inner", nulls_match=True)
+        .withColumn("reached", reached)
+        .groupBy(*groups, "row_count")
+        .agg(*picks)
     )
-    return counted.groupBy(*groups).agg(F.sum("count").alias("row_count"), *picks)
 
 
 def medians(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:

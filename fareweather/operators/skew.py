@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.fareweather.hotKeyRows"
@@ -37,10 +37,14 @@ class HotKeys:
         return F.explode(F.when(self._is_hot(), hot).otherwise(F.array(F.lit(0))))
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows from which a key is too much for one task."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """Look for heavy keys in a sample of the key columns. It steers placement, never results."""
-    conf = rows.sparkSession.conf
-    hot_rows = int(conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    hot_rows = hot_key_rows(rows.sparkSession)
     sightings = min(_SIGHTINGS, hot_rows)
     heaviest = (
         rows.sample(sightings / hot_rows, seed=0)
@@ -53,5 +57,5 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     if not heaviest:
         return None
     # Several salts per shuffle partition even out the salts that hash to the same one.
-    salts = 4 * int(conf.get("spark.sql.shuffle.partitions"))
+    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return HotKeys(keys, [row.hash for row in heaviest], salts)

@@ -14,10 +14,12 @@ def _total(column: str, where: Column | None) -> Column:
 
 
 def day_count() -> Column:
+    """The different dates; a day with several weather rows counts once."""
     return F.count_distinct("trip_date").alias("day_count")
 
 
 def trip_count(where: Column | None = None) -> Column:
+    """The trips, or those that meet ``where``; 0 for none."""
     return F.zeroifnull(_total("trips", where)).alias("trip_count")
 
 

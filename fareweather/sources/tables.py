@@ -146,6 +146,10 @@ class Table:
     def read(self, days: Collection[Day] | None = None) -> DataFrame:
         return self.current.read(days)
 
+    def create(self) -> None:
+        """Make the table exist, empty, unless it does."""
+        self.mark(self.marks)
+
     def replace(
         self, rows: DataFrame, marks: Marks | None = None, filing: Filing = Filing.BY_DAY
     ) -> int:

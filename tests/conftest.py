@@ -10,7 +10,7 @@ from fareweather.operators.joins import BROADCAST_BYTES_SETTING
 from fareweather.operators.skew import HOT_KEY_ROWS_SETTING
 from fareweather.session import local_session
 from fareweather.sources.warehouse import Warehouse
-from tests.odd_tables import odd_tables
+from tests.odd_tables import extreme_tables, odd_tables
 from tests.samples import write_tables
 
 
@@ -48,6 +48,12 @@ def odd_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
+@pytest.fixture(scope="session")
+def extreme_dir(tmp_path_factory) -> str:
+    """A few rows with the least and the greatest dates and numbers."""
+    return write_tables(tmp_path_factory.mktemp("extreme"), **extreme_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     """Tables without a single row."""

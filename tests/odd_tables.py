@@ -7,7 +7,7 @@ import random
 from datetime import date, datetime, time, timedelta
 from math import inf, nan
 
-from fareweather.schemas import CENSUS_TRACTS, COORDINATES, ROUTE, WEATHER_MEASURES
+from fareweather.schemas import CENSUS_TRACTS, COORDINATES, MONEY, ROUTE, WEATHER_MEASURES
 from tests.samples import CODES, answer, body, trip, weather
 
 DAYS = [date(2023, 10, 18) + timedelta(days=offset) for offset in range(20)]
@@ -159,3 +159,27 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         "backfill_runs": _runs(),
         "weather_codes": CODES,
     }
+
+
+def extreme_tables() -> dict[str, list[dict]]:
+    """Input tables whose values lie at the ends of what their types can hold."""
+    first, last, most = datetime(1, 1, 2), datetime(9999, 12, 31, 23, 45), 2**63 - 1
+    trips = [
+        trip("first", first, trip_end_timestamp=last, published_at=last),
+        trip("last", last, trip_end_timestamp=first),
+        trip("negative", trip_seconds=-most - 1),
+        trip("costly", trip_miles=1e300, **dict.fromkeys(MONEY, 1e300)),
+        *(trip(f"k{n}", trip_seconds=most, **dict.fromkeys(ROUTE, most)) for n in range(8)),
+        trip("brief", trip_seconds=1, trip_miles=5e-324, **dict.fromkeys(ROUTE, most)),
+    ]
+    days = [first.date(), date(1582, 10, 10), date(2023, 7, 1), last.date()]
+    run = {"start_date": days[0], "end_date": days[-1], "chunk_days": 500_000}
+    return {
+        "source_trips": trips,
+        "bronze_trips": trips,
+        "bronze_weather": [weather(day, weather_code=most, snowfall_sum_cm=1e15) for day in days],
+        "weather_batches": [weather(day, batch_id=most) for day in days],
+        "weather_payloads": [answer(most, *map(str, days))],
+        "backfill_runs": [{"run_id": most, "started_at": last, **run}],
+        "weather_codes": CODES,
+    }

@@ -28,6 +28,20 @@ SIZE_DEPENDENT = (
     "weather_upsert_counts",
 )
 
+# The queries that add to dates, subtract times or sum whole numbers.
+PRONE_TO_OVERFLOW = (
+    "agg_trip_duration_by_weather",
+    "backfill_resume_plan",
+    "bronze_tables_setup",
+    "daily_duration_anomalies",
+    "meter_clock_agreement",
+    "route_duration_outliers",
+    "snow_recovery_curve",
+    "speed_by_distance_and_weather",
+    "taxi_idle_time_by_weather",
+    "weather_daily_ingest",
+)
+
 
 @pytest.mark.parametrize("name", DEFINED_AS)
 def test_query_matches_its_definition(spark, data_dir, name):
@@ -46,3 +60,8 @@ def test_query_copes_with_empty_tables(spark, empty_dir, name):
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_the_path_for_huge_tables_gives_the_same_rows(spark, odd_dir, as_if_huge, name):
     assert_as_defined(QUERIES[name](spark, odd_dir), odd_dir, name)
+
+
+@pytest.mark.parametrize("name", PRONE_TO_OVERFLOW)
+def test_extreme_values_do_not_overflow(spark, extreme_dir, name):
+    assert_as_defined(QUERIES[name](spark, extreme_dir), extreme_dir, name)

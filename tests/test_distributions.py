@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import date
 from fractions import Fraction
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fareweather.operators.clipping import sigma_clip
 from fareweather.operators.sampling import stratified_sample
+from fareweather.operators.skew import HOT_KEY_ROWS_SETTING
 from fareweather.reports import queries, sketches
 from fareweather.schemas import COORDINATES
 from fareweather.sources.literals import literal_table
@@ -45,18 +47,17 @@ def test_clipped_means_equal_clipping_by_hand(spark, data_dir):
     )
 
 
-def test_clipping_keeps_the_limit_and_goes_on_as_long_as_it_must(spark):
-    groups = {
-        "on the limit": [7] * 9 + [17],
-        "just beyond": [7] * 10 + [17],
-        "low side": [1] + [1_000] * 20,
-        "one per pass": [1] * 30 + [8**power for power in range(1, 21)],
-        "largest": [2**63 - 1] * 3 + [1],
-        None: [5],
-    }
-    rows = [(name, value) for name, values in groups.items() for value in values]
-    clipped = sigma_clip(literal_table(spark, rows, "name string, x bigint"), "name", "x", 3)
-    assert_same_rows(clipped, [(name, *_clip_by_hand(values)) for name, values in groups.items()])
+@pytest.mark.parametrize("values_per_task", [1_000, 3])
+def test_clipping_keeps_the_limit_and_goes_on_as_long_as_it_must(spark, configure, values_per_task):
+    configure(HOT_KEY_ROWS_SETTING, values_per_task)
+    on_the_limit, just_beyond = [7] * 9 + [17], [7] * 10 + [17]
+    one_per_pass = [1] * 30 + [8**power for power in range(1, 21)]
+    groups = [on_the_limit, just_beyond, one_per_pass, [1] + [1_000] * 20, [2**63 - 1] * 3 + [1]]
+    groups += [[value - 2**62 for value in values] for values in (on_the_limit, just_beyond)]
+    days = {None: [5], **{date(2023, 7, n): values for n, values in enumerate(groups, start=1)}}
+    rows = [(day, value) for day, values in days.items() for value in values]
+    clipped = sigma_clip(literal_table(spark, rows, "dated date, x bigint"), "dated", "x", 3)
+    assert_same_rows(clipped, [(day, *_clip_by_hand(values)) for day, values in days.items()])
 
 
 def _assert_quantile_ranks(found, seconds_by_day):

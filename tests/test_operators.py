@@ -145,8 +145,10 @@ def test_value_runs_carry_across_slices(spark, as_if_huge, configure, change_rat
     assert_same_rows(found.withColumn("next_run", F.col("next_run.step")), expected)
 
 
-def test_order_statistics_equal_those_of_the_sorted_values(any_size, rows):
-    values, percents = _values_by_key(), (1, 25, 50, 99, 100)
+@pytest.mark.parametrize(("step", "offset"), [(1, -5), (7, 1_000), (1, 10**12)])
+def test_order_statistics_equal_those_of_the_sorted_values(any_size, rows, step, offset):
+    rows, percents = rows.withColumn("value", rows.value * step + offset), (1, 25, 50, 99, 100)
+    values = {key: [x * step + offset for x in found] for key, found in _values_by_key().items()}
     ranks = {f"p{percent}": nearest_rank(percent) for percent in percents}
     assert_same_rows(
         values_at_ranks(rows, ["key"], "value", ranks),
