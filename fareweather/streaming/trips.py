@@ -51,6 +51,10 @@ def load_trips(
     return appended
 
 
+def _latest_invalid(records: DataFrame) -> DataFrame:
+    return latest_records(records.where(~is_valid()))
+
+
 def absorb_trips(warehouse: Warehouse, records: DataFrame) -> None:
     """Merge trip records into ``stg_trips``, in any order and any number of times.
 
@@ -59,11 +63,15 @@ def absorb_trips(warehouse: Warehouse, records: DataFrame) -> None:
     store would have to hold a second copy of every trip, for ever.
     """
     staged, invalid = warehouse.table("stg_trips"), warehouse.table("invalid_trips")
+    if built_from := staged.marks.get("bronze_trips"):
+        # A batch job wrote the table last, and those keep no invalid records.
+        invalid.replace(_latest_invalid(warehouse.table("bronze_trips").at(built_from).read()))
+
     # Version 0: the table no longer reflects the raw trips, and a batch update must rebuild it.
     marks = {"bronze_trips": 0}
     if not staged.current and not invalid.current:
         staged.replace(stage_trips(records), marks)
-        invalid.append(latest_records(records.where(~is_valid())))
+        invalid.append(_latest_invalid(records))
         return
 
     keys = TripKeys(records)

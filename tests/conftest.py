@@ -17,9 +17,13 @@ from tests.samples import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     session = local_session(
-        4,
+        8,
         {
             "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "4",
+            "spark.default.parallelism": "4",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
             # Hundreds of tiny plans gain nothing from the optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -92,10 +92,12 @@ def store(warehouse: Warehouse, **tables: Iterable[dict]) -> None:
 
 
 def land(folder: Path, name: str, rows: Iterable[dict]) -> None:
-    """Add one file to an input table."""
+    """Add one file to an input table; a stream that is watching never sees half of it."""
     table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(name, rows), table / f"{len(list(table.iterdir())):03}.parquet")
+    file = table / f"{len(list(table.iterdir())):03}.parquet"
+    pq.write_table(_arrow(name, rows), table / ".landing")
+    (table / ".landing").rename(file)
 
 
 def write_tables(folder: Path, **tables: Sequence[dict]) -> str:

@@ -1,6 +1,9 @@
 """Every query that SQL can state returns what its SQL definition returns in DuckDB."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import DataFrame
 
 from fareweather.catalog import QUERIES
 from fareweather.definitions import has_definition
@@ -43,25 +46,56 @@ PRONE_TO_OVERFLOW = (
 )
 
 
-@pytest.mark.parametrize("name", DEFINED_AS)
-def test_query_matches_its_definition(spark, data_dir, name):
-    assert_as_defined(QUERIES[name](spark, data_dir), data_dir, DEFINED_AS[name])
+@pytest.fixture(scope="module")
+def finished() -> dict[str, Future]:
+    return {}
+
+
+@pytest.fixture
+def folder(request, tables) -> str:
+    return request.getfixturevalue(tables)
+
+
+@pytest.fixture
+def result(request, spark, finished, tables, folder) -> DataFrame:
+    """What the case's query returns.
 
+    One small query leaves most cores idle, so the first case of a test runs the queries of all its
+    selected cases side by side.
+    """
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in DEFINED_AS:
-        assert_as_defined(result, empty_dir, DEFINED_AS[name])
-    else:
-        assert len(result.collect()) == (len(TERMS) if name == "robust_duration_regression" else 0)
+    def run(name: str) -> DataFrame:
+        rows = QUERIES[name](spark, folder)
+        return spark.createDataFrame(rows.toArrow(), rows.schema)
+
+    if request.node.nodeid not in finished:
+        cases = (item for item in request.session.items if item.function is request.function)
+        with ThreadPoolExecutor(5) as pool:
+            for case in cases:
+                if case.callspec.params["tables"] == tables:
+                    finished[case.nodeid] = pool.submit(run, case.callspec.params["name"])
+    return finished.pop(request.node.nodeid).result()
+
+
+@pytest.mark.parametrize("name", DEFINED_AS)
+@pytest.mark.parametrize("tables", ["odd_dir", "usual_dir", "empty_dir"])
+def test_query_matches_its_definition(result, folder, name):
+    assert_as_defined(result, folder, DEFINED_AS[name])
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_the_path_for_huge_tables_gives_the_same_rows(spark, odd_dir, as_if_huge, name):
-    assert_as_defined(QUERIES[name](spark, odd_dir), odd_dir, name)
+@pytest.mark.parametrize("tables", ["odd_dir"])
+def test_the_path_for_huge_tables_gives_the_same_rows(as_if_huge, result, folder, name):
+    assert_as_defined(result, folder, name)
 
 
 @pytest.mark.parametrize("name", PRONE_TO_OVERFLOW)
-def test_extreme_values_do_not_overflow(spark, extreme_dir, name):
-    assert_as_defined(QUERIES[name](spark, extreme_dir), extreme_dir, name)
+@pytest.mark.parametrize("tables", ["extreme_dir"])
+def test_extreme_values_do_not_overflow(result, folder, name):
+    assert_as_defined(result, folder, name)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED_AS])
+@pytest.mark.parametrize("tables", ["empty_dir"])
+def test_query_without_a_definition_copes_with_empty_tables(result, name):
+    assert len(result.collect()) == (len(TERMS) if name == "robust_duration_regression" else 0)

@@ -1,13 +1,16 @@
 """Streams end as their SQL definitions say, however the input is cut and wherever they stop."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import partial
 
 import pytest
 
 from fareweather.jobs.incremental import update_models
+from fareweather.jobs.models import build_model
 from fareweather.sources.raw import RawTables
-from fareweather.sources.warehouse import scratch_warehouse
+from fareweather.sources.warehouse import Warehouse, scratch_warehouse
 from fareweather.streaming import marts, monitoring, trips, weather
 from tests.compare import assert_as_defined, assert_same_rows
 from tests.samples import CODES, answer, land, store, trip, write_tables
@@ -124,3 +127,35 @@ def test_a_batch_update_takes_over_from_a_stream(raw):
     update_models(warehouse)
     mart = "agg_trip_duration_by_weather"
     assert_as_defined(warehouse.read(mart), raw.folder, mart)
+
+
+def test_a_stream_takes_over_from_a_batch_build(spark, warehouse, tmp_path):
+    store(warehouse, bronze_trips=[trip("kept"), trip("spoilt", "2023-07-03", trip_seconds=0)])
+    build_model(warehouse, "stg_trips")
+    land(tmp_path, "source_trips", [trip("spoilt", "2023-07-02"), trip("kept"), trip("new")])
+    trips.stage_feed(warehouse, RawTables(spark, tmp_path).stream("source_trips"))
+    assert_same_rows(warehouse.read("stg_trips").select("unique_key"), zip(["kept", "new"]))
+
+
+def test_a_stream_with_an_interval_keeps_going_until_it_is_stopped(spark, warehouse, tmp_path):
+    def await_version(version: int) -> None:
+        deadline = time.monotonic() + 120
+        while Warehouse(spark, warehouse.root).table("release_quality").version < version:
+            assert not job.done() and time.monotonic() < deadline
+            time.sleep(0.2)
+
+    land(tmp_path, "source_trips", [trip("a")])
+    feed = RawTables(spark, tmp_path).stream("source_trips")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(monitoring.watch_releases, warehouse, feed, every="1 second")
+        try:
+            await_version(1)
+            land(tmp_path, "source_trips", [trip(None)])
+            await_version(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    job.result()
+    counts = warehouse.read("release_quality").select("row_count", "null_key_rows")
+    assert_same_rows(counts, [(2, 1)])
