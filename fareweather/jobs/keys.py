@@ -20,6 +20,7 @@ class TripKeys:
     def __init__(self, trips: DataFrame):
         located = materialize(trips.select(*TRIP_KEY, trip_date().alias("day")).distinct())
         self._keys = located.select(*TRIP_KEY)
+        # One row per day, however many keys there are.
         sizes = dict(located.groupBy("day").agg(total_bytes(self._keys)).collect())
         self._is_small = sum(sizes.values()) <= broadcast_limit(trips.sparkSession)
         self.days: set[Day] = set(sizes)

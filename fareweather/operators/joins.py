@@ -14,6 +14,8 @@ BROADCAST_BYTES_SETTING = "spark.fareweather.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _BYTES_PER_FIELD = 16
+# A batch is small if the table that it is matched against has this many times its rows.
+_SMALL_BATCH = 4
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -82,7 +84,7 @@ def unmatched_rows(rows: DataFrame, other: DataFrame, key: str, arrival: str) ->
     grow with what is new, not with the history.
     """
     offered, held = rows.select(key, arrival), other.select(key).dropna()
-    if fits_broadcast(offered):
+    if _SMALL_BATCH * rows.count() < other.count() and fits_broadcast(offered):
         held = held.join(F.broadcast(offered), key, "left_semi")
     unmatched = materialize(
         offered.unionByName(held.withColumn("_held", F.lit(True)), allowMissingColumns=True)

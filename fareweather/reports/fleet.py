@@ -63,7 +63,8 @@ def _waits_per_taxi_day(trips: DataFrame) -> DataFrame:
 
     One ``taxi_id`` can be a terminal shared by a large part of the fleet. So trips are folded into
     spans, first those with the same start and then those of the same day, and only spans are put
-    in order. Among trips with the same start, all but the last are followed by that same start.
+    in order; starts are rounded to quarter hours, so a day has few. Among trips with the same
+    start, all but the last are followed by that same start.
     """
     start, end = "trip_start_timestamp", "trip_end_timestamp"
     tied_wait = _wait_micros(end, F.col(start))

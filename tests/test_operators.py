@@ -23,6 +23,7 @@ ROWS = [
     (_pick.choice(["hot", None, f"k{_pick.randrange(40)}"]), _pick.randrange(12))
     for _ in range(400)
 ]
+EARLY_KEYS = [key for key, value in ROWS if value < 6]
 
 
 @pytest.fixture(params=["small", "huge"])
@@ -81,7 +82,7 @@ def test_skew_join_spreads_a_hot_key_over_the_tasks(spark, configure, as_if_huge
     assert max(sizes) < 12_000
 
 
-@pytest.mark.parametrize("held", [[], ["hot", "hot", None], [key for key, at in ROWS if at < 6]])
+@pytest.mark.parametrize("held", [[], ["hot", "hot", None], EARLY_KEYS, EARLY_KEYS * 20])
 def test_unmatched_rows_equal_an_anti_join(spark, any_size, held):
     offered = [*ROWS, ("undated", None), ("k1", None)]
     rows = literal_table(spark, offered, "key string, at bigint")
