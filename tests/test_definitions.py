@@ -8,13 +8,20 @@ from pyspark.sql import DataFrame
 from fareweather.catalog import QUERIES
 from fareweather.definitions import has_definition
 from fareweather.estimation.effects import TERMS
+from fareweather.jobs.models import build_models
+from fareweather.reports import queries as reports
+from fareweather.sources.warehouse import Warehouse
 from tests.compare import assert_as_defined
+from tests.odd_tables import odd_tables
+from tests.samples import store
 
 DEFINED_AS = {name: name for name in QUERIES if has_definition(name)} | {
     "agg_before_join": "agg_trip_duration_by_weather",
     "stream_daily_aggregate": "agg_trip_duration_by_weather",
 }
 
+REPORTS = [name for name in DEFINED_AS if hasattr(reports, name) or name.startswith("data_tests")]
+
 # The queries that take another path once a lookup outgrows its broadcast or a key gets hot.
 SIZE_DEPENDENT = (
     "duplicate_key_conflicts",
@@ -46,6 +53,15 @@ PRONE_TO_OVERFLOW = (
 )
 
 
+@pytest.fixture(scope="module")
+def odd_warehouse(spark, tmp_path_factory) -> str:
+    """The folder of a warehouse that was built from the odd tables."""
+    warehouse, rows = Warehouse(spark, tmp_path_factory.mktemp("warehouse")), odd_tables()
+    store(warehouse, **{n: rows[n] for n in ("bronze_trips", "bronze_weather", "weather_codes")})
+    build_models(warehouse, by_day=True)
+    return warehouse.root
+
+
 @pytest.fixture(scope="module")
 def finished() -> dict[str, Future]:
     return {}
@@ -83,6 +99,12 @@ def test_query_matches_its_definition(result, folder, name):
     assert_as_defined(result, folder, DEFINED_AS[name])
 
 
+@pytest.mark.parametrize("name", REPORTS)
+@pytest.mark.parametrize("tables", ["odd_warehouse"])
+def test_a_report_is_the_same_from_stored_tables(result, odd_dir, name):
+    assert_as_defined(result, odd_dir, name)
+
+
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 @pytest.mark.parametrize("tables", ["odd_dir"])
 def test_the_path_for_huge_tables_gives_the_same_rows(as_if_huge, result, folder, name):
