@@ -36,11 +36,14 @@ class Folder:
             stream.close()
 
     def create_json(self, name: str, value: Any) -> None:
+        self.create(name, json.dumps(value, indent=1).encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Make a new file appear whole or not at all; ``FileExistsError`` if the name is taken."""
         draft = self._child(f".draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(json.dumps(value, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.holds(name) or not self._fs.rename(draft, self._child(name)):

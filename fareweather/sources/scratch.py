@@ -1,9 +1,10 @@
 """Intermediate results, kept so that they survive the loss of an executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,18 +19,18 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return f"file:{tempfile.gettempdir()}"
 
 
-def scratch_folder(spark: SparkSession) -> str:
+def scratch_folder(spark: SparkSession, scoped: bool = True) -> str:
     """A new, empty folder that all executors can reach.
 
-    It lasts until the end of the enclosing ``scratch_scope``, or else of the application.
+    If ``scoped``, it ends with the enclosing ``scratch_scope``; at the latest with the application.
     """
     folder = NewFolder(spark, _shared_folder(spark), "fareweather-")
-    if scope := _scope.get():
+    if scoped and (scope := _scope.get()):
         scope.callback(folder.discard)
     else:
         folder.discard_at_exit()
@@ -44,13 +45,29 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder once, so that later passes read the same rows cheaply."""
     path = scratch_folder(rows.sparkSession)
-    rows.write.mode("append").parquet(path)
+    rows.write.mode("append").parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def keeps_only_result[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Decorator: store the function's result, then give back the scratch folders of its steps."""
+
+    @wraps(compute)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        with ExitStack() as steps:
+            enclosing = _scope.set(steps)
+            try:
+                result = compute(*args, **kwargs)
+            finally:
+                _scope.reset(enclosing)
+            return materialize(result)
+
+    return run
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for a block of passes. Lost parts are computed again."""
