@@ -1,9 +1,11 @@
 """The Spark session used by the command line and the tests.
 
-The library itself works in any session: its timestamps carry no zone and it sets nothing.
+The library itself works in any session: its timestamps carry no zone and no setting stays changed.
 """
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +20,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_changing_settings = threading.RLock()
+
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; the master and its resources come from ``spark-submit``."""
@@ -38,3 +42,16 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
             **(settings or {}),
         }
     )
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a block. Threads take turns, so none undoes what another relies on."""
+    with _changing_settings, ExitStack() as undo:
+        for name, value in settings.items():
+            if (before := spark.conf.get(name, None)) is None:
+                undo.callback(spark.conf.unset, name)
+            else:
+                undo.callback(spark.conf.set, name, before)
+            spark.conf.set(name, value)
+        yield
