@@ -1,25 +1,34 @@
 """Toxicity as an ordered severity grade, learnt from labelled documents.
 
-A document's features are the terms that it holds. Spark picks the terms that go with the grade in
-a bounded sample, an ordinal regression weighs them, and built-in functions score the whole corpus.
+A document's features are the terms that it holds: its words, and their stems, which carry an insult
+over to forms of it that no label has shown. Spark picks the terms that go with the grade in a
+bounded sample, an ordinal regression weighs them, and every task scores its own documents.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+import re
+from collections import Counter
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareweather.llm.corpus import text_hash, texts
 from fareweather.llm.ordinal import Features, fit_cumulative_logit
+from fareweather.llm.tasks import Batches, Columns, by_bytes, map_batches
 from fareweather.sources.scratch import materialize, scratch_scope
 
 MAX_TRAINING_ROWS = 20_000
 MAX_TERMS = 1_000
 PENALTY = 0.5
 
+_WORD = re.compile(r"\w+")
+_STEM_LENGTHS = range(3, 8)
+_HEAD = _STEM_LENGTHS[0]
+_MANY_FORMS = 3
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -39,25 +48,57 @@ class SeverityModel:
     grades: Sequence[int]
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+def _terms(text: str, heads: Collection[str] | None = None) -> set[str]:
+    """Each ``word``, each ``stem*``, and ``stem**`` if many different words begin with the stem.
+
+    With ``heads``, only the words that begin with one of them are looked at.
+    """
+    words = set(_WORD.findall(text.casefold()))
+    if heads is not None:
+        words = {word for word in words if word[:_HEAD] in heads}
+    stems = Counter([word[:n] for n in _STEM_LENGTHS for word in words if len(word) >= n])
+    words.update([f"{stem}*" for stem in stems])
+    words.update([f"{stem}**" for stem, forms in stems.items() if forms >= _MANY_FORMS])
+    return words
+
 
+def _all_terms(batches: Batches) -> Iterator[Columns]:
+    for batch in by_bytes(batches, "text"):
+        terms = [list(_terms(text)) for text in batch["text"].to_pylist()]
+        yield batch["doc_id"], batch["grade"], terms
 
-def _among(words: Column, terms: Collection[str]) -> Column:
-    return F.array_distinct(F.filter(words, lambda word: word.isin(*terms)))
+
+def _held_terms(batches: Batches, terms: Sequence[str]) -> Iterator[Columns]:
+    """Replace the text, the last column, by the positions of the ``terms`` that it holds."""
+    numbers, heads = {term: at for at, term in enumerate(terms)}, {term[:_HEAD] for term in terms}
+    for batch in by_bytes(batches, "text"):
+        found = (_terms(text, heads) for text in batch["text"].to_pylist())
+        held = [sorted(numbers[term] for term in own if term in numbers) for own in found]
+        yield *batch.columns[:-1], held
 
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
-    """The terms of two or more documents whose presence correlates most with the grade."""
+    """The terms of two or more documents whose presence correlates most with the grade.
+
+    Where a word and its stems are held by the very same documents, only the longest counts.
+    """
     size, total = sample.agg(F.count("*"), F.zeroifnull(F.sum("grade"))).first()
-    held, grades = F.col("held"), F.col("grades")
+    term, held, grades = F.col("term"), F.col("held"), F.col("grades")
     strength = F.pow(size * grades - total * held, 2) / (held * (size - held))
+    letters = F.length(F.replace(term, F.lit("*")))
     ranked = (
-        sample.select(F.explode("terms").alias("term"), "grade")
-        .groupBy("term")
-        .agg(F.count("*").alias("held"), F.sum("grade").alias("grades"))
+        map_batches(sample, _all_terms, "doc_id bigint, grade int, terms array<string>")
+        .select("doc_id", "grade", F.explode("terms").alias("term"))
+        .groupBy(term)
+        .agg(
+            F.count("*").alias("held"),
+            F.sum("grade").alias("grades"),
+            F.bit_xor(F.xxhash64("doc_id")).alias("holders"),
+        )
         .where(held.between(2, size - 1))
-        .orderBy(strength.desc(), "term")
+        .groupBy(held, grades, "holders", F.left(term, F.lit(_HEAD)))
+        .agg(F.min(F.struct(-letters, term))["term"].alias("term"))
+        .orderBy(strength.desc(), term)
     )
     return sorted(row.term for row in ranked.take(max_terms))
 
@@ -83,14 +124,10 @@ def training_set(
         .join(F.broadcast(drawn), "doc_id")
         .groupBy("doc_id", "grade")
         .agg(F.min_by("text", text_hash()).alias("text"))
-        .select("doc_id", "grade", F.array_distinct(_words(F.col("text"))).alias("terms"))
     )
     terms = _telling_terms(sample, max_terms)
-    numbered = F.transform(
-        _among(F.col("terms"), terms),
-        lambda term: F.array_position(F.lit(terms).cast("array<string>"), term).cast("int") - 1,
-    )
-    table = sample.select("doc_id", "grade", numbered.alias("held")).toArrow().sort_by("doc_id")
+    schema = "doc_id bigint, grade int, held array<int>"
+    table = map_batches(sample, partial(_held_terms, terms=terms), schema).toArrow().sort_by("doc_id")
     held = table["held"].combine_chunks()
     features = Features(
         held.value_parent_indices().to_numpy(), held.flatten().to_numpy(), (len(held), len(terms))
@@ -119,6 +156,17 @@ def grade_by_abuse(training: TrainingSet, steps: Sequence[int] = (3, 5)) -> Trai
     return replace(training, grades=np.where(training.grades > 0, 1 + risen, 0))
 
 
+def _score(batches: Batches, model: SeverityModel) -> Iterator[Columns]:
+    weights, grades = np.array(list(model.weights.values())), np.array(model.grades)
+    for doc_id, held in _held_terms(batches, list(model.weights)):
+        scores = np.array([weights[own].sum() for own in held])
+        # The chance of each grade or a higher one, which the lowest is sure to reach.
+        reaches = np.exp(-np.logaddexp(0, [-np.inf, *model.thresholds] - scores[:, None]))
+        chances = -np.diff(reaches, append=0)
+        median = grades[np.searchsorted(model.thresholds, scores)]
+        yield doc_id, chances @ grades, median, chances @ (grades > 0), median > 0
+
+
 def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """Per row: ``doc_id``, ``expected_severity``, ``grade``, ``p_toxic`` and ``toxic``.
 
@@ -128,29 +176,8 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     Null and empty texts score like any text without known terms; long texts are read whole. Rows
     are scored one by one, whatever their ids. Other columns are ignored, and no rows give no rows.
     """
-    weights = F.map_from_arrays(
-        F.lit(list(model.weights)).cast("array<string>"),
-        F.lit(list(model.weights.values())).cast("array<double>"),
-    )
-    held = F.sort_array(_among(_words(F.col("text")), model.weights))
-    total = F.aggregate(held, F.lit(0.0), lambda so_far, term: so_far + weights[term])
-
-    score, lowest = F.col("score"), model.grades[0]
-    expected, median, p_toxic = F.lit(float(lowest)), F.lit(lowest), F.lit(float(lowest > 0))
-    for (lower, upper), threshold in zip(pairwise(model.grades), model.thresholds, strict=True):
-        exceeds = 1 / (1 + F.exp(threshold - score))
-        expected += (upper - lower) * exceeds
-        median = F.when(score > threshold, upper).otherwise(median)
-        if lower <= 0 < upper:
-            p_toxic = exceeds
-    return (
-        texts(docs)
-        .withColumn("score", total)
-        .select(
-            "doc_id",
-            expected.alias("expected_severity"),
-            median.alias("grade"),
-            p_toxic.alias("p_toxic"),
-            (median > 0).alias("toxic"),
-        )
+    return map_batches(
+        texts(docs),
+        partial(_score, model=model),
+        "doc_id bigint, expected_severity double, grade int, p_toxic double, toxic boolean",
     )
