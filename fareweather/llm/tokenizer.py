@@ -21,6 +21,10 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 _CUT = re.compile(r" (?<=\S )")
 _CACHED_WORDS = 600_000
 _LONGEST_CACHED = 40
+_CLOSING_MARKS = ".,;:!?"
+# Byte-level vocabularies write the bytes that are invisible in Latin-1 as letters from U+0100 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_STAND_INS = [0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte for byte in range(256)]
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -43,18 +47,31 @@ class WordEncoder(dict[str, bytes]):
     """Maps a word, without the space before it, to its packed ids. Its size is bounded."""
 
     def __init__(self, definition: str):
+        # Spark runs one worker per core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self.id_type = "H" if self._tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.id_bytes = array(self.id_type).itemsize
+        self._merge = self._tokenizer.model.tokenize
+        self._marks = {mark: self._encode(mark) for mark in _CLOSING_MARKS}
 
     def pack(self, ids: list[int]) -> bytes:
         return array(self.id_type, ids).tobytes()
 
     def _encode(self, text: str) -> bytes:
-        return self.pack(self._tokenizer.encode(text, add_special_tokens=False).ids)
+        return self.pack(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+
+    def _encode_word(self, word: str) -> bytes:
+        """Letters are one pre-token and a closing mark another, so most words need no splitting."""
+        if word.isalpha():
+            spelt = f" {word}".encode().decode("latin-1").translate(_STAND_INS)
+            return self.pack([token.id for token in self._merge(spelt)])
+        if word[-1:] in self._marks and word[:-1].isalpha():
+            return self[word[:-1]] + self._marks[word[-1]]
+        return self._encode(f" {word}")
 
     def __missing__(self, word: str) -> bytes:
-        ids = self._encode(" " + word)
+        ids = self._encode_word(word)
         if len(word) <= _LONGEST_CACHED:
             if len(self) >= _CACHED_WORDS:
                 # Frequent words come early, so the latest ones make room.
