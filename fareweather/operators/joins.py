@@ -7,15 +7,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareweather.functions.days import falls_on
 from fareweather.operators.skew import find_hot_keys
+from fareweather.sources.literals import literal_table
 from fareweather.sources.scratch import materialize
 
 BROADCAST_BYTES_SETTING = "spark.fareweather.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _BYTES_PER_FIELD = 16
-# A batch is small if the table that it is matched against has this many times its rows.
-_SMALL_BATCH = 4
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -30,11 +30,6 @@ def total_bytes(rows: DataFrame) -> Column:
     return F.expr(f"coalesce(sum({row_bytes}), 0)")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure a table against the broadcast limit."""
-    return rows.agg(total_bytes(rows)).first()[0] <= broadcast_limit(rows.sparkSession)
-
-
 def equi_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, nulls_match: bool = False
 ) -> DataFrame:
@@ -58,19 +53,26 @@ def skew_join(
     hot = find_hot_keys(rows, keys)
     if hot is None:
         return equi_join(rows, other, keys, how, nulls_match)
-    salted = rows.withColumn("_salt", hot.salt())
-    repeated = other.withColumn("_salt", hot.each_salt())
+    salted, repeated = hot.salted(rows), hot.repeated(other)
     return equi_join(salted, repeated, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, nulls_match: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    nulls_match: bool = False,
+    measured_bytes: int | None = None,
 ) -> DataFrame:
     """Broadcast ``lookup`` if it measures small enough, else fall back on ``skew_join``.
 
-    The lookup is read once to measure it, so it should be stored or cheap to compute.
+    Unless the caller knows its ``total_bytes``, the lookup is read once to measure it. So it
+    should be stored or cheap to compute.
     """
-    if fits_broadcast(lookup):
+    if measured_bytes is None:
+        measured_bytes = lookup.agg(total_bytes(lookup)).first()[0]
+    if measured_bytes <= broadcast_limit(rows.sparkSession):
         return equi_join(rows, F.broadcast(lookup), keys, how, nulls_match)
     return skew_join(rows, lookup, keys, how, nulls_match)
 
@@ -78,20 +80,29 @@ def lookup_join(
 def unmatched_rows(rows: DataFrame, other: DataFrame, key: str, arrival: str) -> DataFrame:
     """Anti join for wide ``rows`` of which few are unmatched; a null key matches nothing.
 
-    Only the keys are shuffled to find the unmatched ones, and if ``rows`` is a small batch, only
-    those keys of ``other`` that it shares. They then pick their rows from among those that came
-    no earlier, by the column ``arrival``, than the first of them. So the wide rows that are moved
-    grow with what is new, not with the history.
+    Only the keys are shuffled to find the unmatched ones. These then pick their rows from the days
+    on which they came, by the column ``arrival``. So the wide rows that are moved grow with what
+    is new, and one old key adds only its own day.
     """
-    offered, held = rows.select(key, arrival), other.select(key).dropna()
-    if _SMALL_BATCH * rows.count() < other.count() and fits_broadcast(offered):
-        held = held.join(F.broadcast(offered), key, "left_semi")
+    offered = rows.where(F.isnotnull(key)).select(key, F.to_date(arrival).alias("_day"))
+    held = other.where(F.isnotnull(key)).select(key, F.lit(True).alias("_held"))
     unmatched = materialize(
-        offered.unionByName(held.withColumn("_held", F.lit(True)), allowMissingColumns=True)
+        offered.unionByName(held, allowMissingColumns=True)
         .groupBy(key)
-        .agg(F.min(arrival).alias(arrival), F.count("_held").alias("matches"))
+        .agg(F.collect_set("_day").alias("days"), F.count("_held").alias("matches"))
         .where("matches = 0")
     )
-    first_arrival = unmatched.where(F.isnotnull(key)).agg(F.min(arrival)).scalar()
-    candidates = rows.where(F.isnull(key) | F.isnull(arrival) | (F.col(arrival) >= first_arrival))
-    return lookup_join(candidates, unmatched.select(key), [key], "left_semi", nulls_match=True)
+    keys = unmatched.select(key)
+    # One row per day, however many keys there are.
+    by_day = unmatched.select(key, F.explode_outer("days").alias("_day")).groupBy("_day")
+    sizes = dict(by_day.agg(total_bytes(keys)).collect())
+    candidates = rows.where(F.isnull(key) | falls_on(arrival, {None, *sizes}))
+    keyless = literal_table(rows.sparkSession, [(None,)], keys.schema)
+    return lookup_join(
+        candidates,
+        keys.union(keyless),
+        [key],
+        "left_semi",
+        nulls_match=True,
+        measured_bytes=sum(sizes.values()),
+    )

@@ -36,7 +36,7 @@ def all_but_latest(
         return rows.withColumn("is_latest", _rank(keys, order) == 1).where(wanted)
 
     heat, salt = [*keys, "_salt"], F.col("_salt")
-    heats = rows.withColumn("_salt", hot.salt()).withColumn("is_latest", _rank(heat, order) == 1)
+    heats = hot.salted(rows).withColumn("is_latest", _rank(heat, order) == 1)
     return (
         heats.where(wanted | (salt > 0))
         .withColumn("_salt", F.when(is_latest, 0).otherwise(salt))

@@ -3,38 +3,46 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareweather.sources.scratch import materialize
+
 HOT_KEY_ROWS_SETTING = "spark.fareweather.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
 # A hot key is expected to be seen this often in the sample that looks for it.
 _SIGHTINGS = 50
-# Only the heaviest keys are spread. The others take the ordinary path, with the same result.
-_MOST_HOT_KEYS = 2_000
+# Several salts per task's worth of rows even out the salts that hash to the same partition.
+_SALTS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the heaviest keys. A cold key that shares a hash is spread too, harmlessly."""
+    """A stored table of every heavy key's ``_hash`` and its number of ``_salts``.
+
+    Spark broadcasts it while its files are small. Beyond that, both sides of the join come
+    straight from a shuffle, which adaptive execution splits. A cold key that shares a hash is
+    spread too, harmlessly.
+    """
 
     keys: Sequence[str]
-    hashes: Sequence[int]
-    salts: int
+    table: DataFrame
 
-    def _is_hot(self) -> Column:
-        listed = ", ".join(f"{value}L" for value in self.hashes)
-        return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({listed})")
+    def _with_salts(self, rows: DataFrame) -> DataFrame:
+        hashed = rows.withColumn("_hash", F.xxhash64(*self.keys))
+        return hashed.join(self.table, "_hash", "left")
 
-    def salt(self) -> Column:
-        """0 for a cold key, else a number from 1 up that a retried task computes alike."""
-        return F.when(self._is_hot(), F.spark_partition_id() % self.salts + 1).otherwise(0)
+    def salted(self, rows: DataFrame) -> DataFrame:
+        """Add ``_salt``: 0 for a cold key, else from 1 up, and alike when a task is retried."""
+        marked = self._with_salts(rows.withColumn("_origin", F.spark_partition_id()))
+        salt = F.zeroifnull(F.col("_origin") % F.col("_salts") + 1)
+        return marked.select(*rows.columns, salt.alias("_salt"))
 
-    def each_salt(self) -> Column:
-        """Generator: one row for every salt that the row's key can have."""
-        hot = F.sequence(F.lit(1), F.lit(self.salts))
-        return F.explode(F.when(self._is_hot(), hot).otherwise(F.array(F.lit(0))))
+    def repeated(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every ``_salt`` that its key can have."""
+        salts = F.coalesce(F.sequence(F.lit(1), "_salts"), F.lit([0]))
+        return self._with_salts(rows).select(*rows.columns, F.explode(salts).alias("_salt"))
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -46,16 +54,13 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """Look for heavy keys in a sample of the key columns. It steers placement, never results."""
     hot_rows = hot_key_rows(rows.sparkSession)
     sightings = min(_SIGHTINGS, hot_rows)
-    heaviest = (
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = F.least(F.ceil(F.col("count") / sightings), F.lit(partitions))
+    hot = materialize(
         rows.sample(sightings / hot_rows, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("hash"))
+        .groupBy(F.xxhash64(*keys).alias("_hash"))
         .count()
         .where(F.col("count") >= sightings)
-        .orderBy(F.desc("count"))
-        .take(_MOST_HOT_KEYS)
+        .select("_hash", (_SALTS_PER_TASK * tasks).cast("int").alias("_salts"))
     )
-    if not heaviest:
-        return None
-    # Several salts per shuffle partition even out the salts that hash to the same one.
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return HotKeys(keys, [row.hash for row in heaviest], salts)
+    return None if hot.isEmpty() else HotKeys(keys, hot)

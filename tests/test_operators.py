@@ -4,6 +4,7 @@ import math
 import random
 import statistics
 from collections import defaultdict
+from datetime import date
 from itertools import accumulate, groupby, zip_longest
 
 import pytest
@@ -14,9 +15,10 @@ from fareweather.operators.latest import all_but_latest, latest_per_key
 from fareweather.operators.merge import differing_rows, upsert
 from fareweather.operators.ordered import running_totals, value_runs
 from fareweather.operators.quantiles import medians, nearest_rank, values_at_ranks
-from fareweather.operators.skew import HOT_KEY_ROWS_SETTING
+from fareweather.operators.skew import HOT_KEY_ROWS_SETTING, find_hot_keys
 from fareweather.sources.literals import literal_table
 from tests.compare import assert_same_rows, plan_of
+from tests.work import measured_work
 
 _pick = random.Random(0)
 ROWS = [
@@ -84,13 +86,31 @@ def test_skew_join_spreads_a_hot_key_over_the_tasks(spark, configure, as_if_huge
 
 @pytest.mark.parametrize("held", [[], ["hot", "hot", None], EARLY_KEYS, EARLY_KEYS * 20])
 def test_unmatched_rows_equal_an_anti_join(spark, any_size, held):
-    offered = [*ROWS, ("undated", None), ("k1", None)]
-    rows = literal_table(spark, offered, "key string, at bigint")
+    dated = [(key, date(2023, 7, 1 + value)) for key, value in ROWS]
+    offered = [*dated, ("undated", None), ("k1", None)]
+    rows = literal_table(spark, offered, "key string, at date")
     other = literal_table(spark, zip(held), "key string")
     unmatched = joins.unmatched_rows(rows, other, "key", arrival="at")
     assert_same_rows(unmatched, [row for row in offered if row[0] is None or row[0] not in held])
 
 
+def test_one_old_unmatched_key_brings_in_only_the_rows_of_its_day(spark, as_if_huge, configure):
+    configure(HOT_KEY_ROWS_SETTING, 10**6)
+    arrival = "date_add(DATE '2023-06-01', int(id / 100)) AS at"
+    rows = spark.range(10_000).selectExpr("string(id) AS key", arrival)
+    unmatched = joins.unmatched_rows(rows, rows.where("key NOT IN ('0', '9999')"), "key", "at")
+    with measured_work(spark) as work:
+        assert sorted(row.key for row in unmatched.collect()) == ["0", "9999"]
+    assert work["shuffled"] < 250
+
+
+def test_thousands_of_hot_keys_are_all_spread(spark, as_if_huge):
+    rows = spark.range(40_000, numPartitions=8).selectExpr("id % 5000 AS key")
+    salted = find_hot_keys(rows, ["key"]).salted(rows)
+    assert salted.where("_salt > 0").distinct().count() == 40_000
+    assert joins.skew_join(rows, rows.distinct(), ["key"], "inner").count() == 40_000
+
+
 def test_the_latest_rows_and_the_others_make_up_the_table(any_size, rows):
     values = _values_by_key()
     latest = [(key, found[-1]) for key, found in values.items()]
