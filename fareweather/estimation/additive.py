@@ -1,7 +1,12 @@
-"""Additive models: a sum of curves and level effects, fitted by ridge regression in one pass."""
+"""Additive models: a sum of curves and effects, fitted by ridge regression.
+
+Curves and calendar levels are few, and one pass solves for them together. A category, such as the
+district, may have any number of values, so its effects lie in a table that is joined to the rows.
+The parts are fitted in turn, each to what the others leave unexplained (backfitting).
+"""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 import numpy as np
@@ -11,60 +16,98 @@ from pyspark.sql import functions as F
 
 from fareweather.estimation.features import Features
 from fareweather.functions.numeric import doubles
+from fareweather.operators.joins import equi_join
+from fareweather.sources.scratch import materialize
 
 # Sums differ in their last digits with the order of the rows; coefficients cut short do not.
 _DIGITS = 6
+# Each coefficient is pulled toward zero as if this many more rows showed no effect.
+_PRIOR_ROWS = 2.0
 
 
 @dataclass(frozen=True)
-class AdditiveModel:
-    """A fitted model. Its size depends on the features, not on the number of rows."""
+class Curves:
+    """The part of a model whose size depends on the features alone."""
 
     intercept: float
     slopes: dict[str, float]
     effects: dict[str, list[float]]
 
-    def prediction(self) -> Column:
-        """The model as an expression over the feature columns; an unseen level has no effect."""
+    def value(self) -> Column:
         terms = [f"{self.intercept!r}D", *(f"{c!r}D * {name}" for name, c in self.slopes.items())]
         effects = (doubles(values)[F.col(name)] for name, values in self.effects.items())
         return sum(effects, start=F.expr(" + ".join(terms)))
 
 
-def fit_additive(
-    rows: DataFrame,
-    features: Features,
-    targets: Sequence[str],
-    weight: Column | None = None,
-    prior_rows: float = 2.0,
-    default: float = 0.0,
-) -> list[AdditiveModel]:
-    """One model for each of ``targets``, from ``rows`` that hold the feature columns.
-
-    Each coefficient is pulled toward zero as if ``prior_rows`` more rows showed no effect, which
-    keeps rare levels modest. Without any rows, a model always predicts ``default``.
-    """
-    numbers = [*map(F.col, targets), F.lit(1), *map(F.col, features.numbers)]
-    weight = F.lit(1) if weight is None else weight
-    products = _sums_of_products(rows, numbers, features.sizes, weight)
-    count = len(targets)
-    gram, moments = products[count:, count:], products[count:, :count]
-    if gram[0, 0] == 0:
-        return [AdditiveModel(default, {}, {})] * count
-
-    penalty = np.diag([0.0] + [prior_rows] * (len(gram) - 1))
-    cuts = list(accumulate([1, len(features.numbers), *features.sizes.values()]))[:-1]
-    models = []
-    for solution in np.linalg.solve(gram + penalty, moments).round(_DIGITS).T:
-        (intercept,), slopes, *effects = (part.tolist() for part in np.split(solution, cuts))
-        models.append(
-            AdditiveModel(
+@dataclass(frozen=True)
+class AdditiveModel:
+    """The ``curves`` of each target, and for each category a table of its effects on them all."""
+
+    features: Features
+    curves: dict[str, Curves]
+    tables: dict[str, DataFrame]
+
+    @classmethod
+    def untrained(cls, features: Features, **guesses: float) -> "AdditiveModel":
+        """A model that predicts a constant for each target, until rows teach it better."""
+        return cls(features, {name: Curves(guess, {}, {}) for name, guess in guesses.items()}, {})
+
+    def with_effects(self, rows: DataFrame) -> DataFrame:
+        """Rows with the feature columns, made ready for ``prediction`` and ``residual``."""
+        for category, table in self.tables.items():
+            # Spark broadcasts a small stored table, and otherwise splits the skewed partitions.
+            rows = equi_join(rows, table, [category], "left", nulls_match=True)
+        return rows
+
+    def _effects(self, target: str, without: str | None = None) -> Column:
+        others = (category for category in self.tables if category != without)
+        return sum((F.zeroifnull(f"{category}_on_{target}") for category in others), F.lit(0.0))
+
+    def prediction(self, target: str) -> Column:
+        """The model as an expression; a value that it has not seen has no effect."""
+        return self.curves[target].value() + self._effects(target)
+
+    def residual(self, target: str) -> Column:
+        return F.col(target) - self.prediction(target)
+
+    def improved(self, rows: DataFrame, weight: Column | None = None) -> "AdditiveModel":
+        """The model after one sweep over its parts. ``weight`` may use this model's residuals."""
+        weight = F.lit(1.0) if weight is None else weight
+        weighed = self.with_effects(rows).select(*rows.columns, weight.alias("_weight"))
+        model = self._with_new_curves(weighed)
+        for category in self.features.categories:
+            model = model._with_new_table(weighed, category)
+        return model
+
+    def _with_new_table(self, rows: DataFrame, category: str) -> "AdditiveModel":
+        def effect(target: str) -> Column:
+            left = F.col(target) - self.curves[target].value() - self._effects(target, category)
+            mean = F.sum(F.col("_weight") * left) / (F.sum("_weight") + _PRIOR_ROWS)
+            return F.round(mean, _DIGITS).alias(f"{category}_on_{target}")
+
+        table = self.with_effects(rows).groupBy(category).agg(*map(effect, self.curves))
+        return replace(self, tables=self.tables | {category: materialize(table)})
+
+    def _with_new_curves(self, rows: DataFrame) -> "AdditiveModel":
+        numbers, sizes, count = self.features.numbers, self.features.sizes, len(self.curves)
+        left = [F.col(target) - self._effects(target) for target in self.curves]
+        columns = [*left, F.lit(1), *map(F.col, numbers)]
+        products = _sums_of_products(self.with_effects(rows), columns, sizes, F.col("_weight"))
+        gram, moments = products[count:, count:], products[count:, :count]
+        if gram[0, 0] == 0:
+            return self
+
+        penalty = np.diag([0.0] + [_PRIOR_ROWS] * (len(gram) - 1))
+        cuts = list(accumulate([1, len(numbers), *sizes.values()]))[:-1]
+        solutions, curves = np.linalg.solve(gram + penalty, moments).round(_DIGITS).T, {}
+        for target, solution in zip(self.curves, solutions, strict=True):
+            (intercept,), slopes, *effects = (part.tolist() for part in np.split(solution, cuts))
+            curves[target] = Curves(
                 intercept,
-                dict(zip(features.numbers, slopes, strict=True)),
-                dict(zip(features.sizes, effects, strict=True)),
+                dict(zip(numbers, slopes, strict=True)),
+                dict(zip(sizes, effects, strict=True)),
             )
-        )
-    return models
+        return replace(self, curves=curves)
 
 
 def _sums_of_products(

@@ -4,33 +4,36 @@ Rainy days differ from dry ones in more than rain: they fall in other seasons, a
 to other places. So both the log duration and the rain are first predicted from distance, places,
 hour, month and the rest of the weather, and the effect is the slope between what is left of the
 two (Robinson, 1988). That is causal as far as nothing else moves with rain and with duration.
+
+Every trip counts. A meter fault gets little weight, by a fit that allows for rain, so that a real
+delay is not taken for a fault.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareweather.estimation import features
-from fareweather.estimation.additive import fit_additive
-from fareweather.estimation.duration import log_minutes, trip_features
-from fareweather.sources.scratch import materialize
+from fareweather.estimation.additive import AdditiveModel
+from fareweather.estimation.duration import fit_duration, log_minutes, trip_features, trust
+from fareweather.estimation.features import Features, Plausible
+from fareweather.sources.scratch import keeps_only_result, materialize
 
 _CELL = ["pickup_community_area", "start_hour"]
-# Trips further than this from their prediction, in logs, are meter faults. They take no part in the
-# slopes, and count with their predicted duration in the means.
-_LARGEST_ERROR = 1.5
 # A cell needs this many rainy and dry days before its own evidence is taken into account.
 _LEAST_DAYS = 10
 
 
-def rain_effects(trips: DataFrame, weather: DataFrame) -> DataFrame:
-    """Per pickup district and hour: the minutes that a rainy day adds to its mean trip.
+def rain_effects(
+    trips: DataFrame, weather: DataFrame, plausible: Plausible = Plausible()
+) -> DataFrame:
+    """Per pickup district and hour: the minutes that a rainy day adds to its typical trip.
 
-    ``naive_minutes`` is the plain difference between rainy and dry trips, for contrast.
+    ``naive_minutes`` is the mean metered duration on rainy days less that on dry ones.
     ``effect_percent`` and ``effect_minutes`` blend the cell's own estimate with the city's, by how
     much the cells truly differ; ``own_weight`` is the cell's share in the blend. Standard errors
     treat the days as the independent units. Without rainy and dry days to compare, all are null.
     """
-    days = materialize(_residual_products(trips, weather))
+    days = _residual_products(trips, weather, plausible)
     city = _slopes(days, []).first()
     cells = materialize(_slopes(days.where(F.isnotnull(_CELL[0])), _CELL))
 
@@ -46,7 +49,7 @@ def rain_effects(trips: DataFrame, weather: DataFrame) -> DataFrame:
     weight = F.when(has_evidence, between / (between + F.col("variance"))).otherwise(0.0)
     effect = city_slope + weight * F.zeroifnull(gap)
     variance = (1 - weight) * between + (1 - weight) ** 2 * city_variance
-    dry_minutes = (F.col("dry_minutes") + F.col("rainy_minutes") / F.exp(effect)) / F.col("trips")
+    dry_minutes = F.col("typical_dry_minutes")
     return cells.select(
         *_CELL,
         F.col("trips").alias("trip_count"),
@@ -63,44 +66,58 @@ def rain_effects(trips: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
 
-def _residual_products(trips: DataFrame, weather: DataFrame) -> DataFrame:
-    """Per cell and day: the sums from which the slope between the two residuals follows."""
-    controls = (
-        trip_features()
-        | features.level("month", F.month("trip_date"), 12)
-        | features.snow()
-        | features.wind_and_warmth()
-    )
+@keeps_only_result
+def _weighed_trips(trips: DataFrame, weather: DataFrame, controls: Features) -> DataFrame:
+    """Each trip's features and ``weight``, the minutes expected ``if_dry``, and its residual."""
     rows = materialize(
         features.with_weather(trips, weather)
         .where(F.isnotnull("rain_sum_mm"))
         .withColumn("start_hour", F.hour("trip_start_timestamp"))
         .withColumn("rainy", (F.col("rain_sum_mm") > 0).cast("double"))
-        .select(*_CELL, "trip_date", "rainy", log_minutes(), *controls.columns())
+        .select(*_CELL, "trip_date", "rainy", "trip_seconds", log_minutes(), *controls.columns())
+    )
+    model = fit_duration(rows, controls | Features({"rainy": F.col("rainy")}))
+    by_rain = model.curves["log_minutes"].slopes.get("rainy", 0.0) * F.col("rainy")
+    return model.with_effects(rows).select(
+        *rows.columns,
+        trust(model).alias("weight"),
+        F.exp(model.prediction("log_minutes") - by_rain).alias("if_dry"),
+        model.residual("log_minutes").alias("missed"),
+    )
+
+
+@keeps_only_result
+def _residual_products(trips: DataFrame, weather: DataFrame, plausible: Plausible) -> DataFrame:
+    """Per cell and day: the sums from which the slope between the two residuals follows."""
+    controls = (
+        trip_features(plausible)
+        | features.level("month", F.month("trip_date") - 1, 12)
+        | features.snow(plausible)
+        | features.wind_and_warmth(plausible)
     )
-    (rough,) = fit_additive(rows, controls, ["log_minutes"])
-    sound = (F.abs(F.col("log_minutes") - rough.prediction()) <= _LARGEST_ERROR).cast("double")
-    duration, rain = fit_additive(rows, controls, ["log_minutes", "rainy"], sound)
-    residuals = {
-        "log_minutes_left": F.col("log_minutes") - duration.prediction(),
-        "rainy_left": sound * (F.col("rainy") - rain.prediction()),
-        "is_sound": sound == 1,
-    }
+    rows, weight = _weighed_trips(trips, weather, controls), F.col("weight")
+    blank = AdditiveModel.untrained(controls, log_minutes=0.0, rainy=0.0)
+    model = blank.improved(rows, weight).improved(rows, weight)
     return (
-        rows.withColumns(residuals)
+        model.with_effects(rows)
+        .withColumns({"x": model.residual("rainy"), "y": model.residual("log_minutes")})
         .groupBy(*_CELL, "trip_date", "rainy")
         .agg(
             F.expr("count(*) AS trips"),
-            F.expr("sum(exp(log_minutes - if(is_sound, 0, log_minutes_left))) AS minutes"),
-            F.expr("sum(rainy_left * log_minutes_left) AS xy"),
-            F.expr("sum(rainy_left * rainy_left) AS xx"),
+            F.expr("sum(trip_seconds / 60) AS minutes"),
+            F.expr("sum(if_dry) AS if_dry"),
+            F.expr("sum(weight) AS weight"),
+            F.expr("sum(weight * missed) AS missed"),
+            F.expr("sum(weight * x * y) AS xy"),
+            F.expr("sum(weight * x * x) AS xx"),
         )
     )
 
 
 def _slopes(products: DataFrame, groups: list[str]) -> DataFrame:
     """Per group: the ``slope``, its ``variance`` with errors clustered by day, and plain totals."""
-    sums = (F.sum(name).alias(name) for name in ("trips", "minutes", "xy", "xx"))
+    amounts = ("trips", "minutes", "if_dry", "weight", "missed", "xy", "xx")
+    sums = (F.sum(name).alias(name) for name in amounts)
     # The sum over the days of (xy - slope * xx) squared, multiplied out.
     squared_misses = F.expr("abs(xy_xy - 2 * slope * xy_xx + slope * slope * xx_xx)")
     return (
@@ -114,6 +131,9 @@ def _slopes(products: DataFrame, groups: list[str]) -> DataFrame:
             F.expr("count_if(rainy = 0) AS dry_days"),
             F.expr("sum(minutes * rainy) AS rainy_minutes"),
             F.expr("sum(minutes * (1 - rainy)) AS dry_minutes"),
+            F.expr("sum(if_dry) / sum(trips) * exp(sum(missed) / sum(weight))").alias(
+                "typical_dry_minutes"
+            ),
             F.expr("if(min(rainy) < max(rainy), try_divide(sum(xy), sum(xx)), NULL) AS slope"),
             F.expr("sum(xy * xy) AS xy_xy"),
             F.expr("sum(xy * xx) AS xy_xx"),

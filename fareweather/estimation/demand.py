@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareweather.estimation import features
-from fareweather.estimation.additive import fit_additive
+from fareweather.estimation.additive import AdditiveModel
+from fareweather.estimation.features import Plausible
 from fareweather.functions.days import DayRange
-from fareweather.functions.numeric import clamp
 from fareweather.plans.marts import day_totals
 from fareweather.sources.scratch import materialize
 
@@ -16,7 +16,6 @@ TRAINING_DAYS = DayRange(date(2023, 6, 1), date(2023, 10, 31))
 FORECAST_DAYS = DayRange.of_month(2023, 11)
 
 _AREA = "pickup_community_area"
-_FACTOR_RANGE = (0.0, 7.0)
 # A district's own weekly rhythm counts as much as the city's once it has this many trips.
 _RHYTHM_PRIOR_TRIPS = 500.0
 
@@ -26,6 +25,7 @@ def forecast_demand(
     weather: DataFrame,
     training: DayRange = TRAINING_DAYS,
     horizon: DayRange = FORECAST_DAYS,
+    plausible: Plausible = Plausible(),
 ) -> DataFrame:
     """Per district and day of ``horizon``: the trips made, the training mean, and the forecast.
 
@@ -41,7 +41,7 @@ def forecast_demand(
         .select(_AREA, "trip_date", "trips")
     )
     span = DayRange(min(training.first, horizon.first), max(training.last, horizon.last))
-    city = _city_factors(counts, weather, training, span)
+    city = _city_factors(counts, weather, training, span, plausible)
     grid = (
         counts.where(is_training)
         .groupBy(_AREA)
@@ -67,11 +67,11 @@ def forecast_demand(
 
 
 def _city_factors(
-    counts: DataFrame, weather: DataFrame, training: DayRange, span: DayRange
+    counts: DataFrame, weather: DataFrame, training: DayRange, span: DayRange, plausible: Plausible
 ) -> DataFrame:
     """Each day's expected trips in the whole city, as a ``factor`` on the training mean."""
     weekday = features.level("weekday", F.weekday("trip_date"), 7)
-    inputs = weekday | features.rain() | features.snow()
+    inputs = weekday | features.rain(plausible) | features.snow(plausible)
     is_training = training.holds_day(F.col("trip_date"))
     totals = counts.where(is_training).groupBy("trip_date").agg(F.sum("trips").alias("trips"))
     mean = (totals.agg(F.sum("trips")).first()[0] or 1) / training.day_count
@@ -83,5 +83,6 @@ def _city_factors(
         .join(features.weather_by_day(weather), "trip_date", "left")
         .select("trip_date", (F.zeroifnull("trips") / mean).alias("busyness"), *inputs.columns())
     )
-    (model,) = fit_additive(days.where(is_training), inputs, ["busyness"])
-    return days.select("trip_date", clamp(model.prediction(), *_FACTOR_RANGE).alias("factor"))
+    model = AdditiveModel.untrained(inputs, busyness=0.0).improved(days.where(is_training))
+    factor = F.greatest(model.prediction("busyness"), F.lit(0.0))
+    return days.select("trip_date", factor.alias("factor"))

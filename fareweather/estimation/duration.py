@@ -1,31 +1,32 @@
 """Predicting how long a trip takes: for days not seen, and for trips whose meter gave no time."""
 
 import math
+import sys
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareweather.estimation import features
-from fareweather.estimation.additive import AdditiveModel, fit_additive
-from fareweather.estimation.features import Features
+from fareweather.estimation.additive import AdditiveModel
+from fareweather.estimation.features import Features, Plausible
 from fareweather.functions.numeric import clamp
 from fareweather.functions.trips import clock_minutes, is_valid
-from fareweather.sources.scratch import materialize
+from fareweather.sources.scratch import keeps_only_result, materialize
 
 # A trip that is further than this from its prediction, in logs, counts for less the further it is.
 _TRUSTED_ERROR = 0.4
-_MINUTES_RANGE = (0.5, 600.0)
 _MINUTES_WITHOUT_DATA = 15.0
 _LONGEST_CLOCK_MINUTES = 180
+_DECIMALS = 3
 
 
-def trip_features() -> Features:
+def trip_features(plausible: Plausible) -> Features:
     """What is known of a trip without the weather: its distance, places and time."""
-    return features.distance() | features.place() | features.time_of_week()
+    return features.distance(plausible) | features.place() | features.time_of_week()
 
 
-def _weather_features() -> Features:
-    return features.rain() | features.snow() | features.wind_and_warmth()
+def _weather_features(plausible: Plausible) -> Features:
+    return features.rain(plausible) | features.snow(plausible) | features.wind_and_warmth(plausible)
 
 
 def log_minutes() -> Column:
@@ -33,27 +34,30 @@ def log_minutes() -> Column:
     return F.log(F.col("trip_seconds") / 60).alias("log_minutes")
 
 
-def _trust(model: AdditiveModel) -> Column:
-    """A trip's Huber weight under ``model``: near zero for a runaway meter."""
-    error = F.abs(F.col("log_minutes") - model.prediction())
-    return _TRUSTED_ERROR / F.greatest(error, F.lit(_TRUSTED_ERROR))
+def trust(model: AdditiveModel) -> Column:
+    """A trip's Huber weight under ``model``: small for a runaway meter, but never zero."""
+    return _TRUSTED_ERROR / F.greatest(F.abs(model.residual("log_minutes")), F.lit(_TRUSTED_ERROR))
 
 
 def fit_duration(rows: DataFrame, inputs: Features) -> AdditiveModel:
-    """Fit ``log_minutes`` twice, the second time giving little weight to apparent meter errors."""
-    default = math.log(_MINUTES_WITHOUT_DATA)
-    (rough,) = fit_additive(rows, inputs, ["log_minutes"], default=default)
-    (robust,) = fit_additive(rows, inputs, ["log_minutes"], _trust(rough), default=default)
-    return robust
+    """Fit ``log_minutes`` in two sweeps; the second gives apparent meter errors little weight."""
+    blank = AdditiveModel.untrained(inputs, log_minutes=math.log(_MINUTES_WITHOUT_DATA))
+    rough = blank.improved(rows)
+    return rough.improved(rows, trust(rough))
 
 
 def _minutes(model: AdditiveModel) -> Column:
-    return F.round(clamp(F.exp(model.prediction()), *_MINUTES_RANGE), 3)
+    """The prediction in minutes, kept finite and above zero and otherwise as it is."""
+    minutes = F.round(F.exp(model.prediction("log_minutes")), _DECIMALS)
+    return clamp(minutes, 10**-_DECIMALS, sys.float_info.max)
 
 
-def predict_held_out_days(trips: DataFrame, weather: DataFrame, every: int = 5) -> DataFrame:
+@keeps_only_result
+def predict_held_out_days(
+    trips: DataFrame, weather: DataFrame, every: int = 5, plausible: Plausible = Plausible()
+) -> DataFrame:
     """Hold out each day of the month divisible by ``every``, learn from the rest, and predict."""
-    inputs = trip_features() | _weather_features()
+    inputs = trip_features(plausible) | _weather_features(plausible)
     held_out = (F.dayofmonth("trip_date") % every).eqNullSafe(0)
     rows = materialize(
         features.with_weather(trips, weather).select(
@@ -61,7 +65,7 @@ def predict_held_out_days(trips: DataFrame, weather: DataFrame, every: int = 5)
         )
     )
     model = fit_duration(rows.where(~held_out), inputs)
-    return rows.where(held_out).select(
+    return model.with_effects(rows.where(held_out)).select(
         "unique_key",
         "trip_date",
         (F.col("trip_seconds") / 60).alias("actual_minutes"),
@@ -69,12 +73,15 @@ def predict_held_out_days(trips: DataFrame, weather: DataFrame, every: int = 5)
     )
 
 
-def impute_missing_durations(latest: DataFrame, weather: DataFrame) -> DataFrame:
+@keeps_only_result
+def impute_missing_durations(
+    latest: DataFrame, weather: DataFrame, plausible: Plausible = Plausible()
+) -> DataFrame:
     """Estimate the duration of each trip whose latest record has none, from the valid ones.
 
     ``clock_minutes``, the time from start to end, is no input of the model and so can check it.
     """
-    inputs = trip_features() | features.fare() | _weather_features()
+    inputs = trip_features(plausible) | features.fare(plausible) | _weather_features(plausible)
     clock = clock_minutes()
     rows = materialize(
         features.with_weather(latest, weather).select(
@@ -87,6 +94,6 @@ def impute_missing_durations(latest: DataFrame, weather: DataFrame) -> DataFrame
         )
     )
     model = fit_duration(rows.where("valid"), inputs)
-    return rows.where(F.isnull("log_minutes")).select(
+    return model.with_effects(rows.where(F.isnull("log_minutes"))).select(
         "unique_key", "trip_date", "clock_minutes", _minutes(model).alias("estimated_minutes")
     )

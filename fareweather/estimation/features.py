@@ -14,31 +14,49 @@ from fareweather.schemas import WEATHER_MEASURES
 _MILES_PER_DEGREE = 69.1
 # Streets are about this much longer than the straight line.
 _DETOUR = 1.3
-# Meter readings outside these limits are errors, not trips within a city.
-_PLAUSIBLE_MILES = (0.05, 100.0)
-_PLAUSIBLE_FARE = (1.0, 500.0)
-# District numbers are folded into this many levels, which bounds the size of a model.
-_DISTRICT_LEVELS = 128
+
+type Range = tuple[float, float]
+
+
+@dataclass(frozen=True)
+class Plausible:
+    """The readings that a model takes at face value.
+
+    A meter reading outside its range is an error and counts as unknown; the trip itself still
+    counts. A weather measure outside its range counts as the nearest value inside.
+    """
+
+    miles: Range = (0.05, 100.0)
+    fare: Range = (1.0, 500.0)
+    rain_mm: Range = (0.0, 200.0)
+    snow_cm: Range = (0.0, 100.0)
+    wind_kmh: Range = (0.0, 150.0)
+    temperature_c: Range = (-50.0, 50.0)
 
 
 @dataclass(frozen=True)
 class Features:
-    """Named model inputs: a slope for each of ``numbers``, an effect per value of ``levels``.
+    """Named model inputs: a slope for each of ``numbers``, an effect per value of the others.
 
-    A level's values run from 0 to just below its entry in ``sizes``.
+    A level's values run from 0 to just below its entry in ``sizes``. A category has any values.
     """
 
     numbers: dict[str, Column] = field(default_factory=dict)
     levels: dict[str, Column] = field(default_factory=dict)
     sizes: dict[str, int] = field(default_factory=dict)
+    categories: dict[str, Column] = field(default_factory=dict)
 
     def __or__(self, other: "Features") -> "Features":
         return Features(
-            self.numbers | other.numbers, self.levels | other.levels, self.sizes | other.sizes
+            self.numbers | other.numbers,
+            self.levels | other.levels,
+            self.sizes | other.sizes,
+            self.categories | other.categories,
         )
 
     def columns(self) -> list[Column]:
-        return [value.alias(name) for name, value in (self.numbers | self.levels).items()]
+        inputs = self.numbers | self.levels | self.categories
+        return [value.alias(name) for name, value in inputs.items()]
 
 
 def curve(name: str, value: Column, knots: Sequence[float] = ()) -> Features:
@@ -50,35 +68,35 @@ def curve(name: str, value: Column, knots: Sequence[float] = ()) -> Features:
 
 
 def level(name: str, value: Column, count: int) -> Features:
-    """An effect for null and for each value of a whole number, folded into ``count`` values."""
-    code = F.coalesce(F.pmod(value.cast("long"), F.lit(count)), F.lit(count)).cast("int")
+    """An effect for null and for each value of a whole number from 0 to below ``count``."""
+    code = F.coalesce(value.cast("int"), F.lit(count))
     return Features(levels={f"{name}_level": code}, sizes={f"{name}_level": count + 1})
 
 
-def _within(value: Column, limits: tuple[float, float]) -> Column:
+def _within(value: Column, limits: Range) -> Column:
     return F.when(value.between(*limits), value)
 
 
-def distance() -> Features:
+def distance(plausible: Plausible) -> Features:
     """The metered distance or, where the meter failed, a guess from the two end points."""
     north = F.col("dropoff_latitude") - F.col("pickup_latitude")
     east = F.expr("(dropoff_longitude - pickup_longitude) * cos(radians(pickup_latitude))")
     guessed = F.sqrt(north * north + east * east) * (_MILES_PER_DEGREE * _DETOUR)
-    metered = _within(F.col("trip_miles"), _PLAUSIBLE_MILES)
-    miles = F.coalesce(metered, _within(guessed, _PLAUSIBLE_MILES))
-    unmetered = F.when(metered.isNull(), guessed < _PLAUSIBLE_MILES[0])
+    metered = _within(F.col("trip_miles"), plausible.miles)
+    miles = F.coalesce(metered, _within(guessed, plausible.miles))
+    unmetered = F.when(metered.isNull(), guessed < plausible.miles[0])
     return curve("distance", F.log(miles), knots=(0, 1, 2, 3)) | level("unmetered", unmetered, 2)
 
 
-def fare() -> Features:
+def fare(plausible: Plausible) -> Features:
     """The fare, which the meter runs up by distance and time."""
-    return curve("fare", F.log(_within(F.col("fare"), _PLAUSIBLE_FARE)), knots=(2, 3, 4))
+    return curve("fare", F.log(_within(F.col("fare"), plausible.fare)), knots=(2, 3, 4))
 
 
 def place() -> Features:
     """The pickup and the drop-off district."""
     pickup, dropoff = F.col("pickup_community_area"), F.col("dropoff_community_area")
-    return level("pickup", pickup, _DISTRICT_LEVELS) | level("dropoff", dropoff, _DISTRICT_LEVELS)
+    return Features(categories={"pickup": pickup, "dropoff": dropoff})
 
 
 def time_of_week() -> Features:
@@ -87,24 +105,24 @@ def time_of_week() -> Features:
     return level("hour", F.hour("trip_start_timestamp") + 24 * weekend, 48)
 
 
-def _bounded(measure: str, low: float, high: float) -> Column:
-    return F.when(F.isnotnull(measure), clamp(F.col(measure), low, high))
+def _bounded(measure: str, limits: Range) -> Column:
+    return F.when(F.isnotnull(measure), clamp(F.col(measure), *limits))
 
 
-def rain() -> Features:
+def rain(plausible: Plausible) -> Features:
     """The day's rain; the first millimetres matter most."""
-    return curve("rain", F.log1p(_bounded("rain_sum_mm", 0.0, 200.0)))
+    return curve("rain", F.log1p(_bounded("rain_sum_mm", plausible.rain_mm)))
 
 
-def snow() -> Features:
+def snow(plausible: Plausible) -> Features:
     """The day's snowfall; the first centimetres matter most."""
-    return curve("snow", F.log1p(_bounded("snowfall_sum_cm", 0.0, 100.0)))
+    return curve("snow", F.log1p(_bounded("snowfall_sum_cm", plausible.snow_cm)))
 
 
-def wind_and_warmth() -> Features:
+def wind_and_warmth(plausible: Plausible) -> Features:
     """The day's peak wind and mean temperature, in units of about their usual spread."""
-    wind = (_bounded("wind_speed_10m_max_kmh", 0.0, 150.0) - 20) / 10
-    warmth = (_bounded("temperature_2m_mean_c", -50.0, 50.0) - 15) / 10
+    wind = (_bounded("wind_speed_10m_max_kmh", plausible.wind_kmh) - 20) / 10
+    warmth = (_bounded("temperature_2m_mean_c", plausible.temperature_c) - 15) / 10
     return curve("wind", wind) | curve("warmth", warmth)
 
 

@@ -3,21 +3,20 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareweather.estimation.duration import fit_duration, log_minutes, trip_features
-from fareweather.estimation.features import curve, weather_by_day
-from fareweather.functions.numeric import clamp
+from fareweather.estimation.duration import fit_duration, log_minutes, trip_features, trust
+from fareweather.estimation.features import Plausible, curve, weather_by_day
 from fareweather.operators.least_squares import least_squares
 from fareweather.schemas import WEATHER_MEASURES
-from fareweather.sources.scratch import materialize
+from fareweather.sources.scratch import keeps_only_result, materialize
 
-# Larger errors, in logs, are meter faults that no weather could explain.
-_LARGEST_ERROR = 1.5
 # A measure's curve may bend at these numbers of standard deviations from its mean.
 _KNOTS = (-1.0, 0.0, 1.0)
 _RIDGE = 1e-3
 
 
-def rank_weather_measures(trips: DataFrame, weather: DataFrame, folds: int = 5) -> DataFrame:
+def rank_weather_measures(
+    trips: DataFrame, weather: DataFrame, folds: int = 5, plausible: Plausible = Plausible()
+) -> DataFrame:
     """Rank the measures by how much a curve in each improves a model that ignores the weather.
 
     Each curve is scored on whole weeks that it was not fitted on: trips of one day share their
@@ -25,7 +24,7 @@ def rank_weather_measures(trips: DataFrame, weather: DataFrame, folds: int = 5)
     The errors are in log minutes. ``importance`` is the share of the day-to-day error that the
     measure explains; it is near or below zero for a measure that adds nothing.
     """
-    points = materialize(_measure_points(_daily_errors(trips), weather, folds))
+    points = materialize(_measure_points(_daily_errors(trips, plausible), weather, folds))
     shape = curve("measure", F.col("score"), _KNOTS)
     terms = ["intercept", *shape.numbers]
     shaped = points.select("*", F.lit(1.0).alias("intercept"), *shape.columns())
@@ -43,7 +42,7 @@ def rank_weather_measures(trips: DataFrame, weather: DataFrame, folds: int = 5)
             F.expr("sqrt(sum(n * (scatter + pow(error, 2))) / sum(n)) AS rmse_without"),
             F.expr("sqrt(sum(n * (scatter + pow(left_over, 2))) / sum(n)) AS rmse_with"),
             F.expr("count(score) AS day_count"),
-            F.expr("sum(n) AS trip_count"),
+            F.expr("sum(trips) AS trip_count"),
         )
         .withColumn("importance", F.round(F.zeroifnull("share"), 9))
     )
@@ -57,21 +56,27 @@ def rank_weather_measures(trips: DataFrame, weather: DataFrame, folds: int = 5)
     )
 
 
-def _daily_errors(trips: DataFrame) -> DataFrame:
-    """Per day: its ``n`` trips, and the mean and variance of the weatherless model's errors."""
-    inputs = trip_features()
+@keeps_only_result
+def _daily_errors(trips: DataFrame, plausible: Plausible) -> DataFrame:
+    """Per day: its trips, their weight ``n``, and the mean and variance of a weatherless model's
+    errors. Every trip counts, an apparent meter fault with little weight.
+    """
+    inputs = trip_features(plausible)
     rows = materialize(
         trips.where(F.isnotnull("trip_date")).select("trip_date", log_minutes(), *inputs.columns())
     )
-    missed = F.col("log_minutes") - fit_duration(rows, inputs).prediction()
+    model = fit_duration(rows, inputs)
     return (
-        rows.select("trip_date", clamp(missed, -_LARGEST_ERROR, _LARGEST_ERROR).alias("missed"))
+        model.with_effects(rows)
+        .withColumns({"missed": model.residual("log_minutes"), "weight": trust(model)})
         .groupBy("trip_date")
         .agg(
-            F.count("*").alias("n"),
-            F.avg("missed").alias("error"),
-            F.var_pop("missed").alias("scatter"),
+            F.expr("count(*) AS trips"),
+            F.expr("sum(weight) AS n"),
+            F.expr("sum(weight * missed) / sum(weight) AS error"),
+            F.expr("sum(weight * missed * missed) / sum(weight) AS square"),
         )
+        .selectExpr("trip_date", "trips", "n", "error", "abs(square - error * error) AS scatter")
     )
 
 

@@ -1,14 +1,20 @@
 """Weather regimes learned from the measurements, as an alternative to the code categories."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+import logging
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareweather.functions.numeric import varies
+from fareweather.functions.numeric import doubles, varies
 from fareweather.reports.charts import daily_duration
 from fareweather.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 MEASURES = (
     "temperature_2m_mean_c",
     "precipitation_sum_mm",
@@ -16,16 +22,23 @@ MEASURES = (
     "wind_speed_10m_max_kmh",
 )
 
-# k-means can settle on a poor grouping. It is started afresh, at most this often, until every
-# regime is in use and no more than this share of the variance is left within them.
+# k-means can settle on a poor grouping. It is started afresh, at most this often, until no more
+# than this share of the variance is left within the regimes.
 _STARTS = 8
 _GOOD_ENOUGH = 0.45
+# If even the best grouping leaves more than this, the days form no clear regimes.
+_UNCLEAR = 0.55
 # The starting centres are sampled partition by partition, so a fixed layout makes them repeatable.
 _PARTITIONS = 4
+# Points that lie closer than this, in standard deviations, differ only by rounding.
+_SAME_PLACE = 1e-12
 
 
 def weather_regimes(trips: DataFrame, weather: DataFrame, regimes: int = 5) -> DataFrame:
-    """Each day with trips and complete weather: its regime, its trips and their mean duration."""
+    """Each day with trips and complete weather: its regime, its trips and their mean duration.
+
+    Every regime is in use if there are that many kinds of day. Unclear regimes are logged.
+    """
     days = materialize(daily_duration(trips, weather, MEASURES).dropna(subset=list(MEASURES)))
     scales = (F.struct(F.avg(m), F.when(varies(F.col(m)), F.stddev_pop(m))) for m in MEASURES)
     summary = days.agg(F.count("*"), F.count_distinct(*MEASURES), *scales)
@@ -36,22 +49,57 @@ def weather_regimes(trips: DataFrame, weather: DataFrame, regimes: int = 5) -> D
         if spread
     ]
     if standardised:
-        points = days.withColumn("features", array_to_vector(F.array(*standardised)))
+        points = days.withColumn("point", F.array(*standardised))
         laid_out = points.repartition(_PARTITIONS, "trip_date").sortWithinPartitions("trip_date")
-        model = _best_grouping(laid_out, min(regimes, kinds), day_count * len(standardised))
-        grouped = model.transform(points)
+        centres = _best_centres(laid_out, min(regimes, kinds), day_count * len(standardised))
+        grouped = points.withColumn("cluster_id", _nearest(centres)["number"])
     else:
         grouped = days.withColumn("cluster_id", F.lit(0))
     return grouped.select("trip_date", "cluster_id", "trip_count", "avg_duration_minutes")
 
 
-def _best_grouping(points: DataFrame, k: int, variance: float) -> KMeansModel:
-    tried = []
+def _nearest(centres: Sequence[Sequence[float]]) -> Column:
+    """The squared ``distance`` from the row's point to the nearest centre, and its ``number``."""
+
+    def measured(centre: Column, number: Column) -> Column:
+        gaps = F.zip_with("point", centre, lambda own, other: F.pow(own - other, 2))
+        distance = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap)
+        return F.struct(distance.alias("distance"), number.alias("number"))
+
+    return F.array_min(F.transform(F.array(*map(doubles, centres)), measured))
+
+
+def _settle(points: DataFrame, centres: list, k: int) -> tuple[float, list]:
+    """Move the centres to their means until they rest; return the variance left, and the centres.
+
+    While a centre has no day, the day that lies farthest from its own centre takes its place.
+    """
+    mean = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(centres[0]))))
+    farthest = F.max(F.struct("nearest.distance", "point"))
+    while True:
+        groups = sorted(
+            points.withColumn("nearest", _nearest(centres))
+            .groupBy("nearest.number")
+            .agg(mean, F.sum("nearest.distance"), farthest)
+            .collect()
+        )
+        _, means, costs, outliers = zip(*groups, strict=True)
+        if len(means) < k and max(outliers).distance > _SAME_PLACE**2:
+            centres = [*means, max(outliers).point]
+        elif len(means) == len(centres) and np.allclose(means, centres, 0, _SAME_PLACE):
+            return sum(costs), centres
+        else:
+            centres = list(means)
+
+
+def _best_centres(points: DataFrame, k: int, variance: float) -> list:
+    vectors, tried = points.withColumn("features", array_to_vector("point")), []
     for seed in range(_STARTS):
-        model = KMeans(k=k, predictionCol="cluster_id", seed=seed, tol=0, maxIter=1_000).fit(points)
-        unused = k - sum(size > 0 for size in model.summary.clusterSizes)
-        left_within = model.summary.trainingCost / variance
-        if not unused and left_within <= _GOOD_ENOUGH:
-            return model
-        tried.append((unused, left_within, seed, model))
-    return min(tried)[-1]
+        model = KMeans(k=k, seed=seed, tol=0, maxIter=1_000).fit(vectors)
+        tried.append(_settle(points, [centre.tolist() for centre in model.clusterCenters()], k))
+        left_within, centres = min(tried)
+        if left_within <= _GOOD_ENOUGH * variance:
+            break
+    if left_within > _UNCLEAR * variance:
+        log.warning("no clear regimes: %.0f%% of variance is left", 100 * left_within / variance)
+    return centres
