@@ -17,7 +17,19 @@ WITH parsed AS (
             json_type(doc, '$.daily.wind_gusts_10m_max[*]'),
             json_type(doc, '$.daily.weather_code[*]'),
             json_type(doc, '$.daily.shortwave_radiation_sum[*]')
-        ] AS measure_types
+        ] AS measure_types,
+        doc ->> '$.daily.weather_code[*]' AS codes,
+        [
+            doc ->> '$.daily.temperature_2m_max[*]',
+            doc ->> '$.daily.temperature_2m_min[*]',
+            doc ->> '$.daily.temperature_2m_mean[*]',
+            doc ->> '$.daily.precipitation_sum[*]',
+            doc ->> '$.daily.rain_sum[*]',
+            doc ->> '$.daily.snowfall_sum[*]',
+            doc ->> '$.daily.wind_speed_10m_max[*]',
+            doc ->> '$.daily.wind_gusts_10m_max[*]',
+            doc ->> '$.daily.shortwave_radiation_sum[*]'
+        ] AS measures
     FROM parsed
 ), judged AS (
     SELECT payload_id, days, CASE
@@ -34,6 +46,12 @@ WITH parsed AS (
                 ['NULL', 'BIGINT', 'UBIGINT', 'DOUBLE'],
                 flatten([kinds[:len(days)] FOR kinds IN measure_types])
             ) THEN 'bad_value'
+        WHEN list_bool_or([
+            isinf(try_cast(value AS DOUBLE))
+            FOR value IN flatten([numbers[:len(days)] FOR numbers IN measures])
+        ]) OR list_bool_or([
+            code IS NOT NULL AND try_cast(code AS BIGINT) IS NULL FOR code IN codes[:len(days)]
+        ]) THEN 'bad_value'
         WHEN list_unique(days) < len(days) THEN 'repeated_date'
         ELSE 'ok'
     END AS status

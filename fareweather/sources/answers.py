@@ -4,6 +4,7 @@ Spark's JSON reader is forgiving: it ignores text after the first value and turn
 into null. Either would let a damaged answer overwrite good weather, so each body is judged whole.
 """
 
+import math
 import operator
 from functools import reduce
 
@@ -37,7 +38,12 @@ _STRICT_JSON = {
 }
 
 
-def _parse(member_types: dict[str, str]) -> Column:
+# Up to and including the next JSON string that is a value, not the name of a member.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NEXT_TEXT_VALUE = rf'\G((?:[^"]++|{_STRING}(?=\s*+:))*+){_STRING}'
+
+
+def _parse(member_types: dict[str, str], body: Column | str = "body") -> Column:
     """Parse the body as the first of two array elements, the second being its checksum.
 
     Only a body that is exactly one JSON value leaves the checksum in second place.
@@ -45,7 +51,8 @@ def _parse(member_types: dict[str, str]) -> Column:
     members = ", ".join(f"{name}: {kind}" for name, kind in member_types.items())
     daily = f"daily: struct<{members}>, " if members else ""
     schema = f"parts array<struct<{daily}checksum: bigint>>, misfit string"
-    text = F.expr("""concat('{"parts":[', body, ',{"checksum":', string(xxhash64(body)), '}]}')""")
+    checksum = F.xxhash64("body").cast("string")
+    text = F.concat(F.lit('{"parts":['), body, F.lit(',{"checksum":'), checksum, F.lit("}]}"))
     return F.from_json(text, schema, _STRICT_JSON)
 
 
@@ -61,21 +68,31 @@ def _typed_reading() -> Column:
 
 
 def _untyped_reading() -> Column:
-    """The same for a body that does not fit, noting whether a day has a value of the wrong type."""
+    """The same for a body that does not fit, noting whether a day has a value of the wrong type.
 
-    def member(name: str, kind: str = "array<variant>") -> str:
-        return f"try_variant_get(get(untyped.parts, 0).daily.{name}, '$', '{kind}')"
+    Each element is read as its JSON text, so that no other element can spoil it. Measures come from
+    a copy of the body with ``true`` for every text value, which keeps "1" from passing for 1.
+    """
+
+    def elements(parsed: str, name: str) -> str:
+        text = f"get({parsed}.parts, 0).daily.{name}"
+        is_array = f"startswith(get(wordless.parts, 0).daily.{name}, '[')"
+        return f"if({is_array}, from_json({text}, 'array<string>'), NULL)"
 
     def is_mistyped(name: str) -> str:
-        allowed = "VOID|BIGINT" if name == "weather_code" else "VOID|BIGINT|DECIMAL|DOUBLE"
-        values = f"slice({member(name)}, 1, array_size({member('time')}))"
-        return f"exists({values}, value -> schema_of_variant(value) NOT RLIKE '^({allowed})')"
+        values = f"slice({elements('wordless', name)}, 1, array_size({days}))"
+        numbers = f"try_cast({values} AS {_ARRAY_TYPES[name]})"
+        return f"array_size(array_compact({numbers})) < array_size(array_compact({values}))"
 
+    days = elements("untyped", "time")
     mistyped = " OR ".join(map(is_mistyped, MEASURE_COLUMNS))
-    arrays = ", ".join(f"{member(name, kind)} AS {name}" for name, kind in _ARRAY_TYPES.items())
+    arrays = ", ".join(
+        f"try_cast({elements('wordless', name)} AS {_ARRAY_TYPES[name]}) AS {name}"
+        for name in MEASURE_COLUMNS
+    )
     # The reader gets over a syntax error in a member that it converts, but not in one it skips.
-    is_object = _is_one_object("skimmed")
-    return F.expr(f"struct({is_object} AS is_object, {mistyped} AS mistyped, {arrays})")
+    verdicts = f"{_is_one_object('skimmed')} AS is_object, {mistyped} AS mistyped"
+    return F.expr(f"struct({verdicts}, {days} AS time, {arrays})")
 
 
 def _is_iso_date(text: Column) -> Column:
@@ -88,12 +105,14 @@ def _status() -> Column:
     too_short = (
         F.coalesce(F.array_size(f"daily.{name}"), F.lit(0)) < day_count for name in MEASURE_COLUMNS
     )
+    measures = F.concat(*(F.slice(f"daily.{name}", 1, day_count) for name in MEASURE_COLUMNS))
+    overflows = F.arrays_overlap(measures, F.lit([-math.inf, math.inf]))
     return (
         F.when(F.isnull("http_status") | (F.col("http_status") >= 400), "http_error")
         .when(~F.col("daily.is_object"), "bad_json")
         .when(days.isNull() | (day_count == 0), "empty")
         .when(reduce(operator.or_, too_short), "short_array")
-        .when(F.col("daily.mistyped") | ~F.forall(days, _is_iso_date), "bad_value")
+        .when(F.col("daily.mistyped") | overflows | ~F.forall(days, _is_iso_date), "bad_value")
         .when(F.array_size(F.array_distinct(days)) < day_count, "repeated_date")
         .otherwise("ok")
     )
@@ -111,14 +130,17 @@ def judge_answers(payloads: DataFrame) -> DataFrame:
     * ``bad_json``: the body is not one complete JSON object.
     * ``empty``: it lists no days.
     * ``short_array``: a measure is absent or has fewer values than there are days.
-    * ``bad_value``: a day is not a real ISO date, or one of its values is not a number or null.
+    * ``bad_value``: a day is no real ISO date, or its value is neither null nor a finite number.
     * ``repeated_date``: a day is listed twice.
     * ``ok``: usable. Unknown members and surplus values do no harm.
     """
     misfit = F.isnotnull("typed.misfit")
+    as_text = dict.fromkeys(_ARRAY_TYPES, "string")
+    wordless = F.regexp_replace("body", _NEXT_TEXT_VALUE, "$1true")
     second_looks = {
         "skimmed": F.when(misfit, _parse({})),
-        "untyped": F.when(misfit, _parse(dict.fromkeys(_ARRAY_TYPES, "variant"))),
+        "untyped": F.when(misfit, _parse({"time": "string"})),
+        "wordless": F.when(misfit, _parse(as_text, wordless)),
     }
     return (
         payloads.withColumn("typed", _computed_once(_parse(_ARRAY_TYPES)))

@@ -1,6 +1,7 @@
 """Judging and unnesting archive answers. All bodies are made up, many damaged on purpose."""
 
 import json
+import math
 import os
 import random
 from datetime import UTC, date, datetime
@@ -32,6 +33,8 @@ BODIES = {
         body(DAYS, rain_sum=[1, 2.5, "surplus", {}], weather_code=[1, 2, 0.5]),
         body(["2024-02-29"]),
         _with_rain("[1e2, -0.5E-1]"),
+        _with_rain('[1.0, 1e308, {"a": 1, "a": 2}, 1e400, "\\":"]'),
+        body(DAYS, weather_code=[2**63 - 1, -(2**63), 2**63]),
         _with_rain("[123456789012345678901234567890, 0]"),
         SOUND.replace("{", '{"checksum": "its own", "misfit": 1, ', 1),
     ],
@@ -82,8 +85,9 @@ BODIES = {
         *(body([day]) for day in (None, 20230701, True, ["2023-07-01"], "", "2023-02-29")),
         *(body([day]) for day in ("2023-7-1", "2023-07-01T00:00", " 2023-07-01", "2023-07-01\n")),
         *(body(DAYS, rain_sum=[1, value]) for value in ("1.5", "", "NaN", "INF", True, [], {})),
-        *(body(DAYS, weather_code=[1, value]) for value in (1.5, 3.0, "3")),
+        *(body(DAYS, weather_code=[1, value]) for value in (1.5, 3.0, "3", 2**63)),
         body(DAYS[:1] * 2, rain_sum=["wet", 1]),
+        *map(_with_rain, ('[1, {"a": 1, "a": 2}]', "[1, 1e400]", '[-1e400, 1, "surplus"]')),
     ],
     "repeated_date": [body(DAYS * 2), body(DAYS[:1] * 2, rain_sum=[1, 2, "surplus"])],
 }
@@ -124,6 +128,10 @@ def _status_by_python(text: str) -> str:
         allowed = {type(None), int} if name == "weather_code" else {type(None), int, float}
         if not set(map(type, arrays[name][: len(days)])) <= allowed:
             return "bad_value"
+        numbers = [value for value in arrays[name][: len(days)] if value is not None]
+        fits = range(-(2**63), 2**63).__contains__ if name == "weather_code" else math.isfinite
+        if not all(map(fits, numbers)):
+            return "bad_value"
     if not all(map(_is_day, days)):
         return "bad_value"
     return "ok" if len(set(days)) == len(days) else "repeated_date"
