@@ -12,11 +12,6 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < float("inf")
 
 
-def finite_or_zero(value: Column) -> Column:
-    """The value, or 0 if it is null, NaN or infinite."""
-    return F.when(is_finite(value), value).otherwise(0.0)
-
-
 def clamp(value: Column, low: float, high: float) -> Column:
     """The value pulled into ``[low, high]``; null gives ``low`` and NaN gives ``high``."""
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
@@ -40,6 +35,27 @@ def varies(value: Column) -> Column:
     return F.min(value) < F.max(value)
 
 
+def money_sum(column: str) -> Column:
+    """Aggregate: the sum of the finite values, in which a refund cancels its fare exactly.
+
+    It has two parts, which ``money_total`` adds up. ``exact`` is a decimal sum of the amounts of
+    up to 6 places, and ``rest`` a floating-point sum of those too fine or too large for that.
+    """
+    cents, decimal = f"rint({column} * 100)", f"try_cast({column} AS decimal(24, 6))"
+    in_cents = f"(abs({column}) < 1e4 AND {cents} / 100 = {column})"
+    as_decimal = f"double({decimal}) <=> {column}"
+    common = f"sum(if({in_cents}, bigint({cents}), 0))"
+    rare = f"sum(if(NOT {in_cents} AND {as_decimal}, {decimal}, NULL))"
+    is_rest = f"NOT {in_cents} AND NOT {as_decimal} AND abs({column}) < double('inf')"
+    exact = f"{common} * 0.01 + coalesce({rare}, 0)"
+    return F.expr(f"struct({exact} AS exact, sum(if({is_rest}, {column}, 0)) AS rest)")
+
+
+def money_total(column: str) -> Column:
+    """Aggregate over values of ``money_sum``: their total as a double, 0 if there are none."""
+    return F.zeroifnull(F.sum(f"{column}.exact").cast("double") + F.sum(f"{column}.rest"))
+
+
 def exact_mean(column: str) -> Column:
     """Aggregate: the mean at 2 decimals, halves away from zero, whatever the row order.
 

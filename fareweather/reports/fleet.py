@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareweather.functions.days import DayRange
-from fareweather.functions.numeric import finite_or_zero
+from fareweather.functions.numeric import money_sum, money_total
 from fareweather.functions.trips import trip_date
 from fareweather.operators.joins import lookup_join
 from fareweather.plans.marts import by_trip_date
@@ -17,7 +17,7 @@ def demand_and_revenue(
     trips: DataFrame, weather: DataFrame, days: DayRange = LOAD_WINDOW
 ) -> DataFrame:
     """Trips and takings per day, and tipping, by weather category; days without trips count."""
-    money = (F.sum(finite_or_zero(F.col(n))).alias(n) for n in ("trip_total", "tips", "fare"))
+    money = (money_sum(name).alias(name) for name in ("trip_total", "tips", "fare"))
     takings = trips.groupBy("trip_date").agg(F.count("*").alias("trips"), *money)
     return (
         by_trip_date(weather)
@@ -27,8 +27,8 @@ def demand_and_revenue(
         .agg(
             F.count("*").alias("day_count"),
             F.avg(F.zeroifnull("trips")).alias("trips_per_day"),
-            F.avg(F.zeroifnull("trip_total")).alias("revenue_per_day"),
-            F.try_divide(F.sum("tips"), F.sum("fare")).alias("tip_rate"),
+            (money_total("trip_total") / F.count("*")).alias("revenue_per_day"),
+            F.try_divide(money_total("tips"), money_total("fare")).alias("tip_rate"),
         )
     )
 

@@ -9,6 +9,7 @@ SELECT
     count(DISTINCT day_no) AS day_count,
     count(trip_date) / day_count AS trips_per_day,
     sum(if(isfinite(trip_total), trip_total, 0)) / day_count AS revenue_per_day,
-    sum(if(isfinite(tips), tips, 0)) / nullif(sum(if(isfinite(fare), fare, 0)), 0) AS tip_rate
+    sum(if(isfinite(tips), tips, 0))
+        / nullif(round(sum(if(isfinite(fare), fare, 0)), 9), 0) AS tip_rate
 FROM days LEFT JOIN stg_trips ON trip_date = weather_date
 GROUP BY weather_category
