@@ -1,11 +1,11 @@
 """Changing single trips in a table that is stored by day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareweather.functions.days import Day
 from fareweather.functions.trips import is_valid, trip_date
-from fareweather.operators.joins import broadcast_limit, equi_join, skew_join, total_bytes
+from fareweather.operators.joins import lookup_join, total_bytes
 from fareweather.plans.staging import TRIP_KEY, record_of
 from fareweather.sources.scratch import materialize
 from fareweather.sources.tables import Marks, Snapshot, Table
@@ -14,20 +14,19 @@ from fareweather.sources.tables import Marks, Snapshot, Table
 class TripKeys:
     """The keys of some trips and the ``days`` that they lie on; null is a key like any other.
 
-    The keys are stored and measured once. They are broadcast only while they fit the limit.
+    The keys are stored and measured once. They are broadcast only while they fit the limit. A
+    trip lies on the day of its start, unless another ``day`` is given.
     """
 
-    def __init__(self, trips: DataFrame):
-        located = materialize(trips.select(*TRIP_KEY, trip_date().alias("day")).distinct())
+    def __init__(self, trips: DataFrame, day: Column | None = None):
+        day = trip_date() if day is None else day
+        located = materialize(trips.select(*TRIP_KEY, day.alias("day")).distinct())
         self._keys = located.select(*TRIP_KEY)
         # One row per day, however many keys there are.
         sizes = dict(located.groupBy("day").agg(total_bytes(self._keys)).collect())
-        self._is_small = sum(sizes.values()) <= broadcast_limit(trips.sparkSession)
+        self._bytes = sum(sizes.values())
         self.days: set[Day] = set(sizes)
 
-    def count(self) -> int:
-        return self._keys.distinct().count()
-
     def pick_from(self, trips: DataFrame) -> DataFrame:
         """The trips that have one of these keys."""
         return self._join(trips, "left_semi")
@@ -48,9 +47,15 @@ class TripKeys:
         return found.pick_from(stored.read(found.days))
 
     def _join(self, trips: DataFrame, how: str) -> DataFrame:
-        if self._is_small:
-            return equi_join(trips, F.broadcast(self._keys), TRIP_KEY, how, nulls_match=True)
-        return skew_join(trips, self._keys, TRIP_KEY, how, nulls_match=True)
+        return lookup_join(
+            trips, self._keys, TRIP_KEY, how, nulls_match=True, measured_bytes=self._bytes
+        )
+
+
+def day_set(day: Column, among: Column | None = None) -> Column:
+    """Aggregate: the distinct days, of all rows or some. Each is wrapped, so that null counts."""
+    wrapped = F.struct(day.alias("day"))
+    return F.collect_set(wrapped if among is None else F.when(among, wrapped))["day"]
 
 
 def apply_changes(staged: Table, changes: DataFrame, marks: Marks) -> None:

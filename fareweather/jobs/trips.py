@@ -3,14 +3,18 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fareweather.functions.days import DayRange
-from fareweather.jobs.keys import TripKeys
-from fareweather.plans.staging import rejected_trips
+from fareweather.functions.digests import DIGEST, row_digest
+from fareweather.functions.trips import trip_date
+from fareweather.jobs.keys import TripKeys, day_set
+from fareweather.operators.joins import lookup_join
+from fareweather.plans.staging import TRIP_KEY, rejected_trips
 from fareweather.plans.trip_load import LOAD_WINDOW, as_raw_trips, new_trips, starts_in
-from fareweather.sources.scratch import scratch_scope
+from fareweather.schemas import BRONZE_TRIPS
+from fareweather.sources.scratch import materialize, scratch_scope
 from fareweather.sources.tables import Table
 from fareweather.sources.warehouse import Warehouse
 
@@ -19,7 +23,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class MergeReport:
-    """How many trip keys a merge brought for the first time, and how many it replaced."""
+    """How many trip keys a merge brought for the first time, and how many got other rows."""
 
     inserted_keys: int
     replaced_keys: int
@@ -37,23 +41,53 @@ def load_trips(destination: Table, feed: DataFrame, window: DayRange = LOAD_WIND
     return appended
 
 
+def _differing_keys(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The incoming keys whose stored rows are not the same, with the ``stored_days`` of those.
+
+    Digests count for the incoming rows and against the stored ones, so that equal rows cancel out.
+    """
+
+    def digests(trips: DataFrame, sign: int) -> DataFrame:
+        keyed = trips.dropna(subset=TRIP_KEY).withColumn("sign", F.lit(sign))
+        return keyed.select(*TRIP_KEY, "sign", trip_date().alias("day"), *digest)
+
+    digest, sign = row_digest(BRONZE_TRIPS.names), F.col("sign")
+    high, low = (F.sum(F.col(half).cast("decimal(20)") * sign) for half in DIGEST)
+    differs = (F.max(sign) > 0) & ((F.sum(sign) != 0) | (high != 0) | (low != 0))
+    return (
+        digests(incoming, 1)
+        .union(digests(stored, -1))
+        .groupBy(*TRIP_KEY)
+        .agg(differs.alias("differs"), day_set(F.col("day"), among=sign < 0).alias("stored_days"))
+        .where("differs")
+    )
+
+
 @scratch_scope()
 def merge_corrections(
     destination: Table, feed: DataFrame, window: DayRange = LOAD_WINDOW
 ) -> MergeReport:
     """Replace all stored rows of each key in the feed's window by the feed's rows of that key.
 
-    This brings in the corrections that ``load_trips`` skips. Rows without a key take no part.
+    This brings in the corrections that ``load_trips`` skips. Rows without a key take no part. Only
+    the days that hold a row of a differing key are rewritten; if none differs, nothing is.
     """
-    incoming = as_raw_trips(feed.where(starts_in(window) & F.isnotnull("unique_key")))
-    keys = TripKeys(incoming)
-    replaced = TripKeys(keys.pick_from(destination.read()))
-    kept = replaced.drop_from(destination.read(replaced.days))
-    destination.replace_days(kept.unionByName(incoming), replaced.days)
-
-    replaced_keys = replaced.count()
-    report = MergeReport(keys.count() - replaced_keys, replaced_keys)
-    log.info("rewrote %d day(s) of %s: %s", len(replaced.days), destination.name, report)
+    incoming = as_raw_trips(feed.where(starts_in(window)))
+    counts, is_new = Observation(), F.size("stored_days") == 0
+    differing = materialize(
+        _differing_keys(incoming, destination.read()).observe(
+            counts,
+            F.count_if(is_new).alias("inserted_keys"),
+            F.count_if(~is_new).alias("replaced_keys"),
+        )
+    )
+    report = MergeReport(**counts.get)
+    if report.inserted_keys or report.replaced_keys:
+        replaced = TripKeys(differing, F.explode("stored_days"))
+        kept = replaced.drop_from(destination.read(replaced.days))
+        arrived = lookup_join(incoming, differing.select(*TRIP_KEY), TRIP_KEY, "left_semi")
+        destination.replace_days(kept.unionByName(arrived), replaced.days)
+        log.info("rewrote %d day(s) of %s: %s", len(replaced.days), destination.name, report)
     return report
 
 

@@ -50,12 +50,25 @@ def test_the_first_load_takes_the_whole_window(warehouse, feed):
 def test_a_merge_replaces_a_key_on_all_its_days_and_no_other_day(table, feed):
     untouched = table.current.covering({date(2023, 8, 20), date(2023, 7, 9), None})
     merged = STORED[2:] + [(key, 2.0) for key in ("known", "Known", "new", "new")]
-    for inserted, replaced in ((2, 1), (0, 3)):
+    for inserted, replaced in ((2, 1), (0, 0)):
         assert jobs.merge_corrections(table, feed) == jobs.MergeReport(inserted, replaced)
         assert_same_rows(_fares(table), merged)
+        assert table.version == 2
     assert untouched.folders <= table.current.folders
 
 
+@pytest.mark.parametrize("corrected", [[{"fare": 9.0}] * 2, [{}], [{}] * 4])
+def test_one_corrected_key_rewrites_only_its_day(spark, warehouse, corrected):
+    others = [trip(f"{day}", f"2023-07-0{day}") for day in range(1, 6)]
+    store(warehouse, bronze_trips=[*others, trip("k"), trip("k")])
+    table = warehouse.table("bronze_trips")
+    before, rows = table.current, [*others, *(trip("k", **values) for values in corrected)]
+    report = jobs.merge_corrections(table, frame(spark, "source_trips", rows))
+    assert report == jobs.MergeReport(inserted_keys=0, replaced_keys=1)
+    assert (table.current - before).days() == (before - table.current).days() == {date(2023, 7, 1)}
+    assert_same_rows(table.read(), frame(spark, "bronze_trips", rows))
+
+
 def test_a_reload_replaces_its_month_and_no_other_day(table, feed):
     untouched = table.current - table.current.covering({date(2023, 8, 20)})
     assert [jobs.reload_month(table, feed, 2023, 8) for _ in range(2)] == [5, 5]
