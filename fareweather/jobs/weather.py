@@ -76,9 +76,18 @@ def validate_answers(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
     return judged.select("payload_id", "status", "day_count")
 
 
-def screen_answers(warehouse: Warehouse, payloads: DataFrame) -> Screening:
-    """Parse the answers once, quarantine the bad ones, and reduce the rest to a row per day."""
-    sifted = materialize(sift_answers(payloads))
+def screen_answers(
+    warehouse: Warehouse, payloads: DataFrame, days: DayRange | None = None
+) -> Screening:
+    """Parse the answers once, quarantine the bad ones, and reduce the rest to a row per day.
+
+    With ``days``, only those days count, and only the bad answers that were asked for one of them.
+    """
+    sifted = sift_answers(payloads)
+    if days is not None:
+        was_asked = (F.col("start_date") <= days.last) & (F.col("end_date") >= days.first)
+        sifted = sifted.where(F.coalesce(days.holds_day(F.col("weather_date")), was_asked))
+    sifted = materialize(sifted)
     # One row per day and one per reason, however many answers there are.
     tally = sifted.groupBy("weather_date", "status").count().collect()
     rejected = {status: count for day, status, count in tally if day is None}
@@ -102,18 +111,21 @@ def ingest_daily(
 
     Here and below, ``target`` is the warehouse's ``bronze_weather`` unless another is given.
     """
-    yesterday = F.lit(run_date - timedelta(days=1))
-    asked = yesterday.between(F.col("start_date"), F.col("end_date"))
-    return replay_daily(warehouse, payloads.where(asked), target)
+    yesterday = run_date - timedelta(days=1)
+    asked = F.lit(yesterday).between(F.col("start_date"), F.col("end_date"))
+    return replay_daily(warehouse, payloads.where(asked), target, DayRange(yesterday, yesterday))
 
 
 @scratch_scope()
 def replay_daily(
-    warehouse: Warehouse, payloads: DataFrame, target: Table | None = None
+    warehouse: Warehouse,
+    payloads: DataFrame,
+    target: Table | None = None,
+    days: DayRange | None = None,
 ) -> IngestReport:
-    """Catch up on all daily runs at once, with the result of running them one after another."""
+    """Catch up on the daily runs of ``days``, by default all, as if they ran one after another."""
     target = target or warehouse.existing("bronze_weather")
-    found = screen_answers(warehouse, payloads.where(F.col("job") == "daily"))
+    found = screen_answers(warehouse, payloads.where(F.col("job") == "daily"), days)
     _merge(target, found.rows, found.days)
     return IngestReport(len(found.days), found.rejected)
 
@@ -133,14 +145,13 @@ def backfill(
     if chunk_days < 1:
         raise ValueError("chunk_days must be at least 1")
     target = target or warehouse.existing("bronze_weather")
-    found = screen_answers(warehouse, payloads.where(F.col("job") == "backfill"))
-    merged = found.days.intersection(days)
-    _merge(target, found.rows.where(days.holds_day(F.col("weather_date"))), merged)
+    found = screen_answers(warehouse, payloads.where(F.col("job") == "backfill"), days)
+    _merge(target, found.rows, found.days)
     chunks = [
-        (DayRange(chunk[0], chunk[-1]), len(merged.intersection(chunk)))
+        (DayRange(chunk[0], chunk[-1]), len(found.days.intersection(chunk)))
         for chunk in batched(days, chunk_days)
     ]
-    return BackfillReport(len(merged), found.rejected, chunks)
+    return BackfillReport(len(found.days), found.rejected, chunks)
 
 
 @scratch_scope()

@@ -64,6 +64,18 @@ def test_the_backfill_keeps_to_its_range_whatever_the_chunks(
     assert_same_rows(_rain_by_day(warehouse), [(1, None), (1, None), (2, 2.0), (5, 2.0)])
 
 
+def test_the_jobs_heed_only_the_days_that_they_were_asked_for(spark, warehouse):
+    answers = [
+        answer(1, "2023-07-01", "2023-07-02"),
+        answer(2, "2023-07-01", "2023-07-31", job="backfill", body="{"),
+    ]
+    payloads = frame(spark, "weather_payloads", answers)
+    assert jobs.backfill(warehouse, payloads, DayRange.of_month(2021, 1)).status == "no_data"
+    assert jobs.backfill(warehouse, payloads, DayRange.of_month(2023, 7)).status == "failed"
+    assert jobs.ingest_daily(warehouse, payloads, date(2023, 7, 3)).rows == 1
+    assert_same_rows(_rain_by_day(warehouse), [(1, 0.0), (1, 0.0), (2, 1.0)])
+
+
 def test_the_backfill_can_fill_another_table(spark, warehouse):
     payloads = frame(spark, "weather_payloads", [answer(1, "2023-07-09", job="backfill")])
     jobs.backfill(warehouse, payloads, target=warehouse.table("trial", like="bronze_weather"))
