@@ -84,6 +84,8 @@ def update_models(warehouse: Warehouse) -> list[str]:
         inputs = [warehouse.existing(source) for source in model.inputs]
         reflected = [target.marks.get(table.name) for table in inputs]
         if reflected == [table.version for table in inputs]:
+            # An earlier run may have stopped between the table and its view.
+            warehouse.publications.follow(target)
             continue
         if name == "stg_weather" or not all(reflected):
             build_model(warehouse, name, by_day=True)

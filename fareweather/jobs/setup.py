@@ -5,13 +5,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareweather.schemas import BRONZE_TRIPS
+from fareweather.schemas import SECURE_TRIPS
+from fareweather.sources.views import VIEWS
 from fareweather.sources.warehouse import LAYER_OF, Warehouse
 
 log = logging.getLogger(__name__)
 
 SECURE_VIEW = "bronze_trips_secure"
-RESTRICTED_COLUMNS = ("payment_type",)
 
 
 def create_raw_tables(
@@ -49,14 +49,32 @@ def declare_secure_view(
     The view lists what it shows, so a column added to the table later stays hidden. Over a
     catalog table, pass ``temporary=False`` and grant general readers the view alone.
     """
-    shown = ", ".join(name for name in BRONZE_TRIPS.names if name not in RESTRICTED_COLUMNS)
+    shown = ", ".join(SECURE_TRIPS.names)
     kind = "TEMPORARY VIEW" if temporary else "VIEW"
     spark.sql(f"CREATE OR REPLACE {kind} {view} AS SELECT {shown} FROM {table}")
     return spark.table(view)
 
 
-def register_views(warehouse: Warehouse) -> None:
-    """Make the current version of every table, and the secure view, known to ``spark.sql``."""
+def register_views(warehouse: Warehouse, raw_trips: bool = False) -> None:
+    """Make the current version of every table known to ``spark.sql``, for this session.
+
+    The raw trips appear only as the secure view, unless ``raw_trips`` asks for them too.
+    """
     for name in LAYER_OF:
-        warehouse.table(name).read().createOrReplaceTempView(name)
-    declare_secure_view(warehouse.spark, "bronze_trips")
+        if raw_trips or name != "bronze_trips":
+            warehouse.table(name).read().createOrReplaceTempView(name)
+    shown = warehouse.table("bronze_trips").read().select(SECURE_TRIPS.names)
+    shown.createOrReplaceTempView(SECURE_VIEW)
+
+
+def publish_views(warehouse: Warehouse, database: str) -> list[str]:
+    """Publish both marts and the secure view in a catalog database, and return their names.
+
+    From now on, every job that writes one of the tables moves its view along. Publishing again is
+    harmless. Grant general readers this database; the raw trip table is not in it.
+    """
+    tables = [warehouse.existing(name) for name in VIEWS]
+    warehouse.publications.add(database)
+    for table in tables:
+        warehouse.publications.follow(table)
+    return [f"{database}.{view}" for view, _ in VIEWS.values()]

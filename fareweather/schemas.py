@@ -163,6 +163,20 @@ DAILY_MART = StructType(
     )
 )
 
+# What general readers may see of the raw trips.
+SECURE_TRIPS = StructType(_without(BRONZE_TRIPS, "payment_type"))
+
+COMPANY_NAMES = StructType(
+    _fields(
+        company=TEXT,
+        standard_name=TEXT,
+        trip_count=LONG,
+        group_spellings=LONG,
+        group_trips=LONG,
+        group_taxis=LONG,
+    )
+)
+
 REJECTED_TRIPS = StructType(STG_TRIPS.fields + _fields(reason=TEXT))
 
 REJECTED_ANSWERS = StructType(WEATHER_PAYLOADS.fields + _fields(status=TEXT))

@@ -5,7 +5,7 @@ way. So Spark writes to a new folder under ``data/``, and a small numbered file
 then names the folders that make up the table. Published folders never change.
 """
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from enum import Enum, auto
@@ -91,6 +91,11 @@ class Snapshot:
         folders = frozenset(f for f in self.folders if not _is_one_day(f) or _day_of(f) in days)
         return self if folders == self.folders else Snapshot(self.table, folders)
 
+    @property
+    def paths(self) -> list[str]:
+        home = self.table.path
+        return [f"{home}/{f}" if f.startswith("data/") else f for f in sorted(self.folders)]
+
     def days(self) -> set[Day]:
         """The days that have rows. Only the folders that mix days are read for it."""
         named = {_day_of(folder) for folder in self.folders if _is_one_day(folder)}
@@ -115,18 +120,23 @@ class Snapshot:
         reader = spark.read.schema(schema)
         if _PARTITION in schema.names and not self.flat:
             reader = reader.option("basePath", f"{path}/data")
-        paths = [f"{path}/{f}" if f.startswith("data/") else f for f in sorted(self.folders)]
-        return reader.parquet(*paths).selectExpr(*schema.names)
+        return reader.parquet(*self.paths).selectExpr(*schema.names)
 
 
 class Table:
     """A table as of the version at which it was opened, moved on by its own writes.
 
-    Every write returns the number of rows that it wrote.
+    Every write returns the number of rows that it wrote, after it has called ``on_write``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout):
-        self.spark, self.path, self.layout = spark, path, layout
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: Layout,
+        on_write: Callable[["Table"], None] = lambda _: None,
+    ):
+        self.spark, self.path, self.layout, self._on_write = spark, path, layout, on_write
         self.name = path.rpartition("/")[2]
         self._versions = Folder(spark, f"{path}/_versions")
         published = [name for name in self._versions.names() if name.endswith(".json")]
@@ -232,15 +242,15 @@ class Table:
 
     def _publish(self, folders: set[str], marks: Marks | None) -> None:
         marks = dict(self.marks if marks is None else marks)
-        if self.version and folders == self.current.folders and marks == self.marks:
-            return
-        record = {"folders": sorted(folders), "marks": marks}
-        try:
-            self._versions.create_json(f"{self.version + 1}.json", record)
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self.name} changed; run the job again") from error
-        self.version += 1
-        self.marks, self.current = marks, Snapshot(self, frozenset(folders))
+        if not self.version or folders != self.current.folders or marks != self.marks:
+            record = {"folders": sorted(folders), "marks": marks}
+            try:
+                self._versions.create_json(f"{self.version + 1}.json", record)
+            except FileExistsError as error:
+                raise ConcurrentWriteError(f"{self.name} changed; run the job again") from error
+            self.version += 1
+            self.marks, self.current = marks, Snapshot(self, frozenset(folders))
+        self._on_write(self)
 
 
 def versions_of(inputs: Iterable[Table]) -> Marks:

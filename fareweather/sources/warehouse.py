@@ -7,6 +7,7 @@ from fareweather.sources.files import Folder
 from fareweather.sources.raw import RawTables
 from fareweather.sources.scratch import scratch_folder
 from fareweather.sources.tables import Layout, Table
+from fareweather.sources.views import Publications
 
 LAYERS = {
     "bronze": {
@@ -22,6 +23,7 @@ LAYERS = {
     "staging": {
         "stg_trips": Layout(schemas.STG_TRIPS, by_day=True),
         "stg_weather": Layout(schemas.STG_WEATHER, day_column="weather_date"),
+        "company_names": Layout(schemas.COMPANY_NAMES),
     },
     "marts": {
         "trip_weather_joined": Layout(schemas.TRIP_WEATHER_JOINED, by_day=True),
@@ -37,7 +39,7 @@ LAYERS = {
             schemas.LIVE_WEATHER, required=("weather_date",), day_column="weather_date"
         ),
         "live_trip_weather": Layout(schemas.LIVE_TRIP_WEATHER, by_day=True),
-        "invalid_trips": Layout(schemas.STG_TRIPS),
+        "invalid_trips": Layout(schemas.STG_TRIPS, by_day=True),
         "release_quality": Layout(schemas.RELEASE_QUALITY),
     },
 }
@@ -55,6 +57,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, str(root)).path
+        self.publications = Publications(Folder(spark, f"{self.root}/_published"))
         self._open: dict[str, Table] = {}
 
     def table(self, name: str, like: str | None = None) -> Table:
@@ -65,8 +68,8 @@ class Warehouse:
         if name not in self._open or self._open[name].is_stale():
             standard = name if name in LAYER_OF or like is None else like
             layer = LAYER_OF[standard]
-            path = f"{self.root}/{layer}/{name}"
-            self._open[name] = Table(self.spark, path, LAYERS[layer][standard])
+            path, layout = f"{self.root}/{layer}/{name}", LAYERS[layer][standard]
+            self._open[name] = Table(self.spark, path, layout, self.publications.follow)
         return self._open[name]
 
     def existing(self, name: str) -> Table:
