@@ -4,8 +4,6 @@ A minimum or maximum cannot be taken back, so the days that a batch touched are
 cleaned trips. That leaves no trace of a superseded trip.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
 from fareweather.functions.trips import duration_minutes
@@ -13,10 +11,10 @@ from fareweather.jobs.incremental import follow_days, follow_trips
 from fareweather.jobs.models import build_model
 from fareweather.operators.joins import lookup_join
 from fareweather.plans.marts import by_trip_date, daily_mart_from_staging
-from fareweather.plans.staging import categorize, trip_records
+from fareweather.plans.staging import categorize
 from fareweather.sources.warehouse import Warehouse
 from fareweather.streaming.runner import Flow, checkpoint_of, run_flows
-from fareweather.streaming.trips import absorb_trips
+from fareweather.streaming.trips import staging_flow
 from fareweather.streaming.weather import absorb_answers
 
 
@@ -24,14 +22,12 @@ def maintain_daily_mart(warehouse: Warehouse, trips: DataFrame, every: str | Non
     """Keep the daily mart current from a stream of raw trips and the stored weather."""
     build_model(warehouse, "stg_weather")
 
-    def update(batch: DataFrame, _: int) -> None:
-        absorb_trips(warehouse, batch)
+    def update() -> None:
         staging = [warehouse.table("stg_trips"), warehouse.table("stg_weather")]
         mart = warehouse.table("agg_trip_duration_by_weather")
         follow_days(mart, staging, daily_mart_from_staging)
 
-    checkpoint = checkpoint_of(warehouse, "daily_mart")
-    run_flows(Flow(trip_records(trips), checkpoint, update), every=every)
+    run_flows(staging_flow(warehouse, trips, "daily_mart", then=update), every=every)
 
 
 def join_late_weather(
@@ -47,16 +43,16 @@ def join_late_weather(
         timed = staged.withColumn("duration_minutes", duration_minutes())
         return lookup_join(timed, days, ["trip_date"], "left")
 
-    def flow(stream: DataFrame, job: str, absorb: Callable[[Warehouse, DataFrame], None]) -> Flow:
-        def update(batch: DataFrame, _: int) -> None:
-            absorb(warehouse, batch)
-            staged, weather = warehouse.table("stg_trips"), warehouse.table("live_weather")
-            follow_trips(warehouse.table("live_trip_weather"), staged, weather, with_weather)
+    def update() -> None:
+        staged, weather = warehouse.table("stg_trips"), warehouse.table("live_weather")
+        follow_trips(warehouse.table("live_trip_weather"), staged, weather, with_weather)
 
-        return Flow(stream, checkpoint_of(warehouse, job), update)
+    def take_answers(batch: DataFrame, _: int) -> None:
+        absorb_answers(warehouse, batch)
+        update()
 
     run_flows(
-        flow(payloads, "late_weather_answers", absorb_answers),
-        flow(trip_records(trips), "late_weather_trips", absorb_trips),
+        Flow(payloads, checkpoint_of(warehouse, "late_weather_answers"), take_answers),
+        staging_flow(warehouse, trips, "late_weather_trips", then=update),
         every=every,
     )

@@ -8,11 +8,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from fareweather.session import temporary_settings
 from fareweather.sources.files import Folder
 from fareweather.sources.scratch import scratch_scope
 from fareweather.sources.warehouse import Warehouse
 
 _POLL_SECONDS = 1
+# State lies on disk rather than on the heap, and a batch uploads only what it changed.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class Flow(NamedTuple):
@@ -48,7 +56,8 @@ def run_flows(*flows: Flow, every: str | None = None) -> None:
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = flow.stream.writeStream.outputMode("update").trigger(**trigger)
-        return writer.foreachBatch(handle).start(checkpointLocation=flow.checkpoint.path)
+        with temporary_settings(flow.stream.sparkSession, _STATE_STORE):
+            return writer.foreachBatch(handle).start(checkpointLocation=flow.checkpoint.path)
 
     with ExitStack() as stack:
         running = []

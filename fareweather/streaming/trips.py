@@ -1,24 +1,27 @@
 """Keeping the raw and the cleaned trips current as the feed lands."""
 
 import logging
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from fareweather.functions.days import DayRange
 from fareweather.functions.trips import is_valid
 from fareweather.jobs.keys import TripKeys, apply_changes
+from fareweather.operators.joins import lookup_join
 from fareweather.plans.staging import (
+    TRIP_KEY,
     changed_records,
     latest_records,
     record_of,
     stage_trips,
     trip_records,
 )
-from fareweather.plans.trip_load import LOAD_WINDOW, new_trips, starts_in
+from fareweather.plans.trip_load import LOAD_WINDOW, as_raw_trips, starts_in
 from fareweather.sources.scratch import materialize
 from fareweather.sources.warehouse import Warehouse
-from fareweather.streaming.runner import Flow, checkpoint_of, run_flows
+from fareweather.streaming.memory import KeyMemory, Recollection, recollect
+from fareweather.streaming.runner import Flow, run_flows
 
 log = logging.getLogger(__name__)
 
@@ -29,25 +32,27 @@ def load_trips(
     """Append new trips to ``bronze_trips``, each row once; return the rows appended per batch.
 
     A key is new if the table did not hold it when the stream first began, so the rows appended are
-    those of one batch load, however the feed is cut. Each batch's number is published with its
-    rows, which is how a batch that comes again is recognised.
+    those of one batch load, however the feed is cut. Only the first batch reads those keys. Each
+    batch's number is published with its rows, which is how a batch that comes again is recognised.
     """
-    checkpoint = checkpoint_of(warehouse, "trip_load")
-    if not checkpoint.holds("origin.json"):
-        mark, version = f"stream-{uuid.uuid4()}", warehouse.existing("bronze_trips").version
-        checkpoint.create_json("origin.json", {"mark": mark, "version": version})
-    origin = checkpoint.read_json("origin.json")
-    known = warehouse.existing("bronze_trips").at(origin["version"]).read()
+    memory = KeyMemory(warehouse, "trip_load")
+    if not memory.checkpoint.holds("origin.json"):
+        origin = warehouse.existing("bronze_trips")
+        memory.inherit(origin.read())
+        memory.checkpoint.create_json("origin.json", {"version": origin.version})
     appended = {}
 
     def append(batch: DataFrame, batch_no: int) -> None:
+        rows, entries = recollect(batch)
         table = warehouse.existing("bronze_trips")
-        if batch_no > table.marks.get(origin["mark"], -1):
-            marks = {origin["mark"]: batch_no, table.name: origin["version"]}
-            appended[batch_no] = table.append(new_trips(batch, known, window), marks)
+        if batch_no > table.marks.get(memory.name, -1):
+            known = entries.where("inherited").select(*TRIP_KEY)
+            new = lookup_join(rows, known, TRIP_KEY, "left_anti")
+            appended[batch_no] = table.append(new, {memory.name: batch_no})
             log.info("batch %d appended %d trip row(s)", batch_no, appended[batch_no])
 
-    run_flows(Flow(feed, checkpoint, append), every=every)
+    offered = as_raw_trips(feed.where(starts_in(window)))
+    run_flows(Flow(memory.attach(offered), memory.checkpoint, append), every=every)
     return appended
 
 
@@ -55,40 +60,63 @@ def _latest_invalid(records: DataFrame) -> DataFrame:
     return latest_records(records.where(~is_valid()))
 
 
-def absorb_trips(warehouse: Warehouse, records: DataFrame) -> None:
-    """Merge trip records into ``stg_trips``, in any order and any number of times.
-
-    An invalid record may supersede a valid one that is yet to come, so invalid records are kept
-    in ``invalid_trips`` and go on competing. The two tables are all the state there is: a state
-    store would have to hold a second copy of every trip, for ever.
-    """
+def _take_over(warehouse: Warehouse, memory: KeyMemory) -> None:
+    """Learn the trips that another job has left in ``stg_trips``."""
     staged, invalid = warehouse.table("stg_trips"), warehouse.table("invalid_trips")
     if built_from := staged.marks.get("bronze_trips"):
         # A batch job wrote the table last, and those keep no invalid records.
         invalid.replace(_latest_invalid(warehouse.table("bronze_trips").at(built_from).read()))
+    if staged.current or invalid.current:
+        memory.inherit(staged.read().unionByName(invalid.read()))
+
 
+def _absorb(warehouse: Warehouse, batch: Recollection, stream: str, batch_no: int) -> None:
+    """Merge a batch of trip records into ``stg_trips``, in any order and any number of times.
+
+    An invalid record may supersede a valid one that is yet to come, so invalid records are kept
+    in ``invalid_trips`` and go on competing.
+    """
+    staged, invalid = warehouse.table("stg_trips"), warehouse.table("invalid_trips")
     # Version 0: the table no longer reflects the raw trips, and a batch update must rebuild it.
-    marks = {"bronze_trips": 0}
+    marks = {"bronze_trips": 0, stream: batch_no}
     if not staged.current and not invalid.current:
-        staged.replace(stage_trips(records), marks)
-        invalid.append(_latest_invalid(records))
+        staged.replace(stage_trips(batch.rows), marks)
+        invalid.append(_latest_invalid(batch.rows))
         return
 
-    keys = TripKeys(records)
-    stored = keys.fetch_from(staged.current).unionByName(keys.pick_from(invalid.read()))
-    changes = materialize(changed_records(stored, added=records))
+    if staged.marks.get(stream, batch_no) < batch_no:
+        keys = batch.returning_keys()
+        rivals = keys.pick_from(staged.read(keys.days).unionByName(invalid.read(keys.days)))
+    else:
+        # Just after a take-over or a stop, the tables may hold more than the memory tells.
+        keys = TripKeys(batch.rows)
+        rivals = keys.fetch_from(staged.current).unionByName(keys.fetch_from(invalid.current))
+    changes = materialize(changed_records(rivals, added=batch.rows))
     # In this order a stop in between is harmless: the repeated batch brings the invalid ones again.
     apply_changes(staged, changes, marks)
     invalid.append(record_of(changes, "after").where(~is_valid()))
 
 
+def staging_flow(
+    warehouse: Warehouse, trips: DataFrame, job: str, then: Callable[[], None] = lambda: None
+) -> Flow:
+    """The flow that keeps ``stg_trips`` current, and calls ``then`` after each batch.
+
+    A batch reads only the stored days on which its own keys were seen before.
+    """
+    memory = KeyMemory(warehouse, job)
+    if memory.name not in warehouse.table("stg_trips").marks:
+        _take_over(warehouse, memory)
+
+    def handle(batch: DataFrame, batch_no: int) -> None:
+        _absorb(warehouse, recollect(batch), memory.name, batch_no)
+        then()
+
+    return Flow(memory.attach(trip_records(trips)), memory.checkpoint, handle)
+
+
 def stage_feed(
     warehouse: Warehouse, feed: DataFrame, window: DayRange = LOAD_WINDOW, every: str | None = None
 ) -> None:
     """Keep ``stg_trips`` current straight from the feed, corrections and late rows included."""
-
-    def absorb(batch: DataFrame, _: int) -> None:
-        absorb_trips(warehouse, batch)
-
-    records = trip_records(feed.where(starts_in(window)))
-    run_flows(Flow(records, checkpoint_of(warehouse, "trip_staging"), absorb), every=every)
+    run_flows(staging_flow(warehouse, feed.where(starts_in(window)), "trip_staging"), every=every)

@@ -2,7 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, datetime, timedelta
 from functools import partial
 
 import pytest
@@ -15,6 +15,7 @@ from fareweather.streaming import marts, monitoring, trips, weather
 from tests.compare import assert_as_defined, assert_same_rows
 from tests.samples import CODES, answer, land, store, trip, write_tables
 from tests.stops import stopped_after_publishing, stopped_before_publishing
+from tests.work import measured_work
 
 
 @pytest.fixture
@@ -137,6 +138,47 @@ def test_a_stream_takes_over_from_a_batch_build(spark, warehouse, tmp_path):
     assert_same_rows(warehouse.read("stg_trips").select("unique_key"), zip(["kept", "new"]))
 
 
+def test_later_batches_remember_what_other_jobs_left(spark, warehouse, tmp_path):
+    def arrive(*records: dict) -> None:
+        land(tmp_path, "source_trips", records)
+        trips.stage_feed(warehouse, RawTables(spark, tmp_path).stream("source_trips"))
+
+    with stopped_before_publishing("stg_trips"):
+        arrive(trip("pending"))
+    built = [trip("undated", None), trip(None), trip("spoilt", "2023-07-03", trip_seconds=0)]
+    store(warehouse, bronze_trips=[*built, trip("pending")])
+    build_model(warehouse, "stg_trips")
+    arrive(trip("undated", "2023-07-02"))
+    arrive(trip("spoilt", "2023-07-02"), trip(None, "2023-07-04"))
+    assert_same_rows(
+        warehouse.read("stg_trips").selectExpr("unique_key", "day(trip_date)"),
+        [("pending", 1), ("undated", 2), (None, 4)],
+    )
+
+
+@pytest.mark.parametrize("job", [trips.load_trips, trips.stage_feed])
+def test_a_batch_costs_the_same_after_ten_times_the_history(spark, as_if_huge, tmp_path, job):
+    def work_of_one_batch(days: int) -> dict:
+        folder = tmp_path / str(days)
+        warehouse = Warehouse(spark, folder / "warehouse")
+        history = [
+            trip(f"{day}-{n}", datetime(2023, 6, 1) + timedelta(days=day), trip_seconds=n % 10)
+            for day in range(days)
+            for n in range(100)
+        ]
+        store(warehouse, bronze_trips=history)
+        land(folder, "source_trips", history)
+        feed = RawTables(spark, folder).stream("source_trips")
+        job(warehouse, feed)
+        land(folder, "source_trips", [trip(key, "2023-12-01") for key in ("0-1", "0-10", "new")])
+        with measured_work(spark) as work:
+            job(warehouse, feed)
+        return work
+
+    short, long = work_of_one_batch(2), work_of_one_batch(20)
+    assert all(0 < long[kind] <= 1.2 * short[kind] + 10 for kind in ("read", "shuffled"))
+
+
 def test_a_stream_with_an_interval_keeps_going_until_it_is_stopped(spark, warehouse, tmp_path):
     def await_version(version: int) -> None:
         deadline = time.monotonic() + 120
