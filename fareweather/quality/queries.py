@@ -28,9 +28,7 @@ def source_bronze_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
 
 def layer_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each day's raw trip rows end up."""
-    layers = open_layers(spark, data_dir)
-    trips, weather = layers.bronze("bronze_trips"), layers.bronze("bronze_weather")
-    return reconciliation.rows_through_layers(trips, weather)
+    return reconciliation.rows_through_layers(open_layers(spark, data_dir))
 
 
 def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Accounting for trips: between the feed and the raw table, and from layer to layer."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from fareweather.functions.digests import row_digest
 from fareweather.functions.trips import is_valid, trip_date
 from fareweather.operators.joins import lookup_join
 from fareweather.operators.merge import count_on_both_sides
+from fareweather.plans.layers import Layers, StoredLayers
 from fareweather.plans.marts import by_trip_date
 from fareweather.plans.staging import TRIP_KEY, latest_records
 from fareweather.plans.trip_load import LOAD_WINDOW, as_raw_trips, starts_in
@@ -46,31 +49,42 @@ def feed_disagreements(
     )
 
 
-def rows_through_layers(trips: DataFrame, weather: DataFrame) -> DataFrame:
-    """Per day: the raw trip rows, how many cleaning discards and why, and what the join makes."""
-    raw = trips.groupBy(trip_date().alias("trip_date")).agg(F.count("*").alias("raw"))
-    picked = (
-        latest_records(trips, columns=())
-        .groupBy("trip_date")
-        .agg(F.count("*").alias("picked"), F.count_if(is_valid()).alias("valid"))
-    )
-    weather_days = by_trip_date(weather).groupBy("trip_date")
-    reported = weather_days.agg(F.count("trip_date").alias("reported"))
-    counts = ("raw", "picked", "valid", "reported")
+def _rows_by_day(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy("trip_date").agg(F.count("*").alias(name))
+
+
+def rows_through_layers(layers: Layers) -> DataFrame:
+    """Per day: the raw trip rows, how many cleaning discards and why, and what the join makes.
+
+    In a warehouse, the staged and joined rows are counted in the stored tables. A stale or damaged
+    layer then shows as a day whose figures do not add up.
+    """
+    trips = layers.bronze("bronze_trips")
+    weather = by_trip_date(layers.bronze("bronze_weather")).dropna(subset="trip_date")
+    picked = latest_records(trips, columns=()).groupBy("trip_date")
+    tallies = [
+        _rows_by_day(trips.withColumn("trip_date", trip_date()), "raw"),
+        picked.agg(F.count("*").alias("picked"), F.count_if(is_valid()).alias("valid")),
+        _rows_by_day(weather, "reported"),
+    ]
+    if isinstance(layers, StoredLayers):
+        staged, joined = "staged", "joined"
+        tallies += [_rows_by_day(layers.trips(), staged), _rows_by_day(layers.joined(), joined)]
+    else:
+        staged, joined = "valid", "valid * greatest(reported, 1)"
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies)
     return (
-        raw.unionByName(picked, allowMissingColumns=True)
-        .unionByName(reported, allowMissingColumns=True)
-        .groupBy("trip_date")
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
-        .where("raw > 0")
+        together.groupBy("trip_date")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in together.columns[1:]))
+        .where(f"raw + {staged} + {joined} > 0")
         .selectExpr(
             "trip_date",
             "raw AS bronze_rows",
             "raw - picked AS superseded_rows",
             "picked - valid AS invalid_rows",
-            "valid AS staged_rows",
+            f"{staged} AS staged_rows",
             "reported AS weather_rows",
-            "valid * greatest(reported, 1) AS joined_rows",
+            f"{joined} AS joined_rows",
         )
     )
 
