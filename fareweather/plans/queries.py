@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareweather.plans import backfill, trip_load, weather_ingest
+from fareweather.plans import backfill, history, trip_load, weather_ingest
 from fareweather.plans.layers import open_layers
 from fareweather.plans.staging import latest_records
 from fareweather.sources.answers import daily_reports, judge_answers
@@ -54,3 +54,10 @@ def weather_gap_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_load_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a load after every release of the feed would append and miss."""
     return trip_load.loads_by_release(RawTables(spark, data_dir).read("source_trips"))
+
+
+def daily_figures_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's trips and weather as known at every release: why did a reported figure change?"""
+    raw = RawTables(spark, data_dir)
+    reports = daily_reports(judge_answers(raw.read("weather_payloads")))
+    return history.figures_as_known(raw.read("source_trips"), reports, raw.read("weather_codes"))

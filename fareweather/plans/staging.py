@@ -30,15 +30,20 @@ def trip_records(trips: DataFrame) -> DataFrame:
     return trips.selectExpr(*TRIP_KEY, *_PRECEDENCE)
 
 
+def precedence(columns: Collection[str] | None = None) -> list[str]:
+    """The columns by which records compete, as far as ``TRIP_CORE`` and ``columns`` need them."""
+    wanted = STG_TRIPS.names if columns is None else {*TRIP_CORE, *columns}
+    depth = max(index for index, name in enumerate(_PRECEDENCE) if name in wanted)
+    return _PRECEDENCE[: depth + 1]
+
+
 def latest_records(trips: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
     """The record that counts for each trip key, valid or not, with its ``trip_date``.
 
     Name the ``columns`` needed beyond ``TRIP_CORE`` to leave the rest unread and unshuffled.
     That is exact: records that tie up to the last needed column agree on all needed ones.
     """
-    wanted = STG_TRIPS.names if columns is None else {*TRIP_CORE, *columns}
-    depth = max(index for index, name in enumerate(_PRECEDENCE) if name in wanted)
-    order = _PRECEDENCE[: depth + 1]
+    order = precedence(columns)
     records = trips.selectExpr(*(name for name in STG_TRIPS.names if name in TRIP_KEY + order))
     return latest_per_key(records, TRIP_KEY, order).withColumn("trip_date", trip_date())
 
