@@ -1,8 +1,63 @@
-"""Telling an operator which stored data is no longer needed. No job deletes published data."""
+"""Keeping the stored tables tidy. No job deletes published data."""
+
+import logging
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fareweather.sources.files import Folder
+from fareweather.sources.literals import literal_table
+from fareweather.sources.tables import Filing, Snapshot, Table
 from fareweather.sources.warehouse import LAYER_OF, Warehouse
 
+log = logging.getLogger(__name__)
+
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+
+
+def files_by_day(stored: Snapshot) -> DataFrame:
+    """Per ``trip_date``: the number of data ``files`` and their ``bytes``. No file is opened."""
+    spark, by_day = stored.table.spark, stored - stored.flat
+    if not by_day:
+        return literal_table(spark, [], "trip_date date, files bigint, bytes bigint")
+    reader = spark.read.format("binaryFile").option("basePath", f"{stored.table.path}/data")
+    days = reader.load(by_day.paths).groupBy(F.col("trip_date").cast("date").alias("trip_date"))
+    return days.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+
+
+def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
+    """Merge the files of each day that has more than its size calls for; return how many days.
+
+    Other days keep their files. The rewritten days appear in one step and no row changes, so a
+    stopped run has done nothing and a repeated one finds nothing to do. Rows that are not stored by
+    day yet are filed by day first.
+    """
+    if not table.layout.by_day or target_bytes < 1:
+        raise ValueError("compaction needs a table stored by day and a positive file size")
+    if table.current.flat:
+        table.replace_days(table.at(0).read(), ())
+    # One row per day, however large the table.
+    allowances = {
+        day: allowed
+        for day, files, size in files_by_day(table.current).collect()
+        if files > (allowed := math.ceil(size / target_bytes))
+    }
+    if allowances:
+        plan = literal_table(table.spark, allowances.items(), "_day date, _files bigint")
+        same_day = F.to_date(table.layout.day_column).eqNullSafe(F.col("_day"))
+        # Dealing by position, not by content, also splits a day that is full of equal rows.
+        file_no = F.col("_position") % F.col("_files")
+        dealt = (
+            table.read(allowances)
+            .withColumn("_position", F.monotonically_increasing_id())
+            .join(F.broadcast(plan), same_day)
+            .repartition("_day", file_no)
+        )
+        table.replace_days(dealt, allowances, filing=Filing.ALREADY_BY_DAY)
+    log.info("compacted %d day(s) of %s", len(allowances), table.name)
+    return len(allowances)
+
 
 def superseded_folders(warehouse: Warehouse) -> list[str]:
     """The folders that only old versions use, and that no job has yet to catch up from.

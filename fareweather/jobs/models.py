@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareweather.jobs.setup import load_codes
+from fareweather.plans.companies import company_names
 from fareweather.plans.marts import daily_mart, join_weather
 from fareweather.plans.staging import stage_trips, stage_weather
+from fareweather.sources.scratch import scratch_scope
 from fareweather.sources.tables import Filing, Table, versions_of
 from fareweather.sources.warehouse import LAYER_OF, Warehouse
 
@@ -86,6 +88,13 @@ def build_models(
     return built
 
 
+@scratch_scope()
+def build_company_names(warehouse: Warehouse, trips: DataFrame | None = None) -> int:
+    """Replace the company lookup, from cleaned ``trips`` or the stored ones; return its rows."""
+    trips = warehouse.read("stg_trips") if trips is None else trips
+    return warehouse.table("company_names").replace(company_names(trips))
+
+
 def summarize_models(warehouse: Warehouse) -> DataFrame:
     """One row per stored model: its layer, its rows and the days that they span."""
 

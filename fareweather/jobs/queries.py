@@ -4,18 +4,21 @@ The warehouse starts from the raw tables in ``data_dir``, which are never change
 the application ends.
 """
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareweather.functions.trips import trip_date
-from fareweather.jobs import incremental, models, setup, trips, weather
+from fareweather.jobs import housekeeping, incremental, models, setup, trips, weather
 from fareweather.jobs.refresh import refresh
+from fareweather.operators.joins import equi_join
 from fareweather.operators.merge import count_on_both_sides
 from fareweather.plans.layers import DerivedLayers
 from fareweather.reports.revisions import category_moves
 from fareweather.sources.raw import RawTables
+from fareweather.sources.scratch import scratch_folder
 from fareweather.sources.warehouse import scratch_warehouse
 
 _WEATHER = ("bronze_weather", "weather_codes")
@@ -200,3 +203,63 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     payloads, feed = raw.read("weather_payloads"), raw.read("source_trips")
     refresh(warehouse, payloads, feed, raw.read("weather_codes"))
     return warehouse.read("agg_trip_duration_by_weather")
+
+
+def _as_a_reader_sees(spark: SparkSession, view: str) -> DataFrame:
+    rows = spark.table(view)
+    day = F.col("trip_date") if "trip_date" in rows.columns else trip_date()
+    trips_in_row = F.col("trip_count") if "trip_count" in rows.columns else F.lit(1)
+    name = F.lit(view.rpartition(".")[2])
+    return rows.groupBy(name.alias("object_name"), day.alias("trip_date")).agg(
+        F.count("*").alias("row_count"),
+        F.sum(trips_in_row).alias("trip_count"),
+        F.lit(len(rows.columns)).alias("column_count"),
+        F.lit("payment_type" in rows.columns).alias("has_payment_type"),
+    )
+
+
+def warehouse_catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What new sessions read per day under the published names, before and after a trip load."""
+    raw = RawTables(spark, data_dir)
+    warehouse = scratch_warehouse(raw, "bronze_trips", *_WEATHER)
+    models.build_models(warehouse)
+    views = setup.publish_views(warehouse, f"trial_{uuid.uuid4().hex}")
+    readings = scratch_folder(spark)
+
+    def read_by_name(phase: str) -> None:
+        reader = spark.newSession()
+        seen = reduce(DataFrame.union, (_as_a_reader_sees(reader, view) for view in views))
+        seen.select(F.lit(phase).alias("phase"), "*").write.mode("append").parquet(readings)
+
+    read_by_name("before")
+    trips.load_trips(warehouse.table("bronze_trips"), raw.read("source_trips"))
+    incremental.update_models(warehouse)
+    read_by_name("after")
+    return spark.read.parquet(readings)
+
+
+def trips_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load trips and compact the table; per day its rows, and its files before and after."""
+    raw = RawTables(spark, data_dir)
+    table = scratch_warehouse(raw).table("bronze_trips")
+    table.replace(raw.read("bronze_trips"))
+    trips.load_trips(table, raw.read("source_trips"))
+    before = housekeeping.files_by_day(table.current)
+    housekeeping.compact(table)
+    after = housekeeping.files_by_day(table.current)
+    days = table.read().groupBy(trip_date().alias("trip_date"))
+    counts = F.count("*").alias("row_count"), F.count_distinct("unique_key").alias("key_count")
+    figures = (
+        days.agg(*counts),
+        before.selectExpr("trip_date", "bytes AS bytes_before", "files AS files_before"),
+        after.selectExpr("trip_date", "files AS files_after"),
+    )
+    return reduce(lambda a, b: equi_join(a, b, ["trip_date"], "inner", nulls_match=True), figures)
+
+
+def company_name_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored lookup from each spelling of a company to its standard name."""
+    raw = RawTables(spark, data_dir)
+    warehouse = scratch_warehouse(raw)
+    models.build_company_names(warehouse, DerivedLayers(raw).trips("company"))
+    return warehouse.read("company_names")

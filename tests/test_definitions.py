@@ -20,10 +20,13 @@ DEFINED_AS = {name: name for name in QUERIES if has_definition(name)} | {
     "stream_daily_aggregate": "agg_trip_duration_by_weather",
 }
 
-REPORTS = [name for name in DEFINED_AS if hasattr(reports, name) or name.startswith("data_tests")]
+REPORTS = [
+    name for name in DEFINED_AS if hasattr(reports, name) or name.startswith(("data_", "layer_"))
+]
 
 # The queries that take another path once a lookup outgrows its broadcast or a key gets hot.
 SIZE_DEPENDENT = (
+    "daily_figures_point_in_time",
     "duplicate_key_conflicts",
     "marts_incremental_refresh",
     "route_duration_outliers",
