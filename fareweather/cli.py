@@ -129,7 +129,31 @@ class Commands:
 
     def refresh(self):
         """Run the weather backfill, the daily weather, the trip load, the models and the tests."""
-        return refresh(self._warehouse, self._answers, self._input("source_trips"))
+        options = self.options
+        return refresh(
+            self._warehouse,
+            self._answers,
+            self._input("source_trips"),
+            read_codes_csv(self.spark, options.csv) if options.csv else None,
+            DayRange(
+                options.weather_start_date or options.start_date or BACKFILL_RANGE.first,
+                options.weather_end_date or options.end_date or BACKFILL_RANGE.last,
+            ),
+            DayRange(options.start_date or LOAD_WINDOW.first, options.end_date or LOAD_WINDOW.last),
+        )
+
+    def publish(self):
+        """Publish both marts and the secure view in a catalog database, and keep them current."""
+        return {"views": setup.publish_views(self._warehouse, self.options.database)}
+
+    def compact(self):
+        """Merge the small files of a table that is stored by day."""
+        table = self._warehouse.existing(self.options.table)
+        return {"days": housekeeping.compact(table, self.options.target_bytes)}
+
+    def company_names(self):
+        """Rebuild the lookup that unites the spellings of each company's name."""
+        return {"rows": models.build_company_names(self._warehouse)}
 
     def list_superseded(self):
         """List the data folders that no table needs any more. Nothing is removed."""
@@ -148,7 +172,7 @@ class Commands:
 
     def sql(self):
         """Run Spark SQL over the warehouse's tables and the secure view."""
-        setup.register_views(self._warehouse)
+        setup.register_views(self._warehouse, self.options.raw_trips)
         self._deliver(self.spark.sql(self.options.statement))
 
     def _deliver(self, result: DataFrame) -> None:
@@ -188,12 +212,14 @@ def _parser() -> argparse.ArgumentParser:
     run_date = day("--run-date", default=datetime.now(UTC).date())
     chunk_days = option("--chunk-days", type=int, default=CHUNK_DAYS, help="default %(default)s")
     by_day = option("--by-day", action="store_true", help="a folder per day, ready for update")
+    codes = option("--csv", help="a code lookup: weather_code,description,category")
+    raw_trips = option("--raw-trips", action="store_true", help="also offer bronze_trips in full")
     delivery = (
         option("--output", help="write the result as Parquet to this new folder"),
         option("--rows", type=int, default=50, help="rows to show without --output"),
     )
     add(Commands.setup, warehouse, option("--inputs", help="folder of raw tables to start from"))
-    add(Commands.load_codes, warehouse, option("--csv", help="weather_code,description,category"))
+    add(Commands.load_codes, warehouse, codes)
     add(Commands.ingest_weather, *ingest, json_files, run_date)
     add(Commands.backfill_weather, *ingest, json_files, *days(BACKFILL_RANGE), chunk_days)
     add(Commands.merge_weather, *ingest)
@@ -204,7 +230,25 @@ def _parser() -> argparse.ArgumentParser:
     add(Commands.build, warehouse, by_day)
     add(Commands.update, warehouse)
     add(Commands.test, warehouse)
-    add(Commands.refresh, warehouse, inputs, json_files)
+    add(
+        Commands.refresh,
+        warehouse,
+        inputs,
+        json_files,
+        codes,
+        day("--start-date", help=f"first day of trips and weather; for trips {LOAD_WINDOW.first}"),
+        day("--end-date", help=f"last day of trips and weather; default {LOAD_WINDOW.last}"),
+        day("--weather-start-date", help=f"default --start-date, or else {BACKFILL_RANGE.first}"),
+        day("--weather-end-date", help=f"default --end-date, or else {BACKFILL_RANGE.last}"),
+    )
+    add(Commands.publish, warehouse, option("--database", required=True, help="created if new"))
+    add(
+        Commands.compact,
+        warehouse,
+        option("--table", default="bronze_trips", help="default %(default)s"),
+        option("--target-bytes", type=int, default=housekeeping.TARGET_FILE_BYTES),
+    )
+    add(Commands.company_names, warehouse)
     add(Commands.list_superseded, warehouse)
     add(
         Commands.stream,
@@ -220,10 +264,18 @@ def _parser() -> argparse.ArgumentParser:
         option("--data", required=True, help="a warehouse or a folder of input tables"),
         *delivery,
     )
-    add(Commands.sql, option("statement"), warehouse, *delivery)
+    add(Commands.sql, option("statement"), warehouse, raw_trips, *delivery)
     return parser
 
 
+def _described(report: Any) -> Any:
+    """A report as plain values, with the status of each stage that has one."""
+    if not dataclasses.is_dataclass(report):
+        return str(report)
+    status = {"status": report.status} if hasattr(report, "status") else {}
+    return status | vars(report)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one subcommand. The exit status is 1 if the job or a data test failed."""
     options = _parser().parse_args(arguments)
@@ -232,7 +284,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     report = options.run(Commands(get_session(), options))
     if report is None:
         return 0
-    fields = dataclasses.asdict(report) if dataclasses.is_dataclass(report) else report
+    fields = _described(report) if dataclasses.is_dataclass(report) else report
     status = getattr(report, "status", "ok")
-    print(json.dumps({"status": status, **fields}, default=str))
+    print(json.dumps({"status": status, **fields}, default=_described))
     return int(status in ("failed", "tests_failed"))

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from fareweather.functions.days import DayRange
-from fareweather.jobs.models import build_models
+from fareweather.jobs.incremental import update_models
 from fareweather.jobs.setup import load_codes
 from fareweather.jobs.trips import load_trips
 from fareweather.jobs.weather import BackfillReport, IngestReport, backfill, replay_daily
@@ -23,11 +23,13 @@ class RefreshReport:
     backfill: BackfillReport
     daily: IngestReport
     trips_appended: int
-    model_rows: dict[str, int]
+    models_updated: list[str]
     tests: Verdict
 
     @property
     def status(self) -> str:
+        if "failed" in (self.backfill.status, self.daily.status):
+            return "failed"
         return "tests_failed" if self.tests.failures else "ok"
 
 
@@ -41,8 +43,9 @@ def refresh(
 ) -> RefreshReport:
     """Run the weather backfill, the daily weather, the trip load, the models and the data tests.
 
-    Without ``codes`` the stored lookup stays. Failing tests are reported and remove no rows. After
-    a stop at any stage, run it again: the models come out the same.
+    Without ``codes`` the stored lookup stays. The first run builds the models by day, and later
+    ones rewrite only the days that changed. Failed weather and failing tests are reported, and
+    hold up no other stage. After a stop at any stage, run it again: the models come out the same.
     """
     if codes is not None:
         load_codes(warehouse, codes)
@@ -50,6 +53,6 @@ def refresh(
         backfill=backfill(warehouse, payloads, weather_days),
         daily=replay_daily(warehouse, payloads),
         trips_appended=load_trips(warehouse.existing("bronze_trips"), feed, trip_days),
-        model_rows=build_models(warehouse),
+        models_updated=update_models(warehouse),
         tests=run_data_tests(StoredLayers(warehouse)),
     )

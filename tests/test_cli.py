@@ -44,6 +44,9 @@ def test_the_jobs_one_by_one_lead_to_a_chart(spark, warehouse, tmp_path, run, ca
     assert run("update")["updated"] == []
     assert run("quarantine-trips")["rows"] == 0
     assert run("test")["status"] == "passed"
+    assert run("compact")["days"] == 0
+    assert run("company-names")["rows"] == 1
+    assert "cabs.secure_trips_view" in run("publish --database cabs")["views"]
     assert len(run("list-superseded")["folders"]) == 2
 
     output = str(tmp_path / "chart")
@@ -62,6 +65,27 @@ def test_failures_show_in_the_exit_status(run):
     assert refreshed["tests"]["failures"]["stg_trips.unique_key.not_null"] == 1
 
 
+def test_a_refresh_loads_the_period_asked_for_and_fails_with_its_weather(warehouse, run, tmp_path):
+    inputs = write_tables(
+        tmp_path / "next_year",
+        source_trips=[trip("leap", "2024-02-29"), trip("before")],
+        weather_payloads=[answer(1, "2024-02-29", job="backfill", http_status=500)],
+    )
+    codes = tmp_path / "codes.csv"
+    codes.write_text("weather_code,description,category\n1,Sun,Fair\n")
+    period = "--start-date 2024-01-01 --end-date 2024-12-31"
+    report = run(f"refresh --inputs {inputs} {period} --csv {codes}", exit_status=1)
+    stages = [report, report["backfill"], report["daily"], report["tests"]]
+    assert [stage["status"] for stage in stages] == ["failed", "failed", "no_data", "passed"]
+    assert_same_rows(warehouse.read("stg_trips").select("unique_key"), [("leap",)])
+    assert warehouse.read("weather_codes").count() == 1
+
+    quiet = warehouse.table("trip_weather_joined").current.folders
+    assert run("load-trips --inputs INPUTS")["rows"] == 2
+    assert "trip_weather_joined" in run("update")["updated"]
+    assert quiet < warehouse.table("trip_weather_joined").current.folders
+
+
 def test_another_table_and_a_stream(warehouse, run):
     assert run("merge-corrections --inputs INPUTS --table trial")["inserted_keys"] == 2
     assert warehouse.table("trial", like="bronze_trips").read().count() == 2

@@ -6,8 +6,9 @@ import pytest
 
 from fareweather.jobs import trips
 from fareweather.jobs.incremental import update_models
-from fareweather.jobs.models import MODELS, ModelBuildError, build_models
+from fareweather.jobs.models import MODELS, ModelBuildError, build_model, build_models
 from fareweather.jobs.refresh import refresh
+from fareweather.quality.queries import layer_row_reconciliation
 from fareweather.sources.raw import RawTables
 from fareweather.sources.warehouse import scratch_warehouse
 from tests.compare import assert_as_defined, assert_same_rows
@@ -78,6 +79,14 @@ def test_an_update_follows_revised_weather_and_wording(built):
     _assert_as_if_rebuilt(built)
 
 
+def test_the_reconciliation_shows_a_stale_layer(spark, built):
+    store(built, bronze_trips=[trip("quiet", "2023-09-09"), trip("late", "2023-09-09")])
+    build_model(built, "stg_trips")
+    days = {row[0]: row[1:] for row in layer_row_reconciliation(spark, built.root).collect()}
+    assert days[QUIET_DAY] == (2, 0, 0, 2, 1, 1)
+    assert days[date(2023, 8, 2)] == (0, 0, 0, 0, 0, 1)
+
+
 def test_a_stopped_update_is_completed_by_the_next(spark, built):
     stages = ("stg_trips", "trip_weather_joined", "agg_trip_duration_by_weather")
     for day, name in enumerate(stages):
@@ -109,6 +118,7 @@ def test_a_refresh_can_be_restarted_after_a_stop_at_any_stage(spark, odd_dir):
 
     mart = warehouse.read("agg_trip_duration_by_weather")
     assert_as_defined(mart, odd_dir, "end_to_end_refresh")
-    assert sum(row.trip_count for row in mart.collect()) == report.model_rows["trip_weather_joined"]
+    joined_rows = warehouse.read("trip_weather_joined").count()
+    assert sum(row.trip_count for row in mart.collect()) == joined_rows
     assert report.status == "tests_failed"
     assert "bronze_weather.weather_date.unique" in report.tests.failures
