@@ -34,16 +34,22 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
+def _given_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {size}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def usual_dir() -> str:
     """Tables with the usual share of dirt."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """Tables with enough trips for a model to show what it can learn."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
