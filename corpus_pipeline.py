@@ -37,7 +37,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of ``benchmark``.
 
-    Each row is judged by its own text, also if its id is null or repeated; null and empty ones stay.
+    Each row is judged by its own text, whatever its id. Null and empty texts stay.
     """
     return drop_contaminated(docs.select(DOCUMENT_COLUMNS), read_table(spark, sf_dir, "benchmark"))
 
@@ -71,9 +71,10 @@ STAGES = [
 @keeps_only_result
 def _after(spark: SparkSession, sf_dir: str, stages: int) -> DataFrame:
     """The stored result of the first stages. Its input is given back once it is written."""
-    docs = _after(spark, sf_dir, stages - 1) if stages > 1 else read_table(spark, sf_dir, "documents")
     _, stage = STAGES[stages - 1]
-    return stage(spark, docs, sf_dir)
+    if stages == 1:
+        return stage(spark, read_table(spark, sf_dir, "documents"), sf_dir)
+    return stage(spark, _after(spark, sf_dir, stages - 1), sf_dir)
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
