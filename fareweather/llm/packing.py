@@ -15,13 +15,21 @@ from functools import partial
 from typing import Self
 
 import numpy as np
-import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareweather.llm.corpus import text_hash, texts
-from fareweather.llm.tasks import Batches, Columns, by_bytes, by_runs, map_batches, run_starts
+from fareweather.llm.tasks import (
+    Batches,
+    Columns,
+    binary_array,
+    by_bytes,
+    by_runs,
+    byte_buffer,
+    map_batches,
+    run_starts,
+)
 from fareweather.llm.tokenizer import share_tokenizer, word_encoder
 from fareweather.sources.scratch import materialize
 
@@ -30,9 +38,11 @@ END_ID = 1
 MAX_QUEUES = 128
 # Credit is counted in whole numbers of this fraction of a token, so that all tasks agree on it.
 _CREDIT_PER_TOKEN = 1 << 16
+_BYTES_PER_ENCODING = 6 << 20
 
 _ENCODED = (
-    "doc_id bigint, source string, queue int, part int, before bigint, doc_tokens bigint, ids binary"
+    "doc_id bigint, source string, queue int, part int, before bigint, doc_tokens bigint, "
+    "ids binary"
 )
 _PIECES = (
     "doc_id bigint, source string, doc_tokens bigint, start bigint, length bigint, "
@@ -80,13 +90,20 @@ class RoundRobin:
 def _encode(batches: Batches, tokenizer: Broadcast, end_id: int) -> Iterator[Columns]:
     """Encode a sorted partition. ``before`` counts the partition's earlier tokens."""
     encoder = word_encoder(tokenizer.value)
-    end, part, done = encoder.pack([end_id]), TaskContext.get().partitionId(), 0
-    for batch in by_bytes(batches, "text"):
-        ids = [b"".join(encoder.encode_words(text)[1]) + end for text in batch["text"].to_pylist()]
-        sizes = np.array([len(packed) for packed in ids]) // encoder.id_bytes
-        before = done + np.cumsum(sizes) - sizes
-        done += sizes.sum()
-        yield *batch.select(["doc_id", "source", "queue"]), [part] * len(ids), before, sizes, ids
+    part, done = TaskContext.get().partitionId(), 0
+    for batch in by_bytes(batches, "text", _BYTES_PER_ENCODING):
+        encoded = encoder.encode(batch["text"])
+        bounds = encoded.word_bounds[encoded.text_bounds]
+        ids = np.insert(encoded.ids, bounds[1:], end_id)
+        bounds += np.arange(len(bounds))
+        yield (
+            *batch.select(["doc_id", "source", "queue"]),
+            [part] * batch.num_rows,
+            done + bounds[:-1],
+            np.diff(bounds),
+            binary_array(ids, bounds * ids.itemsize),
+        )
+        done += len(ids)
 
 
 def _cut(batches: Batches, schedule: RoundRobin, shifts: dict, window: int) -> Iterator[Columns]:
@@ -104,15 +121,14 @@ def _cut(batches: Batches, schedule: RoundRobin, shifts: dict, window: int) -> I
             doc = np.searchsorted(firsts, starts, "right") - 1
             bounds = np.append(starts, len(tokens))
 
-            packed = b"".join(docs["ids"].to_pylist())
-            ids = np.frombuffer(packed, f"u{len(packed) // len(tokens)}").astype("<u4")
-            buffers = [None, pa.py_buffer(4 * bounds.astype(np.int32)), pa.py_buffer(ids)]
+            packed, _ = byte_buffer(docs["ids"])
+            ids = packed.view(f"u{len(packed) // len(tokens)}").astype("<u4")
             yield (
                 *docs.select(["doc_id", "source", "doc_tokens"]).take(doc),
                 starts - firsts[doc],
                 np.diff(bounds),
                 *np.divmod(places[starts], window),
-                pa.Array.from_buffers(pa.binary(), len(starts), buffers),
+                binary_array(ids, bounds * ids.itemsize),
             )
 
 

@@ -1,6 +1,7 @@
 """Running NumPy and Arrow code inside Spark's tasks, on portions of bounded size."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -33,7 +34,7 @@ def _supply_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in _PACKAGE.rglob("*.py"):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    folder, name = Folder(spark, scratch_folder(spark, scoped=False)), f"{_PACKAGE.name}-code.zip"
+    folder, name = Folder(spark, scratch_folder(spark, scoped=False)), f"{uuid.uuid4()}.zip"
     folder.create(name, content.getvalue())
     spark.sparkContext.addPyFile(f"{folder.path}/{name}")
     _supplied.add(spark.sparkContext)
@@ -103,3 +104,17 @@ def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Repeat each position ``counts`` times; return the positions and the copies' numbers."""
     position = np.repeat(np.arange(len(counts)), counts)
     return position, np.arange(len(position)) - (np.cumsum(counts) - counts)[position]
+
+
+def byte_buffer(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a text or binary array, and the bounds of its values in them."""
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The reverse of ``byte_buffer``. The data is not copied."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)

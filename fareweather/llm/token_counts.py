@@ -7,19 +7,22 @@ sums above them. The root is the document's token count.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import zip_longest
+from itertools import pairwise, repeat, zip_longest
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareweather.llm.corpus import texts
 from fareweather.llm.tasks import Batches, Columns, by_bytes, map_batches
-from fareweather.llm.tokenizer import WordEncoder, share_tokenizer, word_encoder
+from fareweather.llm.tokenizer import Encoded, WordEncoder, share_tokenizer, word_encoder
 from fareweather.sources.scratch import materialize
 
 LEAF_WORDS = 16
@@ -27,10 +30,11 @@ TREES = (
     "doc_id bigint, text string, char_sums array<int>, token_sums array<int>, "
     "n_tokens bigint, first_tokens bigint, n_edits bigint, reencoded_chars bigint"
 )
+_TREE_COLUMNS = [field.split()[0] for field in TREES.split(", ")]
 EDITS = "array<struct<start: bigint, length: bigint, replacement: string>>"
 
 # The characters and the tokens of a leaf.
-type Leaf = tuple[int, int]
+type Leaf = Sequence[int]
 
 
 @dataclass
@@ -80,38 +84,44 @@ class SegmentTree:
                 self._add_up(node)
 
 
-def _leaves(text: str, encoder: WordEncoder, places: int = 1) -> list[Leaf]:
-    """Encode a text into as many leaves as it has ``places``, unless they would grow too long."""
-    words, ids = encoder.encode_words(text)
-    size = math.ceil(len(words) / places)
-    if size > 2 * LEAF_WORDS:
-        size = LEAF_WORDS
-    return [
-        (
-            len(" ".join(words[at : at + size])) + (at > 0),
-            len(b"".join(ids[at : at + size])) // encoder.id_bytes,
-        )
-        for at in range(0, len(words), size)
-    ]
+def _leaves(encoded: Encoded, places: Iterable[int]) -> Iterator[list[Leaf]]:
+    """Cut each text into as many leaves as it has ``places``, unless they would grow too long."""
+    chars = np.cumulative_sum(pc.utf8_length(encoded.words).to_numpy(), include_initial=True)
+    sums = np.column_stack([chars, encoded.word_bounds])
+    for (first, end), room in zip(pairwise(encoded.text_bounds.tolist()), places):
+        size = math.ceil((end - first) / room)
+        edges = sums[[*range(first, end, size if 0 < size <= 2 * LEAF_WORDS else LEAF_WORDS), end]]
+        yield (edges[1:] - edges[:-1]).tolist()
 
 
-def _edit(text: str, tree: SegmentTree, edit: dict, encoder: WordEncoder) -> tuple[str, int]:
-    """Update the tree; return the new text and the number of characters encoded."""
+def _edit(row: dict, edit: dict) -> tuple[str, int, int]:
+    """Change the row's text. Return the new text of the leaves touched, their first and last."""
+    text, tree = row["text"], row["tree"]
     start = min(max(edit["start"], 0), len(text))
     end = min(start + max(edit["length"] or 0, 0), len(text))
     replacement = edit["replacement"] or ""
     # A cut between leaves rests on the characters next to it, so both must be untouched.
     first, low = tree.locate(max(start - 1, 0))
     last, last_start = tree.locate(end)
-    region = text[low:start] + replacement + text[end : last_start + tree.chars[last]]
-    tree.replace(first, last, _leaves(region, encoder, last - first + 1))
-    return text[:start] + replacement + text[end:], len(region)
+    row["text"] = text[:start] + replacement + text[end:]
+    return text[low:start] + replacement + text[end : last_start + tree.chars[last]], first, last
+
+
+def _edit_each(edits: Sequence[tuple[dict, dict]], encoder: WordEncoder) -> None:
+    """Make one edit in each of several rows, and encode all their regions in one call."""
+    regions = [_edit(row, edit) for row, edit in edits]
+    encoded = encoder.encode(pa.array([text for text, _, _ in regions], pa.string()))
+    leaves = _leaves(encoded, (last - first + 1 for _, first, last in regions))
+    for (row, _), (text, first, last), new in zip(edits, regions, leaves, strict=True):
+        row["tree"].replace(first, last, new)
+        row["n_edits"] += 1
+        row["reencoded_chars"] += len(text)
 
 
 def _build(batches: Batches, tokenizer: Broadcast) -> Iterator[Columns]:
     encoder = word_encoder(tokenizer.value)
     for batch in by_bytes(batches, "text"):
-        trees = [SegmentTree.over(_leaves(text, encoder)) for text in batch["text"].to_pylist()]
+        trees = list(map(SegmentTree.over, _leaves(encoder.encode(batch["text"]), repeat(1))))
         chars, tokens = [tree.chars for tree in trees], [tree.tokens for tree in trees]
         counts, none = [sums[1] for sums in tokens], [0] * len(trees)
         yield batch["doc_id"], batch["text"], chars, tokens, counts, counts, none, none
@@ -122,14 +132,14 @@ def _apply(batches: Batches, tokenizer: Broadcast) -> Iterator[Columns]:
     for batch in by_bytes(batches, "text"):
         rows = batch.to_pylist()
         for row in rows:
-            tree = SegmentTree(row["char_sums"], row["token_sums"])
-            for edit in row.pop("edits") or ():
-                if edit and edit["start"] is not None:
-                    row["text"], encoded = _edit(row["text"], tree, edit, encoder)
-                    row["n_edits"] += 1
-                    row["reencoded_chars"] += encoded
+            row["tree"] = SegmentTree(row["char_sums"], row["token_sums"])
+        for edits in zip_longest(*(row["edits"] or () for row in rows)):
+            due = zip(rows, edits, strict=True)
+            _edit_each([(row, e) for row, e in due if e and e["start"] is not None], encoder)
+        for row in rows:
+            tree = row["tree"]
             row.update(char_sums=tree.chars, token_sums=tree.tokens, n_tokens=tree.tokens[1])
-        yield list(zip(*(row.values() for row in rows), strict=True))
+        yield [[row[name] for row in rows] for name in _TREE_COLUMNS]
 
 
 def token_trees(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -153,12 +163,13 @@ def apply_edits(trees: DataFrame, edits: Column, tokenizer_path: str | None = No
     replacement as empty; a null array, edit or start changes nothing.
     """
     tokenizer = share_tokenizer(trees.sparkSession, tokenizer_path)
-    columns = [field.split()[0] for field in TREES.split(", ")]
-    rows = trees.select(*columns, edits.cast(EDITS).alias("edits"))
+    rows = trees.select(*_TREE_COLUMNS, edits.cast(EDITS).alias("edits"))
     return map_batches(rows, partial(_apply, tokenizer=tokenizer), TREES)
 
 
-def apply_edit_log(trees: DataFrame, log: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+def apply_edit_log(
+    trees: DataFrame, log: DataFrame, tokenizer_path: str | None = None
+) -> DataFrame:
     """``apply_edits`` for a table ``(doc_id, edit_no, start, length, replacement)``.
 
     A document's edits apply by ``edit_no``, null first and ties by the other columns, to every

@@ -1,27 +1,34 @@
 """A byte-level BPE tokenizer that encodes each distinct word once.
 
 Such a tokenizer splits a text into pre-tokens and merges only inside them. A pre-token always ends
-before a space that follows a visible character. So a text may be cut at those places and its
-pieces encoded apart, with exactly the ids of the whole.
+where white space follows a visible character, and where a closing mark follows a letter. So a text
+may be cut at those places into words that are encoded apart, with exactly the ids of the whole.
+Whether there is a cut depends on the two characters next to it and on nothing else.
 """
 
 import json
 import os
-import re
 from array import array
 from functools import lru_cache
 from pathlib import Path
+from string import ascii_letters
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from fareweather.llm.tasks import binary_array, byte_buffer
+
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-_CUT = re.compile(r" (?<=\S )")
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 1_000_000
 _LONGEST_CACHED = 40
-_CLOSING_MARKS = ".,;:!?"
+_SPACES, _CLOSING_MARKS = b" \n", b".,;:!?"
+# In UTF-8, all white space beyond ASCII has one of these as its last byte but one.
+_IN_WIDE_SPACES = b"\x80\x81\x9a\xc2"
 # Byte-level vocabularies write the bytes that are invisible in Latin-1 as letters from U+0100 on.
 _INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _STAND_INS = [0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte for byte in range(256)]
@@ -32,58 +39,87 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text("utf-8")
     parts = json.loads(definition)
     splitter = parts["pre_tokenizer"] or {}
+    special = "".join(added["content"] for added in parts["added_tokens"])
     if (
         splitter.get("type") != "ByteLevel"
         or splitter["add_prefix_space"]
         or not splitter.get("use_regex", True)
         or any(parts[step] for step in ("normalizer", "truncation", "padding"))
-        or any(" " in added["content"] or added["rstrip"] for added in parts["added_tokens"])
+        or any(added["lstrip"] or added["rstrip"] for added in parts["added_tokens"])
+        or not set(special.encode()).isdisjoint(_SPACES + _CLOSING_MARKS)
     ):
         raise ValueError("only plain byte-level tokenizers can encode a text word by word")
     return spark.sparkContext.broadcast(definition)
 
 
+def _among(data: np.ndarray, members: bytes | range) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))[data]
+
+
+def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    places = np.flatnonzero(_among(data, _SPACES + _CLOSING_MARKS))
+    last, second_last = (data.take(places - back, mode="clip") for back in (1, 2))
+    wide_and_visible = (last >= 0x80) & ~_among(second_last, _IN_WIDE_SPACES)
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[places] = np.where(
+        _among(data[places], _SPACES),
+        _among(last, range(0x21, 0x7F)) | wide_and_visible,
+        _among(last, ascii_letters.encode()),
+    )
+    cuts[text_bounds] = True
+    return np.flatnonzero(cuts)
+
+
+class Encoded(NamedTuple):
+    """The ``words`` of several texts in a row, and their ``ids``.
+
+    ``text_bounds`` count the words before each text, and ``word_bounds`` the ids before each word.
+    Both end with the total.
+    """
+
+    words: pa.Array
+    ids: np.ndarray
+    text_bounds: np.ndarray
+    word_bounds: np.ndarray
+
+
 class WordEncoder(dict[str, bytes]):
-    """Maps a word, without the space before it, to its packed ids. Its size is bounded."""
+    """Encodes texts, and remembers the packed ids of a bounded number of words."""
 
     def __init__(self, definition: str):
         # Spark runs one worker per core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
-        self.id_type = "H" if self._tokenizer.get_vocab_size() <= 1 << 16 else "I"
-        self.id_bytes = array(self.id_type).itemsize
         self._merge = self._tokenizer.model.tokenize
-        self._marks = {mark: self._encode(mark) for mark in _CLOSING_MARKS}
+        self._id_type = "H" if self._tokenizer.get_vocab_size() <= 1 << 16 else "I"
 
-    def pack(self, ids: list[int]) -> bytes:
-        return array(self.id_type, ids).tobytes()
-
-    def _encode(self, text: str) -> bytes:
-        return self.pack(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
-
-    def _encode_word(self, word: str) -> bytes:
-        """Letters are one pre-token and a closing mark another, so most words need no splitting."""
-        if word.isalpha():
-            spelt = f" {word}".encode().decode("latin-1").translate(_STAND_INS)
-            return self.pack([token.id for token in self._merge(spelt)])
-        if word[-1:] in self._marks and word[:-1].isalpha():
-            return self[word[:-1]] + self._marks[word[-1]]
-        return self._encode(f" {word}")
+    def _ids_of(self, word: str) -> list[int]:
+        if word.removeprefix(" ").isalpha():
+            # Letters are one pre-token, so they can skip the costly splitting.
+            spelt = word.encode().decode("latin-1").translate(_STAND_INS)
+            return [token.id for token in self._merge(spelt)]
+        return self._tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
 
     def __missing__(self, word: str) -> bytes:
-        ids = self._encode_word(word)
+        packed = array(self._id_type, self._ids_of(word)).tobytes()
         if len(word) <= _LONGEST_CACHED:
             if len(self) >= _CACHED_WORDS:
                 # Frequent words come early, so the latest ones make room.
                 for _ in range(_CACHED_WORDS // 4):
                     self.popitem()
-            self[word] = ids
-        return ids
-
-    def encode_words(self, text: str) -> tuple[list[str], list[bytes]]:
-        """The words that give ``text`` when joined by spaces, and the packed ids of each."""
-        words = _CUT.split(text)
-        return words, [self._encode(words[0]), *map(self.__getitem__, words[1:])]
+            self[word] = packed
+        return packed
+
+    def encode(self, texts: pa.Array) -> Encoded:
+        """The more text in one call, the fewer words are looked up per byte."""
+        data, bounds = byte_buffer(texts)
+        cuts = _word_bounds(data, bounds)
+        words = binary_array(data, cuts).view(pa.string())
+        numbered = words.dictionary_encode()
+        known = [self[word] for word in numbered.dictionary.to_numpy(zero_copy_only=False)]
+        packed, ends = byte_buffer(pa.array(known, pa.large_binary()).take(numbered.indices))
+        ids = packed.view(self._id_type)
+        return Encoded(words, ids, np.searchsorted(cuts, bounds), ends // ids.itemsize)
 
 
 @lru_cache(maxsize=1)

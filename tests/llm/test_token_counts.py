@@ -2,14 +2,17 @@
 
 import os
 import random
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fareweather.llm import token_counts
 from fareweather.llm.tokenizer import share_tokenizer, word_encoder
 from fareweather.sources.literals import literal_table
-from tests.llm.samples import ODD_ROWS, counted, documents, prose, token_ids
+from tests.llm.samples import ODD_ROWS, counted, documents, token_ids
 
 # Pieces that join or split pre-tokens when they meet.
 PIECES = [" ", " ", " ", "\n", " ", "\x1c", "a", "re", "'", "s", "7", ".", "é😀", "<|endoftext|>"]
@@ -20,18 +23,22 @@ def _tricky(pick: random.Random, pieces: int) -> str:
     return "".join(pick.choices(PIECES, k=pieces))
 
 
+def _assert_encoded_as_a_whole(spark, texts: list[str]) -> None:
+    encoded = word_encoder(share_tokenizer(spark).value).encode(pa.array(texts))
+    ids = np.split(encoded.ids, encoded.word_bounds[encoded.text_bounds[1:-1]])
+    assert [own.tolist() for own in ids] == list(map(token_ids, texts))
+
+
 def test_word_by_word_encoding_gives_the_ids_of_the_whole(spark):
-    pick, encoder = random.Random(0), word_encoder(share_tokenizer(spark).value)
-    for size in range(3_000):
-        text = _tricky(pick, size % 25)
-        assert b"".join(encoder.encode_words(text)[1]) == encoder.pack(token_ids(text))
+    pick = random.Random(0)
+    _assert_encoded_as_a_whole(spark, [_tricky(pick, size % 25) for size in range(3_000)])
 
 
-def test_the_short_cut_for_plain_words_holds_for_every_letter(spark):
-    letters = "".join(filter(str.isalpha, map(chr, range(0x110000))))
-    text = "".join(f" s{letters[at : at + 12]}s," for at in range(0, len(letters), 12))
-    encoder = word_encoder(share_tokenizer(spark).value)
-    assert b"".join(encoder.encode_words(text)[1]) == encoder.pack(token_ids(text))
+def test_the_short_cuts_hold_for_every_letter_and_every_white_space(spark):
+    signs = list(map(chr, range(0x110000)))
+    letters = map("".join, batched(filter(str.isalpha, signs), 12))
+    spaced = (f"a{space} \n{space}\n\nb" for space in filter(str.isspace, signs))
+    _assert_encoded_as_a_whole(spark, [*(f" s{some}s," for some in letters), *spaced])
 
 
 def test_a_tokenizer_that_merges_differently_is_refused(spark):
