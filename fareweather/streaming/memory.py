@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fareweather.functions.trips import trip_date
 from fareweather.jobs.keys import TripKeys, day_set
 from fareweather.plans.staging import TRIP_KEY
+from fareweather.sources.files import Folder
 from fareweather.sources.scratch import materialize
 from fareweather.sources.warehouse import Warehouse
 from fareweather.streaming.runner import checkpoint_of
@@ -42,11 +43,11 @@ class KeyMemory:
 
     def __init__(self, warehouse: Warehouse, job: str):
         self.checkpoint = checkpoint_of(warehouse, job)
-        self._inherited = f"{self.checkpoint.path}/inherited"
-        if not self.checkpoint.holds("memory.json"):
-            self.inherit(warehouse.table("stg_trips").at(0).read())
-            self.checkpoint.create_json("memory.json", f"stream-{uuid.uuid4()}")
-        self.name: str = self.checkpoint.read_json("memory.json")
+        inherited = Folder(warehouse.spark, f"{self.checkpoint.path}/inherited")
+        if not inherited.holds("_name.json"):
+            inherited.create_json("_name.json", f"stream-{uuid.uuid4()}")
+        self.name: str = inherited.read_json("_name.json")
+        self._inherited = inherited.path
 
     def inherit(self, trips: DataFrame) -> None:
         """Have the next new batch remember trips that did not come through this stream."""

@@ -14,7 +14,7 @@ from fareweather.sources.scratch import scratch_scope
 from fareweather.sources.warehouse import Warehouse
 
 _POLL_SECONDS = 1
-# State lies on disk rather than on the heap, and a batch uploads only what it changed.
+# Unless the session says otherwise, state lies on disk and a batch uploads only what it changed.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -56,7 +56,9 @@ def run_flows(*flows: Flow, every: str | None = None) -> None:
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = flow.stream.writeStream.outputMode("update").trigger(**trigger)
-        with temporary_settings(flow.stream.sparkSession, _STATE_STORE):
+        spark = flow.stream.sparkSession
+        chosen = {name: spark.conf.get(name, usual) for name, usual in _STATE_STORE.items()}
+        with temporary_settings(spark, chosen):
             return writer.foreachBatch(handle).start(checkpointLocation=flow.checkpoint.path)
 
     with ExitStack() as stack:
