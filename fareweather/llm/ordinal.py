@@ -40,8 +40,8 @@ def _loss(point: np.ndarray, features: Features, level: np.ndarray) -> tuple[flo
     room = -np.expm1(-np.diff(edges))[level]
     by_upper = np.expm1(-too_high) + 1 - 1 / room
     by_lower = -np.expm1(-too_low) - 1 + 1 / room
-    by_edge = np.bincount(level + 1, by_upper, len(edges)) + np.bincount(level, by_lower, len(edges))
-    gradient = np.concatenate([-features.column_sums(by_upper + by_lower), by_edge[1:-1]])
+    by_threshold = np.bincount(level, by_upper)[:-1] + np.bincount(level, by_lower)[1:]
+    gradient = np.concatenate([-features.column_sums(by_upper + by_lower), by_threshold])
     return float(np.sum(too_high + too_low - np.log(room))), gradient
 
 

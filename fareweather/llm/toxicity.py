@@ -117,8 +117,11 @@ def training_set(
     highest, and one with several texts counts once.
     """
     graded = grades.select("doc_id", F.col("grade").cast("int")).dropna()
-    highest = graded.groupBy("doc_id").agg(F.max("grade").alias("grade"))
-    drawn = materialize(highest.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+    highest = materialize(graded.groupBy("doc_id").agg(F.max("grade").alias("grade")))
+    # The least hashes win. Thinning first keeps the one task that picks them small.
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    hopeful = highest.where(lot * highest.count() <= 2 * max_rows + 100)
+    drawn = materialize(hopeful.orderBy(lot, "doc_id").limit(max_rows))
     sample = materialize(
         texts(docs)
         .join(F.broadcast(drawn), "doc_id")
@@ -126,8 +129,9 @@ def training_set(
         .agg(F.min_by("text", text_hash()).alias("text"))
     )
     terms = _telling_terms(sample, max_terms)
-    schema = "doc_id bigint, grade int, held array<int>"
-    table = map_batches(sample, partial(_held_terms, terms=terms), schema).toArrow().sort_by("doc_id")
+    number_terms = partial(_held_terms, terms=terms)
+    numbered = map_batches(sample, number_terms, "doc_id bigint, grade int, held array<int>")
+    table = numbered.toArrow().sort_by("doc_id")
     held = table["held"].combine_chunks()
     features = Features(
         held.value_parent_indices().to_numpy(), held.flatten().to_numpy(), (len(held), len(terms))
