@@ -11,7 +11,7 @@ bits form a new ring that splits it again, without losing a link.
 
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import accumulate, count
+from itertools import accumulate, count, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -34,7 +34,8 @@ def chains(ring: int, max_distance: int) -> list[list[int]]:
     """
     size = 2 * max_distance + 1
     bits = [bit for bit in (np.int64(1) << np.arange(64)).tolist() if ring & bit]
-    segments = [sum(bits[len(bits) * at // size : len(bits) * (at + 1) // size]) for at in range(size)]
+    edges = (len(bits) * at // size for at in range(size + 1))
+    segments = [sum(bits[low:high]) for low, high in pairwise(edges)]
     found = []
     for start in range(size):
         masks = accumulate(segments[start:] + segments[:start])

@@ -25,6 +25,8 @@ from fareweather.sources.scratch import materialize, scratch_scope
 # The name that the WARC standard gives to a revisit with an unchanged payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URL_SIGNS = "!#$%&'()*+,/:;=?@[]"
+_CONV_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
+_BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _BUFFER_BYTES = 1 << 20
 _LEAST_SPLIT, _GREATEST_SPLIT = 1 << 16, 1 << 27
 
@@ -42,8 +44,8 @@ def _locate(path: str) -> tuple[FileSystem, str]:
 def payload_digest(payload: Column) -> Column:
     """SHA-1 in upper-case base 32, as WARC has it. Ten hex digits make eight of the others."""
     quarters = F.regexp_extract_all(F.sha1(payload), F.lit(".{10}"), 0)
-    digits = F.array_join(F.transform(quarters, lambda part: F.lpad(F.conv(part, 16, 32), 8, "0")), "")
-    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    digits = F.transform(quarters, lambda part: F.lpad(F.conv(part, 16, 32), 8, "0"))
+    return F.translate(F.array_join(digits, ""), _CONV_DIGITS, _BASE32_DIGITS)
 
 
 def _record_id(page_id: int | None, digest: str, date: str) -> str:
