@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
@@ -17,3 +18,12 @@ def folder_of(tmp_path_factory) -> Callable[..., str]:
         return str(folder)
 
     return write
+
+
+@pytest.fixture(scope="module", params=["made_up", "given"])
+def rows(request) -> list[tuple]:
+    """The test module's own ``ROWS``, and then the ids and texts of the given documents."""
+    if request.param == "made_up":
+        return request.module.ROWS
+    table = pq.read_table(f"{request.getfixturevalue('usual_dir')}/documents.parquet")
+    return list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist(), strict=True))

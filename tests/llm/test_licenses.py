@@ -17,8 +17,8 @@ BSD = """/* Copyright (c) 2001 Example Ltd. All rights reserved.
  *    notice, this list of conditions and the following disclaimer.
  * 2. Redistributions in binary form must reproduce the above copyright notice.
 """
-NO_ENDORSEMENT = """ * 3. Neither the name of Example nor the names of its contributors may be used to
- *    endorse or promote products derived from this software.
+NO_ENDORSEMENT = """ * 3. Neither the name of Example nor the names of its contributors
+ *    may be used to endorse or promote products derived from this software.
 """
 MIT_GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy of this. "
 MIT_CONDITION = "The above copyright notice and this permission notice shall be included in it. "

@@ -25,8 +25,8 @@ def _by_window(pieces) -> list[Counter]:
     return [windows[number] for number in range(len(windows))]
 
 
-def test_every_token_lies_in_one_piece_and_only_the_last_window_has_room(spark, folder_of):
-    rows = [*ROWS, *ODD_ROWS]
+def test_every_token_lies_in_one_piece_and_only_the_last_window_has_room(spark, folder_of, rows):
+    rows = [*rows, *ODD_ROWS]
     pieces = packed_pieces(spark, folder_of(documents=documents(spark, rows))).collect()
     ids = [(row[0], [*token_ids(row[1]), 1]) for row in rows]
     by_key = {(doc_id, len(own)): own for doc_id, own in ids}

@@ -53,8 +53,8 @@ def test_only_clean_masked_text_reaches_the_sequences(spark, corpus_of):
     ],
 )
 def test_a_stage_returns_the_documents_that_it_keeps_of_odd_rows(spark, corpus_of, name, kept):
-    folder = corpus_of(ODD_ROWS)
-    result = dict(corpus_pipeline.STAGES)[name](spark, read_table(spark, folder, "documents"), folder)
+    folder, stage = corpus_of(ODD_ROWS), dict(corpus_pipeline.STAGES)[name]
+    result = stage(spark, read_table(spark, folder, "documents"), folder)
     expected = documents(spark, [ODD_ROWS[at] for at in kept]).select(DOCUMENT_COLUMNS)
     assert result.dtypes == expected.dtypes and counted(result) == counted(expected)
 

@@ -11,6 +11,15 @@ from fareweather.llm.queries import quality_verdicts
 from tests.compare import plan_of
 from tests.llm.samples import ODD_ROWS, counted, documents, prose
 
+_pick = random.Random(0)
+_PIECES = ["a ", "a ", "b ", "b\n", "é\r\n", "\n", "#😀 ", "\x1c", "\x85\xa0"]
+ROWS = [
+    *((n, "".join(_pick.choices(_PIECES[: 3 + n % 7], k=n))) for n in range(150)),
+    # Exactly 30 % of the words repeat in the first of these, and more in the second.
+    *((200 + n, f"{prose(1, 9)} {prose(2, 42 - n)} {prose(1, 9)}") for n in (0, 1)),
+    *ODD_ROWS,
+]
+
 
 def _measures(text: str | None) -> tuple:
     text = text or ""
@@ -29,18 +38,11 @@ def _measures(text: str | None) -> tuple:
     )
 
 
-def test_the_measures_equal_those_counted_by_hand(spark, folder_of):
-    pick = random.Random(0)
-    pieces = ["a ", "a ", "b ", "b\n", "é\r\n", "\n", "#😀 ", "\x1c", "\x85 "]
-    rows = [(n, "".join(pick.choices(pieces[: 3 + n % 7], k=n))) for n in range(150)]
-    # Exactly 30 % of the words repeat in the first of these, and more in the second.
-    rows += [(200 + n, f"{prose(1, 9)} {prose(2, 42 - n)} {prose(1, 9)}") for n in (0, 1)]
-    rows += ODD_ROWS
+def test_the_measures_equal_those_counted_by_hand(spark, folder_of, rows):
     verdicts = quality_verdicts(spark, folder_of(documents=documents(spark, rows)))
     found = verdicts.collect()
     assert counted(row[:-1] for row in found) == counted((n, *_measures(text)) for n, text in rows)
     assert not any(row.kept for row in found if row.base_failed)
-    assert {row.doc_id for row in found if row.kept} >= {200, 9004, 9006}
     assert not re.search("Python|Arrow|Exchange", plan_of(verdicts))
 
 
@@ -85,8 +87,9 @@ def test_a_rejected_document_never_reaches_a_later_rule(spark, monkeypatch):
 
 
 def test_the_filter_keeps_the_same_rows_whatever_the_sample(spark):
-    docs = documents(spark, ODD_ROWS)
+    docs = documents(spark, ROWS)
     kept = counted(quality.judge_quality(docs).where("kept"), "doc_id")
+    assert [kept[doc_id,] for doc_id in (200, 201, 9004, 9006)] == [1, 0, 1, 3]
     assert counted(quality.keep_good(docs, sample_rows=0), "doc_id") == kept
 
 

@@ -61,16 +61,15 @@ def _holds(query: Query | str, text: str) -> bool:
     return (all if query.needs_all else any)(_holds(part, text) for part in query.parts)
 
 
-def test_the_findings_equal_those_of_a_plain_scan(spark, folder_of):
+def test_the_findings_equal_those_of_a_plain_scan(spark, folder_of, rows):
     expected = []
-    for doc_id, text in ROWS:
+    for doc_id, text in rows:
         base = _spans(text, BASE)
         counts = (sum(span[0] == kind for span in base) for kind, *_ in BASE)
         digest = hashlib.sha256(_listed(base).encode()).hexdigest()
         expected.append((doc_id, *counts, digest, _listed(_spans(text, secret_scan.RULES))))
-    findings = secret_findings(spark, folder_of(documents=documents(spark, ROWS)))
+    findings = secret_findings(spark, folder_of(documents=documents(spark, rows)))
     assert counted(findings) == counted(expected)
-    assert all(any(rule.kind in row[-1] for row in expected) for rule in secret_scan.RULES)
     assert not re.search("Python|Arrow", plan_of(findings))
 
 
@@ -79,6 +78,7 @@ def test_a_full_index_and_a_shuffled_join_find_the_same(spark, as_if_huge):
     found = secret_scan.find_secrets(docs, index=trigram_index(docs)).collect()
     expected = [(doc_id, _listed(_spans(text, secret_scan.RULES))) for doc_id, text in ROWS]
     assert counted((row.doc_id, _listed(row.spans)) for row in found) == counted(expected)
+    assert all(any(rule.kind in spans for _, spans in expected) for rule in secret_scan.RULES)
 
 
 def test_masking_replaces_the_spans_and_nothing_else(spark):
@@ -99,7 +99,7 @@ def test_masking_replaces_the_spans_and_nothing_else(spark):
 
 
 def test_postings_are_intersected_per_document(spark):
-    rows = [(0, "a TOKEN"), (1, "tok ken"), (2, "oke"), (63, "ken oke tok"), (64, "tok"), (-1, "key")]
+    rows = {0: "a TOKEN", 1: "tok ken", 2: "oke", 63: "ken oke tok", 64: "tok", -1: "key"}.items()
     query = trigram_query("token|key")
     found = candidates(trigram_index(documents(spark, rows), query.trigrams()), {"hit": query})
     assert counted(found) == counted([(0, 1 - 2**63), (-1, -(2**63))])

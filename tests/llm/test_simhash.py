@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Iterable
+from functools import cache
 from itertools import combinations
 
 import pytest
@@ -23,6 +24,7 @@ ROWS = [(n, f"{prose(n % 5, 500)} {prose(n, n % 9)}") for n in range(120)] + [
 ]
 
 
+@cache
 def _fingerprint(text: str | None) -> int:
     folded = "".join(sign.lower() if "A" <= sign <= "Z" else sign for sign in text or "")
     spaced = folded.translate(dict.fromkeys(range(9, 14), " "))
@@ -48,26 +50,26 @@ def _close_groups(prints: Iterable[int], distance: int) -> set[frozenset]:
 
 
 @pytest.fixture(scope="module")
-def expected() -> list[tuple]:
+def expected(rows) -> list[tuple]:
     """Per row: its id, its fingerprint and the fingerprints of its group."""
-    prints = [_fingerprint(text) for _, text in ROWS]
+    prints = [_fingerprint(text) for _, text in rows]
     group_of = {one: group for group in _close_groups(prints, 2) for one in group}
-    assert max(map(len, group_of.values())) > 5
-    return [(row[0], one, group_of[one]) for row, one in zip(ROWS, prints, strict=True)]
+    assert max(map(len, group_of.values())) > (5 if rows is ROWS else 0)
+    return [(row[0], one, group_of[one]) for row, one in zip(rows, prints, strict=True)]
 
 
 def _least_id(expected: list[tuple], group: frozenset) -> int | None:
     return min((n for n, one, _ in expected if one in group and n is not None), default=None)
 
 
-def test_fingerprints_and_groups_equal_those_of_all_pairs(spark, folder_of, expected):
-    found = near_duplicates(spark, folder_of(documents=documents(spark, ROWS)))
+def test_fingerprints_and_groups_equal_those_of_all_pairs(spark, folder_of, rows, expected):
+    found = near_duplicates(spark, folder_of(documents=documents(spark, rows)))
     rows = [(n, f"{one:016x}", _least_id(expected, group)) for n, one, group in expected]
     assert counted(found) == counted(rows)
 
 
-def test_exactly_one_row_of_each_group_stays(spark, as_if_huge, expected):
-    docs = documents(spark, ROWS)
+def test_exactly_one_row_of_each_group_stays(spark, as_if_huge, rows, expected):
+    docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     group_of = {one: group for _, one, group in expected}

@@ -28,7 +28,7 @@ ROWS = [
     (8, "é" * 25 + "è"),
     (9, "é" * 26 + "ê"),
     (10, "x" * 55),
-    *((100 + n, f"{prose(n, 12)} {PASSAGE[n % 7 : 45 + n % 30]} {prose(-n, 9)}") for n in range(90)),
+    *((n, f"{prose(n, 12)} {PASSAGE[n % 7 : 45 + n % 30]} {prose(-n, 9)}") for n in range(11, 101)),
     *ODD_ROWS,
 ]
 
@@ -52,11 +52,11 @@ def _expected(rows: list[tuple], length: int) -> list[tuple]:
     return results
 
 
-def test_the_digests_equal_those_of_a_search_for_every_window(spark, folder_of):
-    found = repeated_passages(spark, folder_of(documents=documents(spark, ROWS)))
+def test_the_digests_equal_those_of_a_search_for_every_window(spark, folder_of, rows):
+    found = repeated_passages(spark, folder_of(documents=documents(spark, rows)))
     assert counted(found) == counted(
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in _expected(ROWS, 50)
+        for doc_id, size, spans, kept in _expected(rows, 50)
     )
 
 

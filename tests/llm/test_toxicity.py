@@ -32,7 +32,8 @@ def test_unseen_documents_get_the_grade_of_their_insults(spark):
     pick = random.Random(0)
     rows = [(n, f"{prose(n, 30)} {', '.join(pick.sample(INSULTS, n % 4))}!") for n in range(600)]
     docs = documents(spark, [*rows, *ODD_ROWS])
-    labelled = [(n, n % 4) for n in range(400)] + [(3, 0), (4, None), (None, 3), (9001, 0), (9006, 0)]
+    labelled = [(n, n % 4) for n in range(400)]
+    labelled += [(3, 0), (4, None), (None, 3), (9001, 0), (9006, 0)]
     training = toxicity.training_set(docs, literal_table(spark, labelled, GRADES), 300, 50)
     assert training.features.shape == (300, 50)
     model = toxicity.fit_severity(training)
@@ -56,8 +57,8 @@ def test_scores_follow_from_the_weights_and_thresholds(spark):
 
 @pytest.mark.parametrize(("labelled", "grade"), [([], 0), ([(9006, 2), (9007, 2)], 2)])
 def test_without_two_grades_the_prediction_is_constant(spark, labelled, grade):
-    docs = documents(spark, ODD_ROWS)
-    model = toxicity.fit_severity(toxicity.training_set(docs, literal_table(spark, labelled, GRADES)))
+    docs, grades = documents(spark, ODD_ROWS), literal_table(spark, labelled, GRADES)
+    model = toxicity.fit_severity(toxicity.training_set(docs, grades))
     found = counted(toxicity.score_severity(docs, model), "expected_severity", "grade")
     assert found == {(grade, grade): len(ODD_ROWS)}
 
