@@ -3,17 +3,22 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return exactly the columns of ``documents``; any others are dropped, so they cannot
 clash. Every stage reads long texts whole and turns an empty table into an empty one.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fareweather.llm.corpus import DOCUMENT_COLUMNS, read_table
 from fareweather.llm.decontamination import drop_contaminated
-from fareweather.llm.packing import pack_documents
+from fareweather.llm.packing import assemble_sequences, pack_documents
 from fareweather.llm.quality import keep_good
 from fareweather.llm.queries import piece_digests
 from fareweather.llm.secret_scan import mask_secrets
 from fareweather.llm.simhash import drop_near_duplicates
+from fareweather.session import get_session
 from fareweather.sources.scratch import keeps_only_result
 
 
@@ -80,3 +85,11 @@ def _after(spark: SparkSession, sf_dir: str, stages: int) -> DataFrame:
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, writing each result to the shared folder as Parquet."""
     return _after(spark, sf_dir, len(STAGES))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    options = parser.parse_args()
+    assemble_sequences(run(get_session(), options.data)).write.parquet(options.output)
