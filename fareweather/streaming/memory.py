@@ -8,7 +8,7 @@ it without reading or shuffling the history. Nothing expires, since rows come we
 import uuid
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareweather.functions.trips import trip_date
@@ -27,19 +27,31 @@ class Recollection(NamedTuple):
     entries: DataFrame
 
     def returning_keys(self) -> TripKeys:
-        """The batch's keys that were seen before it, with every day on which they may be stored."""
-        in_batch = self.rows.groupBy(*TRIP_KEY).count()
-        returning = (
-            in_batch.unionByName(self.entries.where("sightings > 1"), allowMissingColumns=True)
-            .groupBy(*TRIP_KEY)
-            .agg(F.expr("max(sightings) > max(count) AS returns"), F.expr("max(days) AS days"))
-            .where("returns")
+        """The batch's keys that were seen before it, with the days where their latest may lie.
+
+        That is the latest day that the batch does not share, or a later one that it does. So even
+        a key that comes every day, such as null, leads to no more days than the batch has.
+        """
+        own = self.rows.groupBy(*TRIP_KEY).agg(
+            F.count("*").alias("own_rows"), day_set(trip_date()).alias("own_days")
+        )
+        both = own.unionByName(self.entries.where("sightings > 1"), allowMissingColumns=True)
+        suspects = (
+            both.groupBy(*TRIP_KEY)
+            .agg(*(F.max(name).alias(name) for name in both.columns if name not in TRIP_KEY))
+            .where("sightings > own_rows")
+            .withColumn("sure_day", F.array_max(F.array_except("days", "own_days")))
+            .select(*TRIP_KEY, "sure_day", F.explode("days").alias("day"))
+            .where("sure_day IS NULL OR day >= sure_day")
         )
-        return TripKeys(returning, F.explode("days"))
+        return TripKeys(suspects, F.col("day"))
 
 
 class KeyMemory:
-    """The memory of one streaming job. ``name`` is unique to its checkpoint."""
+    """The memory of one streaming job. ``name`` is unique to its checkpoint.
+
+    Sightings count only within their ``epoch``, so a job forgets them all by starting a new one.
+    """
 
     def __init__(self, warehouse: Warehouse, job: str):
         self.checkpoint = checkpoint_of(warehouse, job)
@@ -49,27 +61,30 @@ class KeyMemory:
         self.name: str = inherited.read_json("_name.json")
         self._inherited = inherited.path
 
-    def inherit(self, trips: DataFrame) -> None:
+    def inherit(self, trips: DataFrame, epoch: int = 0) -> None:
         """Have the next new batch remember trips that did not come through this stream."""
-        trips.select(_sighting(True)).write.mode("append").parquet(self._inherited)
+        _sightings(trips, epoch, inherited=True).write.mode("append").parquet(self._inherited)
 
-    def attach(self, stream: DataFrame) -> DataFrame:
+    def attach(self, stream: DataFrame, epoch: int = 0) -> DataFrame:
         """The stream's trips and their keys' entries as one stream, which ``recollect`` parts."""
-        own = stream.select(_sighting(False))
+        own = _sightings(stream, epoch, inherited=False)
         inherited = stream.sparkSession.readStream.schema(own.schema).parquet(self._inherited)
-        entries = own.union(inherited).groupBy(*TRIP_KEY)
-        return stream.select(F.struct("*").alias("trip")).unionByName(
-            entries.agg(
+        entries = (
+            own.union(inherited.where(F.col("epoch") == epoch))
+            .groupBy(*TRIP_KEY, "epoch")
+            .agg(
                 F.count("*").alias("sightings"),
                 day_set(F.col("day")).alias("days"),
                 F.bool_or("inherited").alias("inherited"),
-            ),
-            allowMissingColumns=True,
+            )
         )
+        trips = stream.select(F.struct("*").alias("trip"))
+        return trips.unionByName(entries, allowMissingColumns=True)
 
 
-def _sighting(inherited: bool) -> list[Column | str]:
-    return [*TRIP_KEY, trip_date().alias("day"), F.lit(inherited).alias("inherited")]
+def _sightings(trips: DataFrame, epoch: int, inherited: bool) -> DataFrame:
+    labels = F.lit(epoch).alias("epoch"), F.lit(inherited).alias("inherited")
+    return trips.select(*TRIP_KEY, trip_date().alias("day"), *labels)
 
 
 def recollect(batch: DataFrame) -> Recollection:

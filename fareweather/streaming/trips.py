@@ -19,6 +19,7 @@ from fareweather.plans.staging import (
 )
 from fareweather.plans.trip_load import LOAD_WINDOW, as_raw_trips, starts_in
 from fareweather.sources.scratch import materialize
+from fareweather.sources.tables import Marks
 from fareweather.sources.warehouse import Warehouse
 from fareweather.streaming.memory import KeyMemory, Recollection, recollect
 from fareweather.streaming.runner import Flow, run_flows
@@ -60,31 +61,29 @@ def _latest_invalid(records: DataFrame) -> DataFrame:
     return latest_records(records.where(~is_valid()))
 
 
-def _take_over(warehouse: Warehouse, memory: KeyMemory) -> None:
+def _take_over(warehouse: Warehouse, memory: KeyMemory, epoch: int) -> None:
     """Learn the trips that another job has left in ``stg_trips``."""
     staged, invalid = warehouse.table("stg_trips"), warehouse.table("invalid_trips")
     if built_from := staged.marks.get("bronze_trips"):
         # A batch job wrote the table last, and those keep no invalid records.
         invalid.replace(_latest_invalid(warehouse.table("bronze_trips").at(built_from).read()))
     if staged.current or invalid.current:
-        memory.inherit(staged.read().unionByName(invalid.read()))
+        memory.inherit(staged.read().unionByName(invalid.read()), epoch)
 
 
-def _absorb(warehouse: Warehouse, batch: Recollection, stream: str, batch_no: int) -> None:
+def _absorb(warehouse: Warehouse, batch: Recollection, marks: Marks, in_step: bool) -> None:
     """Merge a batch of trip records into ``stg_trips``, in any order and any number of times.
 
     An invalid record may supersede a valid one that is yet to come, so invalid records are kept
     in ``invalid_trips`` and go on competing.
     """
     staged, invalid = warehouse.table("stg_trips"), warehouse.table("invalid_trips")
-    # Version 0: the table no longer reflects the raw trips, and a batch update must rebuild it.
-    marks = {"bronze_trips": 0, stream: batch_no}
     if not staged.current and not invalid.current:
         staged.replace(stage_trips(batch.rows), marks)
         invalid.append(_latest_invalid(batch.rows))
         return
 
-    if staged.marks.get(stream, batch_no) < batch_no:
+    if in_step:
         keys = batch.returning_keys()
         rivals = keys.pick_from(staged.read(keys.days).unionByName(invalid.read(keys.days)))
     else:
@@ -102,17 +101,23 @@ def staging_flow(
 ) -> Flow:
     """The flow that keeps ``stg_trips`` current, and calls ``then`` after each batch.
 
-    A batch reads only the stored days on which its own keys were seen before.
+    A batch reads only the stored days on which its own keys were last seen.
     """
     memory = KeyMemory(warehouse, job)
-    if memory.name not in warehouse.table("stg_trips").marks:
-        _take_over(warehouse, memory)
+    staged, since = warehouse.table("stg_trips"), f"{memory.name}-since"
+    # The version from which this stream has been the table's only writer.
+    epoch = staged.marks.get(since, staged.version)
+    if since not in staged.marks:
+        _take_over(warehouse, memory, epoch)
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        _absorb(warehouse, recollect(batch), memory.name, batch_no)
+        in_step = warehouse.table("stg_trips").marks.get(memory.name, batch_no) < batch_no
+        # Version 0: the table no longer reflects the raw trips, and a batch update must rebuild it.
+        marks = {"bronze_trips": 0, memory.name: batch_no, since: epoch}
+        _absorb(warehouse, recollect(batch), marks, in_step)
         then()
 
-    return Flow(memory.attach(trip_records(trips)), memory.checkpoint, handle)
+    return Flow(memory.attach(trip_records(trips), epoch), memory.checkpoint, handle)
 
 
 def stage_feed(

@@ -2,7 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from functools import partial
 
 import pytest
@@ -143,16 +143,17 @@ def test_later_batches_remember_what_other_jobs_left(spark, warehouse, tmp_path)
         land(tmp_path, "source_trips", records)
         trips.stage_feed(warehouse, RawTables(spark, tmp_path).stream("source_trips"))
 
+    arrive(trip("forgotten", "2023-07-20"))
     with stopped_before_publishing("stg_trips"):
         arrive(trip("pending"))
     built = [trip("undated", None), trip(None), trip("spoilt", "2023-07-03", trip_seconds=0)]
     store(warehouse, bronze_trips=[*built, trip("pending")])
     build_model(warehouse, "stg_trips")
-    arrive(trip("undated", "2023-07-02"))
-    arrive(trip("spoilt", "2023-07-02"), trip(None, "2023-07-04"))
+    arrive(trip("undated", "2023-07-02"), trip("forgotten", "2023-07-05"))
+    arrive(trip("spoilt", "2023-07-02"), trip(None, "2023-07-04"), trip("forgotten", "2023-07-06"))
     assert_same_rows(
         warehouse.read("stg_trips").selectExpr("unique_key", "day(trip_date)"),
-        [("pending", 1), ("undated", 2), (None, 4)],
+        [("pending", 1), ("undated", 2), (None, 4), ("forgotten", 6)],
     )
 
 
@@ -162,7 +163,7 @@ def test_a_batch_costs_the_same_after_ten_times_the_history(spark, as_if_huge, t
         folder = tmp_path / str(days)
         warehouse = Warehouse(spark, folder / "warehouse")
         history = [
-            trip(f"{day}-{n}", datetime(2023, 6, 1) + timedelta(days=day), trip_seconds=n % 10)
+            trip(f"{day}-{n}" if n else None, datetime(2023, 6, 1 + day), trip_seconds=n % 10)
             for day in range(days)
             for n in range(100)
         ]
@@ -170,7 +171,7 @@ def test_a_batch_costs_the_same_after_ten_times_the_history(spark, as_if_huge, t
         land(folder, "source_trips", history)
         feed = RawTables(spark, folder).stream("source_trips")
         job(warehouse, feed)
-        land(folder, "source_trips", [trip(key, "2023-12-01") for key in ("0-1", "0-10", "new")])
+        land(folder, "source_trips", [trip(key, "2023-12-01") for key in ("0-1", "0-10", "", None)])
         with measured_work(spark) as work:
             job(warehouse, feed)
         return work
