@@ -9,39 +9,42 @@ crowded anchor's windows are dealt out one by one.
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareweather.llm.anchors import SLOTS, Cutter, byte_buffer
+from fareweather.llm.anchors import LONGEST_WINDOW, SLOTS, Cutter
 from fareweather.llm.corpus import text_hash, texts
 from fareweather.llm.suffix_sort import sort_suffixes
 from fareweather.llm.tasks import (
     Batches,
     Columns,
+    binary_array,
     by_bytes,
+    byte_buffer,
     expand,
     gathered,
     map_batches,
     run_starts,
 )
 from fareweather.operators.skew import hot_key_rows
-from fareweather.sources.scratch import keeps_only_result, materialize
+from fareweather.session import temporary_settings
+from fareweather.sources.scratch import keeps_only_result, materialize, scratch_scope
 
 MIN_LENGTH = 50
-PASSES = 4
+PASSES = 3
 
 _ROWS_BEFORE_SHUFFLE = 200_000
 _ROWS_PER_SORT = 30_000
-# A crowded anchor is expected to be seen this often in the sample that looks for it.
-_SIGHTINGS = 100
+# A hot key is expected this often in the sample that looks for it; below the fewest, chance rules.
+_SIGHTINGS, _FEWEST_SIGHTINGS = 400, 15
 _LAST_ID = np.iinfo(np.int64).max
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Spark then drops a pass's shuffle files when it ends, not at some later garbage collection.
+_DISCARD_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _DOCUMENT = ["rank", "text_hash"]
 # A stretch and its places in one document. One without bytes is already known to be a repeat.
@@ -147,36 +150,31 @@ def _compare(batches: Batches, length: int) -> Iterator[Columns]:
         yield _repeated_windows(rest, length)
 
 
-def _crowded_slots(rows: DataFrame, length: int) -> np.ndarray:
-    """Look for anchors with too many stretches in a sample. It steers placement, never results."""
+@scratch_scope()
+def _crowded_slots(rows: DataFrame, length: int, passes: int) -> np.ndarray:
+    """The anchors that count as hot keys, or that alone would double the work of their task.
+
+    They are looked for in a sample, which steers placement and never results.
+    """
     limit = hot_key_rows(rows.sparkSession)
     sightings = min(_SIGHTINGS, limit)
     cut = partial(_cut, cutter=Cutter(length, np.empty(0, np.int64)))
-    sample = map_batches(rows.sample(sightings / limit, seed=0), cut, _STRETCHES)
-    seen = sample.where(F.isnotnull("bytes")).select(F.pmod("key", SLOTS).alias("slot"))
-    crowded = seen.groupBy("slot").count().where(F.col("count") >= sightings)
+    sample = map_batches(rows.sample(sightings / limit, seed=0), cut, _STRETCHES).dropna()
+    seen = materialize(sample.groupBy(F.pmod("key", SLOTS).alias("slot")).count())
+    tasks = passes * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_task = (seen.agg(F.sum("count")).first()[0] or 0) / tasks
+    crowded = seen.where(F.col("count") >= min(max(per_task, _FEWEST_SIGHTINGS), sightings))
     return np.sort(crowded.select("slot").toArrow()["slot"].to_numpy())
 
 
-@contextmanager
-def _discarding_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a write's shuffle files when it ends, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
 @keeps_only_result
 def _repeated_spans(rows: DataFrame, length: int, passes: int) -> DataFrame:
     """Per document that has any: the ``spans`` to remove, which may still overlap."""
-    crowded, found = _crowded_slots(rows, length), []
+    crowded, found = _crowded_slots(rows, length, passes), []
     for remainder in range(passes):
         cut = partial(_cut, cutter=Cutter(length, crowded, passes, remainder))
         dealt = map_batches(rows, cut, _STRETCHES).repartition("key").sortWithinPartitions("key")
-        with _discarding_shuffles(rows.sparkSession):
+        with temporary_settings(rows.sparkSession, _DISCARD_SHUFFLES):
             found.append(materialize(map_batches(dealt, partial(_compare, length=length), _SPANS)))
     spans = F.collect_set(F.struct("start", "end")).alias("spans")
     return reduce(DataFrame.union, found).groupBy(_DOCUMENT).agg(spans)
@@ -194,13 +192,12 @@ def _remove(batches: Batches) -> Iterator[Columns]:
 
         firsts = np.searchsorted(row, np.arange(len(bounds)))
         removed = np.cumulative_sum(end - start, include_initial=True)[firsts]
-        buffers = [None, pa.py_buffer((bounds - removed).astype(np.int32)), pa.py_buffer(kept)]
         spans = pa.StructArray.from_arrays([start, end], ["start", "end"])
         yield (
             batch["doc_id"],
             np.diff(bounds),
             pa.ListArray.from_arrays(firsts, spans),
-            pa.Array.from_buffers(pa.binary(), batch.num_rows, buffers),
+            binary_array(kept, bounds - removed),
         )
 
 
@@ -218,8 +215,8 @@ def remove_repeats(docs: DataFrame, length: int = MIN_LENGTH, passes: int = PASS
     Rows that share an id take nothing from one another, and each gets the result of its own text.
     Other columns are ignored, and no rows give no rows.
     """
-    if length < 1 or passes < 1:
-        raise ValueError("length and passes must be positive")
+    if not 1 <= length <= LONGEST_WINDOW or passes < 1:
+        raise ValueError(f"length must lie between 1 and {LONGEST_WINDOW}, and passes be positive")
     rank = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID)).alias("rank")
     rows = texts(docs, rank, text_hash())
     spans = _repeated_spans(rows.drop("doc_id"), length, passes)
