@@ -51,26 +51,37 @@ def _with_twin(items: Column, value: Callable[[Column], Column]) -> Column:
     return bind(F.sort_array(items), keep)
 
 
-def _alike_starts(hashes: Column) -> Column:
-    """Where windows start that hash like another. Hash and place share a long, which sorts fast."""
+def _window_hashes(words: Column) -> Column:
+    """A hash of each window, built up from those of its halves."""
+
+    def doubled(hashes: Column, width: int) -> Column:
+        count = F.greatest(F.size(hashes) - width, F.lit(0))
+        halves = F.slice(hashes, 1, count), F.slice(hashes, 1 + width, count)
+        return F.zip_with(*halves, lambda left, right: F.xxhash64(left, right))
 
-    def placed_hash(_: Column, at: Column) -> Column:
-        window = F.xxhash64(*(hashes[at + step] for step in range(REPEAT_WINDOW)))
-        return F.shiftleft(window, 32) + at
+    hashes, width = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while width < REPEAT_WINDOW:
+        hashes = bind(hashes, lambda shorter: doubled(shorter, width))
+        width *= 2
+    return hashes
 
-    first_words = F.slice(hashes, 1, F.greatest(F.size(hashes) - REPEAT_WINDOW + 1, F.lit(0)))
-    alike = _with_twin(F.transform(first_words, placed_hash), lambda item: F.shiftright(item, 32))
-    return F.transform(alike, lambda item: item.bitwiseAND(0xFFFFFFFF).cast("int"))
+
+def _alike_starts(hashes: Column) -> Column:
+    """Where windows start that hash like another. Most texts have none, and need no sort."""
+    placed = F.transform(hashes, lambda window, at: F.shiftleft(window, 32) + at)
+    alike = _with_twin(placed, lambda item: F.shiftright(item, 32))
+    starts = F.transform(alike, lambda item: item.bitwiseAND(0xFFFFFFFF).cast("int"))
+    return F.when(_surplus(hashes) > 0, starts).otherwise(F.array())
 
 
 def _repeated_starts(words: Column) -> Column:
     """Where repeated windows start, in order. Hashes propose them and their words decide."""
 
     def spelt_out(at: Column) -> Column:
-        window = F.concat_ws(" ", *(words[at + step] for step in range(REPEAT_WINDOW)))
+        window = F.array_join(F.slice(words, at + 1, REPEAT_WINDOW), " ")
         return F.struct(window.alias("window"), at.alias("at"))
 
-    alike = bind(F.transform(words, lambda word: F.xxhash64(word)), _alike_starts)
+    alike = bind(_window_hashes(words), _alike_starts)
     return F.sort_array(_with_twin(F.transform(alike, spelt_out), lambda one: one["window"])["at"])
 
 
@@ -81,26 +92,30 @@ def _covered_words(starts: Column) -> Column:
     return F.aggregate(added, F.lit(0), lambda total, words: total + words)
 
 
-def _repeat_words(text: Column) -> Column:
-    words = F.regexp_extract_all(text, F.lit(WORD), 0)
-    return bind(bind(words, _repeated_starts), _covered_words)
+def _stutters(words: Column) -> Column:
+    return F.size(F.filter(words, lambda word, at: word == F.get(words, at + 1)))
+
 
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(WORD), 0)
 
-MEASURES: dict[str, Callable[[Column], Column]] = {
-    "n_chars": F.length,
-    "n_words": lambda text: _count(text, WORD),
+
+# Each measure is a function of a text and its words.
+MEASURES: dict[str, Callable[[Column, Column], Column]] = {
+    "n_chars": lambda text, _: F.length(text),
+    "n_words": lambda _, words: F.size(words),
     # Code points in words.
-    "word_chars": lambda text: F.length(text) - _count(text, r"[\x20\x09-\x0D]"),
-    "n_symbols": lambda text: _count(text, "[#*$%&|<>]"),
-    "n_capitals": lambda text: _count(text, r"\p{Lu}"),
-    "n_non_letters": lambda text: _count(text, r"[^\p{L}\s\p{M}]"),
+    "word_chars": lambda _, words: F.length(F.array_join(words, "")),
+    "n_symbols": lambda text, _: _count(text, "[#*$%&|<>]"),
+    "n_capitals": lambda text, _: _count(text, r"\p{Lu}"),
+    "n_non_letters": lambda text, _: _count(text, r"[^\p{L}\s\p{M}]"),
     # Words that equal the next one.
-    "n_stutters": lambda text: _count(text, r"(?<!\S)(\S++)(?=\s++\1(?!\S))"),
+    "n_stutters": lambda _, words: bind(words, _stutters),
     # Lines that have a word and equal an earlier line, and their code points.
-    "n_dup_lines": lambda text: bind(_lines(text), _surplus),
-    "dup_line_chars": lambda text: bind(_lines(text), _surplus_chars),
+    "n_dup_lines": lambda text, _: bind(_lines(text), _surplus),
+    "dup_line_chars": lambda text, _: bind(_lines(text), _surplus_chars),
     # Words in windows of eight that occur twice or more, the first occurrence included.
-    "n_repeat_words": _repeat_words,
+    "n_repeat_words": lambda _, words: bind(bind(words, _repeated_starts), _covered_words),
 }
 
 
@@ -150,13 +165,21 @@ class RuleProfile:
         return self.rejected_share / max(self.nanoseconds, 1.0)
 
 
-def _measure(text: Column, reported: Sequence[str] = ()) -> Measure:
+def _measure(text: Column, words: Column, reported: Sequence[str] = ()) -> Measure:
     """Reported measures are columns already; the others are worked out when a rule needs them."""
-    return lambda name: F.col(name) if name in reported else MEASURES[name](text).cast("bigint")
+
+    def value(name: str) -> Column:
+        return F.col(name) if name in reported else MEASURES[name](text, words).cast("bigint")
+
+    return value
 
 
-def _with_measures(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    return rows.select("*", *(_measure(F.col("text"))(name).alias(name) for name in names))
+def _measured(docs: DataFrame, reported: Sequence[str]) -> tuple[DataFrame, Measure]:
+    """The texts with their words and the reported measures, and how rules get at all measures."""
+    text, words = F.col("text"), F.col("words")
+    columns = {name: _measure(text, words)(name) for name in reported}
+    rows = texts(docs).withColumn("words", _words(text)).withColumns(columns)
+    return rows, _measure(text, words, reported)
 
 
 def profile_rules(
@@ -171,8 +194,7 @@ def profile_rules(
     equally well, the cheaper comes first. Without documents, the rules keep their order.
     """
     fraction = min(1.0, sample_rows / max(docs.count(), 1))
-    sample = _with_measures(texts(docs.sample(fraction, seed=0)), reported)
-    measure = _measure(F.col("text"), reported)
+    sample, measure = _measured(docs.sample(fraction, seed=0), reported)
     # An array's elements are evaluated in turn, so the clock readings enclose one rule each. The
     # lambda keeps Spark from working out beforehand what several rules have in common.
     clock = F.java_method(F.lit("java.lang.System"), F.lit("nanoTime")).cast("bigint")
@@ -211,8 +233,8 @@ def judge_quality(
     judged one by one, whatever their ids. Other columns are ignored, and no rows give no rows.
     """
     profiles = profile_rules(docs, rules, reported, sample_rows)
-    failed = _first_failed(profiles, _measure(F.col("text"), reported))
-    judged = _with_measures(texts(docs), reported).withColumn("rejected_by", failed)
+    rows, measure = _measured(docs, reported)
+    judged = rows.withColumn("rejected_by", _first_failed(profiles, measure))
     return judged.select("doc_id", *reported, F.isnull("rejected_by").alias("kept"), "rejected_by")
 
 
@@ -221,4 +243,8 @@ def keep_good(
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, unchanged and without a shuffle."""
     profiles = profile_rules(docs, rules, sample_rows=sample_rows)
-    return docs.where(_first_failed(profiles, _measure(whole_text())).isNull())
+
+    def first_failed(text: Column) -> Column:
+        return bind(_words(text), lambda words: _first_failed(profiles, _measure(text, words)))
+
+    return docs.where(bind(whole_text(), first_failed).isNull())
