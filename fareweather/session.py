@@ -3,6 +3,7 @@
 The library itself works in any session: its timestamps carry no zone and no setting stays changed.
 """
 
+import sys
 import threading
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
@@ -31,13 +32,17 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session sized for one machine."""
+    java_options = ["-XX:+UseParallelGC", "-XX:ReservedCodeCacheSize=512m"]
+    if sys.platform == "linux":
+        # Without its native library, Hadoop starts a chmod process for every local file.
+        java_options.append("-Djdk.lang.Process.launchMechanism=VFORK")
     return get_session(
         {
             "spark.master": f"local[{cores}]",
             "spark.sql.shuffle.partitions": str(cores),
             # A local disk lists a year of day folders faster than a listing job starts.
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-            "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.defaultJavaOptions": " ".join(java_options),
             "spark.ui.showConsoleProgress": "false",
             **(settings or {}),
         }
