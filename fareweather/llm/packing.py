@@ -38,7 +38,7 @@ END_ID = 1
 MAX_QUEUES = 128
 # Credit is counted in whole numbers of this fraction of a token, so that all tasks agree on it.
 _CREDIT_PER_TOKEN = 1 << 16
-_BYTES_PER_ENCODING = 6 << 20
+_BYTES_PER_ENCODING = 3 << 20
 
 _ENCODED = (
     "doc_id bigint, source string, queue int, part int, before bigint, doc_tokens bigint, "

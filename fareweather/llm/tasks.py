@@ -51,6 +51,8 @@ def map_batches(
         for columns in work(batch for batch in batches if batch.num_rows):
             if len(columns):
                 yield pa.record_batch(list(columns), schema=arrow_schema)
+        # The worker outlives the task, and would otherwise hold on to its peak.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

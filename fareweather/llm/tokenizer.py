@@ -24,7 +24,8 @@ from fareweather.llm.tasks import binary_array, byte_buffer
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-_CACHED_WORDS = 1_000_000
+# Every worker keeps its cache between tasks, also while it is idle: about 60 MB at this size.
+_CACHED_WORDS = 340_000
 _LONGEST_CACHED = 40
 _SPACES, _CLOSING_MARKS = b" \n", b".,;:!?"
 # In UTF-8, all white space beyond ASCII has one of these as its last byte but one.
