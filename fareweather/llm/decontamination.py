@@ -9,12 +9,10 @@ A shingle weighs as many as the letters of its words, so stock phrases of short
 """
 
 import math
-import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import combinations, islice, pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 from pyspark import Broadcast
@@ -24,6 +22,7 @@ from xxhash import xxh64_digest
 
 from fareweather.llm.corpus import ROW_KEY, text_hash, texts, whole_text
 from fareweather.llm.tasks import Batches, Columns, by_bytes, expand, map_batches
+from fareweather.llm.windows import ItemSizes, Likeness, Shingle, running_totals, suspects
 from fareweather.operators.joins import lookup_join
 from fareweather.sources.scratch import keeps_only_result, materialize
 
@@ -31,29 +30,11 @@ SHARD_BYTES = 4 << 20
 # What an item's index entries count for in a shard, besides its text.
 _BYTES_PER_ITEM = 512
 _BLOCK_EDGES = (0, 13, 26, 39, 52, 64)
-_WINDOWS_AT_ONCE = 1 << 15
-_WORD = re.compile(r"\w+")
 
 _MATCHES = (
     "doc_id bigint, text_hash bigint, item_id bigint, start bigint, distance int, similarity double"
 )
 
-type Shingle = tuple[str, ...]
-
-
-@dataclass(frozen=True)
-class Likeness:
-    """When a window counts as an item. At a similarity of 0.8, about ten bits differ on average."""
-
-    shingle_words: int = 5
-    radius: int = 14
-    min_similarity: float = 0.8
-
-    def shingles(self, text: str) -> Iterator[Shingle]:
-        """Case, punctuation and white space do not count."""
-        words = _WORD.findall(text.casefold())
-        return zip(*(islice(words, skip, None) for skip in range(self.shingle_words)))
-
 
 def _weight(shingle: Shingle) -> int:
     return sum(map(len, shingle))
@@ -63,15 +44,11 @@ def _weights(shingles: Sequence[Shingle]) -> np.ndarray:
     return np.fromiter(map(_weight, shingles), np.int64, len(shingles))
 
 
-def _running(values: np.ndarray) -> np.ndarray:
-    return np.cumulative_sum(values, axis=0, include_initial=True)
-
-
 def window_fingerprints(shingles: Sequence[Shingle], start: np.ndarray, end: np.ndarray):
     """The weighted SimHash of each ``shingles[start:end]``, from running totals of the votes."""
     digests = b"".join(xxh64_digest(" ".join(shingle).encode()) for shingle in shingles)
     signs = np.unpackbits(np.frombuffer(digests, np.uint8)).view(np.int8).reshape(-1, 64) * 2 - 1
-    votes = _running(signs * _weights(shingles)[:, None])
+    votes = running_totals(signs * _weights(shingles)[:, None])
     return np.packbits(votes[end] > votes[start]).view(">u8").astype(np.uint64)
 
 
@@ -122,36 +99,19 @@ class _Items:
         sizes = np.array([len(shingles) for shingles in items], np.int64)
         prints = [window_fingerprints(shingles, [0], [len(shingles)])[0] for shingles in items]
         self._index = HammingIndex(sizes, np.array(prints, np.uint64), likeness.radius)
-        self._sizes = np.unique(sizes)
-        self._lightest = np.array([self._totals[sizes == size].min() for size in self._sizes])
-
-    def _windows(self, known: np.ndarray, weight: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """The (size, start, end) of the windows that could reach the similarity, in portions.
-
-        The others are not worth a fingerprint: too little of their weight occurs in any item.
-        """
-        count, share = len(known) - 1, self.likeness.min_similarity - 1e-9
-        reach = known[np.minimum(np.arange(count) + self._sizes[-1], count)] - known[:-1]
-        hopeful = np.flatnonzero(reach >= share * self._lightest.min())
-        portion = hopeful // max(_WINDOWS_AT_ONCE // len(self._sizes), 1)
-        for starts in np.split(hopeful, np.flatnonzero(np.diff(portion)) + 1):
-            full_end = starts + self._sizes[:, None]
-            end = np.minimum(full_end, count)
-            needed = share * np.maximum(weight[end] - weight[starts], self._lightest[:, None])
-            fits = (full_end <= count) | (starts == 0)
-            size, at = np.nonzero(fits & (known[end] - known[starts] >= needed))
-            if len(at):
-                yield self._sizes[size], starts[at], end[size, at]
+        distinct = np.unique(sizes)
+        lightest = [self._totals[sizes == size].min() for size in distinct]
+        self._sizes = ItemSizes(distinct, np.array(lightest))
 
     def find_in(self, text: str) -> list[tuple[int | None, int, int, float]]:
         """Per item that the text holds: its id, and start, distance and similarity at its best."""
         if self._known.keys().isdisjoint(self.likeness.shingles(text)):
             return []
         shingles = list(self.likeness.shingles(text))
-        known = _running(np.array([self._known.get(shingle, 0) for shingle in shingles]))
-        weight = _running(_weights(shingles))
+        known = running_totals(np.array([self._known.get(shingle, 0) for shingle in shingles]))
+        weight = running_totals(_weights(shingles))
         best: dict[int, tuple[int, int, float]] = {}
-        for sizes, starts, ends in self._windows(known, weight):
+        for sizes, starts, ends in self._sizes.windows(known, weight, self.likeness.min_similarity):
             low = starts.min()
             prints = window_fingerprints(shingles[low : ends.max()], starts - low, ends - low)
             for window, item, distance in self._index.near(sizes, prints):
@@ -186,8 +146,8 @@ def find_items(
 
     Returns the row's key, ``item_id``, and for the most similar window (the first in a tie) its
     ``start`` in words, Hamming ``distance`` and ``similarity``. A document shorter than an item is
-    one window. The benchmark is measured and broadcast in shards of about ``shard_bytes``, with one
-    scan of the documents for each, so texts are never shuffled.
+    one window. The benchmark is measured and broadcast in shards of about ``shard_bytes``, so texts
+    are never shuffled. The documents are scanned once: several shards search only the ``suspects``.
 
     Texts and items with fewer words than a shingle, null and empty ones too, match nothing; long
     ones count whole. Items with equal texts count once, under their least id. Null and repeated ids
@@ -197,11 +157,15 @@ def find_items(
     items = items.groupBy("text").agg(F.min("item_id").alias("item_id")).select("item_id", "text")
     total = items.agg(F.sum(F.octet_length("text") + _BYTES_PER_ITEM)).first()[0] or 1
     shards, found = math.ceil(total / shard_bytes), []
+    searched = texts(docs, text_hash())
+    if shards > 1:
+        items = materialize(items)
+        searched = suspects(searched, items, likeness)
     for number in range(shards):
         rows = items.where(F.pmod(F.xxhash64("text"), shards) == number).collect()
         shard = docs.sparkSession.sparkContext.broadcast(_Items(rows, likeness))
         search = partial(_search, shard=shard)
-        found.append(materialize(map_batches(texts(docs, text_hash()), search, _MATCHES)))
+        found.append(materialize(map_batches(searched, search, _MATCHES)))
         shard.destroy()
     return reduce(DataFrame.union, found)
 
