@@ -13,6 +13,7 @@ from itertools import chain
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,12 +79,25 @@ def _write_draft(batches: Batches, folder: str, date: str) -> Iterator[Columns]:
     if (first := next(slices, None)) is None:
         return
     files, path = _locate(folder)
-    draft, count = f"{path}/.draft-{uuid.uuid4().hex}", 0
-    with files.open_output_stream(draft, compression=None) as out:
+    draft, count = f".draft-{uuid.uuid4().hex}", 0
+    with files.open_output_stream(f"{path}/{draft}", compression=None) as out:
         for batch in chain([first], slices):
             out.write(b"".join(_page_record(page, date) for page in batch.to_pylist()))
             count += batch.num_rows
-    yield [draft], [count]
+    yield [draft], [f"part-{TaskContext.get().partitionId():06}.warc.gz"], [count]
+
+
+def _publish(batches: Batches, folder: str) -> Iterator[Columns]:
+    """Give drafts their final names, unless another attempt at this task has done so."""
+    files, path = _locate(folder)
+    for batch in batches:
+        for row in batch.to_pylist():
+            try:
+                files.move(f"{path}/{row['draft']}", f"{path}/{row['name']}")
+            except OSError:
+                if not files.get_file_info(f"{path}/{row['name']}").is_file:
+                    raise
+        yield [batch["records"]]
 
 
 @scratch_scope()
@@ -125,11 +139,12 @@ def write_archives(
     )
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_draft, folder=target.path, date=date)
-    drafts = map_batches(planned, write, "draft string, records bigint").collect()
-    for number, row in enumerate(drafts):
-        files.move(row.draft, f"{path}/part-{number:06}.warc.gz")
+    drafts = materialize(map_batches(planned, write, "draft string, name string, records bigint"))
+    # An object store copies a file to rename it, so the tasks share that work too.
+    published = map_batches(drafts, partial(_publish, folder=target.path), "records bigint")
+    records = published.agg(F.zeroifnull(F.sum("records"))).first()[0]
     target.create("_SUCCESS", b"")
-    return sum(row.records for row in drafts)
+    return records
 
 
 def _read_range(path: str, size: int, start: int, end: int) -> Iterator[Columns]:

@@ -8,6 +8,7 @@ import random
 import zlib
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from fareweather.llm import warc
@@ -68,6 +69,20 @@ def test_the_draft_of_a_lost_task_is_never_read(spark, tmp_path, pages):
     assert warc.read_archives(spark, str(tmp_path)).count() == 1
 
 
+def test_a_repeated_task_publishes_what_is_left_and_reports_a_missing_draft(tmp_path):
+    def publish(*names: str) -> None:
+        drafts = [{"draft": f".{name}", "name": name, "records": 1} for name in names]
+        list(warc._publish([pa.RecordBatch.from_pylist(drafts)], tmp_path.as_uri()))
+
+    for name in "ab":
+        Path(tmp_path, f".{name}").write_text(name)
+    publish("a")
+    publish("a", "b")
+    assert {file.name: file.read_text() for file in tmp_path.iterdir()} == {"a": "a", "b": "b"}
+    with pytest.raises(FileNotFoundError):
+        publish("c")
+
+
 def _member(block: bytes) -> bytes:
     return compress_record({"WARC-Type": "resource"}, block)
 
