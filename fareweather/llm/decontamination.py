@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from fareweather.llm.corpus import ROW_KEY, text_hash, texts, whole_text
-from fareweather.llm.tasks import Batches, Columns, by_bytes, expand, map_batches
-from fareweather.llm.windows import ItemSizes, Likeness, Shingle, running_totals, suspects
+from fareweather.llm.tasks import Batches, Columns, by_bytes, expand, map_batches, where_text
+from fareweather.llm.windows import ItemSizes, Likeness, Shingle, running_totals, sift
 from fareweather.operators.joins import lookup_join
 from fareweather.sources.scratch import keeps_only_result, materialize
 
@@ -136,6 +136,20 @@ def _search(batches: Batches, shard: Broadcast) -> Iterator[Columns]:
         yield list(zip(*found, strict=True))
 
 
+def _distinct_items(benchmark: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """Each text under its least id, and the number of shards that they measure."""
+    items = benchmark.select(F.col("item_id").cast("bigint"), whole_text())
+    items = items.groupBy("text").agg(F.min("item_id").alias("item_id")).select("item_id", "text")
+    total = items.agg(F.sum(F.octet_length("text") + _BYTES_PER_ITEM)).first()[0] or 1
+    shards = math.ceil(total / shard_bytes)
+    return materialize(items) if shards > 1 else items, shards
+
+
+def _share_shard(items: DataFrame, number: int, shards: int, likeness: Likeness) -> Broadcast:
+    rows = items.where(F.pmod(F.xxhash64("text"), shards) == number).collect()
+    return items.sparkSession.sparkContext.broadcast(_Items(rows, likeness))
+
+
 def find_items(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -147,23 +161,18 @@ def find_items(
     Returns the row's key, ``item_id``, and for the most similar window (the first in a tie) its
     ``start`` in words, Hamming ``distance`` and ``similarity``. A document shorter than an item is
     one window. The benchmark is measured and broadcast in shards of about ``shard_bytes``, so texts
-    are never shuffled. The documents are scanned once: several shards search only the ``suspects``.
+    are never shuffled. The documents are scanned once: several shards search only the suspects.
 
     Texts and items with fewer words than a shingle, null and empty ones too, match nothing; long
     ones count whole. Items with equal texts count once, under their least id. Null and repeated ids
     are passed on. Other columns are ignored, and an empty table on either side gives no rows.
     """
-    items = benchmark.select(F.col("item_id").cast("bigint"), whole_text())
-    items = items.groupBy("text").agg(F.min("item_id").alias("item_id")).select("item_id", "text")
-    total = items.agg(F.sum(F.octet_length("text") + _BYTES_PER_ITEM)).first()[0] or 1
-    shards, found = math.ceil(total / shard_bytes), []
-    searched = texts(docs, text_hash())
+    items, shards = _distinct_items(benchmark, shard_bytes)
+    searched, found = texts(docs, text_hash()), []
     if shards > 1:
-        items = materialize(items)
-        searched = suspects(searched, items, likeness)
+        searched = sift(searched, items, likeness).suspects
     for number in range(shards):
-        rows = items.where(F.pmod(F.xxhash64("text"), shards) == number).collect()
-        shard = docs.sparkSession.sparkContext.broadcast(_Items(rows, likeness))
+        shard = _share_shard(items, number, shards, likeness)
         search = partial(_search, shard=shard)
         found.append(materialize(map_batches(searched, search, _MATCHES)))
         shard.destroy()
@@ -204,10 +213,26 @@ def flag_contamination(
     )
 
 
+def _free_of(docs: DataFrame, shard: Broadcast) -> DataFrame:
+    return where_text(docs, lambda text: not shard.value.find_in(text))
+
+
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, likeness: Likeness = Likeness()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    likeness: Likeness = Likeness(),
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
-    """The rows in which ``find_items`` finds nothing, unchanged."""
-    rows = docs.select("doc_id", text_hash(), F.struct("*").alias("doc"))
-    leaked = _best_matches(docs, benchmark, likeness).select(ROW_KEY)
-    return lookup_join(rows, leaked, ROW_KEY, "left_anti", nulls_match=True).select("doc.*")
+    """The rows in which ``find_items`` finds nothing, unchanged.
+
+    The task that searches a row also drops it, so no text is shuffled, however many rows must go.
+    """
+    items, shards = _distinct_items(benchmark, shard_bytes)
+    if shards == 1:
+        return _free_of(docs, _share_shard(items, 0, shards, likeness))
+    suspects, cleared = sift(docs, items, likeness)
+    for number in range(shards):
+        shard = _share_shard(items, number, shards, likeness)
+        suspects = materialize(_free_of(suspects, shard))
+        shard.destroy()
+    return cleared.union(suspects)

@@ -57,10 +57,21 @@ def map_batches(
     return rows.mapInArrow(run, schema)
 
 
+def where_text(rows: DataFrame, keep: Callable[[str], bool]) -> DataFrame:
+    """The rows whose ``text`` passes a test, unchanged. A null text is tested as an empty one."""
+
+    def sift(batches: Batches) -> Iterator[Columns]:
+        for batch in by_bytes(batches, "text"):
+            texts = (text or b"" for text in batch["text"].cast(pa.large_binary()).to_pylist())
+            yield batch.filter([keep(text.decode(errors="replace")) for text in texts]).columns
+
+    return map_batches(rows, sift, rows.schema.toDDL())
+
+
 def by_bytes(batches: Batches, column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a text or binary column holds ``limit`` bytes and one value at most."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy())
+        ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy())
         yield from by_runs(batch, ends // limit)
 
 

@@ -10,14 +10,14 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from fareweather.llm.tasks import Batches, Columns, by_bytes, map_batches
+from fareweather.llm.tasks import Batches, Columns, by_bytes, map_batches, where_text
 from fareweather.sources.scratch import materialize, scratch_scope
 
 # 32 MB, of which twenty million shingles fill one bit in fourteen.
@@ -134,19 +134,20 @@ def _sieve(items: DataFrame, likeness: Likeness, bits: int) -> _Sieve:
     return _Sieve(bitmap, bits, sizes, likeness)
 
 
-def _sift(batches: Batches, sieve: Broadcast) -> Iterator[Columns]:
-    for batch in by_bytes(batches, "text"):
-        yield batch.filter(list(map(sieve.value.catches, batch["text"].to_pylist()))).columns
+class Sifted(NamedTuple):
+    """The rows that could hold an item, stored, and the others, read again only if needed."""
+
+    suspects: DataFrame
+    cleared: DataFrame
 
 
-def suspects(
-    rows: DataFrame, items: DataFrame, likeness: Likeness, bits: int = SIEVE_BITS
-) -> DataFrame:
-    """Store the ``rows`` whose ``text`` could hold one of the ``items``, found in a single scan.
+def sift(rows: DataFrame, items: DataFrame, likeness: Likeness, bits: int = SIEVE_BITS) -> Sifted:
+    """Part the ``rows`` by whether their ``text`` could hold one of the ``items``.
 
-    Both texts must not be null. Too few ``bits`` keep more rows, and never lose one.
+    The items' texts must not be null. Too few ``bits`` give more suspects, and never lose one.
     """
     sieve = rows.sparkSession.sparkContext.broadcast(_sieve(items, likeness, bits))
-    caught = materialize(map_batches(rows, partial(_sift, sieve=sieve), rows.schema.toDDL()))
-    sieve.destroy()
-    return caught
+    return Sifted(
+        materialize(where_text(rows, lambda text: sieve.value.catches(text))),
+        where_text(rows, lambda text: not sieve.value.catches(text)),
+    )

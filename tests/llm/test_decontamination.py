@@ -10,6 +10,7 @@ from xxhash import xxh64_intdigest
 from fareweather.llm.decontamination import HammingIndex, Likeness, drop_contaminated, find_items
 from fareweather.llm.queries import benchmark_contamination
 from fareweather.sources.literals import literal_table
+from tests.compare import plan_of
 from tests.llm.samples import ODD_ROWS, counted, documents, prose
 
 ITEMS = [(n, prose(500 + n, 14 + 17 * (n % 5))) for n in range(8)]
@@ -99,7 +100,24 @@ def test_odd_documents_and_items_are_judged_by_their_own_text(spark, folder_of):
     )
 
 
+@pytest.mark.parametrize("shard_bytes", [10**6, 4_000])
 @pytest.mark.parametrize(("items", "kept"), [([*ITEMS, *ODD_ITEMS], []), ([], LEAKS)])
-def test_only_contaminated_rows_are_dropped(spark, as_if_huge, items, kept):
-    clean = drop_contaminated(documents(spark, [*LEAKS, *ODD_ROWS]), _benchmark(spark, items))
+def test_only_contaminated_rows_are_dropped(spark, as_if_huge, items, kept, shard_bytes):
+    docs = documents(spark, [*LEAKS, *ODD_ROWS])
+    clean = drop_contaminated(docs, _benchmark(spark, items), shard_bytes=shard_bytes)
     assert counted(clean) == counted(documents(spark, [*kept, *ODD_ROWS]))
+    assert "Exchange" not in plan_of(clean)
+
+
+def test_malformed_text_and_columns_of_other_types_pass_unchanged(spark):
+    # The texts are deliberately corrupted for the test.
+    docs = documents(spark, [(1, ITEMS[0][1]), (2, prose(2, 30))]).selectExpr(
+        "doc_id",
+        "concat(text, string(X'FFC3')) AS text",
+        "timestamp'2023-07-01 12:00:00' AS `seen at`",
+        "map('tags', array(1.5, NULL)) AS more",
+    )
+    clean = drop_contaminated(docs, _benchmark(spark, ITEMS))
+    assert clean.dtypes == docs.dtypes
+    given, found = (rows.withColumn("text", rows["text"].cast("binary")) for rows in (docs, clean))
+    assert found.collect() == given.where("doc_id = 2").collect()

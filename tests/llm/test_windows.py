@@ -4,7 +4,7 @@ import pytest
 
 from fareweather.llm.corpus import texts
 from fareweather.llm.decontamination import find_items
-from fareweather.llm.windows import SIEVE_BITS, Likeness, suspects
+from fareweather.llm.windows import SIEVE_BITS, Likeness, sift
 from fareweather.sources.literals import literal_table
 from tests.llm.samples import ODD_ROWS, counted, documents, prose
 
@@ -21,13 +21,14 @@ def _benchmark(spark, items):
 @pytest.mark.parametrize("bits", [1, 100, SIEVE_BITS])
 def test_no_leak_is_lost_however_small_the_bitmap(spark, bits):
     rows = texts(documents(spark, [*LEAKS, *ODD_ROWS]))
-    assert counted(suspects(rows, _benchmark(spark, ITEMS), Likeness(), bits)) >= counted(LEAKS)
+    suspects, cleared = map(counted, sift(rows, _benchmark(spark, ITEMS), Likeness(), bits))
+    assert suspects >= counted(LEAKS) and suspects + cleared == counted(rows)
 
 
 @pytest.mark.parametrize(("items", "kept"), [(ITEMS[2:], LEAKS[2:]), ([(1, "one")], []), ([], [])])
 def test_documents_that_share_at_most_a_phrase_are_let_go(spark, items, kept):
     rows = texts(documents(spark, [*LEAKS, *ECHOES, *ODD_ROWS]))
-    assert counted(suspects(rows, _benchmark(spark, items), Likeness())) == counted(kept)
+    assert counted(sift(rows, _benchmark(spark, items), Likeness()).suspects) == counted(kept)
 
 
 def test_the_documents_are_read_once_for_all_shards(spark):
