@@ -10,7 +10,8 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise, repeat, zip_longest
+from itertools import groupby, pairwise, repeat, zip_longest
+from operator import itemgetter
 from typing import Self
 
 import numpy as np
@@ -23,9 +24,13 @@ from pyspark.sql import functions as F
 from fareweather.llm.corpus import texts
 from fareweather.llm.tasks import Batches, Columns, by_bytes, map_batches
 from fareweather.llm.tokenizer import Encoded, WordEncoder, share_tokenizer, word_encoder
+from fareweather.operators.joins import lookup_join
 from fareweather.sources.scratch import materialize
 
 LEAF_WORDS = 16
+HISTORY_BYTES = 1 << 16
+# What an edit counts for in a history, besides its replacement.
+_BYTES_PER_EDIT = 32
 TREES = (
     "doc_id bigint, text string, char_sums array<int>, token_sums array<int>, "
     "n_tokens bigint, first_tokens bigint, n_edits bigint, reencoded_chars bigint"
@@ -127,19 +132,36 @@ def _build(batches: Batches, tokenizer: Broadcast) -> Iterator[Columns]:
         yield batch["doc_id"], batch["text"], chars, tokens, counts, counts, none, none
 
 
+def _unpacked(row: dict) -> dict:
+    return row | {"tree": SegmentTree(row["char_sums"], row["token_sums"])}
+
+
+def _packed(rows: Sequence[dict]) -> Columns:
+    for row in rows:
+        tree = row["tree"]
+        row.update(char_sums=tree.chars, token_sums=tree.tokens, n_tokens=tree.tokens[1])
+    return [[row[name] for row in rows] for name in _TREE_COLUMNS]
+
+
 def _apply(batches: Batches, tokenizer: Broadcast) -> Iterator[Columns]:
     encoder = word_encoder(tokenizer.value)
     for batch in by_bytes(batches, "text"):
-        rows = batch.to_pylist()
-        for row in rows:
-            row["tree"] = SegmentTree(row["char_sums"], row["token_sums"])
+        rows = list(map(_unpacked, batch.to_pylist()))
         for edits in zip_longest(*(row["edits"] or () for row in rows)):
             due = zip(rows, edits, strict=True)
             _edit_each([(row, e) for row, e in due if e and e["start"] is not None], encoder)
-        for row in rows:
-            tree = row["tree"]
-            row.update(char_sums=tree.chars, token_sums=tree.tokens, n_tokens=tree.tokens[1])
-        yield [[row[name] for row in rows] for name in _TREE_COLUMNS]
+        yield _packed(rows)
+
+
+def _replay(batches: Batches, tokenizer: Broadcast) -> Iterator[Columns]:
+    """Follow each tree through the edits that are sorted after it, holding one at a time."""
+    encoder = word_encoder(tokenizer.value)
+    steps = (step.as_py() for batch in batches for step in batch.to_struct_array())
+    for digest, history in groupby(steps, itemgetter("digest")):
+        row = _unpacked(next(history)["stored"])
+        for step in history:
+            _edit_each([(row, step["edit"])], encoder)
+        yield [digest], *_packed([row])
 
 
 def token_trees(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -167,18 +189,53 @@ def apply_edits(trees: DataFrame, edits: Column, tokenizer_path: str | None = No
     return map_batches(rows, partial(_apply, tokenizer=tokenizer), TREES)
 
 
+def _replayed(trees: DataFrame, log: DataFrame, tokenizer_path: str | None) -> DataFrame:
+    """Stream the rows ``(doc_id, edit)`` past the trees. Equal trees are edited once for all."""
+    stored = F.struct(*_TREE_COLUMNS).alias("stored")
+    named = trees.select("doc_id", F.sha2(F.to_json(stored), 256).alias("digest"), stored)
+    distinct = materialize(named.dropDuplicates(["digest"]))
+    edits = lookup_join(log, distinct.drop("stored"), ["doc_id"], "inner")
+    steps = distinct.unionByName(edits, allowMissingColumns=True).repartition("digest")
+    replay = partial(_replay, tokenizer=share_tokenizer(trees.sparkSession, tokenizer_path))
+    ordered = steps.sortWithinPartitions("digest", F.asc_nulls_first("edit"))
+    edited = materialize(map_batches(ordered, replay, f"digest string, {TREES}"))
+    return named.select("digest").join(edited, "digest").drop("digest")
+
+
 def apply_edit_log(
-    trees: DataFrame, log: DataFrame, tokenizer_path: str | None = None
+    trees: DataFrame,
+    log: DataFrame,
+    tokenizer_path: str | None = None,
+    history_bytes: int = HISTORY_BYTES,
 ) -> DataFrame:
     """``apply_edits`` for a table ``(doc_id, edit_no, start, length, replacement)``.
 
     A document's edits apply by ``edit_no``, null first and ties by the other columns, to every
-    tree with its id. Edits of null or unknown ids are ignored. As each edit builds on the last,
-    those of one document travel in one row; apply a very long history in several calls.
+    tree with its id. Edits of null or unknown ids are ignored.
+
+    A history of up to ``history_bytes`` travels in its document's row. A longer one is never held
+    whole: Spark sorts it, on disk if need be, and it streams past the tree. As each edit builds on
+    the last, those of one document cannot run side by side.
     """
-    fields = ["start", "length", "replacement"]
-    ordered = F.sort_array(F.collect_list(F.struct("edit_no", *fields)))
-    edits = F.transform(ordered, lambda edit: edit.dropFields("edit_no"))
-    by_document = materialize(log.groupBy("doc_id").agg(edits.alias("edits")))
-    joined = trees.drop("edits").join(by_document, "doc_id", "left")
-    return apply_edits(joined, F.col("edits"), tokenizer_path)
+    edit = F.struct(
+        "edit_no",
+        *(F.col(name).cast("bigint").alias(name) for name in ("start", "length")),
+        F.col("replacement").cast("string").alias("replacement"),
+    )
+    log = log.dropna(subset=["doc_id", "start"]).select("doc_id", edit.alias("edit"))
+    size = F.sum(F.zeroifnull(F.octet_length("edit.replacement")) + _BYTES_PER_EDIT).alias("size")
+    sizes = log.groupBy("doc_id").agg(size)
+    busy = materialize(sizes.where(F.col("size") > history_bytes).drop("size"))
+
+    def against_busy(rows: DataFrame, how: str) -> DataFrame:
+        return lookup_join(rows, busy, ["doc_id"], how)
+
+    ordered = F.transform(F.sort_array(F.collect_list("edit")), lambda e: e.dropFields("edit_no"))
+    short = against_busy(log, "left_anti").groupBy("doc_id").agg(ordered.alias("edits"))
+    trees = trees.select(_TREE_COLUMNS)
+    quiet = against_busy(trees, "left_anti").join(materialize(short), "doc_id", "left")
+    edited = apply_edits(quiet, F.col("edits"), tokenizer_path)
+    if busy.isEmpty():
+        return edited
+    busy_trees = materialize(against_busy(trees, "left_semi"))
+    return edited.union(_replayed(busy_trees, log, tokenizer_path))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fareweather.llm import token_counts
 from fareweather.llm.tokenizer import share_tokenizer, word_encoder
 from fareweather.sources.literals import literal_table
+from fareweather.sources.scratch import materialize
 from tests.llm.samples import ODD_ROWS, counted, documents, token_ids
 
 # Pieces that join or split pre-tokens when they meet.
@@ -80,3 +81,26 @@ def test_odd_rows_and_edits_have_defined_counts_and_cost_only_their_surroundings
     )
     (longest,) = (row for row in found if row.doc_id == 9004)
     assert longest.reencoded_chars < 600 < 100_000 < len(longest.text)
+
+
+@pytest.mark.parametrize("history_bytes", [0, 1_000, 10**6])
+def test_a_history_gives_the_same_trees_whether_streamed_or_held(spark, as_if_huge, history_bytes):
+    pick = random.Random(2)
+    busy = [(9006, n, pick.randint(0, 250), n % 3, _tricky(pick, n % 4)) for n in range(1_500)]
+    # In the order in which they apply: a null number first, then a tie and a repeated edit.
+    odd = [(9001, None, 5, None, "abc"), (9001, 1, 0, 1, None), *[(9001, 1, 2, 0, " d")] * 2]
+    ignored = [(9001, 2, None, 1, "lost"), (None, 1, 0, 1, "lost"), (1, 1, 0, 1, "lost")]
+    expected = []
+    for doc_id, text in ODD_ROWS:
+        text, own = text or "", [edit[2:] for edit in busy + odd if edit[0] == doc_id]
+        for start, length, added in own:
+            text = text[:start] + (added or "") + text[start + (length or 0) :]
+        expected.append((doc_id, text, len(token_ids(text)), len(own)))
+
+    log = [*busy, *odd, *ignored]
+    pick.shuffle(log)
+    trees = materialize(token_counts.token_trees(documents(spark, ODD_ROWS)))
+    found = token_counts.apply_edit_log(
+        trees, literal_table(spark, log, LOG), history_bytes=history_bytes
+    )
+    assert counted(found, "doc_id", "text", "n_tokens", "n_edits") == counted(expected)
