@@ -45,11 +45,16 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
-    """Write ``rows`` to the shared folder once, so that later passes read the same rows cheaply."""
+def materialize(
+    rows: DataFrame, compression: str | None = None, reader: SparkSession | None = None
+) -> DataFrame:
+    """Write ``rows`` to the shared folder once, so that later passes read the same rows cheaply.
+
+    Those passes run in the session of ``rows``, unless another ``reader`` is given.
+    """
     path = scratch_folder(rows.sparkSession)
     rows.write.mode("append").parquet(path, compression=compression)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def keeps_only_result[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:

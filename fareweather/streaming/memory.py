@@ -8,7 +8,7 @@ it without reading or shuffling the history. Nothing expires, since rows come we
 import uuid
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareweather.functions.trips import trip_date
@@ -87,9 +87,13 @@ def _sightings(trips: DataFrame, epoch: int, inherited: bool) -> DataFrame:
     return trips.select(*TRIP_KEY, trip_date().alias("day"), *labels)
 
 
-def recollect(batch: DataFrame) -> Recollection:
-    """Store a batch of ``KeyMemory.attach``, so that the state is updated exactly once."""
-    stored = materialize(batch)
+def recollect(batch: DataFrame, spark: SparkSession) -> Recollection:
+    """Store a batch of ``KeyMemory.attach``, so that the state is updated exactly once.
+
+    It is read back in ``spark``. A stateful stream's own session has no adaptive execution, so a
+    write from there skips the rebalance by day and leaves a file for every task and day.
+    """
+    stored = materialize(batch, reader=spark)
     return Recollection(
         stored.where(F.isnull("sightings")).select("trip.*"),
         stored.where(F.isnotnull("sightings")).drop("trip"),

@@ -44,7 +44,7 @@ def load_trips(
     appended = {}
 
     def append(batch: DataFrame, batch_no: int) -> None:
-        rows, entries = recollect(batch)
+        rows, entries = recollect(batch, warehouse.spark)
         table = warehouse.existing("bronze_trips")
         if batch_no > table.marks.get(memory.name, -1):
             known = entries.where("inherited").select(*TRIP_KEY)
@@ -114,7 +114,7 @@ def staging_flow(
         in_step = warehouse.table("stg_trips").marks.get(memory.name, batch_no) < batch_no
         # Version 0: the table no longer reflects the raw trips, and a batch update must rebuild it.
         marks = {"bronze_trips": 0, memory.name: batch_no, since: epoch}
-        _absorb(warehouse, recollect(batch), marks, in_step)
+        _absorb(warehouse, recollect(batch, warehouse.spark), marks, in_step)
         then()
 
     return Flow(memory.attach(trip_records(trips), epoch), memory.checkpoint, handle)

@@ -180,6 +180,20 @@ def test_a_batch_costs_the_same_after_ten_times_the_history(spark, as_if_huge, t
     assert all(0 < long[kind] <= 1.2 * short[kind] + 10 for kind in ("read", "shuffled"))
 
 
+def test_a_batch_leaves_a_file_per_day_not_one_per_task_and_day(spark, warehouse, tmp_path):
+    rows = [
+        trip(f"{day}-{n}", datetime(2023, 7, day), trip_seconds=n % 3)
+        for day in (1, 2, 3)
+        for n in range(60)
+    ]
+    raw = RawTables(spark, write_tables(tmp_path, bronze_trips=rows))
+    store(warehouse, weather_codes=CODES)
+    marts.join_late_weather(warehouse, *map(raw.stream, ("bronze_trips", "weather_payloads")))
+    for name, count in {"stg_trips": 120, "invalid_trips": 60, "live_trip_weather": 120}.items():
+        stored = warehouse.read(name)
+        assert (stored.count(), len(stored.inputFiles())) == (count, 3)
+
+
 def test_a_stream_with_an_interval_keeps_going_until_it_is_stopped(spark, warehouse, tmp_path):
     def await_version(version: int) -> None:
         deadline = time.monotonic() + 120
