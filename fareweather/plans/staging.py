@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareweather.functions.trips import defect, is_valid, trip_date
+from fareweather.operators.joins import broadcast_limit
 from fareweather.operators.latest import all_but_latest, latest_per_key
+from fareweather.operators.sieve import sift_repeats
 from fareweather.schemas import STG_TRIPS, STG_WEATHER, TRIP_CORE
 
 # The wording and the category of weather whose code is missing from the lookup.
@@ -57,6 +59,17 @@ def stage_trips(trips: DataFrame, columns: Collection[str] | None = None) -> Dat
     return latest_records(trips, columns).where(is_valid())
 
 
+def stage_stored_trips(trips: DataFrame) -> DataFrame:
+    """The rows of ``stage_trips``, for a write that goes on to shuffle them by day.
+
+    Only the records whose key may repeat are shuffled by key. That takes three passes over
+    ``trips``, so they should be stored.
+    """
+    rivals, alone = sift_repeats(trip_records(trips), TRIP_KEY, broadcast_limit(trips.sparkSession))
+    unrivalled = alone.where(is_valid()).withColumn("trip_date", trip_date())
+    return stage_trips(rivals).unionByName(unrivalled)
+
+
 def rejected_trips(trips: DataFrame) -> DataFrame:
     """Every record that ``stage_trips`` leaves out, with the ``reason``."""
     rejected = all_but_latest(trip_records(trips), TRIP_KEY, _PRECEDENCE, latest_too_if=~is_valid())

@@ -14,7 +14,7 @@ from fareweather.plans.staging import (
     changed_records,
     latest_records,
     record_of,
-    stage_trips,
+    stage_stored_trips,
     trip_records,
 )
 from fareweather.plans.trip_load import LOAD_WINDOW, as_raw_trips, starts_in
@@ -79,7 +79,7 @@ def _absorb(warehouse: Warehouse, batch: Recollection, marks: Marks, in_step: bo
     """
     staged, invalid = warehouse.table("stg_trips"), warehouse.table("invalid_trips")
     if not staged.current and not invalid.current:
-        staged.replace(stage_trips(batch.rows), marks)
+        staged.replace(stage_stored_trips(batch.rows), marks)
         invalid.append(_latest_invalid(batch.rows))
         return
 

@@ -1,6 +1,7 @@
 """Builders of rows and tables. Every trip, answer and reading here is made up for the tests."""
 
 import json
+import random
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 from pathlib import Path
@@ -21,6 +22,8 @@ CODES = [
     {"weather_code": 3, "description": "Snow, 3–6 cm", "category": "Wintry"},
 ]
 
+WIDE_TRIP_BYTES = 4000
+
 
 def trip(key: str | None, start: str | datetime | None = "2023-07-01 08:00", **others) -> dict:
     """A valid trip, fit for the feed and for the raw table."""
@@ -36,6 +39,11 @@ def trip(key: str | None, start: str | datetime | None = "2023-07-01 08:00", **o
     }
 
 
+def wide_trip(key: str | None, start: str | datetime | None = "2023-07-01 08:00") -> dict:
+    """A trip whose taxi id is long and random, so that moving it shows in the bytes shuffled."""
+    return trip(key, start, taxi_id=random.Random(f"{key}").randbytes(WIDE_TRIP_BYTES // 2).hex())
+
+
 def weather(day: str | date | None, **others) -> dict:
     """A fair, dry day, fit for the raw table and for a staged batch."""
     return {

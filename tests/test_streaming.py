@@ -13,7 +13,7 @@ from fareweather.sources.raw import RawTables
 from fareweather.sources.warehouse import Warehouse, scratch_warehouse
 from fareweather.streaming import marts, monitoring, trips, weather
 from tests.compare import assert_as_defined, assert_same_rows
-from tests.samples import CODES, answer, land, store, trip, write_tables
+from tests.samples import CODES, WIDE_TRIP_BYTES, answer, land, store, trip, wide_trip, write_tables
 from tests.stops import stopped_after_publishing, stopped_before_publishing
 from tests.work import measured_work
 
@@ -194,6 +194,16 @@ def test_a_batch_leaves_a_file_per_day_not_one_per_task_and_day(spark, warehouse
         assert (stored.count(), len(stored.inputFiles())) == (count, 3)
 
 
+def test_the_first_batch_shuffles_whole_trips_once(spark, warehouse, tmp_path):
+    rows = [wide_trip(f"k{n}") for n in range(600)] + [wide_trip("k0", "2023-07-02")]
+    raw = RawTables(spark, write_tables(tmp_path, source_trips=rows))
+    with measured_work(spark) as work:
+        trips.stage_feed(warehouse, raw.stream("source_trips"))
+    assert_as_defined(warehouse.read("stg_trips"), raw.folder, "stream_stg_trips")
+    assert len(warehouse.read("stg_trips").inputFiles()) == 2
+    assert work["shuffled_bytes"] < 1.3 * len(rows) * WIDE_TRIP_BYTES
+
+
 def test_a_stream_with_an_interval_keeps_going_until_it_is_stopped(spark, warehouse, tmp_path):
     def await_version(version: int) -> None:
         deadline = time.monotonic() + 120

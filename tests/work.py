@@ -20,8 +20,12 @@ def _stages(spark: SparkSession) -> Iterator:
 
 @contextmanager
 def measured_work(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, the counter holds the rows ``read`` from files and those ``shuffled``."""
+    """After the block, the counter holds the rows ``read`` from files and those ``shuffled``.
+
+    It also holds the ``shuffled_bytes`` and the ``written_bytes``.
+    """
     latest, work = next((stage.stageId() for stage in _stages(spark)), -1), Counter()
     yield work
     for stage in takewhile(lambda stage: stage.stageId() > latest, _stages(spark)):
         work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+        work.update(shuffled_bytes=stage.shuffleWriteBytes(), written_bytes=stage.outputBytes())
