@@ -91,6 +91,8 @@ def update_models(warehouse: Warehouse) -> list[str]:
             build_model(warehouse, name, by_day=True)
         elif name == "stg_trips":
             _restage_trips(target, *inputs)
+        elif name == "trip_weather_joined":
+            follow_trips(target, *inputs, model.plan)
         else:
             follow_days(target, inputs, model.plan)
         touched.append(name)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fareweather.jobs.setup import load_codes
 from fareweather.plans.companies import company_names
 from fareweather.plans.marts import daily_mart, join_weather
-from fareweather.plans.staging import stage_trips, stage_weather
+from fareweather.plans.staging import stage_stored_trips, stage_trips, stage_weather
 from fareweather.sources.scratch import scratch_scope
 from fareweather.sources.tables import Filing, Table, versions_of
 from fareweather.sources.warehouse import LAYER_OF, Warehouse
@@ -21,16 +21,20 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Model:
-    """A derived table. ``keeps_days`` says that its rows stay grouped by day as they are read."""
+    """A derived table. ``keeps_days`` says that its rows stay grouped by day as they are read.
+
+    ``plan_by_day`` gives the same rows as ``plan``, more cheaply when they are to be filed by day.
+    """
 
     inputs: tuple[str, ...]
     plan: Callable[..., DataFrame]
     keeps_days: bool = False
+    plan_by_day: Callable[..., DataFrame] | None = None
 
 
 # Each model comes after those it reads.
 MODELS = {
-    "stg_trips": Model(("bronze_trips",), stage_trips),
+    "stg_trips": Model(("bronze_trips",), stage_trips, plan_by_day=stage_stored_trips),
     "stg_weather": Model(("bronze_weather", "weather_codes"), stage_weather),
     "trip_weather_joined": Model(("stg_trips", "stg_weather"), join_weather, keeps_days=True),
     "agg_trip_duration_by_weather": Model(("trip_weather_joined",), daily_mart),
@@ -54,7 +58,8 @@ def build_model(warehouse: Warehouse, name: str, by_day: bool = False) -> int:
     """Replace one model's table, noting the version of each input that it now reflects."""
     model = MODELS[name]
     inputs = [warehouse.existing(source) for source in model.inputs]
-    rows = model.plan(*(table.read() for table in inputs))
+    plan = model.plan_by_day if by_day and model.plan_by_day else model.plan
+    rows = plan(*(table.read() for table in inputs))
     marks = versions_of(inputs)
     filing = day_filing(inputs[0]) if model.keeps_days else Filing.BY_DAY
     row_count = warehouse.table(name).replace(rows, marks, filing if by_day else Filing.FLAT)
@@ -67,9 +72,9 @@ def build_models(
 ) -> dict[str, int]:
     """Load the lookup, if given, then rebuild every model; return the rows written to each.
 
-    The trips are shuffled once, by key. ``by_day`` spends a second shuffle on giving each day its
-    own folder, which pays if ``update_models`` is to follow. A failure does not hold up the models
-    that do not depend on it; it is raised at the end.
+    The trips are shuffled once, by key. ``by_day`` shuffles them by day instead, and by key only
+    those that may repeat. Each day then has its own folder, which pays if ``update_models`` is to
+    follow. A failure does not hold up the models that do not depend on it; it is raised at the end.
     """
     if codes is not None:
         load_codes(warehouse, codes)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareweather.functions.days import falls_on
+from fareweather.operators.sieve import key_hash, sift
 from fareweather.operators.skew import find_hot_keys
 from fareweather.sources.literals import literal_table
 from fareweather.sources.scratch import materialize
@@ -68,13 +69,20 @@ def lookup_join(
     """Broadcast ``lookup`` if it measures small enough, else fall back on ``skew_join``.
 
     Unless the caller knows its ``total_bytes``, the lookup is read once to measure it. So it
-    should be stored or cheap to compute.
+    should be stored or cheap to compute. A semi or anti join shuffles only the rows that ``sift``
+    cannot rule out.
     """
     if measured_bytes is None:
         measured_bytes = lookup.agg(total_bytes(lookup)).first()[0]
-    if measured_bytes <= broadcast_limit(rows.sparkSession):
+    limit = broadcast_limit(rows.sparkSession)
+    if measured_bytes <= limit:
         return equi_join(rows, F.broadcast(lookup), keys, how, nulls_match)
-    return skew_join(rows, lookup, keys, how, nulls_match)
+    hash_alike = rows.select(*keys).dtypes == lookup.select(*keys).dtypes
+    if how not in ("left_semi", "left_anti") or not hash_alike:
+        return skew_join(rows, lookup, keys, how, nulls_match)
+    suspects, cleared = sift(rows, keys, lookup.select(key_hash(keys)), limit)
+    joined = skew_join(suspects, lookup, keys, how, nulls_match)
+    return joined if how == "left_semi" else joined.unionByName(cleared)
 
 
 def unmatched_rows(rows: DataFrame, other: DataFrame, key: str, arrival: str) -> DataFrame:

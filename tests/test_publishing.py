@@ -10,9 +10,19 @@ from fareweather.jobs.incremental import update_models
 from fareweather.jobs.setup import publish_views, register_views
 from fareweather.sources.views import VIEWS
 from fareweather.sources.warehouse import Warehouse
-from tests.compare import assert_same_rows, defined_rows, plan_of
-from tests.samples import CODES, frame, store, trip, weather
+from tests.compare import assert_as_defined, assert_same_rows, defined_rows, plan_of
+from tests.samples import (
+    CODES,
+    WIDE_TRIP_BYTES,
+    frame,
+    store,
+    trip,
+    weather,
+    wide_trip,
+    write_tables,
+)
 from tests.stops import stopped_after_publishing, stopped_before_publishing
+from tests.work import measured_work
 
 MART = "agg_trip_duration_by_weather"
 
@@ -64,6 +74,26 @@ def test_a_stop_between_a_table_and_its_view_shows_the_old_rows_until_the_next_r
     _assert_current(spark, warehouse, database)
 
 
+def test_a_load_after_publishing_does_not_move_the_stored_trips_again(spark, tmp_path):
+    rows = [wide_trip(f"k{n}") for n in range(600)]
+    folder = write_tables(tmp_path, bronze_trips=rows, source_trips=[*rows, wide_trip("late")])
+    with measured_work(spark) as work:
+        seen = queries.warehouse_catalog_publish(spark, folder)
+    assert_as_defined(seen, folder, "warehouse_catalog_publish")
+    one_pass = 1.3 * len(rows) * WIDE_TRIP_BYTES
+    assert work["shuffled_bytes"] < one_pass
+    # Once as cleaned trips and once as the trip-level mart.
+    assert work["written_bytes"] < 2 * one_pass
+
+
+def test_a_late_trip_joins_the_published_mart_without_rewriting_its_day(spark, warehouse, database):
+    before = warehouse.table("trip_weather_joined").current.folders
+    trips.load_trips(warehouse.table("bronze_trips"), frame(spark, "source_trips", [trip("late")]))
+    update_models(warehouse)
+    assert before < warehouse.table("trip_weather_joined").current.folders
+    _assert_current(spark, warehouse, database)
+
+
 def test_a_name_that_is_no_database_is_refused(warehouse):
     with pytest.raises(ValueError, match="database"):
         warehouse.publications.add("cabs; DROP DATABASE other")

@@ -2,10 +2,11 @@
 
 import pytest
 
-from fareweather.operators.joins import BROADCAST_BYTES_SETTING
+from fareweather.operators.joins import BROADCAST_BYTES_SETTING, equi_join, lookup_join
 from fareweather.plans.staging import stage_stored_trips, stage_trips
 from fareweather.sources.raw import RawTables
 from tests.compare import assert_same_rows
+from tests.work import measured_work
 
 
 @pytest.mark.parametrize("limit", [-1, 64, 1 << 20])
@@ -13,3 +14,22 @@ def test_staging_only_the_repeated_keys_gives_the_same_trips(spark, configure, o
     configure(BROADCAST_BYTES_SETTING, limit)
     trips = RawTables(spark, odd_dir).read("bronze_trips")
     assert_same_rows(stage_stored_trips(trips), stage_trips(trips))
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+@pytest.mark.parametrize("kind, nulls_match", [("long", False), ("long", True), ("int", True)])
+def test_a_sifted_join_equals_a_plain_one(spark, configure, how, kind, nulls_match):
+    configure(BROADCAST_BYTES_SETTING, 256)
+    rows = spark.range(600).selectExpr("id", "nullif(id % 300, 7) AS key")
+    lookup = spark.range(90).selectExpr(f"cast(nullif(id % 60, 3) AS {kind}) AS key")
+    arguments = rows, lookup, ["key"], how, nulls_match
+    assert_same_rows(lookup_join(*arguments), equi_join(*arguments))
+
+
+def test_keys_too_many_to_broadcast_leave_most_other_rows_unshuffled(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(BROADCAST_BYTES_SETTING, 8192)
+    rows, lookup = (spark.range(n).selectExpr("sha1(string(id)) AS key") for n in (20_000, 400))
+    with measured_work(spark) as work:
+        assert lookup_join(rows, lookup, ["key"], "left_semi").count() == 400
+    assert work["shuffled"] < 3000
