@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fareweather.functions.trips import trip_date
 from fareweather.jobs.keys import TripKeys, day_set
+from fareweather.operators.joins import lookup_join, total_bytes
 from fareweather.plans.staging import TRIP_KEY
 from fareweather.sources.files import Folder
 from fareweather.sources.scratch import materialize
@@ -26,6 +27,22 @@ class Recollection(NamedTuple):
     rows: DataFrame
     entries: DataFrame
 
+    def uninherited_rows(self) -> DataFrame:
+        """The batch's rows whose key is null or was not inherited.
+
+        Every key has an entry, so either the inherited keys or the others tell the rows apart.
+        The smaller set is used: a feed that mostly repeats the table moves as little as a new one.
+        """
+        is_known = F.col("inherited") & F.isnotnull(*TRIP_KEY)
+        key_bytes = total_bytes(self.entries.select(*TRIP_KEY))
+        sizes = {True: 0, False: 0} | dict(self.entries.groupBy(is_known).agg(key_bytes).collect())
+        by_known = sizes[True] <= sizes[False]
+        keys = self.entries.where(is_known == by_known).select(*TRIP_KEY)
+        how = "left_anti" if by_known else "left_semi"
+        return lookup_join(
+            self.rows, keys, TRIP_KEY, how, nulls_match=True, measured_bytes=sizes[by_known]
+        )
+
     def returning_keys(self) -> TripKeys:
         """The batch's keys that were seen before it, with the days where their latest may lie.
 

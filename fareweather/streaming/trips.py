@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame
 from fareweather.functions.days import DayRange
 from fareweather.functions.trips import is_valid
 from fareweather.jobs.keys import TripKeys, apply_changes
-from fareweather.operators.joins import lookup_join
 from fareweather.plans.staging import (
-    TRIP_KEY,
     changed_records,
     latest_records,
     record_of,
@@ -44,12 +42,10 @@ def load_trips(
     appended = {}
 
     def append(batch: DataFrame, batch_no: int) -> None:
-        rows, entries = recollect(batch, warehouse.spark)
+        recalled = recollect(batch, warehouse.spark)
         table = warehouse.existing("bronze_trips")
         if batch_no > table.marks.get(memory.name, -1):
-            known = entries.where("inherited").select(*TRIP_KEY)
-            new = lookup_join(rows, known, TRIP_KEY, "left_anti")
-            appended[batch_no] = table.append(new, {memory.name: batch_no})
+            appended[batch_no] = table.append(recalled.uninherited_rows(), {memory.name: batch_no})
             log.info("batch %d appended %d trip row(s)", batch_no, appended[batch_no])
 
     offered = as_raw_trips(feed.where(starts_in(window)))

@@ -9,6 +9,7 @@ import pytest
 
 from fareweather.jobs.incremental import update_models
 from fareweather.jobs.models import build_model
+from fareweather.operators.joins import BROADCAST_BYTES_SETTING
 from fareweather.sources.raw import RawTables
 from fareweather.sources.warehouse import Warehouse, scratch_warehouse
 from fareweather.streaming import marts, monitoring, trips, weather
@@ -204,6 +205,18 @@ def test_the_first_batch_shuffles_whole_trips_once(spark, warehouse, tmp_path):
     assert work["shuffled_bytes"] < 1.3 * len(rows) * WIDE_TRIP_BYTES
 
 
+def test_a_load_does_not_shuffle_the_trips_that_it_skips(spark, configure, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(BROADCAST_BYTES_SETTING, 1024)
+    rows = [wide_trip(f"{n:040}" if n else None) for n in range(630)]
+    raw = RawTables(spark, write_tables(tmp_path, bronze_trips=rows[:600], source_trips=rows))
+    warehouse = scratch_warehouse(raw, "bronze_trips")
+    with measured_work(spark) as work:
+        assert trips.load_trips(warehouse, raw.stream("source_trips")) == {0: 31}
+    assert_as_defined(warehouse.read("bronze_trips"), raw.folder, "trips_incremental_load")
+    assert work["shuffled_bytes"] < 0.3 * len(rows) * WIDE_TRIP_BYTES
+
+
 def test_a_stream_with_an_interval_keeps_going_until_it_is_stopped(spark, warehouse, tmp_path):
     def await_version(version: int) -> None:
         deadline = time.monotonic() + 120
